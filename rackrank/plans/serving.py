@@ -51,6 +51,14 @@ def recommend(
     return report
 
 
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """One list per customer, `preds`, from a table of such lists or from published recommendations."""
+    stored = tables.read_table(spark, path, tables.POPULATION)
+    if "rank" in stored.columns:
+        return lists.as_lists(tables.conform(stored, tables.RANKED, path))
+    return tables.conform(stored, tables.LISTS, path)
+
+
 def score_population(spark: SparkSession, lists_path: str, log_path: str, population_path: str) -> DataFrame:
     """One row: the stored lists' MAP@12 on the log's last week, per buyer and per member of the population."""
     ranked = tables.read_table(spark, lists_path, tables.RANKED)
