@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _longs(values: Iterable[int]) -> str:
+    return ", ".join(f"{value:d}L" for value in values)
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array<bigint>, which may be empty."""
-    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})").cast("array<bigint>")
+    return F.expr(f"array({_longs(values)})").cast("array<bigint>")
+
+
+def is_among(column: str, values: Sequence[int]) -> Column:
+    """Whether a bigint column holds one of some constants, of which there may be none."""
+    return F.expr(f"{column} IN ({_longs(values)})") if values else F.lit(False)
 
 
 def position_in(values: Column, value: Column | str) -> Column:

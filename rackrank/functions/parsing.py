@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 # The accepted spellings of each kind of field.
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CUSTOMER_HASH = r"[0-9a-fA-F]{64}"
 ARTICLE_CODE = r"[0-9]{1,10}"
 INTEGER = r"-?[0-9]+"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Possessive quantifiers keep the matcher's stack flat on fields of any length.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
+HASH_DIGITS = 64
 KEY_DIGITS = 16
 
 
@@ -37,7 +37,7 @@ def parse_date(text: Column) -> Column:
 
 def is_customer_hash(text: Column) -> Column:
     """Whether the text is 64 hex digits, in either case."""
-    return _is_exactly(text, CUSTOMER_HASH)
+    return (F.octet_length(text) == HASH_DIGITS) & F.unhex(text).isNotNull()
 
 
 def parse_customer_id(text: Column) -> Column:

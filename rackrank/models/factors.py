@@ -29,8 +29,8 @@ class FactorSettings:
 
     weeks: int = 12
     half_life_weeks: float = 3.0
-    size: int = 8
-    iterations: int = 8
+    size: int = 16
+    iterations: int = 5
     penalty: float = 0.3
     confidence: float = 10.0
     seed: int = 42

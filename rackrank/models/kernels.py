@@ -9,7 +9,7 @@ trees at once (Lucchese et al., "QuickScorer", 2015).
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, pairwise
 from typing import TypedDict
 
@@ -22,10 +22,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DEPTH = 6
 SLOTS = 1 << MAX_DEPTH
-BLOCK_ROWS = 1 << 16
+BLOCK_ROWS = 50_000
 CELLS_IN_CACHE = 1 << 14
+ALIGNED_BYTES = 16
 # Multiples of this step add up exactly, so a model does not depend on how the rows were partitioned.
-EXACT_STEP = 2.0**-24
+EXACT_STEP = 2.0**-21
+# More than a block's total curvature, and small enough for a block's row count to stay exact beside it.
+ROW_UNIT = 2.0**15
 
 
 class Block(TypedDict):
@@ -55,29 +58,33 @@ def exact(values: np.ndarray) -> np.ndarray:
     return np.rint(values / EXACT_STEP) * EXACT_STEP
 
 
-def encode(columns: Sequence[pa.Array], cuts: Sequence[np.ndarray]) -> np.ndarray:
-    """The bin codes of double columns. A value equal to a cut point belongs to the bin below it."""
-    codes = np.empty((len(cuts), len(columns[0])), np.min_scalar_type(max(map(len, cuts)) + 1))
-    for row, column, points in zip(codes, columns, cuts):
-        values = column.to_numpy(zero_copy_only=False)
-        row[:] = np.where(np.isnan(values), 0, np.searchsorted(points, values) + 1)
+def encode(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """The bin codes of rows of doubles, as [input, row]. A cut point belongs to the bin below it."""
+    columns = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(cuts)).T
+    codes = np.empty(columns.shape, np.min_scalar_type(max(map(len, cuts)) + 1))
+    for code, values, points in zip(codes, columns, cuts):
+        code[:] = np.where(np.isnan(values), 0, np.searchsorted(points, values) + 1)
     return codes
 
 
 def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode a partition of (customer, part, label, inputs...) rows, sorted by group, into blocks."""
-    parts = [
-        (np.stack([column.to_numpy() for column in batch.columns[:3]]), encode(batch.columns[3:], cuts))
+    """Encode a partition of (customer, part, lot, label, inputs) rows into blocks of whole groups.
+
+    A group's rows are ordered by `lot`, a hash, which later breaks ties between equal scores.
+    """
+    pieces = [
+        (np.stack([column.to_numpy() for column in batch.columns[:4]]), encode(batch["inputs"], cuts))
         for batch in batches
     ]
-    if not parts:
+    if not pieces:
         return
-    heads, codes = (np.hstack(pieces) for pieces in zip(*parts))
-    edges = np.flatnonzero(np.r_[True, (heads[:2, 1:] != heads[:2, :-1]).any(axis=0), True])
+    (customer, part, lot, label), codes = (np.hstack(arrays) for arrays in zip(*pieces))
+    order = np.lexsort((lot, part, customer))
+    edges = np.flatnonzero(np.r_[1, np.diff(customer[order]) | np.diff(part[order]), 1])
     first_groups = np.unique(edges[:-1] // BLOCK_ROWS, return_index=True)[1]
     for first, end in pairwise([*first_groups, len(edges) - 1]):
-        rows = slice(edges[first], edges[end])
-        arrays = {"codes": codes[:, rows], "labels": heads[2, rows] == 1, "sizes": np.diff(edges[first : end + 1])}
+        rows = order[edges[first] : edges[end]]
+        arrays = {"codes": codes[:, rows], "labels": label[rows] == 1, "sizes": np.diff(edges[first : end + 1])}
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
@@ -88,15 +95,17 @@ def unpack_block(packed: Sequence[bytes]) -> Block:
 
 def find_leaves(codes: np.ndarray, routes: np.ndarray) -> np.ndarray:
     """The slot that each row reaches, as [tree, row]. `routes` is indexed [input, code, tree]."""
-    leaves = np.empty((routes.shape[2], codes.shape[1]), np.uint8)
-    step = max(1, CELLS_IN_CACHE // len(leaves))
-    for start in range(0, codes.shape[1], step):
+    leaves = np.empty((codes.shape[1], routes.shape[2]), np.uint8)
+    step = max(1, CELLS_IN_CACHE // routes.shape[2])
+    for start in range(0, len(leaves), step):
         chunk = codes[:, start : start + step].astype(np.intp)
         reachable = routes[0].take(chunk[0], axis=0)
         for table, code in zip(routes[1:], chunk[1:]):
             reachable &= table.take(code, axis=0)
-        leaves[:, start : start + step] = np.bitwise_count(~reachable & (reachable - np.uint64(1))).T
-    return leaves
+        # Counting the bits up to the lowest set one gives the leftmost reachable slot, from 1.
+        reachable ^= reachable - np.uint64(1)
+        np.bitwise_count(reachable, out=leaves[start : start + step])
+    return np.subtract(leaves.T, 1, order="C")
 
 
 def sum_leaves(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -115,6 +124,12 @@ def _places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def leading_rows(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, k: int) -> np.ndarray:
+    """The rows with each group's `k` highest scores; the smaller of `ties` wins a draw."""
+    order = np.lexsort((ties, -scores, groups))
+    return order[_places_within(np.unique(groups, return_counts=True)[1]) < k]
+
+
 def lambda_gradients(
     scores: np.ndarray, labels: np.ndarray, sizes: np.ndarray, truncation: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -145,15 +160,13 @@ def lambda_gradients(
     return exact(pull), exact(curvature)
 
 
-def _histogram(codes: np.ndarray, nodes: np.ndarray, weights: Sequence[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """Pull, curvature and row count, as [statistic, input, node, code]."""
-    sums = np.empty((3, len(codes), shape[0] * shape[1]))
-    offsets = nodes.astype(np.intp) * shape[1]
-    for number, code in enumerate(codes):
-        cell = offsets + code
-        for statistic, weight in enumerate([*weights, None]):
-            sums[statistic, number] = np.bincount(cell, weight, sums.shape[2])
-    return sums.reshape(3, len(codes), *shape)
+def _histogram(codes: Iterable[np.ndarray], nodes: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
+    """The sum of the rows' weights, as [input, node, code]."""
+    sums = np.zeros(shape, weights.dtype)
+    offsets = nodes.astype(np.intp) * shape[2]
+    for cells, code in zip(sums, codes):
+        np.add.at(cells.ravel(), offsets + code, weights)
+    return sums
 
 
 def summarize(work: Pass, block: Block) -> dict[tuple, np.ndarray]:
@@ -165,25 +178,31 @@ def summarize(work: Pass, block: Block) -> dict[tuple, np.ndarray]:
     codes, bins = block["codes"], work["routes"].shape[1]
     leaves = find_leaves(codes, work["routes"])
     scores = block["scores"] + sum_leaves(leaves, work["values"])
-    pull, curvature = weights = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
+    pull, curvature = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
     complete, growing = np.split(leaves[len(work["values"]) :], [work["complete"]])
 
     sums = {}
     for tree, slots in enumerate(complete):
-        sums["leaves", tree] = np.stack([np.bincount(slots, weight, SLOTS) for weight in weights])
+        sums["leaves", tree] = np.stack([np.bincount(slots, weight, SLOTS) for weight in (pull, curvature)])
     for earlier, later in combinations(range(len(complete)), 2):
         both = complete[earlier].astype(np.intp) * SLOTS + complete[later]
         sums["shared", earlier, later] = np.bincount(both, curvature, SLOTS * SLOTS).reshape(SLOTS, SLOTS)
 
-    everything = _histogram(codes, np.zeros(len(scores)), weights, (1, bins))[:, :, 0]
+    # One complex number per row carries all three statistics through a single scatter-add.
+    weights = pull + 1j * (curvature + ROW_UNIT)
+    everything = _histogram(codes, np.zeros(len(scores)), weights, (len(codes), 1, bins))[:, 0]
+    by_row = np.pad(np.ascontiguousarray(codes.T), [(0, 0), (0, -len(codes) % ALIGNED_BYTES)])
     for tree, (slots, (depth, inputs)) in enumerate(zip(growing, work["growing"])):
         # The fullest node is not scanned: its sums are what the other nodes leave of the total.
         nodes = slots >> (MAX_DEPTH - depth)
         fullest = np.bincount(nodes).argmax()
         rest = np.flatnonzero(nodes != fullest)
-        level = _histogram(codes[inputs].take(rest, axis=1), nodes[rest], (pull[rest], curvature[rest]), (1 << depth, bins))
-        level[:, :, fullest] = everything[:, inputs] - level.sum(axis=2)
-        sums["histogram", tree] = level
+        scanned = by_row.take(rest, axis=0)
+        drawn = (scanned[:, number] for number in inputs)
+        level = _histogram(drawn, nodes.take(rest), weights.take(rest), (len(inputs), 1 << depth, bins))
+        level[:, fullest] = everything[inputs] - level.sum(axis=1)
+        rows = np.floor(level.imag / ROW_UNIT)
+        sums["histogram", tree] = np.stack([level.real, level.imag - rows * ROW_UNIT, rows])
     return sums
 
 

@@ -36,7 +36,7 @@ MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 MAX_GROUP_ROWS = 50_000
 SUMS_PER_MERGE = 32
-PASSES_PER_STORED_SCORES = 6
+PASSES_PER_STORED_SCORES = 4
 STORED_SCORES_PER_CHECKPOINT = 5
 
 
@@ -78,15 +78,10 @@ def _pack(rows: DataFrame, inputs: Sequence[str], groups: Lookup, cuts: list[np.
     total = groups.rows.agg(F.sum("group_size")).first()[0]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
-    lot = F.xxhash64("customer_id", "article_id")
-    part = F.pmod(lot, F.ceil(F.col("group_size") / MAX_GROUP_ROWS))
-    grouped = (
-        rows.join(groups.side, "customer_id")
-        .withColumn("part", part)
-        .repartition(tasks, "customer_id", "part")
-        .sortWithinPartitions("customer_id", "part", lot)
-        .select("customer_id", "part", "label", *inputs)
-    )
+    lot = F.xxhash64("customer_id", "article_id").alias("lot")
+    part = F.pmod(lot, F.ceil(F.col("group_size") / MAX_GROUP_ROWS)).alias("part")
+    members = rows.join(groups.side, "customer_id").select("customer_id", part, lot, "label", F.array(*inputs).alias("inputs"))
+    grouped = members.repartition(tasks, "customer_id", "part")
     packed = grouped.mapInArrow(partial(kernels.pack_blocks, cuts), "codes binary, labels binary, sizes binary")
     return packed.rdd.map(kernels.unpack_block)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
-from rackrank.models.kernels import encode, find_leaves, sum_leaves
+from rackrank.models.kernels import encode, find_leaves, leading_rows, sum_leaves
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import NODE_COLUMNS, Node, Tree, stack_routes, stack_values
+from rackrank.operators.lists import LIST_LENGTH, top_k
+from rackrank.operators.timeline import PAIR
 from rackrank.sources.store import MAIN, Store
 from rackrank.sources.tables import conform
 
@@ -36,20 +38,45 @@ class Ranker:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add `score`. It is finite for any inputs, nulls included, and needs no shuffle."""
-        return table.withColumn("score", self._scores(table, [self.settings.trees])[0])
+        scored = self.score_in_stages(table, [self.settings.trees])
+        return scored.withColumn("score", F.col("scores")[0]).drop("scores")
 
     def score_in_stages(self, table: DataFrame, stages: Sequence[int]) -> DataFrame:
         """Add `scores`: the score after each of the ascending numbers of trees in `stages`."""
-        if list(stages) != sorted(stages) or stages[-1] > self.settings.trees:
-            raise ValueError(f"stages must ascend to at most {self.settings.trees} trees")
-        return table.withColumn("scores", self._scores(table, stages))
+        evaluate = self._evaluator(stages)
+
+        def scores(inputs: pa.Array) -> pa.Array:
+            values = evaluate(inputs)
+            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+
+        return table.withColumn("scores", F.arrow_udf(scores, "array<double>")(self._input_array(table)))
+
+    def recommend(self, table: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """`customer_id`, `rank`, `article_id`, `score`: each customer's `k` best candidates.
 
-    def _scores(self, table: DataFrame, stages: Sequence[int]) -> Column:
+        Equals `top_k(score(table))`, but rows that already lose within their batch are not sent back.
+        """
+        evaluate = self._evaluator([self.settings.trees])
+
+        def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                customers, articles = (column.to_numpy() for column in batch.columns[:2])
+                scores = evaluate(batch["inputs"])[:, 0]
+                kept = leading_rows(customers, scores, articles, k)
+                yield pa.record_batch({"customer_id": customers[kept], "article_id": articles[kept], "score": scores[kept]})
+
+        rows = table.select(*(F.col(key).cast("bigint") for key in PAIR), self._input_array(table))
+        return top_k(rows.mapInArrow(contenders, "customer_id bigint, article_id bigint, score double"), k=k)
+
+    def _input_array(self, table: DataFrame) -> Column:
+        """The inputs as one column, which crosses over to Arrow in half the time that many would."""
         conform(table, ", ".join(f"{name} double" for name in self.inputs), "the table to be scored")
-        evaluate = F.arrow_udf(self._evaluator(stages), "array<double>")
-        return evaluate(*(F.col(name).cast("double") for name in self.inputs))
+        return F.array(*(F.col(name).cast("double") for name in self.inputs)).alias("inputs")
 
-    def _evaluator(self, stages: Sequence[int]) -> Callable[..., pa.Array]:
+    def _evaluator(self, stages: Sequence[int]) -> Callable[[pa.Array], np.ndarray]:
+        """A function for tasks, from rows of inputs to scores as [row, stage]."""
+        if list(stages) != sorted(stages) or not 0 < stages[-1] <= self.settings.trees:
+            raise ValueError(f"stages must ascend to at most {self.settings.trees} trees")
         thresholds, by_tree = defaultdict(set), defaultdict(dict)
         for node in self.nodes:
             thresholds[node.feature].add(node.threshold)
@@ -58,10 +85,9 @@ class Ranker:
         trees = [Tree.from_nodes(by_tree[number + 1], self.inputs, cuts) for number in range(stages[-1])]
         routes, values, spans = stack_routes(trees), stack_values(trees), list(pairwise([0, *stages]))
 
-        def evaluate(*columns: pa.Array) -> pa.Array:
-            leaves = find_leaves(encode(columns, cuts), routes)
-            scores = np.stack([sum_leaves(leaves[a:b], values[a:b]) for a, b in spans], axis=1).cumsum(axis=1)
-            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(spans)), scores.ravel())
+        def evaluate(inputs: pa.Array) -> np.ndarray:
+            leaves = find_leaves(encode(inputs, cuts), routes)
+            return np.stack([sum_leaves(leaves[a:b], values[a:b]) for a, b in spans], axis=1).cumsum(axis=1)
 
         return evaluate
 

@@ -27,10 +27,10 @@ class RankerSettings:
     min_leaf_rows: int = 50
     input_share: float = 0.8
     seed: int = 42
-    leaf_penalty: float = 10.0
+    leaf_penalty: float = 100.0
     bins: int = 32
     truncation: int = 30
-    trees_per_pass: int = 4
+    trees_per_pass: int = 5
 
     def __post_init__(self) -> None:
         rules = {

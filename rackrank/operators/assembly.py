@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,55 @@ from pyspark.sql import functions as F
 from rackrank.errors import ConsistencyError
 from rackrank.operators import features
 from rackrank.operators.distribution import Lookup
-from rackrank.operators.retrieval import STANDARD, Candidates, RetrievalSettings
+from rackrank.operators.features import Catalogue
+from rackrank.operators.retrieval import STANDARD, Candidates, RetrievalSettings, Trends, served_customers
 from rackrank.operators.timeline import PAIR, PurchaseLog, Split
 from rackrank.session import side_by_side
 from rackrank.sources import tables
 from rackrank.sources.scratch import materialize, materialize_measured
 from rackrank.sources.tables import ShopPaths
 
-CandidateRows = Callable[[Candidates], DataFrame]
+
+@dataclass(frozen=True)
+class Shortlists:
+    """The candidates of some customers, with those customers' purchases summed per article.
+
+    The sums are computed once. Repurchases, seeds, prior buys, habits and tastes all come from them.
+    """
+
+    candidates: Candidates
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, history: PurchaseLog, served: DataFrame, settings: RetrievalSettings = STANDARD) -> Shortlists:
+        def sum_purchases() -> tuple[Lookup, DataFrame]:
+            ids = served_customers(served)
+            return ids, materialize(features.pair_totals(history).join(ids.side, "customer_id", "left_semi"))
+
+        def own(weeks: int) -> DataFrame:
+            return totals.filter(history.weeks_since(F.col("last_week")) < weeks).select(*PAIR)
+
+        (customers, totals), trends = side_by_side(served.sparkSession, sum_purchases, lambda: Trends.of(history, settings))
+        return cls(trends.candidates(customers, own, settings), totals)
+
+    @property
+    def prior_buys(self) -> DataFrame:
+        """How often each customer already bought each article, as counts for `Candidates.pairs`."""
+        return self.totals.select(*PAIR, F.col("buys").alias("cust_art_prior_buys"))
+
+    def with_affinities(
+        self, catalogue: Catalogue, *counts: DataFrame, profiles: DataFrame | None = None, with_sources: bool = False
+    ) -> DataFrame:
+        """The rows of `Candidates.pairs`, or of `Candidates.sources`, with the three affinities."""
+        customers = self.candidates.served.rows if profiles is None else profiles
+        rows = self.candidates.sources if with_sources else self.candidates.pairs
+        pairs = rows(*counts, profiles=materialize(catalogue.with_tastes(customers, self.totals)))
+        return catalogue.with_affinities(pairs, self.totals)
+
+
+def labels(truth: DataFrame) -> DataFrame:
+    """Distinct truth pairs as counts for `Candidates.pairs`: a `label` of 1 each."""
+    return truth.select(*PAIR, F.lit(1).alias("label"))
 
 
 @dataclass(frozen=True)
@@ -41,38 +82,32 @@ class Shop:
         )
         return cls(*opened)
 
-    def feature_table(self, history: PurchaseLog, served: DataFrame, rows: CandidateRows = Candidates.pairs) -> DataFrame:
-        """The served customers' candidates with all features. Other columns of `rows` come last.
+    def feature_table(
+        self, history: PurchaseLog, served: DataFrame, *counts: DataFrame, with_sources: bool = False
+    ) -> DataFrame:
+        """The served customers' candidates with all features, followed by any `counts` and sources.
 
         A customer without history has null for every customer feature, even a known age.
-        Candidates are shuffled while they are still narrow, by pair and then by customer; the
-        wide columns are added after that, and a customer's rows stay together.
         """
-        candidates, totals, sales, catalogue = side_by_side(
+        shortlists, catalogue, sales = side_by_side(
             served.sparkSession,
-            lambda: Candidates.retrieve(history, served, self.retrieval),
-            lambda: served_totals(history, served),
+            lambda: Shortlists.of(history, served, self.retrieval),
+            lambda: Catalogue(self.articles),
             lambda: Lookup(features.article_features(history)),
-            lambda: features.Catalogue(self.articles),
         )
-        pairs = rows(candidates)
-        habits = features.describe_customers(totals, history.last_week, F.lit(1), self.customers)
-        table = catalogue.with_affinities(features.with_prior_buys(pairs, totals), totals)
-        table = table.join(habits, "customer_id", "left").join(sales.side, "article_id", "left")
-        return table.select(*PAIR, *features.FEATURES, *(name for name in pairs.columns if name not in PAIR))
+        habits = features.describe_customers(shortlists.totals, history.last_week, F.lit(1), self.customers)
+        pairs = shortlists.with_affinities(
+            catalogue, shortlists.prior_buys, *counts, profiles=habits, with_sources=with_sources
+        )
+        leading = [*PAIR, *features.FEATURES]
+        return pairs.join(sales.side, "article_id", "left").select(*leading, *pairs.drop(*leading).columns)
 
-    def training_table(self, split: Split, rows: CandidateRows = Candidates.pairs) -> DataFrame:
+    def training_table(self, split: Split, with_sources: bool = False) -> DataFrame:
         """The held-out buyers' candidates with features from history and `label` from the held-out week.
 
         Purchases that retrieval missed are not added, and negatives are not sampled.
         """
-        return self.feature_table(split.history, split.buyers, lambda found: features.with_labels(rows(found), split.truth))
-
-
-def served_totals(history: PurchaseLog, served: DataFrame) -> DataFrame:
-    """The pair totals of the served customers, computed once for the several features that need them."""
-    customers = Lookup(served.select("customer_id").distinct())
-    return materialize(features.pair_totals(history).join(customers.side, "customer_id", "left_semi"))
+        return self.feature_table(split.history, split.buyers, labels(split.truth), with_sources=with_sources)
 
 
 def label_balance(labelled: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackrank.functions.literals import long_array, position_in
+from rackrank.functions.literals import is_among, long_array, position_in
 from rackrank.operators.distribution import Lookup, spread, top_per_group
 from rackrank.operators.timeline import PAIR
 
@@ -81,7 +81,7 @@ class Baskets:
             return cls(purchases, None, None, basket_limit)
         account = position_in(long_array(busiest[:MASK_BITS]), "customer_id")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), account - 1)
-        is_masked = F.col("customer_id").isin(busiest[:MASK_BITS])
+        is_masked = is_among("customer_id", busiest[:MASK_BITS])
         masks = purchases.filter(is_masked).groupBy("article_id").agg(F.bit_or(bit).alias("accounts"))
         tile_size = basket_limit if len(busiest) > MASK_BITS else None
         return cls(purchases.filter(~is_masked), Lookup(masks), tile_size, basket_limit)

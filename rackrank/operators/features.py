@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.operators.distribution import Lookup
+from rackrank.operators.distribution import Lookup, spread
 from rackrank.operators.timeline import PAIR, PurchaseLog
 
 RECENT_WEEKS = 4
@@ -98,54 +98,50 @@ def customer_features(history: PurchaseLog, customers: DataFrame) -> DataFrame:
     return describe_customers(pair_totals(history), history.last_week, F.lit(1), customers)
 
 
-def with_prior_buys(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add how often the customer already bought that very article, from `pair_totals`."""
-    prior = totals.select(*PAIR, F.col("buys").alias("cust_art_prior_buys"))
-    return pairs.join(prior, PAIR, "left").fillna(0, subset="cust_art_prior_buys")
-
-
-def with_labels(pairs: DataFrame, truth: DataFrame) -> DataFrame:
-    """Add `label`: 1 if the pair is among the distinct truth pairs, else 0."""
-    return pairs.join(truth.withColumn("label", F.lit(1)), PAIR, "left").fillna(0, subset="label")
-
-
 class Catalogue:
-    """The attributes of every listed article, and the affinities that follow from them."""
-
-    def __init__(self, articles: DataFrame, max_profile_values: int = MAX_PROFILE_VALUES):
-        self.attributes = Lookup(articles.select("article_id", *AFFINITIES.values()))
-        vocabulary = self.attributes.rows.select(F.posexplode(F.array(*AFFINITIES.values()))).distinct().count()
-        self.fits_profile = vocabulary <= max_profile_values
-
-    def with_affinities(self, pairs: DataFrame, totals: DataFrame) -> DataFrame:
-        """Add how many of the customer's purchases share each attribute with the pair's article.
+    """The attributes of every listed article, and the affinities that follow from them.
 
-        Text matches exactly. Null attributes and unlisted articles match nothing and give 0.
-        """
-        bought = totals.join(self.attributes.side, "article_id")
-        values = bought.select("customer_id", "buys", F.posexplode(F.array(*AFFINITIES.values())).alias("kind", "value"))
-        tastes = values.dropna(subset="value").groupBy("customer_id", "kind", "value").agg(F.sum("buys").alias("buys"))
-        described = pairs.join(self.attributes.side, "article_id", "left")
-        attach = _affinities_from_profile if self.fits_profile else _affinities_from_joins
-        return attach(described, tastes).select(*pairs.columns, *AFFINITIES).fillna(0, subset=list(AFFINITIES))
+    An affinity counts the customer's purchases that share an attribute with the candidate. Text
+    matches exactly; null attributes and unlisted articles match nothing and give 0.
 
+    Catalogues have few different attribute values. Where that is checked to hold, and their 64-bit
+    hashes are checked to differ, all of a customer's counts fit small maps that travel with the
+    customer's other features. Otherwise each affinity costs a join.
+    """
 
-def _affinities_from_profile(described: DataFrame, tastes: DataFrame) -> DataFrame:
-    """One join for all attributes, on a row of maps that is no larger than the catalogue's vocabulary."""
-    entry = F.struct("value", "buys")
-    profile = tastes.groupBy("customer_id").agg(
-        *(
-            F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(name)
+    def __init__(self, articles: DataFrame, max_profile_values: int = MAX_PROFILE_VALUES):
+        values = articles.unpivot([], list(AFFINITIES.values()), "attribute", "value").dropna().distinct()
+        hashes = values.select(F.xxhash64("attribute", "value")).limit(max_profile_values + 1).collect()
+        self.fits_profile = len(set(hashes)) == len(hashes) <= max_profile_values
+
+        def stored(name: str) -> Column:
+            hashed = F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name))
+            return hashed.alias(name) if self.fits_profile else F.col(name)
+
+        self.attributes = Lookup(articles.select("article_id", *map(stored, AFFINITIES.values())))
+
+    def with_tastes(self, customers: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add to one row per customer the maps `tastes`, if they fit, for `with_affinities` to use."""
+        if not self.fits_profile:
+            return customers
+        bought = spread(totals.join(self.attributes.side, "article_id"), "customer_id")
+        attributes = F.posexplode(F.array(*AFFINITIES.values())).alias("kind", "value")
+        values = bought.select("customer_id", "buys", attributes).dropna()
+        counts = values.groupBy("customer_id", "kind", "value").agg(F.sum("buys").alias("buys"))
+        maps = (
+            F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("value", "buys")))).alias(name)
             for kind, name in enumerate(AFFINITIES)
         )
-    )
-    counts = {name: F.try_element_at(name, F.col(attribute)) for name, attribute in AFFINITIES.items()}
-    return described.join(profile, "customer_id", "left").withColumns(counts)
+        return customers.join(counts.groupBy("customer_id").agg(F.struct(*maps).alias("tastes")), "customer_id", "left")
 
-
-def _affinities_from_joins(described: DataFrame, tastes: DataFrame) -> DataFrame:
-    """One join per attribute, for a vocabulary too large to hold in a row."""
-    for kind, (name, attribute) in enumerate(AFFINITIES.items()):
-        counts = tastes.filter(F.col("kind") == kind).drop("kind").toDF("customer_id", attribute, name)
-        described = described.join(counts, ["customer_id", attribute], "left")
-    return described
+    def with_affinities(self, pairs: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add the three affinities to candidate pairs, from their `tastes` or else from `pair_totals`."""
+        described = pairs.join(self.attributes.side, "article_id", "left")
+        for name, attribute in AFFINITIES.items():
+            if "tastes" in pairs.columns:
+                described = described.withColumn(name, F.try_element_at(f"tastes.{name}", F.col(attribute)))
+            else:
+                bought = totals.join(self.attributes.side, "article_id")
+                counts = bought.groupBy("customer_id", attribute).agg(F.sum("buys").alias(name))
+                described = described.join(counts, ["customer_id", attribute], "left")
+        return described.select(*pairs.drop("tastes").columns, *AFFINITIES).fillna(0, subset=list(AFFINITIES))

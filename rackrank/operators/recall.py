@@ -14,11 +14,10 @@ from rackrank.functions.literals import long_array, position_in
 from rackrank.operators import retrieval
 from rackrank.operators.distribution import Lookup, union_all
 from rackrank.operators.lists import LIST_LENGTH
-from rackrank.operators.retrieval import METHODS, STANDARD, Candidates, RetrievalSettings
+from rackrank.operators.retrieval import METHODS, SOURCE_FLAGS, STANDARD, Candidates, RetrievalSettings
 from rackrank.operators.timeline import PAIR, PurchaseLog, Split
 from rackrank.session import side_by_side
 
-FLAGS = [f"from_{method}" for method in METHODS]
 # The sizes that a sweep tries: weeks of own purchases, bestsellers, and partners per seed.
 SWEEP = {"repurchase": (4, 12, 26, 52), "popular": (12, 50, 100, 200), "item2item": (3, 6, 12, 24)}
 
@@ -28,7 +27,7 @@ def _total(amount: Column | str) -> Column:
 
 
 def _is_proposed() -> Column:
-    return F.greatest(*FLAGS)
+    return F.greatest(*SOURCE_FLAGS)
 
 
 def _recall() -> Column:
@@ -68,7 +67,7 @@ def _counts_by_method(candidates: Candidates, truth: DataFrame) -> DataFrame:
     The candidates must serve exactly the buyers of `truth`.
     """
     bought, own, hop = F.col("bought"), F.col("from_repurchase"), F.col("from_item2item")
-    proposes = {**dict(zip(METHODS, map(F.col, FLAGS))), "combined": _is_proposed()}
+    proposes = {**dict(zip(METHODS, map(F.col, SOURCE_FLAGS))), "combined": _is_proposed()}
     pool = F.max(bought).cast("bigint") * len(candidates.popular)
     customers = candidates.against(truth).groupBy("customer_id").agg(
         F.count_if(bought).alias("bought"),
@@ -119,17 +118,15 @@ def recall_backtest(log: PurchaseLog, weeks: int = 4, settings: RetrievalSetting
 
 def strategy_overlap(split: Split, settings: RetrievalSettings = STANDARD) -> DataFrame:
     """Pairs and hits for each combination of strategies that propose the same pair."""
-    candidates, truth = side_by_side(
-        split.held_out.sparkSession,
-        lambda: Candidates.retrieve(split.history, split.buyers, settings),
-        lambda: Lookup(split.truth.withColumn("bought", F.lit(True))),
+    candidates, true_purchases = side_by_side(
+        split.held_out.sparkSession, lambda: Candidates.retrieve(split.history, split.buyers, settings), split.truth.count
     )
-    hits = F.count("bought")
-    return candidates.sources().join(truth.side, PAIR, "left").groupBy(*FLAGS).agg(
+    hits = F.sum("bought")
+    return candidates.sources(split.truth.withColumn("bought", F.lit(1))).groupBy(*SOURCE_FLAGS).agg(
         F.count("*").alias("pairs"),
         hits.alias("hits"),
         (hits / F.count("*")).alias("hit_share"),
-        F.try_divide(hits, F.lit(truth.count)).alias("recall_share"),
+        F.try_divide(hits, F.lit(true_purchases)).alias("recall_share"),
     )
 
 

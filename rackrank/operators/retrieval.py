@@ -7,18 +7,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.functions.literals import long_array, position_in
+from rackrank.functions.literals import is_among, long_array, position_in
 from rackrank.operators.cooccurrence import top_partners
 from rackrank.operators.distribution import Lookup, spread, union_all
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.session import side_by_side
 
 METHODS = ("repurchase", "popular", "item2item")
+SOURCE_FLAGS = tuple(f"from_{method}" for method in METHODS)
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,12 @@ def bestseller_list(history: PurchaseLog, size: int = 12, weeks: int = 1) -> lis
     return [row.article_id for row in _most_sold(history, size, weeks).collect()]
 
 
-def _offer_to_all(served: DataFrame, articles: list[int]) -> DataFrame:
-    return spread(served, "customer_id").select("customer_id", F.explode(long_array(articles)).alias("article_id"))
+def _offer_to_all(served: DataFrame, articles: list[int], *details: DataFrame) -> DataFrame:
+    """A row per customer and article. Tables of per-customer `details` are joined before rows multiply."""
+    customers = spread(served, "customer_id")
+    for table in details:
+        customers = customers.join(table, "customer_id", "left")
+    return customers.withColumn("article_id", F.explode(long_array(articles)))
 
 
 def popularity_candidates(
@@ -106,13 +112,51 @@ def item2item_candidates(
     return _tag(hops.select(*PAIR).distinct(), "item2item")
 
 
+def served_customers(customers: DataFrame) -> Lookup:
+    """The distinct ids of the customers to serve, ready to be joined."""
+    return Lookup(customers.select("customer_id").distinct())
+
+
+@dataclass(frozen=True)
+class Trends:
+    """What the strategies learn from all customers together: the bestsellers and the 'also bought' table."""
+
+    popular: list[int]
+    partners: Lookup
+
+    @classmethod
+    def of(cls, history: PurchaseLog, settings: RetrievalSettings = STANDARD) -> Trends:
+        found = side_by_side(
+            history.rows.sparkSession,
+            lambda: bestseller_list(history, settings.popular_size, settings.popular_weeks),
+            lambda: partner_table(history, settings.partner_weeks, settings.partners),
+        )
+        return cls(*found)
+
+    def candidates(self, served: Lookup, own: Callable[[int], DataFrame], settings: RetrievalSettings) -> Candidates:
+        """Apply the strategies. `own(weeks)` gives the served customers' distinct pairs of the last weeks."""
+        seeds = own(settings.seed_weeks).withColumnRenamed("article_id", "seed")
+        return Candidates(served, self.popular, own(settings.repurchase_weeks), follow_partners(seeds, self.partners))
+
+
+def _sum_per_pair(tables: Sequence[DataFrame]) -> DataFrame:
+    """Add up the further columns of some tables per pair, 0 where there is nothing to add.
+
+    The result is partitioned by customer for the steps that follow. The tables hold distinct
+    articles and their partners, so no customer's share can outgrow the catalogue's.
+    """
+    rows = union_all(tables)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in rows.dtypes if name not in PAIR]
+    return spread(rows, "customer_id").groupBy(*PAIR).agg(*sums)
+
+
 @dataclass(frozen=True)
 class Candidates:
     """What the three strategies propose, kept in its compact form.
 
-    Most candidates are the same bestsellers for everyone. They stay a list, and are neither
-    expanded nor shuffled until a caller asks for rows. `repurchases` holds distinct pairs, and
-    `hops` one row per seed and partner.
+    Most candidates are the same bestsellers for everyone. They stay a list until after the last
+    shuffle, and reports count them without ever expanding them. `repurchases` holds distinct pairs,
+    and `hops` one row per seed and partner.
     """
 
     served: Lookup
@@ -122,53 +166,66 @@ class Candidates:
 
     @classmethod
     def retrieve(cls, history: PurchaseLog, served: DataFrame, settings: RetrievalSettings = STANDARD) -> Candidates:
-        """Run the strategies for the `served` customers. Bestsellers and partners count everybody."""
-        customers, popular, partners = side_by_side(
-            served.sparkSession,
-            lambda: Lookup(served.select("customer_id").distinct()),
-            lambda: bestseller_list(history, settings.popular_size, settings.popular_weeks),
-            lambda: partner_table(history, settings.partner_weeks, settings.partners),
+        """Run the strategies for the `served` customers."""
+        customers, trends = side_by_side(
+            served.sparkSession, lambda: served_customers(served), lambda: Trends.of(history, settings)
         )
-        repurchases = own_articles(history, customers.side, settings.repurchase_weeks)
-        hops = follow_partners(customer_seeds(history, customers.side, settings.seed_weeks), partners)
-        return cls(customers, popular, repurchases, hops)
+        return trends.candidates(customers, lambda weeks: own_articles(history, customers.side, weeks), settings)
 
     @property
     def is_popular(self) -> Column:
-        return F.array_contains(long_array(self.popular), F.col("article_id"))
+        return is_among("article_id", self.popular)
 
     def tagged(self) -> DataFrame:
         """One row per pair and proposing `method`."""
         proposals = (self.repurchases, _offer_to_all(self.served.rows, self.popular), self.hops.select(*PAIR).distinct())
         return union_all(_tag(pairs, method) for pairs, method in zip(proposals, METHODS))
 
-    def pairs(self) -> DataFrame:
-        """The distinct pairs that at least one strategy proposes."""
-        personal = self.repurchases.unionByName(self.hops.select(*PAIR)).filter(~self.is_popular).distinct()
-        return personal.unionByName(_offer_to_all(self.served.rows, self.popular))
+    def pairs(self, *counts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+        """The distinct pairs that at least one strategy proposes.
 
-    def sources(self) -> DataFrame:
-        """The distinct pairs with the evidence for each: who proposes it, and how strongly."""
-        evidence = self._evidence(_offer_to_all(self.served.rows, self.popular))
-        popular_rank = position_in(long_array(self.popular), "article_id").alias("popular_rank")
-        flags = [f"from_{method}" for method in METHODS]
-        return evidence.select(*PAIR, *flags, popular_rank, "seed_count", "cooc_sum")
+        Each table of `counts` is keyed by pair; its other columns are summed onto the candidates,
+        giving 0 where it has no row. `profiles` adds the columns of its one row per customer.
+        Both are far cheaper here than as joins to the result, which would shuffle every bestseller
+        once per customer.
+        """
+        details = [] if profiles is None else [profiles]
+        proposed = [table.select(*PAIR, F.lit(1).alias("proposals")) for table in (self.repurchases, self.hops)]
+        personal = _sum_per_pair([*proposed, *counts]).filter(~self.is_popular & (F.col("proposals") > 0))
+        for table in details:
+            personal = personal.join(table, "customer_id", "left")
+        personal = personal.drop("proposals")
+        if not counts:
+            return personal.unionByName(_offer_to_all(self.served.rows, self.popular, *details))
+
+        in_pool = _sum_per_pair(counts).filter(self.is_popular)
+        entry = F.struct("article_id", F.struct(*in_pool.drop(*PAIR).columns))
+        pool_counts = in_pool.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(entry)).alias("pool"))
+        shared = _offer_to_all(self.served.rows, self.popular, pool_counts, *details)
+        found = shared.withColumn("found", F.try_element_at("pool", F.col("article_id"))).select("*", "found.*")
+        return personal.unionByName(found.fillna(0, subset=in_pool.columns).select(*personal.columns))
+
+    def sources(self, *counts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+        """The rows of `pairs` with the evidence for each: which strategies propose it, and how strongly."""
+        rows = self._with_flags(self.pairs(*self._evidence(), *counts, profiles=profiles))
+        ranked = rows.withColumn("popular_rank", position_in(long_array(self.popular), "article_id"))
+        leading = [*PAIR, *SOURCE_FLAGS, "popular_rank", "seed_count", "cooc_sum"]
+        return ranked.select(*leading, *rows.drop(*leading, "owned").columns)
 
     def against(self, truth: DataFrame) -> DataFrame:
         """The truth pairs and the personal candidates, flagged by `bought` and by proposing strategy.
 
-        Bestsellers that were neither bought nor proposed personally are left out; callers count
-        them by multiplication.
+        Bestsellers that were neither bought nor proposed personally are left out.
         """
-        marked = truth.select(*PAIR, F.lit(True).alias("bought"))
-        return self._evidence(marked, (F.count("bought") > 0).alias("bought"))
-
-    def _evidence(self, further: DataFrame, *measures: Column) -> DataFrame:
-        rows = union_all([self.repurchases.withColumn("own", F.lit(True)), self.hops.select(*PAIR, "cooc"), further])
-        evidence = rows.groupBy(*PAIR).agg(
-            (F.count("own") > 0).alias("from_repurchase"),
-            F.count("cooc").alias("seed_count"),
-            F.coalesce(F.sum("cooc"), F.lit(0)).alias("cooc_sum"),
-            *measures,
-        )
-        return evidence.withColumns({"from_popular": self.is_popular, "from_item2item": F.col("seed_count") > 0})
+        rows = _sum_per_pair([*self._evidence(), truth.withColumn("bought", F.lit(1))])
+        return self._with_flags(rows).withColumn("bought", F.col("bought") > 0)
+
+    def _evidence(self) -> list[DataFrame]:
+        return [
+            self.repurchases.withColumn("owned", F.lit(1)),
+            self.hops.select(*PAIR, F.lit(1).cast("bigint").alias("seed_count"), F.col("cooc").alias("cooc_sum")),
+        ]
+
+    def _with_flags(self, evidence: DataFrame) -> DataFrame:
+        flags = (F.col("owned") > 0, self.is_popular, F.col("seed_count") > 0)
+        return evidence.withColumns(dict(zip(SOURCE_FLAGS, flags)))

@@ -18,8 +18,7 @@ from rackrank.models.settings import RankerSettings
 from rackrank.operators import evaluation, retrieval
 from rackrank.operators.assembly import Shop, label_balance
 from rackrank.operators.features import AFFINITIES, MODEL_INPUTS
-from rackrank.operators.retrieval import Candidates
-from rackrank.operators.timeline import PAIR, Split
+from rackrank.operators.timeline import Split
 from rackrank.plans import training
 from rackrank.plans.progress import Report
 from rackrank.session import side_by_side
@@ -28,7 +27,7 @@ from rackrank.sources.tables import ShopPaths
 
 CURVE_TREES = (1, 5, 25, 50, 100, 200, 300)
 TUNING_GRID = tuple(
-    RankerSettings(trees=100, max_leaves=leaves, leaf_penalty=penalty) for leaves in (15, 63) for penalty in (1.0, 10.0)
+    RankerSettings(trees=100, max_leaves=leaves, leaf_penalty=penalty) for leaves in (15, 63) for penalty in (10.0, 100.0)
 )
 _WITHOUT_AFFINITIES = tuple(name for name in MODEL_INPUTS if name not in AFFINITIES)
 # Each ranked stage of the comparison: its inputs, and whether it has the item2item candidates.
@@ -106,11 +105,8 @@ def compare_stages(spark: SparkSession, paths: ShopPaths, settings: RankerSettin
     shop = Shop.read(spark, paths)
     earlier, later = consecutive_splits(shop)
 
-    def flagged_pairs(candidates: Candidates) -> DataFrame:
-        return candidates.sources().select(*PAIR, (F.col("from_repurchase") | F.col("from_popular")).alias("is_basic"))
-
     def build(split: Split) -> DataFrame:
-        return materialize(shop.training_table(split, flagged_pairs))
+        return materialize(shop.training_table(split, with_sources=True))
 
     both_tables = side_by_side(spark, partial(build, earlier), partial(build, later))
 
@@ -122,7 +118,8 @@ def compare_stages(spark: SparkSession, paths: ShopPaths, settings: RankerSettin
 
     def ranked(stage: str) -> tuple:
         inputs, with_item2item = STAGES[stage]
-        fit_table, eval_table = (table if with_item2item else table.filter("is_basic") for table in both_tables)
+        takes_part = F.col("from_repurchase") | F.col("from_popular") | F.lit(with_item2item)
+        fit_table, eval_table = (table.filter(takes_part) for table in both_tables)
         _, (achieved,) = staged_map(fit_ranker(fit_table, settings, inputs), eval_table, later, [settings.trees])
         balance = label_balance(eval_table).first()
         return stage, len(inputs), balance.candidate_rows, balance.positives, achieved

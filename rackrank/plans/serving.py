@@ -25,11 +25,6 @@ from rackrank.sources.store import MAIN, Store
 from rackrank.sources.tables import ShopPaths
 
 
-def rank_candidates(shop: Shop, history: PurchaseLog, ranker: Ranker, served: DataFrame) -> DataFrame:
-    """`customer_id`, `rank`, `article_id`, `score`: each served customer's best candidates."""
-    return lists.top_k(ranker.score(shop.feature_table(history, served)))
-
-
 def _open(spark: SparkSession, paths: ShopPaths, model_path: str) -> list:
     return side_by_side(spark, lambda: Shop.read(spark, paths), lambda: Ranker.load(spark, model_path))
 
@@ -43,7 +38,7 @@ def recommend(
     """
     shop, ranker = _open(spark, paths, model_path)
     history = shop.log.split().history if hold_out else shop.log
-    ranked = rank_candidates(shop, history, ranker, tables.read_table(spark, population_path, tables.POPULATION))
+    ranked = ranker.recommend(shop.feature_table(history, tables.read_table(spark, population_path, tables.POPULATION)))
     with Store(spark, target).commit() as commit:
         written = commit.replace(MAIN, ranked, served=F.count_if(F.col("rank") == 1))
         report = {"last_history_week": history.last_week, **written}
@@ -72,7 +67,7 @@ def export_submission(spark: SparkSession, paths: ShopPaths, model_path: str, cu
     delivery = read_delivery(spark, customer_list, POPULATION_FEED).withColumn("listed_id", F.col("customer_id"))
     with sorted_out(delivery, POPULATION_FEED) as (accepted, rejected), Store(spark, target).commit() as commit:
         listed = accepted.select("customer_id", "listed_id")
-        preds = lists.as_lists(rank_candidates(shop, shop.log, ranker, listed))
+        preds = lists.as_lists(ranker.recommend(shop.feature_table(shop.log, listed)))
         codes = F.concat_ws(" ", F.transform("preds", format_article_id))
         rows = listed.join(preds, "customer_id", "left").select("listed_id", codes).toDF("customer_id", "prediction")
         written = commit.replace(MAIN, rows, format="csv", digest=F.bit_xor(F.xxhash64("customer_id")))

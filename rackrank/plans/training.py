@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
-from rackrank.operators import evaluation, lists, retrieval
+from rackrank.operators import evaluation, retrieval
 from rackrank.operators.assembly import Shop
 from rackrank.operators.timeline import PurchaseLog, Split
 from rackrank.plans.progress import Report
@@ -76,7 +76,7 @@ def evaluate_ranker(spark: SparkSession, model_path: str, table_path: str, log_p
     """
     table, week = read_training_table(spark, table_path)
     ranker, split = side_by_side(spark, lambda: Ranker.load(spark, model_path), lambda: read_split(spark, log_path, week))
-    scores = evaluation.score_ranked(split.truth, lists.top_k(ranker.score(table)))
+    scores = evaluation.score_ranked(split.truth, ranker.recommend(table))
     (buyers, achieved), baseline, ceiling = side_by_side(
         spark,
         lambda: scores.agg(F.count("*"), F.avg("ap")).first(),

@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.operators import assembly, features, lists, profiles
+from rackrank.operators.assembly import Shortlists
 from rackrank.operators.retrieval import Candidates
-from rackrank.operators.timeline import Split
 from rackrank.plans import alternatives
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
 from rackrank.sources.scratch import materialize, scratch_folder
 
 
-def _pairs_and_totals(split: Split) -> list[DataFrame]:
-    return side_by_side(
-        split.held_out.sparkSession,
-        lambda: Candidates.retrieve(split.history, split.buyers).pairs(),
-        lambda: assembly.served_totals(split.history, split.buyers),
-    )
+def _shortlists(data: DataFolder) -> Shortlists:
+    split = data.split()
+    return Shortlists.of(split.history, split.buyers)
 
 
-def _affinities_and_totals(data: DataFolder) -> tuple[DataFrame, DataFrame]:
-    (pairs, totals), catalogue = side_by_side(
-        data.spark, lambda: _pairs_and_totals(data.split()), lambda: features.Catalogue(data.articles())
-    )
-    return catalogue.with_affinities(pairs, totals), totals
+def _shortlists_and_catalogue(data: DataFolder) -> list:
+    return side_by_side(data.spark, lambda: _shortlists(data), lambda: features.Catalogue(data.articles()))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +41,27 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate's customer already bought that very article."""
-    return features.with_prior_buys(*_pairs_and_totals(DataFolder(spark, data_dir).split()))
+    shortlists = _shortlists(DataFolder(spark, data_dir))
+    return shortlists.candidates.pairs(shortlists.prior_buys)
 
 
 def attribute_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate's customer bought its product type, department and colour."""
-    return _affinities_and_totals(DataFolder(spark, data_dir))[0]
+    shortlists, catalogue = _shortlists_and_catalogue(DataFolder(spark, data_dir))
+    return shortlists.with_affinities(catalogue)
 
 
 def top_k(spark: SparkSession, data_dir: str, k: int = lists.LIST_LENGTH) -> DataFrame:
     """Each buyer's best candidates without a model, scored by prior buys plus the three affinities."""
-    counted = features.with_prior_buys(*_affinities_and_totals(DataFolder(spark, data_dir)))
+    shortlists, catalogue = _shortlists_and_catalogue(DataFolder(spark, data_dir))
+    counted = shortlists.with_affinities(catalogue, shortlists.prior_buys)
     return lists.top_k(counted.withColumn("score", sum(map(F.col, ["cust_art_prior_buys", *features.AFFINITIES]))), k=k)
 
 
 def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate, marked by whether it was bought in the held-out week."""
     split = DataFolder(spark, data_dir).split()
-    return features.with_labels(Candidates.retrieve(split.history, split.buyers).pairs(), split.truth)
+    return Candidates.retrieve(split.history, split.buyers).pairs(assembly.labels(split.truth))
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

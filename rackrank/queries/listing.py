@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 MODULES = (timeline, profiles, retrieval, features, ranking, evaluation, maintenance, streams)
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    return {name: query for module in MODULES for name, query in queries_of(module).items()}

@@ -6,10 +6,14 @@ upstream loader filled with either the text fields or the unsplit records.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,6 +26,7 @@ from rackrank.sources.tables import conform
 BROKEN_RECORD = "broken_record"
 SOURCE_FILE = "source_file"
 UNSPLIT_RECORD = "csv_record"
+HEADER_READERS = 16
 
 
 @dataclass(frozen=True)
@@ -121,29 +126,42 @@ def csv_options(multiline: bool) -> dict[str, str | bool]:
     }
 
 
-def csv_schema(header: list[str]) -> StructType:
+def csv_schema(header: Sequence[str]) -> StructType:
     """Every column as text, so that nothing is guessed and no bad value is lost before validation."""
     return StructType([StructField(name, StringType()) for name in [*header, BROKEN_RECORD]])
 
 
 def read_delivery(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
-    """Read a delivery as text columns, bound by the names in its header.
+    """Read a delivery as text columns, each file's bound by the names in its own header.
 
     Set `multiline` if quoted fields may hold line breaks, as they always may in the catalogue.
     Spark cannot split such files, so large feeds should then arrive as many files.
     """
     if not Location(spark, path).exists():
         raise InputError(f"The {feed.name} delivery is missing: there is nothing at {path}.")
-    options = csv_options(multiline or feed.multiline)
-    try:
-        if is_parquet(spark, path):
-            rows = spark.read.parquet(path)
-        else:
-            header = spark.read.options(**options).csv(path).columns
-            rows = spark.read.options(**options).schema(csv_schema(header)).csv(path)
-    except AnalysisException as error:
-        raise InputError(f"The {feed.name} delivery at {path} has no readable files.") from error
-    return as_delivery(rows, feed, path)
+    if is_parquet(spark, path):
+        return as_delivery(spark.read.parquet(path), feed, path)
+    layouts = _files_by_header(spark, path)
+    if not layouts:
+        raise InputError(f"The {feed.name} delivery at {path} has no file with a header.")
+
+    def read(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        reader = spark.read.options(**csv_options(multiline or feed.multiline)).schema(csv_schema(header))
+        return as_delivery(reader.csv(files if len(layouts) > 1 else path), feed, files[0])
+
+    parts = (read(header, files) for header, files in layouts.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Group CSV files by their columns, since Spark binds a schema by position. Only headers are read."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, line in zip(files, pool.map(lambda file: Location(spark, file).first_line(), files)):
+            if line:
+                layouts[tuple(next(csv.reader([line])))].append(file)
+    return layouts
 
 
 def as_delivery(rows: DataFrame, feed: Feed, name: str) -> DataFrame:

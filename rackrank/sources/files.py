@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+MAX_LINE_BYTES = 1 << 14
+
 
 class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
@@ -42,6 +44,18 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line of a text file that may be compressed; empty for an empty file."""
+        jvm, stream = self._spark._jvm, self._fs.open(self._path)
+        try:
+            codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            lines = bytes(stream.readNBytes(MAX_LINE_BYTES)).lstrip(b"\r\n").splitlines()
+            return lines[0].decode("utf-8-sig", errors="replace") if lines else ""
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType,
 
 from rackrank.errors import InputError
 from rackrank.sources.files import Location, fingerprint
-from rackrank.sources.store import Store
+from rackrank.sources.store import MAIN, Snapshot, Store
 
 PURCHASES = "t_dat date, customer_id bigint, article_id bigint, price float, sales_channel_id tinyint"
 CUSTOMERS = "customer_id bigint, age float"
@@ -51,21 +51,34 @@ def conform(table: DataFrame, required: str, name: str) -> DataFrame:
     return table.withColumns(casts)
 
 
+def live_rows(spark: SparkSession, path: str) -> str | None:
+    """The file sink below `path`, if that is the output of continuous ingest. Its `status` column sorts the rows."""
+    return f"{path}/{MAIN}" if Location(spark, f"{path}/{MAIN}/_spark_metadata").exists() else None
+
+
+def _published(spark: SparkSession, path: str) -> Snapshot:
+    store = Store(spark, path)
+    if not store.root.exists():
+        raise InputError(f"There is no table at {path}.")
+    return store.latest()
+
+
 def table_folders(spark: SparkSession, path: str) -> list[str]:
     """Where the files of a table lie, whether it is plain Parquet or a job's published output."""
-    if not Location(spark, path).exists():
-        raise InputError(f"There is no table at {path}.")
-    published = Store(spark, path).latest()
+    published = _published(spark, path)
     return published.folders() if published.tables else [path]
 
 
 def read_table(spark: SparkSession, path: str, required: str) -> DataFrame:
-    """Read plain Parquet or a job's published output, and check its required columns."""
-    store = Store(spark, path)
-    if not store.root.exists():
-        raise InputError(f"There is no table at {path}.")
-    published = store.latest()
-    return conform(published.read() if published.tables else spark.read.parquet(path), required, path)
+    """Read plain Parquet, a job's published output or a continuously ingested log, and check its columns."""
+    published = _published(spark, path)
+    if published.tables:
+        table = published.read()
+    elif sink := live_rows(spark, path):
+        table = spark.read.parquet(sink).filter(F.col("status") == "accepted")
+    else:
+        table = spark.read.parquet(path)
+    return conform(table, required, path)
 
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rackrank.operators import validation
 from rackrank.sources import deliveries
 from rackrank.sources.deliveries import SOURCE_FILE, TRANSACTIONS_FEED
 from rackrank.sources.files import Location
+from rackrank.sources.store import MAIN
 from rackrank.streaming.runtime import launch, watch
 
 STANDARD_HEADER = tuple(field.name for field in TRANSACTIONS_FEED.fields)
@@ -25,7 +26,7 @@ def delivery_stream(
     if deliveries.is_parquet(spark, path):
         reader = reader.format("parquet").schema(spark.read.parquet(path).schema)
     else:
-        reader = reader.format("csv").schema(deliveries.csv_schema(list(header))).options(**deliveries.csv_options(False))
+        reader = reader.format("csv").schema(deliveries.csv_schema(header)).options(**deliveries.csv_options(False))
     return deliveries.as_delivery(reader.load(), TRANSACTIONS_FEED, path)
 
 
@@ -40,7 +41,7 @@ class LiveIngest:
         status = F.when(F.col(validation.REASON).isNull(), "accepted").otherwise("rejected")
         self._sorted = checked.withColumn("status", status)
         self._target = target
-        self._rows_path = f"{target}/rows"
+        self._rows_path = f"{target}/{MAIN}"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self._sorted.writeStream.format("parquet").partitionBy("status").option("path", self._rows_path)

@@ -29,8 +29,12 @@ def watch(spark: SparkSession, path: str, files_per_batch: int | None = None) ->
 
 
 def purchase_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of typed purchase files as they arrive."""
-    return watch(spark, path, files_per_batch).schema(tables.PURCHASES).format("parquet").load()
+    """Typed purchases as they arrive, in a folder of Parquet files or in the output of continuous ingest."""
+    sink = tables.live_rows(spark, path)
+    reader = watch(spark, sink or path, files_per_batch).format("parquet")
+    if sink is None:
+        return reader.schema(tables.PURCHASES).load()
+    return reader.schema(f"{tables.PURCHASES}, status string").load().filter(F.col("status") == "accepted").drop("status")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rackrank.operators.distribution import BROADCAST_LIMIT_SETTING
 from rackrank.session import build_session
 from tests import shops
-from tests.helpers import session_settings
+from tests.helpers import NO_BROADCASTS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,5 +48,5 @@ def tiny_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCASTS):
         yield

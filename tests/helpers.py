@@ -8,8 +8,14 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from rackrank.models.trees import Node
+from rackrank.operators.distribution import BROADCAST_LIMIT_SETTING
+
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's names for DuckDB's column types, where the two differ.
 SPARK_TYPES = {"integer": "int", "varchar": "string"}
 
@@ -88,3 +94,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def reached_leaves(nodes: Sequence[Node], table: pd.DataFrame) -> list[tuple[Node, np.ndarray]]:
+    """Walk one tree by its node table: each leaf with the row numbers that end in it."""
+    numbered = {node.node: node for node in nodes}
+    leaves, waiting = [], [(numbered[0], np.arange(len(table)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if node.feature is None:
+            leaves.append((node, rows))
+        else:
+            values = table[node.feature].to_numpy()[rows].astype(float)
+            left = np.where(np.isnan(values), node.missing_left, values <= node.threshold)
+            waiting += [(numbered[node.left_node], rows[left]), (numbered[node.right_node], rows[~left])]
+    return leaves

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from rackrank.queries.listing import all_queries
 from tests import shops
-from tests.helpers import assert_matches_sql
+from tests.helpers import NO_BROADCASTS, assert_matches_sql, session_settings
 
 QUERIES = all_queries()
 SQL = {
@@ -16,21 +17,13 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-WITH_LOOKUPS = [
-    "training_table",
-    "missed_purchases",
-    "strategy_overlap",
-    "similar_articles",
-    "article_families",
-    "baseline_backtest",
-    "complete_lists",
-    "list_audit",
-    "upsert_customers",
-    "compact_ids",
-    "refresh_article_features",
-    "stream_suggestions",
-    "stream_live_map",
-]
+# Each case with its data folder and session settings.
+CASES = {
+    "sample_shop": ("sample_dir", {}),
+    "hot_keys_gaps_and_damaged_text": ("awkward_dir", {}),
+    "no_history_and_empty_tables": ("one_week_dir", {}),
+    "nothing_small_enough_to_broadcast": ("awkward_dir", NO_BROADCASTS),
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,22 +32,20 @@ def one_week_dir(tmp_path_factory):
     return shops.write_folder(tmp_path_factory.mktemp("one_week"), {"purchases": purchases})
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_shop(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(spark, request):
+    """The outcome of one case for each selected query. On data this small, running several at once saves minutes."""
+    folder, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_hot_keys_gaps_and_damaged_text(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_without_history_and_with_empty_tables(spark, one_week_dir, name):
-    assert_matches_sql(QUERIES[name](spark, one_week_dir), SQL[name], one_week_dir)
-
-
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-@pytest.mark.usefixtures("no_broadcasts")
-def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_the_query_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()
