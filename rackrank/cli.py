@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ OPTIONS = {
     "model": {"required": True, "help": "the ranker's folder"},
     "lists": {"required": True, "help": "the stored recommendations"},
     "data": {"required": True, "help": "a folder of tables with the standard names"},
-    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "see the 'queries' command"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of the 'queries'"},
     "feed": {"required": True, "choices": sorted(FEEDS)},
     "start-from": {"help": "a typed table that the stored one begins as, if it has not begun"},
     "week": {"type": int, "help": "the week to hold out (default: the last)"},
@@ -53,8 +53,8 @@ OPTIONS = {
     "interval": {"help": "how often to look for files, such as '1 minute' (default: stop when none is left)"},
 }
 SETTINGS = {
-    field.name.replace("_", "-"): {"type": type(field.default), "default": field.default, "help": "(default: %(default)s)"}
-    for field in fields(RankerSettings)
+    name.replace("_", "-"): {"type": type(default), "default": default, "help": f"(default: {default})"}
+    for name, default in asdict(RankerSettings()).items()
 }
 SHOP = ("purchases", "customers", "articles")
 STREAM = ("purchases", "origin", "output", "interval")
@@ -233,7 +233,8 @@ def _stream_suggestions(spark: SparkSession, args: Namespace) -> None:
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Track the MAP@12 of served lists day by day."""
     lists = serving.read_lists(spark, args.lists)
-    live_score.start(*_arrivals(spark, args), args.live_week, lists, args.output, interval=args.interval).awaitTermination()
+    job = live_score.start(*_arrivals(spark, args), args.live_week, lists, args.output, interval=args.interval)
+    job.awaitTermination()
 
 
 @command("query", "name", "data", "output")

@@ -24,7 +24,10 @@ def find_cuts(rows: DataFrame, inputs: Sequence[str], bins: int) -> list[np.ndar
     step = F.floor(F.log2(F.abs(value)) * STEPS_PER_DOUBLING)
     grid = tallies.filter(F.abs(value) < float("inf")).groupBy("input", F.signum(value), step)
     cells = grid.agg(
-        F.min(value).alias("low"), F.max(value).alias("high"), F.sum("rows").alias("rows"), F.sum("bought").alias("bought")
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum("rows").alias("rows"),
+        F.sum("bought").alias("bought"),
     )
     counts = cells.select("input", "low", "high", "rows", "bought").toArrow().sort_by("low")
     owner, *columns = (column.to_numpy() for column in counts.columns)

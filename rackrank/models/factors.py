@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.operators.distribution import Lookup, task_count, with_running_totals
+from rackrank.models.kernels import leading_rows
+from rackrank.operators.distribution import Lookup, spread, task_count, with_running_totals
 from rackrank.operators.lists import top_k
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.session import side_by_side
@@ -18,7 +20,7 @@ from rackrank.sources.scratch import materialize, materialize_measured
 
 PAIRS_PER_ALS_BLOCK = 50_000
 ARTICLES_PER_SHELF = 2048
-CUSTOMERS_PER_BATCH = 2048
+CUSTOMERS_PER_BATCH = 1024
 # Room for rounding between a dot product and the product of the two lengths that bounds it.
 BOUND_SLACK = 1.000001
 
@@ -86,16 +88,12 @@ def best_matches(tastes: Tastes, served: DataFrame, k: int = 100, shelf_size: in
     dot product cannot exceed the product of the two lengths, so a customer goes on only to those
     shelves that could still beat the k-th score found there (Teflioudi et al., "LEMP", 2015).
     """
-    customers, measured = materialize_measured(
-        tastes.customers.join(served, "customer_id", "left_semi"), count=F.count("*")
+    customers, (shelves, longest) = side_by_side(
+        served.sparkSession,
+        lambda: _in_batches(tastes.customers.join(served, "customer_id", "left_semi")),
+        lambda: _on_shelves(tastes.articles, max(shelf_size, k)),
     )
-    batches = max(task_count(served.sparkSession), -(-measured["count"] // CUSTOMERS_PER_BATCH))
-    sized = tastes.articles.withColumn("length", _length("vector"))
-    placed = with_running_totals(sized, [F.desc("length"), "article_id"], place=F.lit(1))
-    shelves = materialize(placed.withColumn("shelf", F.floor((F.col("place") - 1) / max(shelf_size, k)).cast("int")))
-    longest = [length for _, length in sorted(shelves.groupBy("shelf").max("length").collect())]
-
-    first = _score_shelves(customers.withColumn("shelf", F.lit(0)), shelves.filter(F.col("shelf") == 0), batches, k)
+    first = _score_visits(customers.withColumns({"shelf": F.lit(0), "bar": F.lit(-math.inf)}), shelves, k)
     if len(longest) <= 1:
         return top_k(first, k=k)
     first = materialize(first)
@@ -103,33 +101,50 @@ def best_matches(tastes: Tastes, served: DataFrame, k: int = 100, shelf_size: in
     reach = bars.withColumn("reach", _length("vector") * BOUND_SLACK)
     promising = F.filter(F.lit(longest[1:]), lambda length: length * F.col("reach") >= F.col("bar"))
     visits = reach.withColumn("shelf", F.explode(F.transform(promising, lambda _, earlier: earlier + 1)))
-    return top_k(first.unionByName(_score_shelves(visits, shelves, batches, k)), k=k)
+    return top_k(first.unionByName(_score_visits(visits, shelves, k)), k=k)
+
+
+def _in_batches(customers: DataFrame) -> DataFrame:
+    stored, measured = materialize_measured(customers, count=F.count("*"))
+    batches = max(1, math.ceil(measured["count"] / CUSTOMERS_PER_BATCH))
+    return stored.withColumn("batch", F.pmod(F.xxhash64("customer_id"), F.lit(batches)))
+
+
+def _on_shelves(articles: DataFrame, shelf_size: int) -> tuple[DataFrame, list[float]]:
+    """The articles with their `shelf`, and the length of each shelf's longest vector."""
+    sized = articles.withColumn("length", _length("vector"))
+    placed = with_running_totals(sized, [F.desc("length"), "article_id"], place=F.lit(1))
+    earlier = F.col("place") - 1
+    leading = F.collect_list(F.when(earlier % shelf_size == 0, F.col("length")))
+    shelves, measured = materialize_measured(
+        placed.withColumn("shelf", F.floor(earlier / shelf_size).cast("int")), longest=leading
+    )
+    return shelves.select("shelf", "article_id", "vector"), sorted(measured["longest"], reverse=True)
+
 
+def _score_visits(visits: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Up to `k` articles of each visited shelf that reach the customer's `bar`.
 
-def _score_shelves(visits: DataFrame, shelves: DataFrame, batches: int, k: int) -> DataFrame:
-    """Each visiting customer's `k` best articles of a shelf. A task sees one batch and one shelf at a time."""
+    A task multiplies one batch of customers by one shelf at a time, and only the winners become rows.
+    """
 
     def best_of_shelf(customers: pa.Table, articles: pa.Table) -> pa.Table:
-        articles = articles.sort_by("article_id")
         left, right = (
             side["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(side), -1)
             for side in (customers, articles)
         )
-        scores = left @ right.T
-        kept = min(k, len(right))
-        bar = np.partition(scores, -kept, axis=1)[:, [-kept]]
-        above, tied = scores > bar, scores == bar
-        rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= kept - above.sum(axis=1, keepdims=True))))
-        return pa.table(
-            {
-                "customer_id": customers["customer_id"].take(rows),
-                "article_id": articles["article_id"].take(columns),
-                "score": scores[rows, columns],
-            }
-        )
-
-    batched = visits.select("shelf", F.pmod(F.xxhash64("customer_id"), F.lit(batches)).alias("batch"), "customer_id", "vector")
-    visited = batched.select("shelf", "batch").distinct()
-    copies = visited.join(shelves.select("shelf", "article_id", "vector"), "shelf").toDF("at", "by", "article_id", "vector")
-    meetings = batched.groupBy("shelf", "batch").cogroup(copies.groupBy("at", "by"))
-    return meetings.applyInArrow(best_of_shelf, "customer_id bigint, article_id bigint, score double")
+        scores, kept = left @ right.T, min(k, len(right))
+        bars = np.maximum(customers["bar"].to_numpy(), np.partition(scores, -kept, axis=1)[:, -kept])
+        rows, columns = np.nonzero(scores >= bars[:, None])
+        matches = {
+            "customer_id": customers["customer_id"].to_numpy()[rows],
+            "score": scores[rows, columns],
+            "article_id": articles["article_id"].to_numpy()[columns],
+        }
+        return pa.table(matches).take(leading_rows(*matches.values(), k))
+
+    batches = visits.select("shelf", "batch", "customer_id", "vector", "bar")
+    copies = batches.select("shelf", "batch").distinct().join(shelves, "shelf").toDF("at", "by", "article_id", "vector")
+    left, right = spread(batches, "shelf", "batch"), spread(copies, "at", "by")
+    meetings = left.groupBy("shelf", "batch").cogroup(right.groupBy("at", "by"))
+    return meetings.applyInArrow(best_of_shelf, "customer_id bigint, score double, article_id bigint")

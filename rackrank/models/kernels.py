@@ -9,7 +9,7 @@ trees at once (Lucchese et al., "QuickScorer", 2015).
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, pairwise
 from typing import TypedDict
 
@@ -22,13 +22,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DEPTH = 6
 SLOTS = 1 << MAX_DEPTH
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 32_000
+MAX_GROUP_ROWS = 32_000
 CELLS_IN_CACHE = 1 << 14
 ALIGNED_BYTES = 16
 # Multiples of this step add up exactly, so a model does not depend on how the rows were partitioned.
 EXACT_STEP = 2.0**-21
-# More than a block's total curvature, and small enough for a block's row count to stay exact beside it.
-ROW_UNIT = 2.0**15
+# More than the rows, and so the curvature, of a block that its last group has overfilled.
+ROW_UNIT = 2.0**16
+
+# What a pass returns. Trees are numbered within the complete and within the growing ones.
+#   ("leaves", tree): pull and curvature, as [statistic, slot]
+#   ("shared", earlier, later): the curvature of the rows in both slots, as [slot, slot]
+#   ("histogram", tree): pull, curvature and rows, as [statistic, drawn input, node, code]
+Sums = dict[tuple, np.ndarray]
 
 
 class Block(TypedDict):
@@ -160,51 +167,50 @@ def lambda_gradients(
     return exact(pull), exact(curvature)
 
 
-def _histogram(codes: Iterable[np.ndarray], nodes: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
-    """The sum of the rows' weights, as [input, node, code]."""
-    sums = np.zeros(shape, weights.dtype)
-    offsets = nodes.astype(np.intp) * shape[2]
-    for cells, code in zip(sums, codes):
-        np.add.at(cells.ravel(), offsets + code, weights)
-    return sums
-
-
-def summarize(work: Pass, block: Block) -> dict[tuple, np.ndarray]:
-    """The sums over one block from which the trees in flight take their next step.
-
-    For complete trees: ('leaves', tree) holds pull and curvature per slot, and ('shared', earlier,
-    later) the curvature of the rows in both slots. For growing trees: ('histogram', tree).
-    """
-    codes, bins = block["codes"], work["routes"].shape[1]
-    leaves = find_leaves(codes, work["routes"])
+def summarize(work: Pass, block: Block) -> Sums:
+    """The sums over one block from which the trees in flight take their next step."""
+    leaves = find_leaves(block["codes"], work["routes"])
     scores = block["scores"] + sum_leaves(leaves, work["values"])
     pull, curvature = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
     complete, growing = np.split(leaves[len(work["values"]) :], [work["complete"]])
+    return _leaf_sums(complete, pull, curvature) | _histograms(work, block["codes"], growing, pull, curvature)
 
+
+def _leaf_sums(leaves: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> Sums:
     sums = {}
-    for tree, slots in enumerate(complete):
-        sums["leaves", tree] = np.stack([np.bincount(slots, weight, SLOTS) for weight in (pull, curvature)])
-    for earlier, later in combinations(range(len(complete)), 2):
-        both = complete[earlier].astype(np.intp) * SLOTS + complete[later]
+    for tree, slots in enumerate(leaves):
+        sums["leaves", tree] = np.stack([np.bincount(slots, pull, SLOTS), np.bincount(slots, curvature, SLOTS)])
+    for earlier, later in combinations(range(len(leaves)), 2):
+        both = leaves[earlier].astype(np.intp) * SLOTS + leaves[later]
         sums["shared", earlier, later] = np.bincount(both, curvature, SLOTS * SLOTS).reshape(SLOTS, SLOTS)
+    return sums
+
 
-    # One complex number per row carries all three statistics through a single scatter-add.
-    weights = pull + 1j * (curvature + ROW_UNIT)
-    everything = _histogram(codes, np.zeros(len(scores)), weights, (len(codes), 1, bins))[:, 0]
+def _histograms(work: Pass, codes: np.ndarray, leaves: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> Sums:
+    bins = work["routes"].shape[1]
+    # One complex number per row carries pull, curvature and count through a single scatter-add.
+    packed = pull + 1j * (curvature + ROW_UNIT)
     by_row = np.pad(np.ascontiguousarray(codes.T), [(0, 0), (0, -len(codes) % ALIGNED_BYTES)])
-    for tree, (slots, (depth, inputs)) in enumerate(zip(growing, work["growing"])):
+
+    def add_up(rows: np.ndarray, nodes: np.ndarray, inputs: Sequence[int], width: int) -> np.ndarray:
+        totals = np.zeros((len(inputs), width, bins), complex)
+        row_codes, weights, offsets = by_row.take(rows, axis=0), packed[rows], nodes[rows].astype(np.intp) * bins
+        for cells, number in zip(totals, inputs):
+            np.add.at(cells.ravel(), offsets + row_codes[:, number], weights)
+        return totals
+
+    sums = {}
+    everything = add_up(np.arange(len(pull)), np.zeros(len(pull)), range(len(codes)), 1)[:, 0]
+    for tree, (slots, (depth, inputs)) in enumerate(zip(leaves, work["growing"])):
         # The fullest node is not scanned: its sums are what the other nodes leave of the total.
         nodes = slots >> (MAX_DEPTH - depth)
         fullest = np.bincount(nodes).argmax()
-        rest = np.flatnonzero(nodes != fullest)
-        scanned = by_row.take(rest, axis=0)
-        drawn = (scanned[:, number] for number in inputs)
-        level = _histogram(drawn, nodes.take(rest), weights.take(rest), (len(inputs), 1 << depth, bins))
+        level = add_up(np.flatnonzero(nodes != fullest), nodes, inputs, 1 << depth)
         level[:, fullest] = everything[inputs] - level.sum(axis=1)
-        rows = np.floor(level.imag / ROW_UNIT)
-        sums["histogram", tree] = np.stack([level.real, level.imag - rows * ROW_UNIT, rows])
+        count = np.floor(level.imag / ROW_UNIT)
+        sums["histogram", tree] = np.stack([level.real, level.imag - count * ROW_UNIT, count])
     return sums
 
 
-def merge_sums(left: dict[tuple, np.ndarray], right: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+def merge_sums(left: Sums, right: Sums) -> Sums:
     return {key: left[key] + right[key] for key in left}

@@ -34,7 +34,6 @@ from rackrank.session import side_by_side
 
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
-MAX_GROUP_ROWS = 50_000
 SUMS_PER_MERGE = 32
 PASSES_PER_STORED_SCORES = 4
 STORED_SCORES_PER_CHECKPOINT = 5
@@ -79,8 +78,9 @@ def _pack(rows: DataFrame, inputs: Sequence[str], groups: Lookup, cuts: list[np.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
     lot = F.xxhash64("customer_id", "article_id").alias("lot")
-    part = F.pmod(lot, F.ceil(F.col("group_size") / MAX_GROUP_ROWS)).alias("part")
-    members = rows.join(groups.side, "customer_id").select("customer_id", part, lot, "label", F.array(*inputs).alias("inputs"))
+    part = F.pmod(lot, F.ceil(F.col("group_size") / kernels.MAX_GROUP_ROWS)).alias("part")
+    values = F.array(*inputs).alias("inputs")
+    members = rows.join(groups.side, "customer_id").select("customer_id", part, lot, "label", values)
     grouped = members.repartition(tasks, "customer_id", "part")
     packed = grouped.mapInArrow(partial(kernels.pack_blocks, cuts), "codes binary, labels binary, sizes binary")
     return packed.rdd.map(kernels.unpack_block)
@@ -108,7 +108,7 @@ class _ScoredBlocks:
             self._store(self._cached[-1].map(update))
             self._unstored = []
 
-    def summarize(self, complete: Sequence[GrowingTree], growing: Sequence[GrowingTree]) -> dict[tuple, np.ndarray]:
+    def summarize(self, complete: Sequence[GrowingTree], growing: Sequence[GrowingTree]) -> kernels.Sums:
         work = kernels.Pass(
             routes=stack_routes([*self._unstored, *complete, *growing]),
             values=stack_values(self._unstored),
@@ -144,11 +144,10 @@ def _boost(blocks: _ScoredBlocks, trees: Sequence[GrowingTree], settings: Ranker
         blocks.add(complete)
 
 
-def _fit_leaves(complete: Sequence[GrowingTree], sums: dict[tuple, np.ndarray], settings: RankerSettings) -> None:
+def _fit_leaves(complete: Sequence[GrowingTree], sums: kernels.Sums, settings: RankerSettings) -> None:
     """Give each tree in turn a damped Newton step on the pull that the trees before it leave over."""
     for number, tree in enumerate(complete):
         pull, curvature = sums["leaves", number]
-        answered = sum(
-            (complete[earlier].values[:, None] * sums["shared", earlier, number]).sum(axis=0) for earlier in range(number)
-        )
-        tree.values = kernels.exact(settings.learning_rate * (pull - answered) / (curvature + settings.leaf_penalty))
+        for earlier in range(number):
+            pull = pull - (complete[earlier].values[:, None] * sums["shared", earlier, number]).sum(axis=0)
+        tree.values = kernels.exact(settings.learning_rate * pull / (curvature + settings.leaf_penalty))

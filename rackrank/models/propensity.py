@@ -3,42 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rackrank.errors import InputError
+from rackrank.functions.literals import small_frame
 from rackrank.operators.assembly import ranking_rows
 from rackrank.operators.features import MODEL_INPUTS
+from rackrank.sources.store import MAIN, Store
 
 # These are null exactly when the article, the customer or the age is unknown.
 MISSING_MARKERS = ("art_total_buys", "cust_total_buys", "cust_age")
+PENALTY = 1e-4
+TOLERANCE = 1e-4
 
 
-def fit_propensity(
-    table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = 1e-4, iterations: int = 50
-) -> PipelineModel:
-    """Fit a logistic regression to `label`, on all rows so that its probabilities add up to the purchases.
-
-    The inputs are long-tailed counts and prices, so they enter as logarithms. Missing ones enter
-    as 0, with a marker.
-    """
-    if table.isEmpty():
-        raise InputError("There are no labelled candidates to fit purchase probabilities to.")
-    terms = {f"log_{name}": f"coalesce(signum({name}) * log1p(abs({name})), 0)" for name in inputs}
-    terms |= {f"lacks_{name}": f"double({name} IS NULL)" for name in inputs if name in MISSING_MARKERS}
-    columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(terms), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=penalty, maxIter=iterations, probabilityCol="chances"),
-    ]
-    return Pipeline(stages=stages).fit(ranking_rows(table, inputs))
-
-
-def with_probability(model: PipelineModel, table: DataFrame) -> DataFrame:
-    """Add `probability`, from 0 to 1 and never null."""
-    return model.transform(table).select(*table.columns, vector_to_array("chances")[1].alias("probability"))
+def _terms(inputs: Sequence[str]) -> dict[str, Column]:
+    """Long-tailed counts and prices enter as logarithms. Missing ones enter as 0, with a marker."""
+    sizes = {f"log_{name}": F.coalesce(F.signum(name) * F.log1p(F.abs(name)), F.lit(0.0)) for name in inputs}
+    return sizes | {f"lacks_{name}": F.isnull(name).cast("double") for name in inputs if name in MISSING_MARKERS}
+
+
+@dataclass(frozen=True)
+class Propensity:
+    """A logistic regression on the ranker's inputs."""
+
+    inputs: Sequence[str]
+    intercept: float
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(cls, table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Propensity:
+        """Fit to the `label` of a stored table, on all rows so that the probabilities add up to the purchases."""
+        if table.isEmpty():
+            raise InputError("There are no labelled candidates to fit purchase probabilities to.")
+        terms = _terms(inputs)
+        rows = ranking_rows(table, inputs).select("label", array_to_vector(F.array(*terms.values())).alias("features"))
+        model = LogisticRegression(family="binomial", regParam=PENALTY, tol=TOLERANCE).fit(rows)
+        return cls(inputs, model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())))
+
+    def predict(self, table: DataFrame) -> DataFrame:
+        """Add `probability`, from 0 to 1 and never null."""
+        odds = F.exp(sum((term * self.weights[name] for name, term in _terms(self.inputs).items()), self.intercept))
+        return table.withColumn("probability", 1 - 1 / (1 + odds))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the weights as a table."""
+        with Store(spark, path).commit() as commit:
+            commit.replace(MAIN, small_frame(spark, list(self.weights.items()), "term string, weight double"))
+            commit.notes.update(inputs=self.inputs, intercept=self.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Propensity:
+        saved = Store(spark, path).latest()
+        if "intercept" not in saved.notes:
+            raise InputError(f"No purchase model has been saved at {path}.")
+        return cls(saved.notes["inputs"], saved.notes["intercept"], dict(saved.read().collect()))

@@ -62,8 +62,8 @@ class Ranker:
             for batch in batches:
                 customers, articles = (column.to_numpy() for column in batch.columns[:2])
                 scores = evaluate(batch["inputs"])[:, 0]
-                kept = leading_rows(customers, scores, articles, k)
-                yield pa.record_batch({"customer_id": customers[kept], "article_id": articles[kept], "score": scores[kept]})
+                scored = pa.record_batch({"customer_id": customers, "article_id": articles, "score": scores})
+                yield scored.take(leading_rows(customers, scores, articles, k))
 
         rows = table.select(*(F.col(key).cast("bigint") for key in PAIR), self._input_array(table))
         return top_k(rows.mapInArrow(contenders, "customer_id bigint, article_id bigint, score double"), k=k)
@@ -113,7 +113,8 @@ class Ranker:
     def load(cls, spark: SparkSession, path: str) -> Ranker:
         """Read a saved model, whose size is set by its settings and not by the data."""
         saved = Store(spark, path).latest()
-        if "inputs" not in saved.notes:
+        if "fit_week" not in saved.notes:
             raise InputError(f"No ranker has been saved at {path}.")
         nodes = list(map(Node, *(column.to_pylist() for column in saved.read().toArrow().columns)))
-        return cls(tuple(saved.notes["inputs"]), nodes, RankerSettings(**saved.notes["settings"]), saved.notes["fit_week"])
+        settings = RankerSettings(**saved.notes["settings"])
+        return cls(tuple(saved.notes["inputs"]), nodes, settings, saved.notes["fit_week"])

@@ -101,7 +101,8 @@ class GrowingTree(Tree):
         width = SLOTS >> self.depth
         for leaf in np.argsort(-best, kind="stable")[: min(room, (best > MIN_GAIN).sum())].tolist():
             drawn, code, missing_left = choices[leaf].tolist()
-            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), leaf * width, leaf * width + width // 2))
+            slot = leaf * width
+            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slot, slot + width // 2))
         self.depth += 1
 
     def _gains(self, histogram: np.ndarray) -> np.ndarray:

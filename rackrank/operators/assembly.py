@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackrank.errors import ConsistencyError
@@ -15,32 +15,39 @@ from rackrank.operators.features import Catalogue
 from rackrank.operators.retrieval import STANDARD, Candidates, RetrievalSettings, Trends, served_customers
 from rackrank.operators.timeline import PAIR, PurchaseLog, Split
 from rackrank.session import side_by_side
-from rackrank.sources import tables
 from rackrank.sources.scratch import materialize, materialize_measured
-from rackrank.sources.tables import ShopPaths
+from rackrank.sources.tables import conform
+
+
+def _narrow_down(totals: DataFrame, served: Lookup) -> DataFrame:
+    return materialize(totals.join(served.side, "customer_id", "left_semi"))
 
 
 @dataclass(frozen=True)
 class Shortlists:
-    """The candidates of some customers, with those customers' purchases summed per article.
+    """The candidates of the served customers, with those customers' `pair_totals`.
 
-    The sums are computed once. Repurchases, seeds, prior buys, habits and tastes all come from them.
+    The totals are computed once. Repurchases, seeds, prior buys, habits and tastes all come from them.
     """
 
-    candidates: Candidates
+    history: PurchaseLog
+    trends: Trends
+    served: Lookup
     totals: DataFrame
 
     @classmethod
     def of(cls, history: PurchaseLog, served: DataFrame, settings: RetrievalSettings = STANDARD) -> Shortlists:
         def sum_purchases() -> tuple[Lookup, DataFrame]:
-            ids = served_customers(served)
-            return ids, materialize(features.pair_totals(history).join(ids.side, "customer_id", "left_semi"))
+            customers = served_customers(served)
+            return customers, _narrow_down(features.pair_totals(history), customers)
 
-        def own(weeks: int) -> DataFrame:
-            return totals.filter(history.weeks_since(F.col("last_week")) < weeks).select(*PAIR)
+        trends, own = side_by_side(served.sparkSession, lambda: Trends.of(history, settings), sum_purchases)
+        return cls(history, trends, *own)
 
-        (customers, totals), trends = side_by_side(served.sparkSession, sum_purchases, lambda: Trends.of(history, settings))
-        return cls(trends.candidates(customers, own, settings), totals)
+    @property
+    def candidates(self) -> Candidates:
+        idle = self.history.weeks_since(F.col("last_week"))
+        return self.trends.candidates(self.served, lambda weeks: self.totals.filter(idle < weeks).select(*PAIR))
 
     @property
     def prior_buys(self) -> DataFrame:
@@ -51,7 +58,7 @@ class Shortlists:
         self, catalogue: Catalogue, *counts: DataFrame, profiles: DataFrame | None = None, with_sources: bool = False
     ) -> DataFrame:
         """The rows of `Candidates.pairs`, or of `Candidates.sources`, with the three affinities."""
-        customers = self.candidates.served.rows if profiles is None else profiles
+        customers = self.served.rows if profiles is None else profiles
         rows = self.candidates.sources if with_sources else self.candidates.pairs
         pairs = rows(*counts, profiles=materialize(catalogue.with_tastes(customers, self.totals)))
         return catalogue.with_affinities(pairs, self.totals)
@@ -71,17 +78,6 @@ class Shop:
     articles: DataFrame
     retrieval: RetrievalSettings = STANDARD
 
-    @classmethod
-    def read(cls, spark: SparkSession, paths: ShopPaths) -> Shop:
-        """Open the three tables and check their columns."""
-        opened = side_by_side(
-            spark,
-            lambda: PurchaseLog.index(tables.read_purchases(spark, paths.purchases)),
-            lambda: tables.read_table(spark, paths.customers, tables.CUSTOMERS),
-            lambda: tables.read_table(spark, paths.articles, tables.ARTICLES),
-        )
-        return cls(*opened)
-
     def feature_table(
         self, history: PurchaseLog, served: DataFrame, *counts: DataFrame, with_sources: bool = False
     ) -> DataFrame:
@@ -89,15 +85,22 @@ class Shop:
 
         A customer without history has null for every customer feature, even a known age.
         """
-        shortlists, catalogue, sales = side_by_side(
-            served.sparkSession,
-            lambda: Shortlists.of(history, served, self.retrieval),
+        spark = served.sparkSession
+        totals, trends, catalogue, customers = side_by_side(
+            spark,
+            lambda: materialize(features.pair_totals(history)),
+            lambda: Trends.of(history, self.retrieval),
             lambda: Catalogue(self.articles),
-            lambda: Lookup(features.article_features(history)),
+            lambda: served_customers(served),
         )
-        habits = features.describe_customers(shortlists.totals, history.last_week, F.lit(1), self.customers)
-        pairs = shortlists.with_affinities(
-            catalogue, shortlists.prior_buys, *counts, profiles=habits, with_sources=with_sources
+
+        def describe_candidates() -> DataFrame:
+            own = Shortlists(history, trends, customers, _narrow_down(totals, customers))
+            habits = features.describe_customers(own.totals, history.last_week, self.customers)
+            return own.with_affinities(catalogue, own.prior_buys, *counts, profiles=habits, with_sources=with_sources)
+
+        pairs, sales = side_by_side(
+            spark, describe_candidates, lambda: Lookup(features.describe_articles(totals, history.last_week))
         )
         leading = [*PAIR, *features.FEATURES]
         return pairs.join(sales.side, "article_id", "left").select(*leading, *pairs.drop(*leading).columns)
@@ -122,16 +125,20 @@ def label_balance(labelled: DataFrame) -> DataFrame:
 def ranking_rows(table: DataFrame, inputs: Sequence[str] = features.MODEL_INPUTS) -> DataFrame:
     """What a ranker reads of each row: its group, article, label and the inputs in order, as doubles."""
     required = ", ".join(["customer_id bigint, article_id bigint, label int", *(f"{name} double" for name in inputs)])
-    return tables.conform(table, required, "the training table").select(*PAIR, "label", *inputs)
+    return conform(table, required, "the training table").select(*PAIR, "label", *inputs)
 
 
 def ranking_groups(table: DataFrame) -> DataFrame:
-    """`group_size` and `positives` per customer, checked to cover every row of a stored table."""
-    sizes = table.dropna(subset="customer_id").groupBy("customer_id").agg(
-        F.count_if(F.col("label").isin(0, 1)).alias("group_size"), F.count_if(F.col("label") == 1).alias("positives")
+    """`group_size` and `positives` per customer, checked to add up to the table's row count."""
+    is_usable = F.col("customer_id").isNotNull() & F.col("label").isin(0, 1)
+    sizes = table.groupBy("customer_id").agg(
+        F.count_if(is_usable).alias("group_size"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count("*").alias("rows"),
     )
-    groups, measured = materialize_measured(sizes, rows=F.sum("group_size"))
-    grouped, rows = measured["rows"] or 0, table.count()
-    if grouped != rows:
-        raise ConsistencyError(f"Groups hold {grouped} of {rows} rows; the rest lack a customer or a label of 0 or 1.")
-    return groups
+    groups, measured = materialize_measured(sizes, grouped=F.sum("group_size"), rows=F.sum("rows"))
+    if measured["grouped"] != measured["rows"]:
+        raise ConsistencyError(
+            "Groups hold {grouped} of {rows} rows; the rest lack a customer or a label of 0 or 1.".format(**measured)
+        )
+    return groups.drop("rows")

@@ -3,41 +3,46 @@
 Counting shared customers costs the square of each customer's basket, so a few trade accounts can
 outweigh everybody else. Results are exact for all customers, but the work is arranged by size:
 
-* A basket within `BASKET_LIMIT` is one array, expanded and summed inside a task, which bounds the
-  work per purchase.
-* The busiest accounts beyond that limit are not expanded for top lists. Each article carries one
-  bit per such account, and a pair's share of them is the bit count of an AND.
-* Where a larger basket must be expanded, it is cut into tiles that go to different tasks.
+* A small basket is one array, whose pairs are summed inside the task that holds it.
+* A larger basket is cut into tiles of bounded size, which go to different tasks.
+* The pairs of the widest accounts are never formed for top lists. Each article carries one bit per
+  such account, and the accounts that two articles share are the bit count of an AND.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.literals import is_among, long_array, position_in
 from rackrank.operators.distribution import Lookup, spread, top_per_group
 from rackrank.operators.timeline import PAIR
 
-BASKET_LIMIT = 512
+TILE_SIZE = 512
+TILES_OF_A_WIDE_ACCOUNT = 4
 MASK_BITS = 64
+WIDTH_ERROR = 0.15
 ARTICLE_PAIR = ["seed", "partner"]
 
 
-def _busiest_customers(purchases: DataFrame, basket_limit: int, count: int) -> list[int]:
-    """Up to `count` customers with more rows than the limit, busiest first."""
-    busy = purchases.groupBy("customer_id").count().filter(F.col("count") > basket_limit)
-    return [row.customer_id for row in busy.orderBy(F.desc("count"), "customer_id").limit(count).collect()]
+def _large_baskets(purchases: DataFrame, tile_size: int, count: int) -> list[Row]:
+    """Up to `count` customers with more rows than a tile holds, by descending rough `width` in articles.
+
+    The estimate only chooses how a customer is counted, never what the counts are.
+    """
+    width = F.approx_count_distinct("article_id", WIDTH_ERROR).alias("width")
+    baskets = purchases.groupBy("customer_id").agg(F.count("*").alias("rows"), width)
+    return baskets.filter(F.col("rows") > tile_size).orderBy(F.desc("width"), "customer_id").limit(count).collect()
 
 
-def _count_shared(purchases: DataFrame, is_seed: Column, tile_size: int | None) -> DataFrame:
-    """`cooc` for each seed and partner, the seed itself included. Without tiles, baskets must be small."""
-    members = [
-        F.collect_set(F.when(is_seed, F.col("article_id"))).alias("seeds"),
-        F.collect_set("article_id").alias("partners"),
-    ]
+def _count_shared(purchases: DataFrame, seed: Column, tile_size: int | None) -> DataFrame:
+    """`cooc`: the customers who have both a `seed` value, which may be null, and a `partner` article.
+
+    Without a `tile_size`, all baskets must be known to be small.
+    """
+    members = [F.collect_set(seed).alias("seeds"), F.collect_set("article_id").alias("partners")]
     if tile_size is None:
         work = spread(purchases, "customer_id").groupBy("customer_id").agg(*members)
     else:
@@ -61,46 +66,48 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baskets:
-    """Purchases with the busiest accounts set apart.
+    """Purchases with the widest accounts set apart.
 
-    `ordinary` holds everybody else's rows. `masks` gives each article that a busy account bought
-    its `accounts`, one bit per account; it is None if no account is busy. `tile_size` is set if
-    there are more busy accounts than bits, so that some stay among the ordinary ones.
+    `ordinary` holds everybody else's rows, and `needs_tiles` says whether any of their baskets may
+    exceed a tile. `masks` gives each article that a wide account bought its `accounts`, one bit per
+    account; it is None if no account is wide.
     """
 
     ordinary: DataFrame
+    needs_tiles: bool
     masks: Lookup | None
-    tile_size: int | None
-    basket_limit: int
+    tile_size: int
 
     @classmethod
-    def of(cls, purchases: DataFrame, basket_limit: int = BASKET_LIMIT) -> Baskets:
+    def of(cls, purchases: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
+        """Find the wide accounts. Should there be more than a mask has bits, the rest are tiled."""
         purchases = purchases.select(*PAIR)
-        busiest = _busiest_customers(purchases, basket_limit, MASK_BITS + 1)
-        if not busiest:
-            return cls(purchases, None, None, basket_limit)
-        account = position_in(long_array(busiest[:MASK_BITS]), "customer_id")
+        large = _large_baskets(purchases, tile_size, MASK_BITS + 1)
+        wide = [row.customer_id for row in large[:MASK_BITS] if row.width > TILES_OF_A_WIDE_ACCOUNT * tile_size]
+        if not wide:
+            return cls(purchases, bool(large), None, tile_size)
+        is_wide, account = is_among("customer_id", wide), position_in(long_array(wide), "customer_id")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), account - 1)
-        is_masked = is_among("customer_id", busiest[:MASK_BITS])
-        masks = purchases.filter(is_masked).groupBy("article_id").agg(F.bit_or(bit).alias("accounts"))
-        tile_size = basket_limit if len(busiest) > MASK_BITS else None
-        return cls(purchases.filter(~is_masked), Lookup(masks), tile_size, basket_limit)
+        masks = purchases.filter(is_wide).groupBy("article_id").agg(F.bit_or(bit).alias("accounts"))
+        return cls(purchases.filter(~is_wide), len(large) > len(wide), Lookup(masks), tile_size)
 
     def ordinary_counts(self, marked: DataFrame | None = None) -> DataFrame:
         """Shared ordinary customers of different articles.
 
         `marked` is `ordinary` with a column `is_seed`; a row without it only counts as a partner.
         """
-        rows, is_seed = (self.ordinary, F.lit(True)) if marked is None else (marked, F.col("is_seed"))
-        return _different(_count_shared(rows, is_seed, self.tile_size))
+        rows, seed = self.ordinary, F.col("article_id")
+        if marked is not None:
+            rows, seed = marked, F.when(F.col("is_seed"), seed)
+        return _different(_count_shared(rows, seed, self.tile_size if self.needs_tiles else None))
 
-    def account_counts(self, masks: DataFrame, is_seed: Column) -> DataFrame:
-        """Shared busy accounts among a chosen few of the masked articles."""
+    def wide_counts(self, masks: DataFrame, seed: Column) -> DataFrame:
+        """Shared wide accounts among a chosen few rows of `masks`."""
         accounts = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("accounts", bit) == 1)
-        return _count_shared(masks.withColumn("customer_id", F.explode(accounts)), is_seed, self.basket_limit)
+        return _count_shared(masks.withColumn("customer_id", F.explode(accounts)), seed, self.tile_size)
 
-    def add_busy_accounts(self, counts: DataFrame, further_pairs: DataFrame) -> DataFrame:
-        """Full counts for the pairs of `counts`, and for pairs that perhaps only busy accounts share."""
+    def add_wide_accounts(self, counts: DataFrame, further_pairs: DataFrame) -> DataFrame:
+        """Full counts for the pairs of `counts`, and for pairs that perhaps only wide accounts share."""
         unseen = _different(further_pairs).select(*ARTICLE_PAIR, F.lit(0).alias("cooc"))
         pairs = counts.unionByName(unseen).groupBy(*ARTICLE_PAIR).agg(F.sum("cooc").alias("cooc"))
         for end in ARTICLE_PAIR:
@@ -110,42 +117,39 @@ class Baskets:
 
     def best_partners(self, counts: DataFrame, k: int) -> DataFrame:
         """Each seed's `k` best partners, given the counts over ordinary customers."""
-        if self.masks is None:
-            return _best(counts, k)
-        return _best(self.add_busy_accounts(counts, self._contenders(k)), k)
+        return _best(counts if self.masks is None else self.add_wide_accounts(counts, self._contenders(k)), k)
 
     def _contenders(self, k: int) -> DataFrame:
-        """The pairs that can reach a top `k` on busy accounts alone: at most `k + 1` per article.
+        """The pairs that can reach a top `k` on wide accounts alone: at most `k + 1` per article.
 
-        Articles with the same mask tie on those accounts, and ties go to the smaller id. So the
-        `k + 1` smallest of each mask stand for it as partners, and the smallest as seed.
+        Articles with the same mask tie on those accounts, and ties go to the smaller id. So a mask
+        stands for its articles as a seed, and its `k + 1` smallest, one of which may be the seed
+        itself, stand for them as partners.
         """
-        delegates = Lookup(top_per_group(self.masks.rows, ["accounts"], ["article_id"], k + 1))
-        is_leader = F.col("rank") == 1
-        best = _best(self.account_counts(delegates.rows, is_leader), k + 1)
-        leaders = delegates.side.filter(is_leader).select(F.col("article_id").alias("seed"), "accounts")
-        by_mask = Lookup(best.join(leaders, "seed").select("accounts", "partner"))
+        delegates = top_per_group(self.masks.rows, ["accounts"], ["article_id"], k + 1)
+        best = _best(self.wide_counts(delegates, F.when(F.col("rank") == 1, F.col("accounts"))), k + 1)
+        by_mask = Lookup(best.select(F.col("seed").alias("accounts"), "partner"))
         return self.masks.rows.join(by_mask.side, "accounts").withColumnRenamed("article_id", "seed")
 
 
-def shared_customers(purchases: DataFrame, basket_limit: int = BASKET_LIMIT) -> DataFrame:
+def shared_customers(purchases: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """`seed`, `partner`, `cooc`: the distinct customers who bought both, for every such pair.
 
-    The result itself grows with the square of the largest basket; prefer `top_partners`.
+    The result itself grows with the square of the widest basket; prefer `top_partners`.
     """
     purchases = purchases.select(*PAIR)
-    tile_size = basket_limit if _busiest_customers(purchases, basket_limit, 1) else None
-    return _different(_count_shared(purchases, F.lit(True), tile_size))
+    needs_tiles = bool(_large_baskets(purchases, tile_size, 1))
+    return _different(_count_shared(purchases, F.col("article_id"), tile_size if needs_tiles else None))
 
 
 def top_partners(
-    purchases: DataFrame, k: int = 12, seeds: Lookup | None = None, basket_limit: int = BASKET_LIMIT
+    purchases: DataFrame, k: int = 12, seeds: Lookup | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """`seed`, `rank`, `partner`, `cooc`: the `k` articles that share most customers with each seed.
 
     Ties go to the smaller partner. `seeds`, distinct article ids, limits the work to their lists.
     """
-    baskets = Baskets.of(purchases, basket_limit)
+    baskets = Baskets.of(purchases, tile_size)
     if seeds is None:
         return baskets.best_partners(baskets.ordinary_counts(), k)
     marked = baskets.ordinary.join(seeds.side.withColumn("is_seed", F.lit(True)), "article_id", "left")

@@ -41,7 +41,8 @@ class Lookup:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to occupy the cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rackrank.functions import metrics
 from rackrank.functions.literals import long_array, position_in
-from rackrank.operators.distribution import Lookup, top_per_group
-from rackrank.operators.lists import LIST_LENGTH
+from rackrank.operators.distribution import Lookup, top_per_group, union_all
+from rackrank.operators.lists import LIST_LENGTH, list_entries
+from rackrank.operators.recall import by_segment
 from rackrank.operators.retrieval import bestseller_list
 from rackrank.operators.timeline import PAIR, PurchaseLog, Split
 
@@ -86,8 +87,8 @@ def baseline_backtest(log: PurchaseLog, k: int = LIST_LENGTH) -> DataFrame:
 
     place = position_in(long_array(log.weeks[1:]), F.col("week").cast("bigint"))
     source_week = F.try_element_at(long_array(log.weeks), place).cast("int")
-    truth = log.rows.select("week", *PAIR).distinct().withColumn("source_week", source_week).dropna(subset="source_week")
-    placed = truth.join(lists.side, ["source_week", "article_id"], "left")
+    truth = log.rows.select("week", *PAIR).distinct().withColumn("source_week", source_week)
+    placed = truth.dropna(subset="source_week").join(lists.side, ["source_week", "article_id"], "left")
     buyers = _per_buyer(placed, F.col("rank"), k, "week", "source_week")
     return buyers.groupBy(F.col("week").alias("valid_week"), "source_week").agg(
         F.count("*").alias("buyers"), F.avg("ap").alias(f"map_at_{k}")
@@ -139,6 +140,32 @@ def gain_over_shared_list(
     )
 
 
+def article_exposure(truth: DataFrame, lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per article that was shown in a top `k` or bought: the customers who saw it, bought it, and did both.
+
+    A low `hit_rate` marks places wasted on an article, a low `reach` demand that the lists overlook.
+    """
+    shown = list_entries(lists.withColumn("preds", F.array_distinct(F.slice("preds", 1, k))))
+    was_shown = position_in(F.col("preds"), "article_id")
+    bought = _with_lists(truth, lists, k).select("article_id", F.lit(1).alias("bought"), was_shown.alias("hit"))
+    rows = union_all([shown.select("article_id", F.lit(1).alias("shown")), bought])
+    counts = rows.groupBy("article_id").agg(
+        F.count("shown").alias("shown_to"), F.count("bought").alias("buyers"), F.count("hit").alias("hits")
+    )
+    return counts.withColumns({"hit_rate": F.try_divide("hits", "shown_to"), "reach": F.try_divide("hits", "buyers")})
+
+
+def segment_scores(split: Split, ranked: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The MAP@k of ranked rows beside the bestseller baseline's, for 'new', 'active', 'lapsed' and 'all' buyers."""
+    baseline = score_shared_list(split.truth, bestseller_list(split.history, k), k)
+    buyers = score_ranked(split.truth, ranked, k).join(
+        baseline.select("customer_id", F.col("ap").alias("baseline_ap")), "customer_id"
+    )
+    return by_segment(buyers, split.history).agg(
+        F.count("*").alias("buyers"), F.avg("ap").alias(f"map_at_{k}"), F.avg("baseline_ap").alias("baseline_map")
+    )
+
+
 def population_map(truth: DataFrame, ranked: DataFrame, population: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One row: MAP@k over the buyers, and over the whole population with everyone else scoring 0."""
     members = population.select("customer_id", F.lit(True).alias("is_member"))
@@ -159,11 +186,10 @@ def compare_scorings(truth: DataFrame, scored: DataFrame, count: int, k: int = L
     """
     rivals = scored.select(*PAIR, "label", F.posexplode("scores").alias("rival", "score"))
     best = top_per_group(rivals, ["customer_id", "rival"], [F.desc("score"), "article_id"], k)
-    hits = best.filter(F.col("label") == 1).groupBy("customer_id").agg(
-        *(_hit_positions(F.when(F.col("rival") == rival, F.col("rank"))).alias(f"hits_{rival}") for rival in range(count))
-    )
+    positions = (_hit_positions(F.when(F.col("rival") == rival, F.col("rank"))) for rival in range(count))
+    hits = best.filter(F.col("label") == 1).groupBy("customer_id").agg(F.array(*positions).alias("hits"))
     buyers = truth.groupBy("customer_id").agg(F.count("*").alias("bought")).join(hits, "customer_id", "left")
-    scores = (metrics.average_precision(F.col(f"hits_{rival}"), F.col("bought"), k) for rival in range(count))
+    scores = (metrics.average_precision(F.col("hits")[rival], F.col("bought"), k) for rival in range(count))
     maps = F.array(*(F.avg(F.coalesce(score, F.lit(0.0))) for score in scores))
     return buyers.agg(F.count("*").alias("buyers"), maps.alias("maps"))
 

@@ -57,34 +57,35 @@ def purchase_totals() -> list[Column]:
 
 
 def pair_totals(history: PurchaseLog) -> DataFrame:
-    """The totals of each customer and article."""
-    return history.rows.groupBy(*PAIR).agg(*purchase_totals())
+    """The totals of each customer and article, from which every feature follows."""
+    is_recent = history.weeks_since(F.col("week")) < RECENT_WEEKS
+    return history.rows.groupBy(*PAIR).agg(*purchase_totals(), F.count_if(is_recent).alias("recent_buys"))
 
 
-def describe_articles(totals: DataFrame, last_week: int | None, buyers: Column, recent_buys: Column) -> DataFrame:
-    """Article features from partial totals; `buyers` and `recent_buys` are what each row adds to them."""
+def describe_articles(totals: DataFrame, last_week: int | None, buyers: Column | None = None) -> DataFrame:
+    """Article features from totals. Unless a row stands for one customer, `buyers` says how many it adds."""
     return totals.groupBy("article_id").agg(
         F.sum("buys").alias("art_total_buys"),
-        F.sum(buyers).alias("art_unique_buyers"),
+        (F.count("*") if buyers is None else F.sum(buyers)).alias("art_unique_buyers"),
         F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("art_mean_price"),
         F.max("last_week").alias("art_last_week"),
         (F.lit(last_week).cast("int") - F.max("last_week")).alias("art_weeks_since_last_sold"),
-        F.sum(recent_buys).alias("art_recent_buys"),
+        F.sum("recent_buys").alias("art_recent_buys"),
     )
 
 
 def article_features(history: PurchaseLog) -> DataFrame:
     """How much, how widely, how recently and at what price each article sold."""
-    is_recent = history.weeks_since(F.col("week")) < RECENT_WEEKS
-    totals = history.rows.groupBy(*PAIR).agg(*purchase_totals(), F.count_if(is_recent).alias("recent_buys"))
-    return describe_articles(totals, history.last_week, F.lit(1), F.col("recent_buys"))
+    return describe_articles(pair_totals(history), history.last_week)
 
 
-def describe_customers(totals: DataFrame, last_week: int | None, articles: Column, customers: DataFrame) -> DataFrame:
-    """Customer features from partial totals; `articles` is what each row adds to the distinct articles."""
+def describe_customers(
+    totals: DataFrame, last_week: int | None, customers: DataFrame, articles: Column | None = None
+) -> DataFrame:
+    """Customer features from totals. Unless a row stands for one article, `articles` says how many it adds."""
     behaviour = totals.groupBy("customer_id").agg(
         F.sum("buys").alias("cust_total_buys"),
-        F.sum(articles).alias("cust_unique_articles"),
+        (F.count("*") if articles is None else F.sum(articles)).alias("cust_unique_articles"),
         F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("cust_mean_price"),
         F.max("last_week").alias("cust_last_week"),
         F.try_divide(F.sum("channel_sum"), F.sum("channels")).alias("cust_mean_channel"),
@@ -95,7 +96,7 @@ def describe_customers(totals: DataFrame, last_week: int | None, articles: Colum
 
 def customer_features(history: PurchaseLog, customers: DataFrame) -> DataFrame:
     """Activity, spending, channel, recency and age of each customer who has history."""
-    return describe_customers(pair_totals(history), history.last_week, F.lit(1), customers)
+    return describe_customers(pair_totals(history), history.last_week, customers)
 
 
 class Catalogue:

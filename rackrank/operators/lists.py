@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.functions.literals import long_array
+from rackrank.functions.literals import is_among, long_array
 from rackrank.operators.distribution import Lookup, top_per_group
 
 LIST_LENGTH = 12
@@ -24,8 +24,12 @@ def as_lists(ranked: DataFrame) -> DataFrame:
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
-    """One row per non-null entry of `preds`, repeats included, with its `place` from 0."""
-    return lists.select("customer_id", F.posexplode("preds").alias("place", "article_id")).dropna(subset="article_id")
+    """One row per non-null entry of `preds`, repeats included."""
+    return lists.select("customer_id", F.explode("preds").alias("article_id")).dropna(subset="article_id")
+
+
+def _unknown_entries(lists: DataFrame, catalogue: Lookup) -> DataFrame:
+    return list_entries(lists).join(catalogue.side, "article_id", "left_anti")
 
 
 def audit_lists(lists: DataFrame, customers: DataFrame, articles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -46,9 +50,8 @@ def audit_lists(lists: DataFrame, customers: DataFrame, articles: DataFrame, k:
     everyone = shapes.join(registered, "customer_id", "full").fillna(1, subset=["no_list", "unknown_customer"])
     faults = everyone.unpivot("customer_id", None, "problem", "entries").filter(F.col("entries") > 0)
 
-    strays = list_entries(lists).join(Lookup(articles.select("article_id")).side, "article_id", "left_anti")
-    unknown = strays.groupBy("customer_id").agg(F.lit("unknown_article").alias("problem"), F.count("*").alias("entries"))
-    return faults.unionByName(unknown)
+    strays = _unknown_entries(lists, Lookup(articles.select("article_id"))).groupBy("customer_id")
+    return faults.unionByName(strays.agg(F.lit("unknown_article").alias("problem"), F.count("*").alias("entries")))
 
 
 def complete_lists(
@@ -59,14 +62,16 @@ def complete_lists(
     `origin` says which of the two supplied an article.
     """
     catalogue = Lookup(articles.select("article_id"))
-    listed = catalogue.rows.filter(F.array_contains(long_array(fallback), F.col("article_id")))
+    listed = catalogue.rows.filter(is_among("article_id", fallback))
     known = {row.article_id for row in listed.collect()}
     reserve = long_array([article for article in fallback if article in known][:k])
 
-    entries = list_entries(lists.withColumn("preds", F.array_distinct("preds")))
-    sound = top_per_group(entries.join(catalogue.side, "article_id", "left_semi"), ["customer_id"], ["place"], k)
+    # A customer's unknown entries are few, and never more than the one list that they come from.
+    strays = _unknown_entries(lists, catalogue).groupBy("customer_id").agg(F.collect_set("article_id").alias("strays"))
+    sound = F.array_except(F.array_compact("preds"), F.coalesce("strays", long_array([])))
+    repaired = lists.join(strays, "customer_id", "left").select("customer_id", F.slice(sound, 1, k).alias("preds"))
     own = F.coalesce("preds", long_array([]))
-    filled = customers.join(as_lists(sound), "customer_id", "left").select(
+    filled = customers.join(repaired, "customer_id", "left").select(
         "customer_id",
         F.array_size(own).alias("own_entries"),
         F.posexplode(F.slice(F.array_union(own, reserve), 1, k)).alias("place", "article_id"),

@@ -12,6 +12,7 @@ from rackrank.operators.distribution import top_per_group, union_all, with_runni
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.operators.retrieval import STANDARD
 from rackrank.operators.timeline import DAYS_PER_WEEK, PAIR, PurchaseLog, Split
+from rackrank.sources.scratch import materialize
 
 # Each age band with the age at which the next one begins.
 AGE_BANDS = (("under_25", 25), ("25_34", 35), ("35_44", 45), ("45_54", 55), ("55_plus", float("inf")))
@@ -55,7 +56,11 @@ def weekly_profile(log: PurchaseLog) -> DataFrame:
     days = log.rows.groupBy("week", "t_dat").agg(
         F.lit(1).alias("active_days"), F.count("*").alias("purchases"), F.sum("price").alias("revenue")
     )
-    parts = [days, presence("customer_id", "buyers", "new_buyers"), presence("article_id", "articles_sold", "new_articles")]
+    parts = [
+        days,
+        presence("customer_id", "buyers", "new_buyers"),
+        presence("article_id", "articles_sold", "new_articles"),
+    ]
     measures = ("active_days", "purchases", "buyers", "articles_sold", "new_buyers", "new_articles", "revenue")
     totals = union_all(parts).groupBy("week").agg(*(F.sum(name).alias(name) for name in measures))
     return totals.withColumn("active_days", F.col("active_days").cast("int"))
@@ -174,16 +179,23 @@ def feature_profile(table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> D
 
 
 def feature_quantiles(
-    table: DataFrame,
-    inputs: Sequence[str] = MODEL_INPUTS,
-    percentiles: Sequence[int] = PERCENTILES,
-    accuracy: int = 5000,
+    table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles of each input from mergeable sketches, within `1 / accuracy` of the true rank."""
-    summary = _input_values(table, inputs).groupBy("input").agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy).alias("estimates"),
+    """For each input and percentile, the smallest value that at least that share of the values do not exceed.
+
+    An article's or customer's value recurs in many rows, so counting the different values is both
+    cheaper than a sketch and exact.
+    """
+    tallies = _input_values(table, inputs).dropna().groupBy("input", "value").count()
+    ordered = materialize(with_running_totals(tallies, ["input", "value"], so_far=F.col("count")))
+    spans = ordered.groupBy("input").agg(
+        F.sum("count").alias("value_count"), F.min(F.col("so_far") - F.col("count")).alias("of_earlier_inputs")
     )
+    covered = 100 * (F.col("so_far") - F.col("of_earlier_inputs"))
+    estimates = (F.min(F.when(covered >= F.col("value_count") * share, F.col("value"))) for share in percentiles)
+    # There is one span per input, whatever the size of the table.
+    placed = ordered.join(F.broadcast(spans), "input")
+    summary = placed.groupBy("input", "value_count").agg(F.array(*estimates).alias("estimates"))
     wanted = F.posexplode(F.lit(list(percentiles))).alias("place", "percentile")
     rows = _for_every_input(summary, inputs).fillna(0, subset="value_count").select("*", wanted)
     return rows.select("feature", "percentile", "value_count", F.get("estimates", "place").alias("estimate"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rackrank.functions import metrics
@@ -119,7 +119,9 @@ def recall_backtest(log: PurchaseLog, weeks: int = 4, settings: RetrievalSetting
 def strategy_overlap(split: Split, settings: RetrievalSettings = STANDARD) -> DataFrame:
     """Pairs and hits for each combination of strategies that propose the same pair."""
     candidates, true_purchases = side_by_side(
-        split.held_out.sparkSession, lambda: Candidates.retrieve(split.history, split.buyers, settings), split.truth.count
+        split.held_out.sparkSession,
+        lambda: Candidates.retrieve(split.history, split.buyers, settings),
+        lambda: split.truth.count(),
     )
     hits = F.sum("bought")
     return candidates.sources(split.truth.withColumn("bought", F.lit(1))).groupBy(*SOURCE_FLAGS).agg(
@@ -130,6 +132,20 @@ def strategy_overlap(split: Split, settings: RetrievalSettings = STANDARD) -> Da
     )
 
 
+def added_recall(candidates: Candidates, truth: DataFrame, strategies: Mapping[str, DataFrame]) -> DataFrame:
+    """What each further strategy, given as distinct pairs, would add to the candidates: its cost and its gain."""
+    known = candidates.against(truth).select(*PAIR, "bought", _is_proposed().alias("proposed"))
+    offers = union_all(pairs.select(*PAIR, F.lit(name).alias("method")) for name, pairs in strategies.items())
+    is_new = ~F.coalesce("proposed", candidates.is_popular)
+    counts = offers.join(known, PAIR, "left").groupBy("method").agg(
+        F.count("*").alias("pairs"),
+        F.count_if("bought").alias("covered"),
+        F.count_if(is_new).alias("new_pairs"),
+        F.count_if(is_new & F.col("bought")).alias("newly_covered"),
+    )
+    return counts.withColumn("recall_gain", F.try_divide("newly_covered", truth.select(F.count("*")).scalar()))
+
+
 def recall_sweep(
     split: Split, sizes: Mapping[str, Sequence[int]] = SWEEP, settings: RetrievalSettings = STANDARD
 ) -> DataFrame:
@@ -166,7 +182,8 @@ def recall_sweep(
 
     trials = F.array(*(summary(method, size) for method in METHODS for size in sizes[method]))
     totals = needed.agg(trials.alias("trials"), F.count("bought").alias("true_purchases"))
-    return totals.select(F.inline("trials"), "true_purchases").select("method", "setting", "pairs", "covered", _recall())
+    by_trial = totals.select(F.inline("trials"), "true_purchases")
+    return by_trial.select("method", "setting", "pairs", "covered", _recall())
 
 
 def _idle_weeks(history: PurchaseLog, key: str, name: str) -> DataFrame:
@@ -197,15 +214,20 @@ def missed_purchases(split: Split, settings: RetrievalSettings = STANDARD) -> Da
     return missed.join(articles.side, "article_id", "left").select(*PAIR, reason.alias("reason"))
 
 
+def by_segment(customers: DataFrame, history: PurchaseLog, active_weeks: int = STANDARD.seed_weeks) -> GroupedData:
+    """Group one row per customer by `segment`: 'new' without history, 'active' or 'lapsed', and 'all'."""
+    idle = F.col("idle")
+    segment = F.when(idle.isNull(), "new").when(idle < active_weeks, "active").otherwise("lapsed")
+    members = customers.join(_idle_weeks(history, "customer_id", "idle"), "customer_id", "left")
+    return members.withColumn("segment", F.explode(F.array(segment, F.lit("all")))).groupBy("segment")
+
+
 def segment_ceiling(split: Split, k: int = LIST_LENGTH, settings: RetrievalSettings = STANDARD) -> DataFrame:
     """Recall and the best reachable MAP@k for 'new', 'active' and 'lapsed' buyers, and for 'all'."""
     buyers = _purchases_with_sources(split, settings).groupBy("customer_id").agg(
         F.count("*").alias("bought"), F.count_if(_is_proposed()).alias("found")
     )
-    idle = F.col("idle")
-    segment = F.when(idle.isNull(), "new").when(idle < settings.seed_weeks, "active").otherwise("lapsed")
-    members = buyers.join(_idle_weeks(split.history, "customer_id", "idle"), "customer_id", "left")
-    return members.withColumn("segment", F.explode(F.array(segment, F.lit("all")))).groupBy("segment").agg(
+    return by_segment(buyers, split.history, settings.seed_weeks).agg(
         F.count("*").alias("buyers"),
         F.sum("bought").alias("true_purchases"),
         F.sum("found").alias("covered"),

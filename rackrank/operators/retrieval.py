@@ -121,6 +121,7 @@ def served_customers(customers: DataFrame) -> Lookup:
 class Trends:
     """What the strategies learn from all customers together: the bestsellers and the 'also bought' table."""
 
+    settings: RetrievalSettings
     popular: list[int]
     partners: Lookup
 
@@ -131,12 +132,13 @@ class Trends:
             lambda: bestseller_list(history, settings.popular_size, settings.popular_weeks),
             lambda: partner_table(history, settings.partner_weeks, settings.partners),
         )
-        return cls(*found)
+        return cls(settings, *found)
 
-    def candidates(self, served: Lookup, own: Callable[[int], DataFrame], settings: RetrievalSettings) -> Candidates:
+    def candidates(self, served: Lookup, own: Callable[[int], DataFrame]) -> Candidates:
         """Apply the strategies. `own(weeks)` gives the served customers' distinct pairs of the last weeks."""
-        seeds = own(settings.seed_weeks).withColumnRenamed("article_id", "seed")
-        return Candidates(served, self.popular, own(settings.repurchase_weeks), follow_partners(seeds, self.partners))
+        seeds = own(self.settings.seed_weeks).withColumnRenamed("article_id", "seed")
+        hops = follow_partners(seeds, self.partners)
+        return Candidates(served, self.popular, own(self.settings.repurchase_weeks), hops)
 
 
 def _sum_per_pair(tables: Sequence[DataFrame]) -> DataFrame:
@@ -170,7 +172,7 @@ class Candidates:
         customers, trends = side_by_side(
             served.sparkSession, lambda: served_customers(served), lambda: Trends.of(history, settings)
         )
-        return trends.candidates(customers, lambda weeks: own_articles(history, customers.side, weeks), settings)
+        return trends.candidates(customers, lambda weeks: own_articles(history, customers.side, weeks))
 
     @property
     def is_popular(self) -> Column:
@@ -178,7 +180,8 @@ class Candidates:
 
     def tagged(self) -> DataFrame:
         """One row per pair and proposing `method`."""
-        proposals = (self.repurchases, _offer_to_all(self.served.rows, self.popular), self.hops.select(*PAIR).distinct())
+        shared = _offer_to_all(self.served.rows, self.popular)
+        proposals = (self.repurchases, shared, self.hops.select(*PAIR).distinct())
         return union_all(_tag(pairs, method) for pairs, method in zip(proposals, METHODS))
 
     def pairs(self, *counts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.operators.cooccurrence import ARTICLE_PAIR, BASKET_LIMIT, Baskets, top_partners
+from rackrank.operators.cooccurrence import ARTICLE_PAIR, TILE_SIZE, Baskets, top_partners
 from rackrank.operators.distribution import Lookup
 from rackrank.operators.timeline import PAIR
 from rackrank.session import side_by_side
@@ -17,27 +17,27 @@ def audiences(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("article_id").agg(F.count_distinct("customer_id").alias("buyers"))
 
 
-def _baskets_and_audiences(purchases: DataFrame, basket_limit: int) -> list:
+def _baskets_and_audiences(purchases: DataFrame, tile_size: int) -> list:
     return side_by_side(
-        purchases.sparkSession, lambda: Baskets.of(purchases, basket_limit), lambda: Lookup(audiences(purchases))
+        purchases.sparkSession, lambda: Baskets.of(purchases, tile_size), lambda: Lookup(audiences(purchases))
     )
 
 
 def similar_articles(
-    purchases: DataFrame, min_shared: int = 2, min_jaccard: float = 0.1, basket_limit: int = BASKET_LIMIT
+    purchases: DataFrame, min_shared: int = 2, min_jaccard: float = 0.1, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Every pair of articles, smaller id first, whose audiences overlap enough. Exact and complete."""
-    baskets, audience = _baskets_and_audiences(purchases, basket_limit)
+    baskets, audience = _baskets_and_audiences(purchases, tile_size)
     ascending = F.col("seed") < F.col("partner")
     pairs = baskets.ordinary_counts().filter(ascending)
     if baskets.masks is not None:
-        # Busy accounts alone can make a pair qualify only if they are a large part of both audiences.
+        # Wide accounts alone can make a pair qualify only if they are a large part of both audiences.
         accounts = F.bit_count("accounts")
         dominated = baskets.masks.rows.join(audience.side, "article_id").filter(
             (accounts >= min_shared) & (accounts / F.col("buyers") >= min_jaccard)
         )
-        further = baskets.account_counts(dominated, F.lit(True)).filter(ascending & (F.col("cooc") >= min_shared))
-        pairs = baskets.add_busy_accounts(pairs, further)
+        further = baskets.wide_counts(dominated, F.col("article_id")).filter(ascending & (F.col("cooc") >= min_shared))
+        pairs = baskets.add_wide_accounts(pairs, further)
     for end in ARTICLE_PAIR:
         pairs = pairs.join(audience.side.toDF(end, f"{end}_buyers"), end)
     jaccard = F.col("cooc") / (F.col("seed_buyers") + F.col("partner_buyers") - F.col("cooc"))
@@ -46,23 +46,23 @@ def similar_articles(
 
 
 def estimate_top_partners(
-    purchases: DataFrame, k: int = 12, sample_size: int = 10_000, basket_limit: int = BASKET_LIMIT
+    purchases: DataFrame, k: int = 12, sample_size: int = 10_000, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The 'also bought' table from about `sample_size` buyers per seed, with exact `seed_buyers`.
 
     The pairs to count then grow with the catalogue and no longer with the customers. An estimate's
     standard error is at most `0.5 / sqrt(sample_size)` of the seed's buyers, 0.5% by default.
-    Seeds with fewer buyers, busy accounts, and seeds whose sample shows fewer than `k` partners
+    Seeds with fewer buyers, wide accounts, and seeds whose sample shows fewer than `k` partners
     are counted exactly.
     """
-    baskets, audience = _baskets_and_audiences(purchases, basket_limit)
+    baskets, audience = _baskets_and_audiences(purchases, tile_size)
     crowded = Lookup(audience.rows.filter(F.col("buyers") > sample_size))
     if crowded.count:
         best = materialize(baskets.best_partners(_sampled_counts(baskets, crowded, sample_size), k))
         full_lists = best.filter(F.col("rank") == k).select(F.col("seed").alias("article_id"))
         short = Lookup(crowded.rows.select("article_id").join(full_lists, "article_id", "left_anti"))
         if short.count:
-            recounted = top_partners(purchases, k, short, basket_limit)
+            recounted = top_partners(purchases, k, short, tile_size)
             best = best.join(short.side.toDF("seed"), "seed", "left_anti").unionByName(recounted)
     else:
         best = baskets.best_partners(baskets.ordinary_counts(), k)

@@ -5,12 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from rackrank.errors import InputError
 from rackrank.models.factors import FactorSettings, Tastes, fit_tastes
-from rackrank.models.propensity import fit_propensity
 from rackrank.operators import sketches
 from rackrank.operators.timeline import PurchaseLog
 from rackrank.plans.progress import Report
@@ -31,26 +28,6 @@ def load_tastes(spark: SparkSession, model_path: str) -> Tastes:
     return Tastes(saved.read("customers"), saved.read("articles"))
 
 
-def train_propensity(table: DataFrame, model_path: str) -> PipelineModel:
-    """Fit purchase probabilities to a stored training table, save the model and return it as saved.
-
-    The saved form has no training summary, which would tie the model to this session's data.
-    """
-    model = fit_propensity(table)
-    with Store(table.sparkSession, model_path).commit() as commit:
-        folder = commit.new_folder("model")
-        model.save(str(folder))
-        commit.notes["model"] = folder.name
-    return load_propensity(table.sparkSession, model_path)
-
-
-def load_propensity(spark: SparkSession, model_path: str) -> PipelineModel:
-    notes = Store(spark, model_path).latest().notes
-    if "model" not in notes:
-        raise InputError(f"No purchase model has been saved at {model_path}.")
-    return PipelineModel.load(f"{model_path}/{notes['model']}")
-
-
 def store_buyer_sketches(history: PurchaseLog, target: str) -> Report:
     """Publish a summary of bounded size per article and week."""
     with Store(history.rows.sparkSession, target).commit() as commit:

@@ -20,14 +20,17 @@ from rackrank.operators.assembly import Shop, label_balance
 from rackrank.operators.features import AFFINITIES, MODEL_INPUTS
 from rackrank.operators.timeline import Split
 from rackrank.plans import training
+from rackrank.plans.inputs import read_shop, read_split
 from rackrank.plans.progress import Report
 from rackrank.session import side_by_side
 from rackrank.sources.scratch import materialize
 from rackrank.sources.tables import ShopPaths
 
 CURVE_TREES = (1, 5, 25, 50, 100, 200, 300)
-TUNING_GRID = tuple(
-    RankerSettings(trees=100, max_leaves=leaves, leaf_penalty=penalty) for leaves in (15, 63) for penalty in (10.0, 100.0)
+TUNING_GRID = (
+    RankerSettings(trees=80, learning_rate=0.1, max_leaves=7, leaf_penalty=10.0),
+    RankerSettings(trees=80, learning_rate=0.1, max_leaves=15, leaf_penalty=30.0),
+    RankerSettings(trees=80, learning_rate=0.1, max_leaves=63, leaf_penalty=100.0),
 )
 _WITHOUT_AFFINITIES = tuple(name for name in MODEL_INPUTS if name not in AFFINITIES)
 # Each ranked stage of the comparison: its inputs, and whether it has the item2item candidates.
@@ -65,7 +68,7 @@ class OutOfTimeTrial:
         self, settings: RankerSettings = RankerSettings(), fit_week: int | None = None, eval_week: int | None = None
     ) -> Report:
         """Store both tables, and train and save the model on the earlier."""
-        shop = Shop.read(self.spark, self.paths)
+        shop = read_shop(self.spark, self.paths)
         earlier, later = consecutive_splits(shop, fit_week, eval_week)
         fit_path, eval_path = self.table_paths
 
@@ -74,7 +77,9 @@ class OutOfTimeTrial:
             training.train_ranker(self.spark, fit_path, self.model_path, settings)
             return table
 
-        fitted, scored = side_by_side(self.spark, learn, lambda: training.publish_training_table(shop, later, eval_path))
+        fitted, scored = side_by_side(
+            self.spark, learn, lambda: training.publish_training_table(shop, later, eval_path)
+        )
         return {"fit_rows": fitted["rows"], "eval_rows": scored["rows"]}
 
     def evaluate(self, rival_path: str | None = None) -> Report:
@@ -82,6 +87,12 @@ class OutOfTimeTrial:
         model_path = rival_path or self.model_path
         return training.evaluate_ranker(self.spark, model_path, self.table_paths[1], self.paths.purchases)
 
+    def segment_scores(self) -> DataFrame:
+        """The score on the later week, by how recently its buyers had bought before."""
+        table, week = training.read_training_table(self.spark, self.table_paths[1])
+        ranked = Ranker.load(self.spark, self.model_path).recommend(table)
+        return evaluation.segment_scores(read_split(self.spark, self.paths.purchases, week), ranked)
+
     def learning_curve(self, stages: Sequence[int] = CURVE_TREES) -> list[Report]:
         """MAP@12 on both weeks by number of trees. Where the two part ways, more trees only overfit."""
         ranker = Ranker.load(self.spark, self.model_path)
@@ -89,7 +100,7 @@ class OutOfTimeTrial:
 
         def measure(path: str) -> tuple[int, list[float]]:
             table, week = training.read_training_table(self.spark, path)
-            return staged_map(ranker, table, training.read_split(self.spark, self.paths.purchases, week), stages)
+            return staged_map(ranker, table, read_split(self.spark, self.paths.purchases, week), stages)
 
         (fit_buyers, fit_maps), (eval_buyers, eval_maps) = side_by_side(
             self.spark, *(partial(measure, path) for path in self.table_paths)
@@ -102,7 +113,7 @@ class OutOfTimeTrial:
 
 def compare_stages(spark: SparkSession, paths: ShopPaths, settings: RankerSettings = RankerSettings()) -> list[Report]:
     """What ranking, item2item candidates and affinity features each add to the baseline, out of time."""
-    shop = Shop.read(spark, paths)
+    shop = read_shop(spark, paths)
     earlier, later = consecutive_splits(shop)
 
     def build(split: Split) -> DataFrame:
@@ -137,7 +148,7 @@ def tune_ranker(
     half of its trees, which costs no further training. The log's last week is never looked at.
     Returns the trials, best first.
     """
-    shop = Shop.read(spark, paths)
+    shop = read_shop(spark, paths)
     history = shop.log.split().history
     splits = [history.split(week) for week in history.weeks[1:][-folds - 1 :]]
     if len(splits) < 2:

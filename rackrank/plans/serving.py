@@ -13,11 +13,9 @@ from rackrank.errors import ConsistencyError
 from rackrank.functions.parsing import format_article_id
 from rackrank.models.ranker import Ranker
 from rackrank.operators import evaluation, lists
-from rackrank.operators.assembly import Shop
-from rackrank.operators.timeline import PurchaseLog
 from rackrank.plans.ingest import QUARANTINE, sorted_out
+from rackrank.plans.inputs import read_shop, read_split
 from rackrank.plans.progress import Report
-from rackrank.plans.training import read_split
 from rackrank.session import side_by_side
 from rackrank.sources import tables
 from rackrank.sources.deliveries import POPULATION_FEED, read_delivery
@@ -25,10 +23,6 @@ from rackrank.sources.store import MAIN, Store
 from rackrank.sources.tables import ShopPaths
 
 
-def _open(spark: SparkSession, paths: ShopPaths, model_path: str) -> list:
-    return side_by_side(spark, lambda: Shop.read(spark, paths), lambda: Ranker.load(spark, model_path))
-
-
 def recommend(
     spark: SparkSession, paths: ShopPaths, model_path: str, population_path: str, target: str, hold_out: bool = False
 ) -> Report:
@@ -36,7 +30,7 @@ def recommend(
 
     With `hold_out`, the log's last week is hidden so that the lists can be scored against it.
     """
-    shop, ranker = _open(spark, paths, model_path)
+    shop, ranker = side_by_side(spark, lambda: read_shop(spark, paths), lambda: Ranker.load(spark, model_path))
     history = shop.log.split().history if hold_out else shop.log
     ranked = ranker.recommend(shop.feature_table(history, tables.read_table(spark, population_path, tables.POPULATION)))
     with Store(spark, target).commit() as commit:
@@ -61,9 +55,11 @@ def score_population(spark: SparkSession, lists_path: str, log_path: str, popula
     return evaluation.population_map(read_split(spark, log_path).truth, ranked, population)
 
 
-def export_submission(spark: SparkSession, paths: ShopPaths, model_path: str, customer_list: str, target: str) -> Report:
+def export_submission(
+    spark: SparkSession, paths: ShopPaths, model_path: str, customer_list: str, target: str
+) -> Report:
     """Publish the coming week's lists as CSV, under the ids exactly as the raw `customer_list` writes them."""
-    shop, ranker = _open(spark, paths, model_path)
+    shop, ranker = side_by_side(spark, lambda: read_shop(spark, paths), lambda: Ranker.load(spark, model_path))
     delivery = read_delivery(spark, customer_list, POPULATION_FEED).withColumn("listed_id", F.col("customer_id"))
     with sorted_out(delivery, POPULATION_FEED) as (accepted, rejected), Store(spark, target).commit() as commit:
         listed = accepted.select("customer_id", "listed_id")

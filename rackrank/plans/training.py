@@ -13,7 +13,8 @@ from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.operators import evaluation, retrieval
 from rackrank.operators.assembly import Shop
-from rackrank.operators.timeline import PurchaseLog, Split
+from rackrank.operators.timeline import Split
+from rackrank.plans.inputs import read_shop, read_split
 from rackrank.plans.progress import Report
 from rackrank.session import side_by_side
 from rackrank.sources import tables
@@ -23,11 +24,6 @@ from rackrank.sources.tables import ShopPaths
 logger = logging.getLogger(__name__)
 
 
-def read_split(spark: SparkSession, log_path: str, week: int | None = None) -> Split:
-    """Read a typed log, check its columns and hold out a week, by default the last."""
-    return PurchaseLog.index(tables.read_purchases(spark, log_path)).split(week)
-
-
 def baseline_map(split: Split) -> float | None:
     """The MAP@12 of last week's bestsellers."""
     scores = evaluation.score_shared_list(split.truth, retrieval.bestseller_list(split.history))
@@ -47,7 +43,7 @@ def publish_training_table(shop: Shop, split: Split, target: str) -> Report:
 
 def build_training_table(spark: SparkSession, paths: ShopPaths, target: str, week: int | None = None) -> Report:
     """Store candidates, features and labels with `week` held out, by default the last."""
-    shop = Shop.read(spark, paths)
+    shop = read_shop(spark, paths)
     return publish_training_table(shop, shop.log.split(week), target)
 
 
@@ -75,7 +71,9 @@ def evaluate_ranker(spark: SparkSession, model_path: str, table_path: str, log_p
     flatters the model; only a later week, 'out_of_time', shows what customers would get.
     """
     table, week = read_training_table(spark, table_path)
-    ranker, split = side_by_side(spark, lambda: Ranker.load(spark, model_path), lambda: read_split(spark, log_path, week))
+    ranker, split = side_by_side(
+        spark, lambda: Ranker.load(spark, model_path), lambda: read_split(spark, log_path, week)
+    )
     scores = evaluation.score_ranked(split.truth, ranker.recommend(table))
     (buyers, achieved), baseline, ceiling = side_by_side(
         spark,

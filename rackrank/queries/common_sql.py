@@ -25,7 +25,8 @@ NOTHING_HELD_OUT = split_at("SELECT max(week) + 1 FROM log")
 def chart(weeks: int) -> str:
     """All articles of the last weeks of history, ranked by rows."""
     return f"""(
-    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, article_id) AS INT) AS rank, article_id, count(*) AS purchases
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, article_id) AS INT) AS rank, article_id,
+        count(*) AS purchases
     FROM history WHERE idle < {weeks} GROUP BY article_id)"""
 
 
@@ -37,7 +38,8 @@ shared AS (
 partners AS (
     SELECT seed, CAST(row_number() OVER (PARTITION BY seed ORDER BY cooc DESC, partner) AS INT) AS rank, partner, cooc
     FROM shared),
-seeds AS (SELECT DISTINCT customer_id, article_id AS seed FROM history JOIN buyers USING (customer_id) WHERE idle < 4)"""
+seeds AS (SELECT DISTINCT customer_id, article_id AS seed
+    FROM history JOIN buyers USING (customer_id) WHERE idle < 4)"""
 
 STRATEGIES = f"""{PARTNERS},
 pool AS (SELECT * FROM {chart(2)} WHERE rank <= 100),

@@ -47,6 +47,12 @@ def map_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gain_over_shared_list(split.truth, data.served_lists(), retrieval.bestseller_list(split.history))
 
 
+def article_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which articles the served lists show too often, and which sellers they overlook."""
+    data = DataFolder(spark, data_dir)
+    return evaluation.article_exposure(data.split().truth, data.served_lists())
+
+
 def list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the served lists: each customer should have one, of 12 different known articles."""
     data = DataFolder(spark, data_dir)

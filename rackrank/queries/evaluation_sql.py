@@ -41,7 +41,8 @@ FROM baseline_scores"""
 BASELINE_BACKTEST = f"""WITH {WEEKS},
 weeks AS (SELECT week, lag(week) OVER (ORDER BY week) AS source_week FROM (SELECT DISTINCT week FROM log)),
 charts AS (
-    SELECT week AS source_week, article_id, row_number() OVER (PARTITION BY week ORDER BY count(*) DESC, article_id) AS place
+    SELECT week AS source_week, article_id,
+        row_number() OVER (PARTITION BY week ORDER BY count(*) DESC, article_id) AS place
     FROM log GROUP BY week, article_id QUALIFY place <= 12),
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY week, customer_id ORDER BY place NULLS LAST) AS so_far
@@ -76,6 +77,13 @@ SELECT count(*) AS buyers, avg(l.ap) AS list_map, avg(b.ap) AS baseline_map, avg
     gain + 1.959963984540054 * stddev_samp(l.ap - b.ap) / sqrt(count(*)) AS gain_high
 FROM list_scores l JOIN baseline_scores b USING (customer_id)"""
 
+ARTICLE_EXPOSURE = f"""WITH {SPLIT},{LIST_ENTRIES}
+SELECT article_id, count(place) AS shown_to, count(bought) AS buyers, count(place + bought) AS hits,
+    count(place + bought) / nullif(count(place), 0) AS hit_rate,
+    count(place + bought) / nullif(count(bought), 0) AS reach
+FROM (FROM first_places WHERE place <= 12 AND article_id IS NOT NULL)
+FULL JOIN (SELECT *, 1 AS bought FROM truth) USING (customer_id, article_id) GROUP BY article_id"""
+
 LIST_AUDIT = f"""WITH {LIST_ENTRIES},
 findings(customer_id, problem, entries) AS (
     SELECT customer_id, 'no_list', 1 FROM customers ANTI JOIN served_lists USING (customer_id)
@@ -84,7 +92,8 @@ findings(customer_id, problem, entries) AS (
     UNION ALL SELECT customer_id, 'too_short', 12 - len(preds) FROM served_lists
     UNION ALL SELECT customer_id, 'too_long', len(preds) - 12 FROM served_lists
     UNION ALL SELECT customer_id, 'null_entry', count(*) - count(article_id) FROM entries GROUP BY 1
-    UNION ALL SELECT customer_id, 'repeated_entry', count(article_id) - count(DISTINCT article_id) FROM entries GROUP BY 1
+    UNION ALL SELECT customer_id, 'repeated_entry', count(article_id) - count(DISTINCT article_id)
+        FROM entries GROUP BY 1
     UNION ALL SELECT customer_id, 'unknown_article', count(article_id)
         FROM entries ANTI JOIN articles USING (article_id) GROUP BY 1)
 SELECT * FROM findings WHERE entries > 0"""
@@ -92,8 +101,9 @@ SELECT * FROM findings WHERE entries > 0"""
 COMPLETE_LISTS = f"""WITH {CANDIDATES},{LIST_ENTRIES},
 offers AS (
     SELECT customer_id, article_id, place, 'list' AS origin FROM entries SEMI JOIN customers USING (customer_id)
-    UNION ALL SELECT customer_id, unnest((SELECT list({{'id': article_id, 'place': rank}}) FROM pool), recursive := true),
-        'popular' FROM customers),
+    UNION ALL SELECT customer_id,
+        unnest((SELECT list({{'id': article_id, 'place': rank}}) FROM pool), recursive := true), 'popular'
+        FROM customers),
 kept AS (
     SELECT * FROM offers SEMI JOIN articles USING (article_id)
     QUALIFY row_number() OVER (PARTITION BY customer_id, article_id ORDER BY origin, place) = 1)
@@ -137,7 +147,8 @@ offers(method, customer_id, article_id, needed) AS (
         FROM buyers
     UNION ALL SELECT 'item2item', customer_id, partner, rank FROM seeds JOIN partners USING (seed) WHERE rank <= 24),
 proposed AS (
-    SELECT DISTINCT method, setting, customer_id, article_id FROM trials JOIN offers USING (method) WHERE needed <= setting)
+    SELECT DISTINCT method, setting, customer_id, article_id
+    FROM trials JOIN offers USING (method) WHERE needed <= setting)
 SELECT method, setting, count(article_id) AS pairs, count(bought) AS covered,
     count(bought) / (SELECT nullif(count(*), 0) FROM truth) AS recall
 FROM trials LEFT JOIN proposed USING (method, setting)

@@ -11,7 +11,7 @@ from rackrank.operators.retrieval import Candidates
 from rackrank.plans import alternatives
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
-from rackrank.sources.scratch import materialize, scratch_folder
+from rackrank.sources.scratch import scratch_folder
 
 
 def _shortlists(data: DataFolder) -> Shortlists:
@@ -71,7 +71,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the positives of each customer's ranking group."""
-    return assembly.ranking_groups(materialize(assembly.ranking_rows(_training_rows(spark, data_dir))))
+    return assembly.ranking_groups(assembly.ranking_rows(_training_rows(spark, data_dir)))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ FROM scored QUALIFY rank <= 12"""
 LABEL_CANDIDATES = f"WITH {CANDIDATES} SELECT * FROM labelled"
 
 LABEL_BALANCE = f"""WITH {CANDIDATES}
-SELECT count(*) AS candidate_rows, count(*) FILTER (label = 1) AS positives, avg(label) AS positive_share FROM labelled"""
+SELECT count(*) AS candidate_rows, count(*) FILTER (label = 1) AS positives, avg(label) AS positive_share
+FROM labelled"""
 
 RANKING_GROUPS = f"""WITH {CANDIDATES}
 SELECT customer_id, count(*) AS group_size, count(*) FILTER (label = 1) AS positives FROM labelled GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.operators.assembly import Shop
 from rackrank.operators.timeline import PurchaseLog, Split
+from rackrank.plans.inputs import read_log, read_shop
 from rackrank.sources import tables
 from rackrank.sources.deliveries import Feed, find_delivery, read_delivery
 from rackrank.sources.tables import ShopPaths
@@ -28,13 +29,13 @@ class DataFolder:
         return ShopPaths.in_folder(self.spark, self.path)
 
     def shop(self) -> Shop:
-        return Shop.read(self.spark, self.shop_paths())
+        return read_shop(self.spark, self.shop_paths())
 
     def purchases(self) -> DataFrame:
         return tables.read_purchases(self.spark, self.table_path("purchases"))
 
     def log(self) -> PurchaseLog:
-        return PurchaseLog.index(self.purchases())
+        return read_log(self.spark, self.table_path("purchases"))
 
     def split(self) -> Split:
         """The log with its last week held out."""

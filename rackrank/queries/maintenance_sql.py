@@ -1,13 +1,13 @@
 """What validation accepts, and what the maintenance queries return, in SQL."""
 
 from rackrank.queries.common_sql import ARTICLE_SUMMARY
+from rackrank.sources.deliveries import ARTICLES_FEED
 
 IS_HASH = "regexp_full_match(customer_id, '[0-9a-fA-F]{64}')"
 UNSIGNED_KEY = f"CAST(CAST(if({IS_HASH}, '0x' || right(customer_id, 16), NULL) AS UBIGINT) AS HUGEINT)"
 SIGNED_KEY = f"CAST(({UNSIGNED_KEY} + {2**63}) % {2**64} - {2**63} AS BIGINT)"
 CSV_FIELD = '("(?:[^"]|"")*"|[^",\\r\\n]*)'
 CSV_RECORD = ",".join([CSV_FIELD] * 7)
-ARTICLE_TEXTS = ("product_code", "prod_name", "product_type_name", "department_name", "colour_group_name", "description")
 
 
 def _is_number(column: str) -> str:
@@ -43,7 +43,7 @@ FROM raw_submission r WHERE {IS_HASH} QUALIFY count(*) OVER (PARTITION BY lower(
 INGEST_ARTICLES = f"""
 SELECT * REPLACE (TRY_CAST(article_id AS INT) AS article_id)
 FROM (
-    SELECT {", ".join(_csv_field(number, name) for number, name in enumerate(("article_id", *ARTICLE_TEXTS), 1))}
+    SELECT {", ".join(_csv_field(number, name) for number, name in enumerate(ARTICLES_FEED.record_layout, 1))}
     FROM raw_articles WHERE regexp_full_match(csv_record, '{CSV_RECORD}')) r
 WHERE regexp_full_match(r.article_id, '[0-9]{{1,10}}') AND TRY_CAST(r.article_id AS INT) IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY TRY_CAST(r.article_id AS INT)) = 1"""

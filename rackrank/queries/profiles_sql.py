@@ -11,7 +11,8 @@ FROM (SELECT t_dat > min(t_dat) OVER (PARTITION BY customer_id, article_id) AS i
 
 REPURCHASE_GAPS = """
 WITH gaps AS (
-    SELECT CAST((t_dat - lag(t_dat) OVER (PARTITION BY customer_id, article_id ORDER BY t_dat)) // 7 AS INT) AS gap_weeks
+    SELECT CAST((t_dat - lag(t_dat) OVER (PARTITION BY customer_id, article_id ORDER BY t_dat)) // 7 AS INT)
+        AS gap_weeks
     FROM (SELECT DISTINCT customer_id, article_id, t_dat FROM purchases))
 SELECT gap_weeks, count(*) AS repurchases,
     sum(count(*)) OVER (ORDER BY gap_weeks) / sum(count(*)) OVER () AS cumulative_share
@@ -50,7 +51,8 @@ FROM banded GROUP BY age_band, article_id QUALIFY rank <= 100"""
 RECENCY_PROFILE = f"""WITH {SPLIT},
 everyone(entity, weeks_since, came_back) AS (
     SELECT 'customer', min(idle), customer_id IN (SELECT customer_id FROM truth) FROM history GROUP BY customer_id
-    UNION ALL SELECT 'article', min(idle), article_id IN (SELECT article_id FROM truth) FROM history GROUP BY article_id)
+    UNION ALL SELECT 'article', min(idle), article_id IN (SELECT article_id FROM truth)
+        FROM history GROUP BY article_id)
 SELECT entity, weeks_since, count(*) AS members, count(*) FILTER (came_back) AS returned,
     avg(CAST(came_back AS INT)) AS return_rate
 FROM everyone GROUP BY ALL"""

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackrank.functions.literals import report_frame
-from rackrank.models.propensity import with_probability
+from rackrank.models.propensity import Propensity
 from rackrank.models.ranker import Ranker
 from rackrank.operators.timeline import PAIR
-from rackrank.plans import alternatives, experiments, serving, training
+from rackrank.plans import experiments, serving, training
 from rackrank.plans.progress import Progress, Report
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
@@ -51,8 +51,8 @@ class Workbench:
         return self
 
     def recommend(self) -> Report:
-        model_path = self.trained().model_path
-        return serving.recommend(self.spark, self.paths, model_path, self.paths.customers, self.lists_path, hold_out=True)
+        model_path, everyone = self.trained().model_path, self.paths.customers
+        return serving.recommend(self.spark, self.paths, model_path, everyone, self.lists_path, hold_out=True)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def next_week_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     customer_list = DataFolder(spark, data_dir).delivery_path(POPULATION_FEED)
     serving.export_submission(spark, bench.paths, bench.model_path, customer_list, target)
     exported = Store(spark, target).read().fillna("", subset="prediction")
-    return exported.select("customer_id", F.regexp_count("prediction", F.lit(r"\S+")).alias("list_length"), "prediction")
+    list_length = F.regexp_count("prediction", F.lit(r"\S+")).alias("list_length")
+    return exported.select("customer_id", list_length, "prediction")
 
 
 def ranker_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +136,18 @@ def ranker_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, bench.trial.learning_curve(), columns)
 
 
+def ranker_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom the ranker helps: its out-of-time MAP@12 beside the baseline's, for new, active and lapsed buyers."""
+    bench = Workbench(spark, data_dir)
+    bench.progress.once("out_of_time", bench.trial.fit)
+    return bench.trial.segment_scores()
+
+
 def stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ranking, item2item candidates and affinity features each add to the baseline."""
     stages = experiments.compare_stages(spark, DataFolder(spark, data_dir).shop_paths())
-    return report_frame(spark, stages, "stage string, inputs int, candidate_rows bigint, positives bigint, map_at_12 double")
+    columns = "stage string, inputs int, candidate_rows bigint, positives bigint, map_at_12 double"
+    return report_frame(spark, stages, columns)
 
 
 def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +163,12 @@ def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out candidate's chance of being bought, from a model fitted on the week before."""
-    shop, model_path = DataFolder(spark, data_dir).shop(), scratch_folder(spark, "propensity")
+    shop = DataFolder(spark, data_dir).shop()
     earlier, later = experiments.consecutive_splits(shop)
     model, table = side_by_side(
         spark,
-        lambda: alternatives.train_propensity(materialize(shop.training_table(earlier)), model_path),
+        lambda: Propensity.fit(materialize(shop.training_table(earlier))),
         lambda: materialize(shop.training_table(later)),
     )
-    return with_probability(model, table).select(*PAIR, "label", "probability")
+    model.save(spark, scratch_folder(spark, "propensity"))
+    return model.predict(table).select(*PAIR, "label", "probability")

@@ -10,6 +10,7 @@ from rackrank.operators.retrieval import STANDARD, Candidates
 from rackrank.operators.timeline import Split
 from rackrank.plans import alternatives
 from rackrank.queries.folder import DataFolder
+from rackrank.session import side_by_side
 from rackrank.sources.scratch import scratch_folder
 
 
@@ -100,3 +101,15 @@ def factor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model_path = DataFolder(spark, data_dir).split(), scratch_folder(spark, "tastes")
     alternatives.train_tastes(split.history, model_path)
     return best_matches(alternatives.load_tastes(spark, model_path), split.buyers)
+
+
+def extra_strategy_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What random walks and learned tastes would each add to the three strategies, in pairs and in recall."""
+    split = DataFolder(spark, data_dir).split()
+    candidates, walks, tastes = side_by_side(
+        spark,
+        lambda: Candidates.retrieve(split.history, split.buyers),
+        lambda: random_walk_candidates(spark, data_dir),
+        lambda: factor_candidates(spark, data_dir),
+    )
+    return recall.added_recall(candidates, split.truth, {"random_walk": walks, "factors": tastes})

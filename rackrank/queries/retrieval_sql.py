@@ -34,9 +34,12 @@ FROM flags LEFT JOIN strength USING (customer_id, article_id) LEFT JOIN pool USI
 RANDOM_WALK_SCORES = f"""WITH {CANDIDATES},
 moves AS (SELECT seed, partner, cooc / sum(cooc) OVER (PARTITION BY seed) AS share FROM partners WHERE rank <= 12),
 step0 AS (SELECT customer_id, seed, 1 / count(*) OVER (PARTITION BY customer_id) AS chance FROM seeds),
-step1 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance FROM step0 JOIN moves USING (seed) GROUP BY 1, 2),
-step2 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance FROM step1 JOIN moves USING (seed) GROUP BY 1, 2),
-step3 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance FROM step2 JOIN moves USING (seed) GROUP BY 1, 2)
+step1 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance
+    FROM step0 JOIN moves USING (seed) GROUP BY 1, 2),
+step2 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance
+    FROM step1 JOIN moves USING (seed) GROUP BY 1, 2),
+step3 AS (SELECT customer_id, partner AS seed, sum(chance * share) AS chance
+    FROM step2 JOIN moves USING (seed) GROUP BY 1, 2)
 SELECT customer_id, seed AS article_id, sum(chance * pow(0.5, step)) AS score
 FROM (SELECT *, 1 AS step FROM step1 UNION ALL SELECT *, 2 FROM step2 UNION ALL SELECT *, 3 FROM step3) GROUP BY ALL"""
 

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rackrank.queries.folder import DataFolder
 
 
+def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed purchase log, with its columns and types checked."""
+    return DataFolder(spark, data_dir).purchases()
+
+
 def week_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its week, counted from the log's first day."""
     return DataFolder(spark, data_dir).log().rows

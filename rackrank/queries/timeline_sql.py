@@ -2,6 +2,8 @@
 
 from rackrank.queries.common_sql import SPLIT, WEEKS
 
+LOAD_TRANSACTIONS = "SELECT t_dat, customer_id, article_id, price, sales_channel_id FROM purchases"
+
 WEEK_INDEX = f"WITH {WEEKS} SELECT * FROM log"
 
 TRAIN_SPLIT = f"WITH {SPLIT} SELECT * FROM earlier"

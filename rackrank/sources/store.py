@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -35,10 +36,15 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"'}}
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What a manifest says of one table. With a `key`, the newest row of each key counts."""
+    """What a manifest says of one table.
 
-    folders: list[str]
-    schema: dict
+    `folders` lie below the output folder and `adopted` ones elsewhere. With a `key`, only the
+    newest row of each key counts.
+    """
+
+    folders: list[str] = field(default_factory=list)
+    adopted: list[str] = field(default_factory=list)
+    schema: dict = field(default_factory=dict)
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
 
@@ -56,12 +62,15 @@ class Snapshot:
         """Where a table's files are, for tools that read them directly."""
         if name not in self.tables:
             raise InputError(f"No table '{name}' has been published at {self.store.root}.")
-        root = str(self.store.root)
-        return [folder if ":" in folder else f"{root}/{folder}" for folder in self.tables[name].folders]
+        return [*self.tables[name].adopted, *self._written_folders(name)]
 
     def read(self, name: str = MAIN) -> DataFrame:
+        """A table's current rows."""
         folders, entry = self.folders(name), self.tables[name]
-        rows = self._scan(entry, folders)
+        # Adopted data may be partitioned into subfolders, so it cannot share a scan with other folders.
+        groups = [[folder] for folder in entry.adopted] + [self._written_folders(name)]
+        scans = (self._scan(entry, group) for group in groups if group)
+        rows = reduce(lambda upper, lower: upper.unionByName(lower), scans)
         if entry.key and len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*entry.key).orderBy(F.desc(COMMIT_COLUMN)))
             rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
@@ -69,7 +78,11 @@ class Snapshot:
 
     def read_newest(self, name: str = MAIN) -> DataFrame:
         """Only the rows of a table's most recent write."""
-        return self._scan(self.tables[name], self.folders(name)[-1:]).drop(COMMIT_COLUMN)
+        return self._scan(self.tables[name], self._written_folders(name)[-1:]).drop(COMMIT_COLUMN)
+
+    def _written_folders(self, name: str) -> list[str]:
+        root = str(self.store.root)
+        return [f"{root}/{folder}" for folder in self.tables[name].folders]
 
     def _scan(self, entry: TableEntry, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
@@ -77,58 +90,51 @@ class Snapshot:
 
 
 class Commit(Snapshot):
-    """The next snapshot while it is being written. It can read back its own writes."""
+    """The next snapshot while it is being written. It can read back its own writes.
+
+    Each write returns its row count as "rows", along with any further aggregates asked for.
+    """
 
     def __init__(self, previous: Snapshot):
         super().__init__(previous.store, previous.number + 1, dict(previous.tables), dict(previous.notes))
         self.written: list[OwnFolder] = []
 
     def replace(self, name: str, rows: DataFrame, format: str = "parquet", **measures: Column) -> dict[str, Any]:
-        """Make `rows` the whole table. Returns their count as "rows", and any other aggregates asked for."""
-        return self._write(name, rows, [], format=format, measures=measures)
+        """Make `rows` the whole table."""
+        return self._write(name, TableEntry(format=format), rows, measures)
 
     def append(self, name: str, rows: DataFrame) -> dict[str, Any]:
-        """Add rows to a table and leave its stored files as they are."""
+        """Add rows, and any new columns, to a table and leave its stored files as they are."""
         if name not in self.tables:
             return self.replace(name, rows)
         aligned = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-        return self._write(name, aligned, self.tables[name].folders)
+        return self._write(name, self.tables[name], aligned, {})
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict[str, Any]:
         """Add rows that override stored ones with the same key.
 
         Only the changes are written. Readers merge them, and so does a writer once they pile up.
         """
-        if name in self.tables and len(self.tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            self._write(name, self.read(name).withColumn(COMMIT_COLUMN, F.lit(self.number - 1)), [], key)
-        kept = self.tables[name].folders if name in self.tables else []
-        return self._write(name, rows.withColumn(COMMIT_COLUMN, F.lit(self.number)), kept, key, measures=measures)
+        empty = TableEntry(key=list(key))
+        if len(self.tables.get(name, empty).folders) >= MAX_UPSERT_FOLDERS:
+            self._write(name, empty, self.read(name).withColumn(COMMIT_COLUMN, F.lit(self.number - 1)), {})
+        changes = rows.withColumn(COMMIT_COLUMN, F.lit(self.number))
+        return self._write(name, self.tables.get(name, empty), changes, measures)
 
     def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
-        self.tables[name] = TableEntry([str(Location(self.store.spark, path)) for path in paths], schema.jsonValue())
+        adopted = [str(Location(self.store.spark, path)) for path in paths]
+        self.tables[name] = TableEntry(adopted=adopted, schema=schema.jsonValue())
 
-    def new_folder(self, name: str) -> OwnFolder:
-        """An unused folder that belongs to this commit."""
+    def _write(self, name: str, base: TableEntry, rows: DataFrame, measures: dict[str, Column]) -> dict[str, Any]:
+        """Write rows to a new folder and enter the table as `base` plus that folder."""
         folder = OwnFolder(self.store.root, f"{name}/{self.number:08d}")
         self.written.append(folder)
-        return folder
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        kept: list[str],
-        key: Sequence[str] = (),
-        format: str = "parquet",
-        measures: dict[str, Column] | None = None,
-    ) -> dict[str, Any]:
-        folder = self.new_folder(name)
         observation = Observation()
-        wanted = {"rows": F.count("*"), **(measures or {})}
+        wanted = {"rows": F.count("*"), **measures}
         observed = rows.observe(observation, *(measure.alias(label) for label, measure in wanted.items()))
-        observed.write.save(str(folder), format, **FORMAT_OPTIONS[format])
-        self.tables[name] = TableEntry([*kept, folder.name], rows.schema.jsonValue(), format, list(key))
+        observed.write.save(str(folder), base.format, **FORMAT_OPTIONS[base.format])
+        self.tables[name] = replace(base, folders=[*base.folders, folder.name], schema=rows.schema.jsonValue())
         return observation.get
 
 
@@ -166,7 +172,7 @@ class Store:
         tables = {name: asdict(entry) for name, entry in commit.tables.items()}
         manifest = {"number": commit.number, "notes": commit.notes, "tables": tables}
         (self.root / f"{MANIFESTS}/{commit.number:08d}.json").create_text(json.dumps(manifest, indent=1))
-        self._own_folders += [folder for folder in commit.written if folder.name.split("/")[0] in commit.tables]
+        self._own_folders += commit.written
         self._drop_own_superseded_folders(previous, commit)
 
     def _drop_own_superseded_folders(self, *readable: Snapshot) -> None:

@@ -45,4 +45,5 @@ def start(
             charts = charts.unionByName(commit.read().filter(~F.col("week").isin(outdated)))
         commit.replace(MAIN, charts.select("week", "rank", "article_id", "purchases"))
 
-    return publish_batches(purchases.groupBy(calendar.week.alias("week"), "article_id").count(), target, rerank, interval)
+    counts = purchases.groupBy(calendar.week.alias("week"), "article_id").count()
+    return publish_batches(counts, target, rerank, interval)

@@ -27,4 +27,4 @@ def start(purchases: DataFrame, calendar: Calendar, target: str, interval: str |
 def read(target: str, customers: DataFrame) -> DataFrame:
     """The current features. Recency and age are applied on reading, so idle customers need no rewrite."""
     stored = Store(customers.sparkSession, target).latest()
-    return features.describe_customers(stored.read(), stored.notes["last_week"], F.col("articles"), customers)
+    return features.describe_customers(stored.read(), stored.notes["last_week"], customers, F.col("articles"))

@@ -34,7 +34,8 @@ def purchase_stream(spark: SparkSession, path: str, files_per_batch: int | None
     reader = watch(spark, sink or path, files_per_batch).format("parquet")
     if sink is None:
         return reader.schema(tables.PURCHASES).load()
-    return reader.schema(f"{tables.PURCHASES}, status string").load().filter(F.col("status") == "accepted").drop("status")
+    rows = reader.schema(f"{tables.PURCHASES}, status string").load()
+    return rows.filter(F.col("status") == "accepted").drop("status")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def start(
     `seed_count` is the number of the customer's distinct purchases that lead to a suggestion, and
     `first_day` the date of the earliest.
     """
-    triggers = purchases.filter(calendar.in_week(week)).select("customer_id", F.col("article_id").alias("seed"), "t_dat")
+    triggers = purchases.filter(calendar.in_week(week)).select(*PAIR, "t_dat").withColumnRenamed("article_id", "seed")
     hops = _look_up(with_first_sightings(triggers, ["customer_id", "seed"]), partners)
     suggestions = hops.groupBy("customer_id", F.col("partner").alias("article_id")).agg(
         F.count("is_first").alias("seed_count"), F.min("t_dat").alias("first_day")
@@ -35,4 +35,6 @@ def _look_up(triggers: DataFrame, partners: Lookup) -> DataFrame:
     if partners.fits_broadcast:
         return triggers.join(partners.side, "seed")
     copies = partners.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return triggers.withColumn("salt", F.pmod(F.hash("customer_id", "t_dat"), F.lit(SALTS))).join(copies, ["seed", "salt"])
+    # Any salt finds the same partners, so it need not repeat when a batch is replayed.
+    salt = F.pmod(F.hash("customer_id", F.spark_partition_id()), F.lit(SALTS))
+    return triggers.withColumn("salt", salt).join(copies, ["seed", "salt"])

@@ -24,10 +24,16 @@ SCHEMAS = {
         ("price", pa.float32()),
         ("sales_channel_id", pa.int8()),
     ],
-    "customers": [("customer_id", pa.int64()), ("age", pa.float32()), *_texts("member_status", "newsletter", "postal_hash")],
+    "customers": [
+        ("customer_id", pa.int64()),
+        ("age", pa.float32()),
+        *_texts("member_status", "newsletter", "postal_hash"),
+    ],
     "articles": [
         ("article_id", pa.int64()),
-        *_texts("product_code", "prod_name", "product_type_name", "department_name", "colour_group_name", "description"),
+        *_texts(
+            "product_code", "prod_name", "product_type_name", "department_name", "colour_group_name", "description"
+        ),
     ],
     "served_lists": [("customer_id", pa.int64()), ("preds", pa.list_(pa.int64()))],
     "raw_purchases": _texts("t_dat", "customer_id", "article_id", "price", "sales_channel_id", "source_file"),
@@ -138,8 +144,26 @@ def csv_record(fields: Sequence) -> str:
 
 ODD_TEXTS = ["Ink", "ink", "Ink ", "", None, "Rosé", "Rosé", 'a "b", c', "x\\", "two\r\nlines\n", "\U0001f457"]
 ODD_FIELDS = {
-    "t_dat": ["2021-02-29", "2020-02-29", "2021-1-05", "2021-03-01\n", " 2021-03-01", "0000-01-01", "2019-12-20", "", None],
-    "customer_id": [long_id(7).upper(), long_id(7, "cd"), long_id(7) + "\n", long_id(7)[1:], long_id(7, "zz"), "", None],
+    "t_dat": [
+        "2021-02-29",
+        "2020-02-29",
+        "2021-1-05",
+        "2021-03-01\n",
+        " 2021-03-01",
+        "0000-01-01",
+        "2019-12-20",
+        "",
+        None,
+    ],
+    "customer_id": [
+        long_id(7).upper(),
+        long_id(7, "cd"),
+        long_id(7) + "\n",
+        long_id(7)[1:],
+        long_id(7, "zz"),
+        "",
+        None,
+    ],
     "article_id": ["7", "2147483647", "2147483648", "00000000007", "+7", "-7", "7.0", "٧", "7\n", "", None],
     "price": ["1e2", "-3", "1E-2", "1e+39", "1e-60", ".5", "5.", "+5", "NaN", "Infinity", "1,5", "1f", "1 ", "", None],
     "sales_channel_id": ["-128", "127", "128", "-0", "0000000000002", "+1", "1.0", "web", "", None],
@@ -166,7 +190,11 @@ def awkward_tables() -> Tables:
     purchases += [(day(59, 2), people[1], 9, 2.5, 1)] * 700
     purchases += [purchase(customer, week, 900 + week) for customer in people[55:58] for week in (1, 30, 61)]
     purchases += [purchase(customer, 61, article) for customer in people[56:62] for article in (5, 901, 399, 250)]
-    purchases += [(day(0), people[2], 1, None, None), (day(61), people[2], 1, 1.0, 1), (day(61, 5), people[2], 1, 1.0, 1)]
+    purchases += [
+        (day(0), people[2], 1, None, None),
+        (day(61), people[2], 1, 1.0, 1),
+        (day(61, 5), people[2], 1, 1.0, 1),
+    ]
     chance.shuffle(purchases)
 
     ages = [None, -1, 24.99, 25, 35, 44.5, 45, 55, 90]
@@ -180,8 +208,16 @@ def awkward_tables() -> Tables:
     revised = [(row[0], "new code", *row[2:]) for row in articles[:30]]
     revised += [(thing, *chance.choices(ODD_TEXTS, k=6)) for thing in range(380, 420)]
     changed = [(person, 33, "left", None, "") for person in people[2:12]]
-    raw = as_delivery({"purchases": fresh, "customers": changed + customers[20:], "articles": revised + articles[40:90]})
-    return {"purchases": purchases, "customers": customers, "articles": articles, "served_lists": lists, **_damaged(raw)}
+    raw = as_delivery(
+        {"purchases": fresh, "customers": changed + customers[20:], "articles": revised + articles[40:90]}
+    )
+    return {
+        "purchases": purchases,
+        "customers": customers,
+        "articles": articles,
+        "served_lists": lists,
+        **_damaged(raw),
+    }
 
 
 def _damaged(raw: Tables) -> Tables:

@@ -33,7 +33,8 @@ def test_from_raw_files_to_an_export(run, tmp_path):
     assert run("ingest", "--strict", input=inbox, output=typed)["transactions"]["rows_written"] == 18
     assert run("split", purchases=log, week=6) == [{"valid_week": 6, "history_rows": 8, "buyers": 2}]
     assert run("baseline", purchases=log)[0]["map_at_12"] == 0.125
-    assert run("training-table", **shop, output=table) == {"week": 8, "rows": 14, "positives": 4, "positive_share": 4 / 14}
+    built = run("training-table", **shop, output=table)
+    assert built == {"week": 8, "rows": 14, "positives": 4, "positive_share": 4 / 14}
     assert len(run("train", table=table, model=model, trees=5, max_leaves=4, min_leaf_rows=1)["importances"]) == 15
     score = run("score", model=model, table=table, purchases=log)
     assert run("recommend", "--hold-out", **shop, model=model, population=population, output=lists)["served"] == 6
@@ -42,7 +43,9 @@ def test_from_raw_files_to_an_export(run, tmp_path):
 
     export = run("export", **shop, model=model, input=f"{inbox}/raw_submission.parquet", output=tmp_path / "export")
     files = Path(export["folder"].removeprefix("file:")).glob("*.csv")
-    rows = {row["customer_id"]: row["prediction"] for file in files for row in csv.DictReader(file.read_text().splitlines())}
+    rows = {
+        row["customer_id"]: row["prediction"] for file in files for row in csv.DictReader(file.read_text().splitlines())
+    }
     assert len(rows) == 6 and sorted(rows[shops.long_id(6)].split()) == [f"0000000{code}" for code in range(101, 107)]
 
 

@@ -16,8 +16,7 @@ from rackrank.operators.similarity import estimate_top_partners, similar_article
 from tests.helpers import assert_rows, by_key
 
 COLUMNS = "customer_id bigint, article_id bigint"
-# Basket limits at which no account, a few, and more than fit a mask count as busy.
-LIMITS = {"none_busy": 1000, "few_busy": 25, "most_busy": 3}
+TILE_SIZES = {"whole_baskets": 1000, "tiles": 25, "masks": 11, "masks_and_tiles": 5, "more_accounts_than_bits": 1}
 
 
 def true_counts(purchases):
@@ -37,9 +36,11 @@ def true_best(counts, k):
 @pytest.fixture(scope="module")
 def purchases():
     chance = random.Random(5)
-    rows = [(customer, int(40 * chance.random() ** 2)) for customer in range(120) for _ in range(chance.randrange(1, 12))]
-    rows += [(-(2**63) + trade, article) for trade in range(4) for article in chance.sample(range(90), 50)]
-    return rows + [(500, 1)] * 60 + [(501, 999)]
+    rows = [
+        (customer, int(40 * chance.random() ** 2)) for customer in range(160) for _ in range(chance.randrange(1, 12))
+    ]
+    rows += [(-(2**63) + trade, article) for trade in range(4) for article in chance.sample(range(110), 65)]
+    return rows + [(-(2**63), 1)] * 60 + [(501, 999)]
 
 
 @pytest.fixture(scope="module")
@@ -47,40 +48,44 @@ def frame(spark, purchases):
     return small_frame(spark, purchases, COLUMNS)
 
 
-@pytest.fixture(params=LIMITS)
-def limit(request):
-    return LIMITS[request.param]
+@pytest.fixture(params=TILE_SIZES)
+def tile_size(request):
+    return TILE_SIZES[request.param]
 
 
-def test_the_limits_reach_each_path(frame):
-    found = [Baskets.of(frame, limit) for limit in LIMITS.values()]
-    assert [(baskets.masks is not None, baskets.tile_size) for baskets in found] == [(False, None), (True, None), (True, 3)]
+def test_the_tile_sizes_reach_each_path(frame):
+    found = [Baskets.of(frame, size) for size in TILE_SIZES.values()]
+    assert [baskets.needs_tiles for baskets in found] == [False, True, False, True, True]
+    wide = [baskets.masks and baskets.masks.rows.agg(F.bit_or("accounts")).first()[0] for baskets in found]
+    assert wide == [None, None, 0b1111, 0b1111, -1]
 
 
-def test_all_counts(frame, purchases, limit):
-    assert_rows(shared_customers(frame, limit), [(*pair, count) for pair, count in true_counts(purchases).items()])
+def test_all_counts(frame, purchases, tile_size):
+    assert_rows(shared_customers(frame, tile_size), [(*pair, count) for pair, count in true_counts(purchases).items()])
 
 
 @pytest.mark.parametrize("k", [1, 12])
-def test_top_partners(frame, purchases, limit, k):
-    assert_rows(top_partners(frame, k, basket_limit=limit), true_best(true_counts(purchases), k))
+def test_top_partners(frame, purchases, tile_size, k):
+    assert_rows(top_partners(frame, k, tile_size=tile_size), true_best(true_counts(purchases), k))
 
 
-def test_top_partners_of_chosen_seeds(spark, frame, purchases, limit):
-    seeds = Lookup(spark.range(0, 90, 7).toDF("article_id"))
+def test_top_partners_of_chosen_seeds(spark, frame, purchases, tile_size):
+    seeds = Lookup(spark.range(0, 110, 7).toDF("article_id"))
     expected = [row for row in true_best(true_counts(purchases), 3) if row[0] % 7 == 0]
-    assert_rows(top_partners(frame, 3, seeds, limit), expected)
+    assert_rows(top_partners(frame, 3, seeds, tile_size), expected)
 
 
-def test_similar_articles(frame, purchases, limit):
+def test_similar_articles(frame, purchases, tile_size):
     buyers = Counter(article for _, article in set(purchases))
     pairs = [(a, b, count, count / (buyers[a] + buyers[b] - count)) for (a, b), count in true_counts(purchases).items()]
     expected = [pair for pair in pairs if pair[0] < pair[1] and pair[2] >= 2 and pair[3] >= 0.1]
-    assert_rows(similar_articles(frame, basket_limit=limit), expected)
+    assert_rows(similar_articles(frame, tile_size=tile_size), expected)
 
 
 def test_an_account_with_ten_billion_pairs_is_not_expanded(spark):
-    everything = spark.range(100_000).select(F.lit(1).cast("bigint").alias("customer_id"), F.col("id").alias("article_id"))
+    everything = spark.range(100_000).select(
+        F.lit(1).cast("bigint").alias("customer_id"), F.col("id").alias("article_id")
+    )
     best = top_partners(everything.unionByName(small_frame(spark, [(2, 500), (2, 900)], COLUMNS)), 2)
     assert by_key(best.filter("seed IN (0, 500, 777)"), "seed", "partner") == {0: [1, 2], 500: [0, 900], 777: [0, 1]}
     assert best.count() == 200_000
@@ -93,7 +98,9 @@ def test_estimates_are_exact_for_seeds_with_few_buyers(frame, purchases):
 
 def test_estimates_of_crowded_seeds_stay_within_two_percent(spark):
     chance = random.Random(8)
-    purchases = [(customer, article) for customer in range(30_000) for article in range(1, 7) if chance.random() < 1 / article]
+    purchases = [
+        (customer, article) for customer in range(30_000) for article in range(1, 7) if chance.random() < 1 / article
+    ]
     purchases += [(-1, article) for article in range(600)]
     counts, buyers = true_counts(purchases), Counter(article for _, article in purchases)
     estimates = estimate_top_partners(small_frame(spark, purchases, COLUMNS), k=3).collect()

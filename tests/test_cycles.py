@@ -53,7 +53,8 @@ def test_a_stopped_build_resumes_at_the_unfinished_stage(spark, loyal_dir, table
 
 def test_weekly_refreshes_merge_once_and_keep_the_better_model(spark, tables, tmp_path, monkeypatch):
     def weeks(first, last):
-        return tables | {"purchases": [row for row in tables["purchases"] if shops.day(first) <= row[0] <= shops.day(last, 6)]}
+        rows = [row for row in tables["purchases"] if shops.day(first) <= row[0] <= shops.day(last, 6)]
+        return tables | {"purchases": rows}
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.start_from(ShopPaths.in_folder(spark, shops.write_folder(tmp_path / "typed", weeks(0, 7))))
@@ -66,7 +67,8 @@ def test_weekly_refreshes_merge_once_and_keep_the_better_model(spark, tables, tm
 
     assert (first["purchases_added"], first["promoted"], first["last_model_map"]) == (720, True, None)
     assert first["new_model_map"] > 2 * first["baseline_map"]
-    assert (second["purchases_added"], second["promoted"], second["eval_week"], second["served"]) == (720, False, 9, 240)
+    assert (second["purchases_added"], second["promoted"]) == (720, False)
+    assert (second["eval_week"], second["served"]) == (9, 240)
     assert Ranker.load(spark, warehouse.model_path).fit_week == 7
     assert Store(spark, warehouse.paths.purchases).read().count() == len(tables["purchases"])
     assert Store(spark, warehouse.lists_path).latest().notes["last_history_week"] == 9

@@ -1,4 +1,4 @@
-"""Sketches and learned vectors, held to their error bounds."""
+"""Sketches, quantiles and the side models, held to their error bounds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 
 from rackrank.functions.literals import small_frame
 from rackrank.models.factors import Tastes, best_matches
+from rackrank.models.propensity import Propensity
 from rackrank.operators import sketches
 from rackrank.queries import features, features_sql, ranking_sql, retrieval, retrieval_sql, timeline_sql
 from tests.helpers import assert_rows, database, rows_of, sql_rows
@@ -22,7 +23,9 @@ def test_buyer_estimates_are_close_and_purchases_exact(spark, request, folder):
 
 
 def test_a_sketch_stays_small_and_counts_returning_buyers_once(spark):
-    rows = spark.range(600_000).selectExpr("1L AS article_id", "int(id % 3) AS week", "xxhash64(id % 200000) AS customer_id")
+    rows = spark.range(600_000).selectExpr(
+        "1L AS article_id", "int(id % 3) AS week", "xxhash64(id % 200000) AS customer_id"
+    )
     weekly = sketches.weekly_buyer_sketches(rows)
     assert max(len(row.sketch) for row in weekly.collect()) < 20_000
     assert sketches.buyers_by_window(weekly, 2, [3]).first().buyers == pytest.approx(200_000, rel=0.03)
@@ -69,3 +72,21 @@ def test_learned_tastes_rival_the_bestsellers_on_the_held_out_week(spark, sample
     assert lists.groupby("customer_id").article_id.nunique().to_dict() == dict.fromkeys(truth.customer_id, 100)
     assert lists.article_id.nunique() > 100
     assert len(truth.merge(lists)) >= 0.7 * len(truth.merge(popular))
+
+
+def test_both_further_strategies_find_purchases_that_the_standard_ones_miss(spark, sample_dir):
+    gains = retrieval.extra_strategy_gain(spark, sample_dir).collect()
+    assert sorted(row.method for row in gains) == ["factors", "random_walk"]
+    assert all(0 < row.newly_covered < row.covered and row.new_pairs < row.pairs for row in gains)
+
+
+def test_a_saved_purchase_model_predicts_the_same_even_without_any_purchase(spark, tmp_path):
+    table = spark.range(200).selectExpr("id AS customer_id", "id AS article_id", "nullif(id % 50, 0) AS cust_age")
+    for label in ("int(article_id % 50 > 40 OR article_id % 7 = 0)", "0"):
+        labelled = table.selectExpr("*", f"{label} AS label")
+        model = Propensity.fit(labelled, ["cust_age"])
+        model.save(spark, str(tmp_path))
+        predicted = Propensity.load(spark, str(tmp_path)).predict(labelled)
+        assert_rows(predicted, model.predict(labelled))
+        expected, bought = predicted.selectExpr("sum(probability)", "sum(label)").first()
+        assert expected == pytest.approx(bought, abs=1)

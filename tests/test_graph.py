@@ -42,6 +42,8 @@ def test_components_of_long_chains_rings_and_stars(spark):
         [(5000, leaf) for leaf in range(4000, 4100)],
         [(9000, 9001)],
     ]
-    links = small_frame(spark, [(max(link), min(link)) for links in components for link in links], "high long, low long")
+    links = small_frame(
+        spark, [(max(link), min(link)) for links in components for link in links], "high long, low long"
+    )
     members = [sorted({node for link in links for node in link}) for links in components]
     assert_rows(graph.connected_components(links), [(node, first) for first, *rest in members for node in rest])

@@ -58,7 +58,9 @@ def test_any_list_agrees_with_counting_the_purchases_in_each_prefix(spark, custo
 
 def test_population_scores_count_unserved_buyers_and_idle_customers_as_zero(spark):
     truth = small_frame(spark, [(1, 7), (2, 7), (9, 7)], "customer_id bigint, article_id bigint")
-    ranked = small_frame(spark, [(1, 1, 7), (2, 1, 8), (2, 2, 7), (3, 1, 7)], "customer_id long, rank int, article_id long")
+    ranked = small_frame(
+        spark, [(1, 1, 7), (2, 1, 8), (2, 2, 7), (3, 1, 7)], "customer_id long, rank int, article_id long"
+    )
     population = spark.range(1, 6).toDF("customer_id")
     assert_rows(evaluation.population_map(truth, ranked, population), [(5, 3, 2, 1.5 / 3, 1.5 / 5)])
 

@@ -32,8 +32,12 @@ def table(spark):
     for article in range(3000):
         signal, gap = float(chance.integers(-10, 10)), None if chance.random() < 0.05 else chance.random()
         bought = chance.random() < (0.8 if signal > 7 or gap is None else 0.01)
-        rows.append((-(2**63) if article % 3 == 0 else article % 101, article, signal, gap, chance.normal(), int(bought)))
-    return small_frame(spark, rows, "customer_id long, article_id long, signal double, gap double, noise double, label int")
+        rows.append(
+            (-(2**63) if article % 3 == 0 else article % 101, article, signal, gap, chance.normal(), int(bought))
+        )
+    return small_frame(
+        spark, rows, "customer_id long, article_id long, signal double, gap double, noise double, label int"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +70,10 @@ def test_gradients_agree_with_a_loop_over_all_pairs(truncation):
 
 def test_cuts_lie_between_values_and_isolate_a_rare_value_that_sells(spark):
     rows = spark.range(20_000).selectExpr(
-        "double(id % 3 - 1) AS few", "pow(1.1, id % 200) AS many", "double(NULL) AS none", "int(id % 200 = 150) AS label"
+        "double(id % 3 - 1) AS few",
+        "pow(1.1, id % 200) AS many",
+        "double(NULL) AS none",
+        "int(id % 200 = 150) AS label",
     )
     few, many, none = find_cuts(rows, ["few", "many", "none"], 16)
     assert (few.tolist(), none.tolist()) == ([-0.5, 0.5], [])
@@ -79,7 +86,9 @@ def test_a_stump_takes_the_best_of_all_splits_and_a_newton_step(table):
     root, left, right = fit_ranker(table, settings, ["signal"]).nodes
     rows = table.orderBy("customer_id", F.xxhash64("customer_id", "article_id")).toPandas()
     sizes = rows.groupby("customer_id").size().to_numpy()
-    pull, curvature = kernels.lambda_gradients(np.zeros(len(rows)), rows.label.to_numpy() == 1, sizes, settings.truncation)
+    pull, curvature = kernels.lambda_gradients(
+        np.zeros(len(rows)), rows.label.to_numpy() == 1, sizes, settings.truncation
+    )
 
     def step(side):
         return pull[side].sum() / (curvature[side].sum() + settings.leaf_penalty)
@@ -129,7 +138,7 @@ def test_the_model_depends_neither_on_partitions_nor_on_lost_caches(table, ranke
 
 
 def test_a_huge_group_is_ranked_in_parts_that_keep_every_row(table, monkeypatch):
-    monkeypatch.setattr(lambdamart, "MAX_GROUP_ROWS", 100)
+    monkeypatch.setattr(kernels, "MAX_GROUP_ROWS", 100)
     hot = table.filter("customer_id < 0")
     blocks = lambdamart._pack(hot, INPUTS, lambdamart._contested_groups(hot), [np.zeros(1)] * 3).collect()
     sizes = np.concatenate([block["sizes"] for block in blocks])
@@ -156,7 +165,9 @@ def test_a_saved_model_scores_the_same_and_needs_all_its_inputs(spark, table, ra
     ranker.save(spark, str(tmp_path))
     loaded = Ranker.load(spark.newSession(), str(tmp_path))
     reordered = table.select(*reversed(table.columns))
-    assert_rows(loaded.score(reordered).select("article_id", "score"), ranker.score(table).select("article_id", "score"))
+    assert_rows(
+        loaded.score(reordered).select("article_id", "score"), ranker.score(table).select("article_id", "score")
+    )
     with pytest.raises(InputError, match="column gap is missing"):
         loaded.score(table.drop("gap"))
     with pytest.raises(InputError, match="No ranker"):

@@ -50,7 +50,8 @@ def map_of(sample_dir):
 
 def test_scores_follow_from_the_node_table_within_the_standard_limits(nodes, result):
     table = result("training_table").merge(result("score_candidates"), validate="1:1")
-    total, trees = np.zeros(len(table)), {tree: list(members) for tree, members in groupby(nodes, lambda node: node.tree)}
+    total = np.zeros(len(table))
+    trees = {tree: list(members) for tree, members in groupby(nodes, lambda node: node.tree)}
     assert list(trees) == list(range(1, 301)) and len(table) == len(result("training_table"))
     for members in trees.values():
         leaves = reached_leaves(members, table)
@@ -82,7 +83,9 @@ def test_everyone_gets_twelve_articles_and_buyers_the_same_as_when_served_alone(
     assert set(lists.customer_id) == {row[0] for row in sql_rows(sample_dir, "FROM customers")}
     assert lists["rank"].tolist() == list(range(1, 13)) * lists.customer_id.nunique()
     assert not lists.duplicated(PAIR).any()
-    alone = result("score_candidates").sort_values(["customer_id", "score", "article_id"], ascending=[True, False, True])
+    alone = result("score_candidates").sort_values(
+        ["customer_id", "score", "article_id"], ascending=[True, False, True]
+    )
     alone = alone[alone.customer_id.isin(lists.customer_id)].groupby("customer_id").head(12)
     assert alone.article_id.tolist() == lists[lists.customer_id.isin(alone.customer_id)].article_id.tolist()
 
@@ -101,7 +104,9 @@ def test_the_population_score(result, baseline, map_of):
 
 def test_the_export_has_one_padded_list_per_accepted_id_as_written(result, sample_dir):
     export = result("next_week_submission")
-    assert sorted(export.customer_id) == sorted(row[-1] for row in sql_rows(sample_dir, maintenance_sql.ACCEPTED_POPULATION))
+    assert sorted(export.customer_id) == sorted(
+        row[-1] for row in sql_rows(sample_dir, maintenance_sql.ACCEPTED_POPULATION)
+    )
     assert export.prediction.str.fullmatch(r"\d{10}( \d{10}){11}").all() and (export.list_length == 12).all()
     assert all(len(set(codes)) == 12 for codes in export.prediction.str.split())
 
@@ -120,6 +125,15 @@ def test_the_learning_curve_ends_at_the_out_of_time_score(result):
     assert curve.eval_map[300] == pytest.approx(expected) and curve.fit_map[300] > curve.fit_map[1]
 
 
+def test_segments_add_up_to_the_out_of_time_score(result, baseline, sample_dir):
+    overall = [result("ranker_out_of_time").map_at_12[0], baseline]
+    segments = result("ranker_segments").set_index("segment")
+    assert segments.buyers.to_dict() == {row[0]: row[1] for row in sql_rows(sample_dir, evaluation_sql.SEGMENT_CEILING)}
+    parts, scores = segments.drop("all"), ["map_at_12", "baseline_map"]
+    assert np.average(parts[scores], axis=0, weights=parts.buyers) == pytest.approx(overall)
+    assert segments.loc["all", scores].tolist() == pytest.approx(overall)
+
+
 def test_each_stage_of_the_comparison(result, baseline, sample_dir):
     stages = result("stage_comparison").set_index("stage")
     overlap = database(sample_dir).execute(evaluation_sql.STRATEGY_OVERLAP).df()

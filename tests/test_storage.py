@@ -73,7 +73,9 @@ def test_missing_tables_and_wrong_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="no table at"):
         tables.read_purchases(spark, str(tmp_path / "absent"))
     wrong = spark.range(1).select(F.lit("2020-01-01").alias("t_dat"), F.lit(1.5).alias("customer_id"))
-    with pytest.raises(InputError, match="t_dat is string, not date; column customer_id is double.*article_id is missing"):
+    with pytest.raises(
+        InputError, match="t_dat is string, not date; column customer_id is double.*article_id is missing"
+    ):
         tables.conform(wrong, tables.PURCHASES, "the log")
 
 

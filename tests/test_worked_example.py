@@ -69,6 +69,12 @@ def test_recall_of_each_strategy(split):
     assert_rows(recall.candidate_recall(recall.standalone_strategies(split).tagged(), split.truth), [(0.8, 5, 4, 4.6)])
 
 
+def test_a_further_strategy_is_credited_only_with_what_the_others_miss(spark, split):
+    pairs = spark.createDataFrame([(1, 105), (1, 101), (4, 103), (4, 106)], PAIR)
+    candidates = retrieval.Candidates.retrieve(split.history, split.buyers)
+    assert_rows(recall.added_recall(candidates, split.truth, {"hunch": pairs}), [("hunch", 4, 2, 2, 1, 0.2)])
+
+
 def test_article_and_customer_features(shop, split):
     assert_rows(
         features.article_features(split.history),
