@@ -18,6 +18,7 @@ from rackrank.operators import evaluation, recall, retrieval
 from rackrank.operators.timeline import Calendar, PurchaseLog
 from rackrank.plans import experiments, ingest, maintenance, serving, training
 from rackrank.plans.cycles import Warehouse
+from rackrank.plans.inputs import read_split
 from rackrank.queries.listing import all_queries
 from rackrank.session import build_session
 from rackrank.sources import tables
@@ -51,6 +52,7 @@ OPTIONS = {
     "origin": {"required": True, "type": date.fromisoformat, "help": "the first day of week 0"},
     "live-week": {"required": True, "type": int, "help": "the week whose purchases are answered or scored"},
     "interval": {"help": "how often to look for files, such as '1 minute' (default: stop when none is left)"},
+    "conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
 }
 SETTINGS = {
     name.replace("_", "-"): {"type": type(default), "default": default, "help": f"(default: {default})"}
@@ -132,19 +134,19 @@ def _article_features(spark: SparkSession, args: Namespace) -> object:
 @command("split", "purchases", "week")
 def _split(spark: SparkSession, args: Namespace) -> object:
     """Report the held-out week, the size of history and the buyers to score."""
-    return training.read_split(spark, args.purchases, args.week).summary()
+    return read_split(spark, args.purchases, args.week).summary()
 
 
 @command("baseline", "purchases", "week")
 def _baseline(spark: SparkSession, args: Namespace) -> object:
     """Score last week's bestsellers, recommended to everyone."""
-    return evaluation.popularity_baseline(training.read_split(spark, args.purchases, args.week))
+    return evaluation.popularity_baseline(read_split(spark, args.purchases, args.week))
 
 
 @command("recall", "purchases", "week")
 def _recall(spark: SparkSession, args: Namespace) -> object:
     """Measure what each retrieval strategy finds of the held-out week."""
-    return recall.recall_report(training.read_split(spark, args.purchases, args.week))
+    return recall.recall_report(read_split(spark, args.purchases, args.week))
 
 
 @command("training-table", *SHOP, "output", "week")
@@ -256,7 +258,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in _commands.items():
         arguments = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in options:
+        for option in (*options, "conf"):
             arguments.add_argument(f"--{option}", **(OPTIONS | SETTINGS)[option])
     commands.add_parser("queries", help="List the named queries.")
     return parser
@@ -270,8 +272,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rackrank").setLevel(logging.INFO)
+    job, _ = _commands[args.command]
+    settings = {key: value for key, _, value in (entry.partition("=") for entry in args.conf)}
     try:
-        report = _commands[args.command][0](build_session(), args)
+        report = job(build_session(settings=settings), args)
     except JobError as error:
         print(f"rackrank: {error}", file=sys.stderr)
         return 1

@@ -20,8 +20,7 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_DEPTH = 6
-SLOTS = 1 << MAX_DEPTH
+SLOTS = 64
 BLOCK_ROWS = 32_000
 MAX_GROUP_ROWS = 32_000
 CELLS_IN_CACHE = 1 << 14
@@ -51,13 +50,14 @@ class Pass(TypedDict):
     """What one pass over the blocks needs to know.
 
     `routes` covers three runs of trees: those whose `values` the stored scores still lack, the
-    `complete` ones that await leaf values, and the `growing` ones, given by depth and inputs.
+    `complete` ones that await leaf values, and the `growing` ones, each given by the ascending
+    slots of its leaves and the inputs drawn for it.
     """
 
     routes: np.ndarray
     values: np.ndarray
     complete: int
-    growing: list[tuple[int, np.ndarray]]
+    growing: list[tuple[list[int], np.ndarray]]
     truncation: int
 
 
@@ -194,18 +194,18 @@ def _histograms(work: Pass, codes: np.ndarray, leaves: np.ndarray, pull: np.ndar
 
     def add_up(rows: np.ndarray, nodes: np.ndarray, inputs: Sequence[int], width: int) -> np.ndarray:
         totals = np.zeros((len(inputs), width, bins), complex)
-        row_codes, weights, offsets = by_row.take(rows, axis=0), packed[rows], nodes[rows].astype(np.intp) * bins
+        row_codes, weights, offsets = by_row.take(rows, axis=0), packed[rows], nodes[rows] * bins
         for cells, number in zip(totals, inputs):
             np.add.at(cells.ravel(), offsets + row_codes[:, number], weights)
         return totals
 
     sums = {}
-    everything = add_up(np.arange(len(pull)), np.zeros(len(pull)), range(len(codes)), 1)[:, 0]
-    for tree, (slots, (depth, inputs)) in enumerate(zip(leaves, work["growing"])):
+    everything = add_up(np.arange(len(pull)), np.zeros(len(pull), int), range(len(codes)), 1)[:, 0]
+    for tree, (slots, (leaf_slots, inputs)) in enumerate(zip(leaves, work["growing"])):
         # The fullest node is not scanned: its sums are what the other nodes leave of the total.
-        nodes = slots >> (MAX_DEPTH - depth)
+        nodes = np.searchsorted(leaf_slots, np.arange(SLOTS)).take(slots)
         fullest = np.bincount(nodes).argmax()
-        level = add_up(np.flatnonzero(nodes != fullest), nodes, inputs, 1 << depth)
+        level = add_up(np.flatnonzero(nodes != fullest), nodes, inputs, len(leaf_slots))
         level[:, fullest] = everything[inputs] - level.sum(axis=1)
         count = np.floor(level.imag / ROW_UNIT)
         sums["histogram", tree] = np.stack([level.real, level.imag - count * ROW_UNIT, count])

@@ -113,7 +113,7 @@ class _ScoredBlocks:
             routes=stack_routes([*self._unstored, *complete, *growing]),
             values=stack_values(self._unstored),
             complete=len(complete),
-            growing=[(tree.depth, tree.drawn) for tree in growing],
+            growing=[(tree.leaf_slots, tree.drawn) for tree in growing],
             truncation=self._settings.truncation,
         )
         sums = self._cached[-1].map(partial(kernels.summarize, work)).treeReduce(kernels.merge_sums, self._merge_depth)

@@ -27,7 +27,7 @@ class RankerSettings:
     min_leaf_rows: int = 50
     input_share: float = 0.8
     seed: int = 42
-    leaf_penalty: float = 100.0
+    leaf_penalty: float = 50.0
     bins: int = 32
     truncation: int = 30
     trees_per_pass: int = 5

@@ -88,6 +88,11 @@ class GrowingTree(Tree):
         self.drawn = np.sort(random.choice(inputs, settings.inputs_per_tree(inputs), replace=False))
         self.depth = 0
 
+    @property
+    def leaf_slots(self) -> list[int]:
+        """The first slot of each current leaf, from left to right."""
+        return sorted([0, *(branch.right_slot for branch in self.branches)])
+
     def grow(self, histogram: np.ndarray) -> None:
         """Split the current leaves that gain most, as far as `max_leaves` allows.
 
@@ -98,11 +103,10 @@ class GrowingTree(Tree):
         flat = gains.reshape(len(gains), -1)
         best, choices = flat.max(axis=1), np.stack(np.unravel_index(flat.argmax(axis=1), gains.shape[1:]), axis=1)
         room = self.settings.max_leaves - 1 - len(self.branches)
-        width = SLOTS >> self.depth
+        slots, half = self.leaf_slots, SLOTS >> (self.depth + 1)
         for leaf in np.argsort(-best, kind="stable")[: min(room, (best > MIN_GAIN).sum())].tolist():
             drawn, code, missing_left = choices[leaf].tolist()
-            slot = leaf * width
-            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slot, slot + width // 2))
+            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slots[leaf], slots[leaf] + half))
         self.depth += 1
 
     def _gains(self, histogram: np.ndarray) -> np.ndarray:

@@ -22,17 +22,15 @@ def check_fields(delivery: DataFrame, feed: Feed) -> DataFrame:
 
     `reject_reason` is null for a sound row and otherwise names its first fault: 'malformed_record',
     'missing_<column>' or 'invalid_<column>'. `raw_row` keeps the text of rows that are, or may
-    still be, rejected.
+    still be, rejected. Columns that are not text, such as a loader's record numbers, stay only there.
     """
     parsers = {field.name: field.parse for field in feed.fields if field.parse}
 
-    def typed(name: str, kind: str) -> Column:
-        if name in parsers:
-            return parsers[name](_column(name))
-        return parsing.empty_as_null(_column(name)) if kind == "string" and name != SOURCE_FILE else _column(name)
+    def typed(name: str) -> Column:
+        return _column(name) if name == SOURCE_FILE else parsers.get(name, parsing.empty_as_null)(_column(name))
 
     parsed = delivery.select(
-        *(typed(name, kind).alias(name) for name, kind in delivery.dtypes if name != BROKEN_RECORD),
+        *(typed(name).alias(name) for name, kind in delivery.dtypes if kind == "string" and name != BROKEN_RECORD),
         F.struct("*").alias(RAW),
     )
     reason = F.when(F.col(RAW)[BROKEN_RECORD].isNotNull(), "malformed_record")

@@ -9,10 +9,11 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rackrank.errors import JobError
 from rackrank.sources.files import Location
+from rackrank.sources.measures import Measured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,9 +52,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+    measured = Measured(frame, measures)
+    stored = materialize(measured.rows)
+    return stored, measured.values(lambda: stored)
 
 
 @contextmanager

@@ -20,12 +20,13 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackrank.errors import InputError
 from rackrank.sources.files import Location, OwnFolder
+from rackrank.sources.measures import Measured
 
 MAIN = "rows"
 MANIFESTS = "_commits"
@@ -130,12 +131,10 @@ class Commit(Snapshot):
         """Write rows to a new folder and enter the table as `base` plus that folder."""
         folder = OwnFolder(self.store.root, f"{name}/{self.number:08d}")
         self.written.append(folder)
-        observation = Observation()
-        wanted = {"rows": F.count("*"), **measures}
-        observed = rows.observe(observation, *(measure.alias(label) for label, measure in wanted.items()))
-        observed.write.save(str(folder), base.format, **FORMAT_OPTIONS[base.format])
+        measured = Measured(rows, {"rows": F.count("*"), **measures})
+        measured.rows.write.save(str(folder), base.format, **FORMAT_OPTIONS[base.format])
         self.tables[name] = replace(base, folders=[*base.folders, folder.name], schema=rows.schema.jsonValue())
-        return observation.get
+        return measured.values(lambda: self.read_newest(name))
 
 
 class Store:

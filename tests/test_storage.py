@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import InputError, JobError
 from rackrank.functions.literals import small_frame
+from rackrank.sources import measures, tables
 from rackrank.sources import store as storage
-from rackrank.sources import tables
 from rackrank.sources.files import fingerprint
 from rackrank.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from rackrank.sources.store import MAIN, Store
@@ -69,6 +69,13 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, store, tmp_path
     assert sorted(int(folder.name[:8]) for folder in (tmp_path / "out" / MAIN).iterdir()) == [1, 4, 5]
 
 
+def test_counts_survive_a_lost_listener_event(spark, store, monkeypatch):
+    monkeypatch.setattr(measures, "PATIENCE_SECONDS", 0)
+    monkeypatch.setattr(measures, "Thread", Mock())
+    with store.commit() as commit:
+        assert commit.replace(MAIN, spark.range(4), largest=F.max("id")) == {"rows": 4, "largest": 3}
+
+
 def test_missing_tables_and_wrong_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="no table at"):
         tables.read_purchases(spark, str(tmp_path / "absent"))
