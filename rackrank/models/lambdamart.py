@@ -68,6 +68,12 @@ def _contested_groups(rows: DataFrame) -> Lookup:
     return Lookup(contested.select("customer_id", "group_size"))
 
 
+def _tasks_per_pass(rows: int, cores: int) -> int:
+    """Whole waves of tasks, since every pass waits for its last one; fewer where the rows are few."""
+    waves = math.ceil(rows / MAX_TASK_ROWS / cores)
+    return max(2, min(waves * cores, math.ceil(rows / MIN_TASK_ROWS)))
+
+
 def _pack(rows: DataFrame, inputs: Sequence[str], groups: Lookup, cuts: list[np.ndarray]) -> RDD:
     """Bring each group's rows together and encode them.
 
@@ -75,8 +81,7 @@ def _pack(rows: DataFrame, inputs: Sequence[str], groups: Lookup, cuts: list[np.
     The blocks form an RDD, since the loop reads them too often to plan a query each time.
     """
     total = groups.rows.agg(F.sum("group_size")).first()[0]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
+    tasks = _tasks_per_pass(total, rows.sparkSession.sparkContext.defaultParallelism)
     lot = F.xxhash64("customer_id", "article_id").alias("lot")
     part = F.pmod(lot, F.ceil(F.col("group_size") / kernels.MAX_GROUP_ROWS)).alias("part")
     values = F.array(*inputs).alias("inputs")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from rackrank.operators.assembly import ranking_rows
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.sources.store import MAIN, Store
 
+logger = logging.getLogger(__name__)
+
 # These are null exactly when the article, the customer or the age is unknown.
 MISSING_MARKERS = ("art_total_buys", "cust_total_buys", "cust_age")
 PENALTY = 1e-4
@@ -39,9 +42,10 @@ class Propensity:
     @classmethod
     def fit(cls, table: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Propensity:
         """Fit to the `label` of a stored table, on all rows so that the probabilities add up to the purchases."""
-        if table.isEmpty():
-            raise InputError("There are no labelled candidates to fit purchase probabilities to.")
         terms = _terms(inputs)
+        if table.isEmpty():
+            logger.warning("There are no labelled candidates to learn from, so every probability will be 0.5")
+            return cls(inputs, 0.0, dict.fromkeys(terms, 0.0))
         rows = ranking_rows(table, inputs).select("label", array_to_vector(F.array(*terms.values())).alias("features"))
         model = LogisticRegression(family="binomial", regParam=PENALTY, tol=TOLERANCE).fit(rows)
         return cls(inputs, model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())))

@@ -3,18 +3,22 @@
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.queries.common_sql import ARTICLE_SUMMARY, CANDIDATES, CUSTOMER_SUMMARY, SPLIT
 
+
+def _buys_sharing(column: str) -> str:
+    return f"""
+    LEFT JOIN (SELECT customer_id, {column}, count(*) AS same_{column} FROM described GROUP BY ALL)
+        USING (customer_id, {column})"""
+
+
 INTERACTIONS = f"""{CANDIDATES},
-owned AS (
-    SELECT * FROM (SELECT customer_id, article_id, count(*) AS buys FROM history GROUP BY ALL)
-    LEFT JOIN articles USING (article_id)),
+described AS (SELECT * FROM history LEFT JOIN articles USING (article_id)),
 interactions AS (
-    SELECT p.customer_id, p.article_id,
-        CAST(sum(if(o.article_id = p.article_id, buys, 0)) AS BIGINT) AS cust_art_prior_buys,
-        CAST(sum(if(o.product_type_name = a.product_type_name, buys, 0)) AS BIGINT) AS cust_type_affinity,
-        CAST(sum(if(o.department_name = a.department_name, buys, 0)) AS BIGINT) AS cust_dept_affinity,
-        CAST(sum(if(o.colour_group_name = a.colour_group_name, buys, 0)) AS BIGINT) AS cust_colour_affinity
-    FROM pairs p LEFT JOIN articles a ON p.article_id = a.article_id LEFT JOIN owned o ON p.customer_id = o.customer_id
-    GROUP BY ALL),
+    SELECT customer_id, article_id, coalesce(same_article_id, 0) AS cust_art_prior_buys,
+        coalesce(same_product_type_name, 0) AS cust_type_affinity,
+        coalesce(same_department_name, 0) AS cust_dept_affinity,
+        coalesce(same_colour_group_name, 0) AS cust_colour_affinity
+    FROM pairs LEFT JOIN articles USING (article_id)
+    {"".join(map(_buys_sharing, ["article_id", "product_type_name", "department_name", "colour_group_name"]))}),
 training AS (
     SELECT customer_id, article_id, a.* EXCLUDE (article_id), c.* EXCLUDE (customer_id),
         i.* EXCLUDE (customer_id, article_id), label

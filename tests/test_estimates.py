@@ -90,3 +90,5 @@ def test_a_saved_purchase_model_predicts_the_same_even_without_any_purchase(spar
         assert_rows(predicted, model.predict(labelled))
         expected, bought = predicted.selectExpr("sum(probability)", "sum(label)").first()
         assert expected == pytest.approx(bought, abs=1)
+    uninformed = Propensity.fit(labelled.limit(0), ["cust_age"])
+    assert_rows(uninformed.predict(table).select("probability").distinct(), [(0.5,)])

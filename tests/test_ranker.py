@@ -130,13 +130,17 @@ def test_the_model_depends_neither_on_partitions_nor_on_lost_caches(table, ranke
             rdd.unpersist(True)
         return summarize(blocks, *trees)
 
-    monkeypatch.setattr(lambdamart, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(lambdamart, "_tasks_per_pass", lambda *_: 7)
     monkeypatch.setattr(lambdamart, "SUMS_PER_MERGE", 3)
     monkeypatch.setattr(kernels, "BLOCK_ROWS", 100)
     monkeypatch.setattr(lambdamart._ScoredBlocks, "summarize", lose_every_cached_block)
     assert fit_ranker(table.repartition(5), SMALL, INPUTS).nodes == ranker.nodes
 
 
+def test_a_pass_never_ends_on_a_mostly_idle_wave():
+    assert [lambdamart._tasks_per_pass(rows, 8) for rows in (10, 35_000, 10**6, 17 * 10**6)] == [2, 4, 8, 16]
+
+
 def test_a_huge_group_is_ranked_in_parts_that_keep_every_row(table, monkeypatch):
     monkeypatch.setattr(kernels, "MAX_GROUP_ROWS", 100)
     hot = table.filter("customer_id < 0")
