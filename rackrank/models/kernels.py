@@ -62,6 +62,7 @@ class Pass(TypedDict):
 
 
 def exact(values: np.ndarray) -> np.ndarray:
+    """Snap values to the grid on which sums are exact."""
     return np.rint(values / EXACT_STEP) * EXACT_STEP
 
 
@@ -96,6 +97,7 @@ def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -
 
 
 def unpack_block(packed: Sequence[bytes]) -> Block:
+    """A row from `pack_blocks` as a block whose scores are all zero."""
     codes, labels, sizes = (np.frombuffer(raw, kind) for raw, kind in zip(packed, (np.uint8, bool, np.int64)))
     return {"codes": codes.reshape(-1, len(labels)), "labels": labels, "sizes": sizes, "scores": np.zeros(len(labels))}
 
@@ -124,6 +126,7 @@ def sum_leaves(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def add_trees(routes: np.ndarray, values: np.ndarray, block: Block) -> Block:
+    """A copy of the block with some finished trees added to its scores."""
     return {**block, "scores": block["scores"] + sum_leaves(find_leaves(block["codes"], routes), values)}
 
 
@@ -213,4 +216,5 @@ def _histograms(work: Pass, codes: np.ndarray, leaves: np.ndarray, pull: np.ndar
 
 
 def merge_sums(left: Sums, right: Sums) -> Sums:
+    """The sums of two sets of rows together."""
     return {key: left[key] + right[key] for key in left}

@@ -63,6 +63,7 @@ class Propensity:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Propensity:
+        """Read a saved model."""
         saved = Store(spark, path).latest()
         if "intercept" not in saved.notes:
             raise InputError(f"No purchase model has been saved at {path}.")

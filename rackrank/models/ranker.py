@@ -97,6 +97,7 @@ class Ranker:
         return sorted(((name, splits[name]) for name in self.inputs), key=lambda entry: -entry[1])
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
+        """The importances as rows, with each input's place in the input order and its rank."""
         rows = [
             (name, self.inputs.index(name) + 1, splits, rank)
             for rank, (name, splits) in enumerate(self.importances(), start=1)

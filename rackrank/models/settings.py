@@ -54,4 +54,5 @@ class RankerSettings:
         return (self.max_leaves - 1).bit_length()
 
     def inputs_per_tree(self, inputs: int) -> int:
+        """How many of the inputs each tree may split on."""
         return max(1, int(self.input_share * inputs + 0.5))

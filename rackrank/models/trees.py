@@ -136,8 +136,10 @@ class GrowingTree(Tree):
 
 
 def stack_routes(trees: Sequence[Tree]) -> np.ndarray:
+    """The trees' routes as [input, code, tree]."""
     return np.stack([tree.routes for tree in trees], axis=-1)
 
 
 def stack_values(trees: Sequence[Tree]) -> np.ndarray:
+    """The trees' leaf values as [tree, slot]."""
     return np.array([tree.values for tree in trees]).reshape(-1, SLOTS)

@@ -37,6 +37,8 @@ class Shortlists:
 
     @classmethod
     def of(cls, history: PurchaseLog, served: DataFrame, settings: RetrievalSettings = STANDARD) -> Shortlists:
+        """Retrieve for the `served` customers, summing only their purchases."""
+
         def sum_purchases() -> tuple[Lookup, DataFrame]:
             customers = served_customers(served)
             return customers, _narrow_down(features.pair_totals(history), customers)
@@ -46,6 +48,7 @@ class Shortlists:
 
     @property
     def candidates(self) -> Candidates:
+        """What the strategies propose, without reading the log again."""
         idle = self.history.weeks_since(F.col("last_week"))
         return self.trends.candidates(self.served, lambda weeks: self.totals.filter(idle < weeks).select(*PAIR))
 

@@ -127,6 +127,7 @@ class Trends:
 
     @classmethod
     def of(cls, history: PurchaseLog, settings: RetrievalSettings = STANDARD) -> Trends:
+        """Count both over the recent weeks of history."""
         found = side_by_side(
             history.rows.sparkSession,
             lambda: bestseller_list(history, settings.popular_size, settings.popular_weeks),
@@ -176,6 +177,7 @@ class Candidates:
 
     @property
     def is_popular(self) -> Column:
+        """Whether a row's article is one of the bestsellers."""
         return is_among("article_id", self.popular)
 
     def tagged(self) -> DataFrame:

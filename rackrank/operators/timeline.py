@@ -37,6 +37,7 @@ class Calendar:
         return F.date_add(F.lit(self.origin), F.lit(week).cast("int") * DAYS_PER_WEEK)
 
     def in_week(self, week: int | None) -> Column:
+        """Whether a row's `t_dat` falls into a week."""
         day, start = F.col("t_dat"), self.first_day(week)
         return (day >= start) & (day < F.date_add(start, DAYS_PER_WEEK))
 
@@ -92,6 +93,7 @@ class Split:
 
     @property
     def week_column(self) -> Column:
+        """The held-out week as a constant for reports."""
         return F.lit(self.week).cast("int").alias("valid_week")
 
     @property

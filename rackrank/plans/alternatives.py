@@ -24,6 +24,7 @@ def train_tastes(history: PurchaseLog, model_path: str, settings: FactorSettings
 
 
 def load_tastes(spark: SparkSession, model_path: str) -> Tastes:
+    """The saved vectors, both from the same training."""
     saved = Store(spark, model_path).latest()
     return Tastes(saved.read("customers"), saved.read("articles"))
 

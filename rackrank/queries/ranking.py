@@ -39,9 +39,11 @@ class Workbench:
         self.progress = Progress(spark, f"{folder}/progress", self.paths.fingerprint(spark))
 
     def build_table(self) -> Report:
+        """Store the training table of the last week."""
         return training.build_training_table(self.spark, self.paths, self.table_path)
 
     def train(self) -> Report:
+        """Train and save the ranker, first storing the training table if there is none."""
         self.progress.once("training_table", self.build_table)
         return training.train_ranker(self.spark, self.table_path, self.model_path)
 
@@ -51,6 +53,7 @@ class Workbench:
         return self
 
     def recommend(self) -> Report:
+        """Store every registered customer's list for the held-out week."""
         model_path, everyone = self.trained().model_path, self.paths.customers
         return serving.recommend(self.spark, self.paths, model_path, everyone, self.lists_path, hold_out=True)
 

@@ -39,5 +39,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Spark then fills the slots that one step leaves idle between its stages with another's tasks.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(_in_callers_job_group(spark, step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _in_callers_job_group(spark: SparkSession, step: Callable[[], Any]) -> Callable[[], Any]:
+    """Let cancelling the caller's jobs cancel the step's too. Only sessions with pinned threads support that."""
+    inherit = inheritable_thread_target(spark)
+    return inherit(step) if callable(inherit) else step

@@ -51,6 +51,7 @@ class Feed:
 
     @property
     def text_columns(self) -> str:
+        """The DDL of the required columns as they are delivered."""
         return ", ".join(f"{field.name} string" for field in self.fields)
 
 
@@ -111,6 +112,7 @@ def find_delivery(spark: SparkSession, folder: str, feed: Feed) -> str:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a delivery is a landing table rather than CSV."""
     return path.rstrip("/").endswith(".parquet") or Location(spark, path).last_match("*.parquet") is not None
 
 

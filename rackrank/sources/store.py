@@ -155,6 +155,7 @@ class Store:
         return Snapshot(self, content["number"], tables, content["notes"])
 
     def read(self, name: str = MAIN) -> DataFrame:
+        """A table's rows as last published."""
         return self.latest().read(name)
 
     @contextmanager

@@ -102,6 +102,7 @@ class ShopPaths:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> ShopPaths:
+        """The tables of a data folder that uses the standard names."""
         return cls(*(table_path(spark, folder, name) for name in ("purchases", "customers", "articles")))
 
     def fingerprint(self, spark: SparkSession) -> str:

@@ -44,13 +44,16 @@ class LiveIngest:
         self._rows_path = f"{target}/{MAIN}"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job; see `launch` for `interval`."""
         writer = self._sorted.writeStream.format("parquet").partitionBy("status").option("path", self._rows_path)
         return launch(writer, self._target, interval)
 
     def log(self) -> DataFrame:
+        """The typed rows stored so far."""
         return validation.accepted(self._stored().filter(F.col("status") == "accepted").drop("status"))
 
     def quarantine(self) -> DataFrame:
+        """The rejected rows as they were delivered, with the reason."""
         return validation.rejected(self._stored().filter(F.col("status") == "rejected"))
 
     def files(self) -> DataFrame:
