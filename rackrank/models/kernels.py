@@ -25,6 +25,7 @@ BLOCK_ROWS = 32_000
 MAX_GROUP_ROWS = 32_000
 CELLS_IN_CACHE = 1 << 14
 ALIGNED_BYTES = 16
+STEADY_RUN_ROWS = 16
 # Multiples of this step add up exactly, so a model does not depend on how the rows were partitioned.
 EXACT_STEP = 2.0**-21
 # More than the rows, and so the curvature, of a block that its last group has overfilled.
@@ -102,18 +103,35 @@ def unpack_block(packed: Sequence[bytes]) -> Block:
     return {"codes": codes.reshape(-1, len(labels)), "labels": labels, "sizes": sizes, "scores": np.zeros(len(labels))}
 
 
+def _fold_steady_inputs(codes: np.ndarray, routes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Route tables, each with every row's index into it.
+
+    Inputs that seldom change from row to row, like a customer's own, share one table with an entry
+    per run of rows.
+    """
+    changes = codes[:, 1:] != codes[:, :-1]
+    steady = np.count_nonzero(changes, axis=1) * STEADY_RUN_ROWS < codes.shape[1]
+    starts_run = np.r_[True, changes[steady].any(axis=0)][: codes.shape[1]]
+    per_run = ~np.zeros((starts_run.sum(), routes.shape[2]), np.uint64)
+    for number in np.flatnonzero(steady):
+        per_run &= routes[number].take(codes[number, starts_run], axis=0)
+    varying = [(routes[number], codes[number].astype(np.intp)) for number in np.flatnonzero(~steady)]
+    return [(per_run, np.cumsum(starts_run) - 1), *varying]
+
+
 def find_leaves(codes: np.ndarray, routes: np.ndarray) -> np.ndarray:
     """The slot that each row reaches, as [tree, row]. `routes` is indexed [input, code, tree]."""
+    (per_run, run), *varying = _fold_steady_inputs(codes, routes)
     leaves = np.empty((codes.shape[1], routes.shape[2]), np.uint8)
     step = max(1, CELLS_IN_CACHE // routes.shape[2])
     for start in range(0, len(leaves), step):
-        chunk = codes[:, start : start + step].astype(np.intp)
-        reachable = routes[0].take(chunk[0], axis=0)
-        for table, code in zip(routes[1:], chunk[1:]):
-            reachable &= table.take(code, axis=0)
+        rows = slice(start, start + step)
+        reachable = per_run.take(run[rows], axis=0)
+        for table, code in varying:
+            reachable &= table.take(code[rows], axis=0)
         # Counting the bits up to the lowest set one gives the leftmost reachable slot, from 1.
         reachable ^= reachable - np.uint64(1)
-        np.bitwise_count(reachable, out=leaves[start : start + step])
+        np.bitwise_count(reachable, out=leaves[rows])
     return np.subtract(leaves.T, 1, order="C")
 
 
