@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 import rackrank
 from rackrank.llm.arrays import changes, offsets_of
-from rackrank.llm.frames import unused_name
 from rackrank.operators.distribution import task_count
 from rackrank.sources.files import Location
 from rackrank.sources.scratch import scratch_folder
@@ -79,6 +78,11 @@ def map_shards(
 ) -> DataFrame:
     """Deal numbered shards out to the tasks in turn, and call `function` with each number and its rows."""
     ship_package(rows.sparkSession)
-    name = unused_name(rows, "shard")
-    dealt = rows.withColumn(name, shard.cast("int")).repartitionById(task_count(rows.sparkSession), name)
-    return dealt.groupBy(name).applyInArrow(lambda key, table: function(key[0].as_py(), table.drop([name])), schema)
+    names = rows.columns
+
+    def apply(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return function(key[0].as_py(), table.drop(["shard"]).rename_columns(names))
+
+    # Columns travel under their numbers, since a grouped function cannot take every name.
+    numbered = rows.select("*", shard.cast("int")).toDF(*(f"column_{at}" for at in range(len(names))), "shard")
+    return numbered.repartitionById(task_count(rows.sparkSession), "shard").groupBy("shard").applyInArrow(apply, schema)
