@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import combinations, pairwise
+from itertools import pairwise
 from typing import TypedDict
 
 import numpy as np
@@ -20,28 +20,36 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLOTS = 64
-BLOCK_ROWS = 32_000
-MAX_GROUP_ROWS = 32_000
+LEVELS = 6
+SLOTS = 1 << LEVELS
+# A block takes whole groups until it has this many rows; its last group may be of any size.
+BLOCK_ROWS = 64_000
 CELLS_IN_CACHE = 1 << 14
-ALIGNED_BYTES = 16
+ROWS_PER_COMBINATION = 8
 STEADY_RUN_ROWS = 16
 # Multiples of this step add up exactly, so a model does not depend on how the rows were partitioned.
 EXACT_STEP = 2.0**-21
-# More than the rows, and so the curvature, of a block that its last group has overfilled.
-ROW_UNIT = 2.0**16
 
-# What a pass returns. Trees are numbered within the complete and within the growing ones.
-#   ("leaves", tree): pull and curvature, as [statistic, slot]
-#   ("shared", earlier, later): the curvature of the rows in both slots, as [slot, slot]
-#   ("histogram", tree): pull, curvature and rows, as [statistic, drawn input, node, code]
-Sums = dict[tuple, np.ndarray]
+# For each growing tree: pull, curvature and rows, as [statistic, drawn input, leaf, code].
+Histograms = list[np.ndarray]
 
 
-class Block(TypedDict):
-    """Whole ranking groups, one after the other. `codes` has a row per input and `sizes` an entry per group."""
+class Bundle(TypedDict):
+    """Some inputs whose codes come in few combinations: `codes` as [input, combination], and each row's `choice`."""
 
+    inputs: np.ndarray
     codes: np.ndarray
+    choice: np.ndarray
+
+
+class Block(TypedDict):
+    """Whole ranking groups, one after the other, with every input in one of the `bundles`.
+
+    The groups with both bought and unbought rows come first; `labels` and `sizes` cover only those.
+    The rows after them have no gradient, but count towards the size of a leaf like all others.
+    """
+
+    bundles: list[Bundle]
     labels: np.ndarray
     sizes: np.ndarray
     scores: np.ndarray
@@ -50,14 +58,12 @@ class Block(TypedDict):
 class Pass(TypedDict):
     """What one pass over the blocks needs to know.
 
-    `routes` covers three runs of trees: those whose `values` the stored scores still lack, the
-    `complete` ones that await leaf values, and the `growing` ones, each given by the ascending
-    slots of its leaves and the inputs drawn for it.
+    `routes` covers two runs of trees: the finished ones whose `values` the stored scores still lack,
+    and the `growing` ones, each given by the ascending slots of its leaves and the inputs drawn for it.
     """
 
     routes: np.ndarray
     values: np.ndarray
-    complete: int
     growing: list[tuple[list[int], np.ndarray]]
     truncation: int
 
@@ -77,19 +83,19 @@ def encode(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode a partition of (customer, part, lot, label, inputs) rows into blocks of whole groups.
+    """Encode a partition of (customer, lot, label, inputs) rows into blocks of whole groups.
 
     A group's rows are ordered by `lot`, a hash, which later breaks ties between equal scores.
     """
     pieces = [
-        (np.stack([column.to_numpy() for column in batch.columns[:4]]), encode(batch["inputs"], cuts))
+        (np.stack([column.to_numpy() for column in batch.columns[:3]]), encode(batch["inputs"], cuts))
         for batch in batches
     ]
     if not pieces:
         return
-    (customer, part, lot, label), codes = (np.hstack(arrays) for arrays in zip(*pieces))
-    order = np.lexsort((lot, part, customer))
-    edges = np.flatnonzero(np.r_[1, np.diff(customer[order]) | np.diff(part[order]), 1])
+    (customer, lot, label), codes = (np.hstack(arrays) for arrays in zip(*pieces))
+    order = np.lexsort((lot, customer))
+    edges = np.flatnonzero(np.r_[1, np.diff(customer[order]), 1])
     first_groups = np.unique(edges[:-1] // BLOCK_ROWS, return_index=True)[1]
     for first, end in pairwise([*first_groups, len(edges) - 1]):
         rows = order[edges[first] : edges[end]]
@@ -100,7 +106,37 @@ def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -
 def unpack_block(packed: Sequence[bytes]) -> Block:
     """A row from `pack_blocks` as a block whose scores are all zero."""
     codes, labels, sizes = (np.frombuffer(raw, kind) for raw, kind in zip(packed, (np.uint8, bool, np.int64)))
-    return {"codes": codes.reshape(-1, len(labels)), "labels": labels, "sizes": sizes, "scores": np.zeros(len(labels))}
+    bought = np.add.reduceat(labels, np.cumsum(sizes) - sizes, dtype=np.int64)
+    contested = (bought > 0) & (bought < sizes)
+    leading = np.repeat(contested, sizes)
+    bundles = _bundle_inputs(codes.reshape(-1, len(labels)).take(np.argsort(~leading, kind="stable"), axis=1))
+    return {"bundles": bundles, "labels": labels[leading], "sizes": sizes[contested], "scores": np.zeros(leading.sum())}
+
+
+def _bundle_inputs(codes: np.ndarray) -> list[Bundle]:
+    """Put inputs that vary together, like those of the article or of the customer, into one bundle.
+
+    A pass then touches each row once per bundle instead of once per input.
+    """
+    members: list[list[int]] = []
+    choices: list[np.ndarray] = []
+    for number, code in enumerate(codes):
+        joined = [np.unique(choice * 256 + code, return_inverse=True)[1] for choice in choices]
+        growth = [new.max() - old.max() for new, old in zip(joined, choices)]
+        if joined and joined[best := int(np.argmin(growth))].max() * ROWS_PER_COMBINATION < len(code):
+            members[best].append(number)
+            choices[best] = joined[best]
+        else:
+            members.append([number])
+            choices.append(np.unique(code, return_inverse=True)[1])
+    return [
+        {
+            "inputs": np.array(inputs),
+            "codes": codes[np.ix_(inputs, np.unique(choice, return_index=True)[1])],
+            "choice": choice.astype(np.min_scalar_type(choice.max())),
+        }
+        for inputs, choice in zip(members, choices)
+    ]
 
 
 def _fold_steady_inputs(codes: np.ndarray, routes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -121,13 +157,27 @@ def _fold_steady_inputs(codes: np.ndarray, routes: np.ndarray) -> list[tuple[np.
 
 def find_leaves(codes: np.ndarray, routes: np.ndarray) -> np.ndarray:
     """The slot that each row reaches, as [tree, row]. `routes` is indexed [input, code, tree]."""
-    (per_run, run), *varying = _fold_steady_inputs(codes, routes)
-    leaves = np.empty((codes.shape[1], routes.shape[2]), np.uint8)
-    step = max(1, CELLS_IN_CACHE // routes.shape[2])
+    return _leftmost_slots(_fold_steady_inputs(codes, routes))
+
+
+def _block_leaves(block: Block, routes: np.ndarray, rows: int | None = None) -> np.ndarray:
+    """Like `find_leaves`, for the first `rows` rows of a block."""
+    return _leftmost_slots(
+        [
+            (np.bitwise_and.reduce(routes[bundle["inputs"][:, None], bundle["codes"]]), bundle["choice"][:rows])
+            for bundle in block["bundles"]
+        ]
+    )
+
+
+def _leftmost_slots(tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    (first, entry), *others = tables
+    leaves = np.empty((len(entry), first.shape[1]), np.uint8)
+    step = max(1, CELLS_IN_CACHE // first.shape[1])
     for start in range(0, len(leaves), step):
         rows = slice(start, start + step)
-        reachable = per_run.take(run[rows], axis=0)
-        for table, code in varying:
+        reachable = first.take(entry[rows], axis=0)
+        for table, code in others:
             reachable &= table.take(code[rows], axis=0)
         # Counting the bits up to the lowest set one gives the leftmost reachable slot, from 1.
         reachable ^= reachable - np.uint64(1)
@@ -144,8 +194,10 @@ def sum_leaves(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def add_trees(routes: np.ndarray, values: np.ndarray, block: Block) -> Block:
-    """A copy of the block with some finished trees added to its scores."""
-    return {**block, "scores": block["scores"] + sum_leaves(find_leaves(block["codes"], routes), values)}
+    """A copy of the block with some finished trees, perhaps none, added to its scores."""
+    if not len(values):
+        return block
+    return {**block, "scores": block["scores"] + sum_leaves(_block_leaves(block, routes, len(block["scores"])), values)}
 
 
 def _places_within(lengths: np.ndarray) -> np.ndarray:
@@ -167,10 +219,10 @@ def lambda_gradients(
     change (Burges, "From RankNet to LambdaRank to LambdaMART", 2010). Only pairs with a member in
     the top `truncation` places count, so the work is linear in the size of a group.
     """
-    group = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-    order = np.lexsort((-scores, group))
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(group * np.ceil(2 * np.abs(scores).max(initial=0) + 1) - scores, kind="stable")
     place, score, bought = _places_within(sizes), scores[order], labels[order]
-    discounts = 1 / np.log2(np.arange(max(sizes.max(), truncation)) + 2)
+    discounts = 1 / np.log2(np.arange(sizes.max(initial=truncation)) + 2)
 
     hits = np.flatnonzero(bought)
     ideal = np.cumsum(discounts)[np.minimum(np.bincount(group[hits], minlength=len(sizes)), truncation) - 1]
@@ -188,51 +240,38 @@ def lambda_gradients(
     return exact(pull), exact(curvature)
 
 
-def summarize(work: Pass, block: Block) -> Sums:
-    """The sums over one block from which the trees in flight take their next step."""
-    leaves = find_leaves(block["codes"], work["routes"])
-    scores = block["scores"] + sum_leaves(leaves, work["values"])
-    pull, curvature = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
-    complete, growing = np.split(leaves[len(work["values"]) :], [work["complete"]])
-    return _leaf_sums(complete, pull, curvature) | _histograms(work, block["codes"], growing, pull, curvature)
-
-
-def _leaf_sums(leaves: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> Sums:
-    sums = {}
-    for tree, slots in enumerate(leaves):
-        sums["leaves", tree] = np.stack([np.bincount(slots, pull, SLOTS), np.bincount(slots, curvature, SLOTS)])
-    for earlier, later in combinations(range(len(leaves)), 2):
-        both = leaves[earlier].astype(np.intp) * SLOTS + leaves[later]
-        sums["shared", earlier, later] = np.bincount(both, curvature, SLOTS * SLOTS).reshape(SLOTS, SLOTS)
-    return sums
-
-
-def _histograms(work: Pass, codes: np.ndarray, leaves: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> Sums:
-    bins = work["routes"].shape[1]
-    # One complex number per row carries pull, curvature and count through a single scatter-add.
-    packed = pull + 1j * (curvature + ROW_UNIT)
-    by_row = np.pad(np.ascontiguousarray(codes.T), [(0, 0), (0, -len(codes) % ALIGNED_BYTES)])
-
-    def add_up(rows: np.ndarray, nodes: np.ndarray, inputs: Sequence[int], width: int) -> np.ndarray:
-        totals = np.zeros((len(inputs), width, bins), complex)
-        row_codes, weights, offsets = by_row.take(rows, axis=0), packed[rows], nodes[rows] * bins
-        for cells, number in zip(totals, inputs):
-            np.add.at(cells.ravel(), offsets + row_codes[:, number], weights)
-        return totals
-
-    sums = {}
-    everything = add_up(np.arange(len(pull)), np.zeros(len(pull), int), range(len(codes)), 1)[:, 0]
-    for tree, (slots, (leaf_slots, inputs)) in enumerate(zip(leaves, work["growing"])):
-        # The fullest node is not scanned: its sums are what the other nodes leave of the total.
-        nodes = np.searchsorted(leaf_slots, np.arange(SLOTS)).take(slots)
-        fullest = np.bincount(nodes).argmax()
-        level = add_up(np.flatnonzero(nodes != fullest), nodes, inputs, len(leaf_slots))
-        level[:, fullest] = everything[inputs] - level.sum(axis=1)
-        count = np.floor(level.imag / ROW_UNIT)
-        sums["histogram", tree] = np.stack([level.real, level.imag - count * ROW_UNIT, count])
-    return sums
-
-
-def merge_sums(left: Sums, right: Sums) -> Sums:
+def summarize(work: Pass, block: Block) -> Histograms:
+    """The sums over all rows of one block from which the growing trees take their next step."""
+    finished, growing = np.split(work["routes"], [len(work["values"])], axis=2)
+    scores = add_trees(finished, work["values"], block)["scores"]
+    gradients = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
+    histograms = []
+    for slots, (leaf_slots, drawn) in zip(_block_leaves(block, growing), work["growing"]):
+        leaves = np.searchsorted(leaf_slots, np.arange(SLOTS)).take(slots)
+        sums = np.empty((3, len(growing), len(leaf_slots), growing.shape[1]))
+        for bundle in block["bundles"]:
+            _add_up(sums, bundle, drawn, leaves, gradients)
+        histograms.append(sums[:, drawn])
+    return histograms
+
+
+def _add_up(
+    sums: np.ndarray, bundle: Bundle, drawn: np.ndarray, leaves: np.ndarray, gradients: Sequence[np.ndarray]
+) -> None:
+    """Fill in a bundle's drawn inputs: rows are summed by leaf and combination, and those sums by code."""
+    width, bins = sums.shape[2:]
+    cells = leaves * bundle["codes"].shape[1] + bundle["choice"]
+    rows = np.bincount(cells)
+    used = np.flatnonzero(rows > 0)
+    totals = [*(np.bincount(cells[: len(values)], values, len(rows))[used] for values in gradients), rows[used] * 1.0]
+    leaf, combination = np.divmod(used, bundle["codes"].shape[1])
+    for number, codes in zip(bundle["inputs"], bundle["codes"]):
+        if number in drawn:
+            places = leaf * bins + codes.take(combination)
+            for statistic, total in zip(sums[:, number], totals):
+                statistic[:] = np.bincount(places, total, width * bins).reshape(width, bins)
+
+
+def merge_histograms(left: Histograms, right: Histograms) -> Histograms:
     """The sums of two sets of rows together."""
-    return {key: left[key] + right[key] for key in left}
+    return [one + other for one, other in zip(left, right)]

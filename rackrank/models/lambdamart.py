@@ -4,18 +4,21 @@ The rows are shuffled once, by customer, and then stay on the executors as compa
 each pass every task ranks its own customers' candidates and returns histograms, whose size depends
 on the settings alone. Spark adds them up in a tree, and the next splits are read off the sums.
 
-Growing one tree after another would take a pass per level, 1800 for the standard settings. Instead
-several trees are in flight, each at a different level, and every pass moves all of them one level
-on. A tree's upper splits are thus chosen a few passes before its leaf values, which always follow
-from all trees before it. Every split and every value is computed from all rows.
+Growing one tree after another takes a pass per level, 1800 for the standard settings. With a
+`split_lag`, several trees are in flight, each at a different level, and every pass moves all of them
+one level on. A tree's upper splits are then chosen a few trees early. Its last splits and its leaf
+values always come from gradients computed afresh after all the trees before it.
+
+Each customer is one group, whatever its size, and every row counts towards the size of a leaf.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import deque
 from collections.abc import Sequence
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -28,14 +31,15 @@ from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import GrowingTree, stack_routes, stack_values
 from rackrank.operators.assembly import ranking_groups, ranking_rows
-from rackrank.operators.distribution import Lookup
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.session import side_by_side
 
+logger = logging.getLogger(__name__)
+
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 SUMS_PER_MERGE = 32
-PASSES_PER_STORED_SCORES = 4
+TREES_PER_STORED_SCORES = 16
 STORED_SCORES_PER_CHECKPOINT = 5
 
 
@@ -47,25 +51,27 @@ def fit_ranker(
     The same rows and settings give the same model, however the table is partitioned.
     """
     rows = ranking_rows(table, inputs)
-    groups, cuts = side_by_side(
-        table.sparkSession, lambda: _contested_groups(rows), lambda: find_cuts(rows, inputs, settings.bins - 1)
+    (total, contested), cuts = side_by_side(
+        table.sparkSession, lambda: _count_rows_and_contests(rows), lambda: find_cuts(rows, inputs, settings.bins - 1)
     )
     random = np.random.default_rng(settings.seed)
     trees = [GrowingTree(len(inputs), settings, random) for _ in range(settings.trees)]
-    if groups.count:
-        blocks = _ScoredBlocks(_pack(rows, inputs, groups, cuts), settings)
+    if contested:
+        blocks = _ScoredBlocks(_pack(rows, inputs, total, cuts), settings)
         try:
             _boost(blocks, trees, settings)
         finally:
             blocks.release()
+    else:
+        logger.warning("No customer has both bought and unbought candidates, so every score will be 0")
     nodes = [node for number, tree in enumerate(trees, start=1) for node in tree.to_nodes(number, inputs, cuts)]
     return Ranker(tuple(inputs), nodes, settings)
 
 
-def _contested_groups(rows: DataFrame) -> Lookup:
-    """The customers with both bought and unbought candidates. All other rows have a gradient of zero."""
-    contested = ranking_groups(rows).filter(F.col("positives").between(1, F.col("group_size") - 1))
-    return Lookup(contested.select("customer_id", "group_size"))
+def _count_rows_and_contests(rows: DataFrame) -> tuple[int | None, int]:
+    """The rows of all groups, and how many groups have both bought and unbought candidates to learn from."""
+    is_contested = F.col("positives").between(1, F.col("group_size") - 1)
+    return ranking_groups(rows).agg(F.sum("group_size"), F.count_if(is_contested)).first()
 
 
 def _tasks_per_pass(rows: int, cores: int) -> int:
@@ -74,19 +80,14 @@ def _tasks_per_pass(rows: int, cores: int) -> int:
     return max(2, min(waves * cores, math.ceil(rows / MIN_TASK_ROWS)))
 
 
-def _pack(rows: DataFrame, inputs: Sequence[str], groups: Lookup, cuts: list[np.ndarray]) -> RDD:
-    """Bring each group's rows together and encode them.
+def _pack(rows: DataFrame, inputs: Sequence[str], total: int, cuts: list[np.ndarray]) -> RDD:
+    """Bring each group's rows together and encode them. A group cannot outgrow the catalogue.
 
-    A customer with more candidates than one block should hold is ranked in several random parts.
     The blocks form an RDD, since the loop reads them too often to plan a query each time.
     """
-    total = groups.rows.agg(F.sum("group_size")).first()[0]
     tasks = _tasks_per_pass(total, rows.sparkSession.sparkContext.defaultParallelism)
-    lot = F.xxhash64("customer_id", "article_id").alias("lot")
-    part = F.pmod(lot, F.ceil(F.col("group_size") / kernels.MAX_GROUP_ROWS)).alias("part")
-    values = F.array(*inputs).alias("inputs")
-    members = rows.join(groups.side, "customer_id").select("customer_id", part, lot, "label", values)
-    grouped = members.repartition(tasks, "customer_id", "part")
+    lot, values = F.xxhash64("customer_id", "article_id").alias("lot"), F.array(*inputs).alias("inputs")
+    grouped = rows.select("customer_id", lot, "label", values).repartition(tasks, "customer_id")
     packed = grouped.mapInArrow(partial(kernels.pack_blocks, cuts), "codes binary, labels binary, sizes binary")
     return packed.rdd.map(kernels.unpack_block)
 
@@ -106,24 +107,24 @@ class _ScoredBlocks:
         self._store(blocks)
         self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), SUMS_PER_MERGE)))
 
-    def add(self, finished: Sequence[GrowingTree]) -> None:
-        self._unstored += finished
-        if len(self._unstored) >= PASSES_PER_STORED_SCORES * self._settings.trees_per_pass:
+    def add(self, finished: GrowingTree) -> None:
+        self._unstored.append(finished)
+        if len(self._unstored) >= TREES_PER_STORED_SCORES:
             update = partial(kernels.add_trees, stack_routes(self._unstored), stack_values(self._unstored))
             self._store(self._cached[-1].map(update))
             self._unstored = []
 
-    def summarize(self, complete: Sequence[GrowingTree], growing: Sequence[GrowingTree]) -> kernels.Sums:
+    def summarize(self, growing: Sequence[GrowingTree]) -> kernels.Histograms:
         work = kernels.Pass(
-            routes=stack_routes([*self._unstored, *complete, *growing]),
+            routes=stack_routes([*self._unstored, *growing]),
             values=stack_values(self._unstored),
-            complete=len(complete),
             growing=[(tree.leaf_slots, tree.drawn) for tree in growing],
             truncation=self._settings.truncation,
         )
-        sums = self._cached[-1].map(partial(kernels.summarize, work)).treeReduce(kernels.merge_sums, self._merge_depth)
+        per_block = self._cached[-1].map(partial(kernels.summarize, work))
+        histograms = per_block.treeReduce(kernels.merge_histograms, self._merge_depth)
         self.release(keep=1)
-        return sums
+        return histograms
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:
@@ -137,22 +138,11 @@ class _ScoredBlocks:
 
 
 def _boost(blocks: _ScoredBlocks, trees: Sequence[GrowingTree], settings: RankerSettings) -> None:
-    waiting = iter(trees)
-    growing: list[GrowingTree] = []
-    while in_flight := [*growing, *islice(waiting, settings.trees_per_pass)]:
-        complete = [tree for tree in in_flight if tree.depth == settings.depth]
-        growing = in_flight[len(complete) :]
-        sums = blocks.summarize(complete, growing)
-        for number, tree in enumerate(growing):
-            tree.grow(sums["histogram", number])
-        _fit_leaves(complete, sums, settings)
-        blocks.add(complete)
-
-
-def _fit_leaves(complete: Sequence[GrowingTree], sums: kernels.Sums, settings: RankerSettings) -> None:
-    """Give each tree in turn a damped Newton step on the pull that the trees before it leave over."""
-    for number, tree in enumerate(complete):
-        pull, curvature = sums["leaves", number]
-        for earlier in range(number):
-            pull = pull - (complete[earlier].values[:, None] * sums["shared", earlier, number]).sum(axis=0)
-        tree.values = kernels.exact(settings.learning_rate * pull / (curvature + settings.leaf_penalty))
+    waiting, growing = deque(trees), deque()
+    while waiting or growing:
+        if waiting and len(growing) <= settings.split_lag:
+            growing.append(waiting.popleft())
+        for tree, histogram in zip(growing, blocks.summarize(growing)):
+            tree.grow(histogram)
+        if growing[0].depth == settings.max_depth:
+            blocks.add(growing.popleft())

@@ -49,7 +49,7 @@ class Ranker:
             values = evaluate(inputs)
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
 
-        return table.withColumn("scores", F.arrow_udf(scores, "array<double>")(self._input_array(table)))
+        return table.withColumn("scores", F.arrow_udf(scores, "array<double>")(self.input_array(table)))
 
     def recommend(self, table: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """`customer_id`, `rank`, `article_id`, `score`: each customer's `k` best candidates.
@@ -65,24 +65,29 @@ class Ranker:
                 scored = pa.record_batch({"customer_id": customers, "article_id": articles, "score": scores})
                 yield scored.take(leading_rows(customers, scores, articles, k))
 
-        rows = table.select(*(F.col(key).cast("bigint") for key in PAIR), self._input_array(table))
+        rows = table.select(*(F.col(key).cast("bigint") for key in PAIR), self.input_array(table))
         return top_k(rows.mapInArrow(contenders, "customer_id bigint, article_id bigint, score double"), k=k)
 
-    def _input_array(self, table: DataFrame) -> Column:
+    def input_array(self, table: DataFrame) -> Column:
         """The inputs as one column, which crosses over to Arrow in half the time that many would."""
         conform(table, ", ".join(f"{name} double" for name in self.inputs), "the table to be scored")
         return F.array(*(F.col(name).cast("double") for name in self.inputs)).alias("inputs")
 
-    def _evaluator(self, stages: Sequence[int]) -> Callable[[pa.Array], np.ndarray]:
-        """A function for tasks, from rows of inputs to scores as [row, stage]."""
-        if list(stages) != sorted(stages) or not 0 < stages[-1] <= self.settings.trees:
-            raise ValueError(f"stages must ascend to at most {self.settings.trees} trees")
+    def laid_out(self, count: int | None = None) -> tuple[list[np.ndarray], list[Tree]]:
+        """Each input's thresholds, and the trees, or the first `count` of them, in the form that tasks evaluate."""
         thresholds, by_tree = defaultdict(set), defaultdict(dict)
         for node in self.nodes:
             thresholds[node.feature].add(node.threshold)
             by_tree[node.tree][node.node] = node
         cuts = [np.array(sorted(thresholds[name]), float) for name in self.inputs]
-        trees = [Tree.from_nodes(by_tree[number + 1], self.inputs, cuts) for number in range(stages[-1])]
+        numbers = range(1, (count or self.settings.trees) + 1)
+        return cuts, [Tree.from_nodes(by_tree[number], self.inputs, cuts) for number in numbers]
+
+    def _evaluator(self, stages: Sequence[int]) -> Callable[[pa.Array], np.ndarray]:
+        """A function for tasks, from rows of inputs to scores as [row, stage]."""
+        if list(stages) != sorted(stages) or not 0 < stages[-1] <= self.settings.trees:
+            raise ValueError(f"stages must ascend to at most {self.settings.trees} trees")
+        cuts, trees = self.laid_out(stages[-1])
         routes, values, spans = stack_routes(trees), stack_values(trees), list(pairwise([0, *stages]))
 
         def evaluate(inputs: pa.Array) -> np.ndarray:
@@ -117,5 +122,6 @@ class Ranker:
         if "fit_week" not in saved.notes:
             raise InputError(f"No ranker has been saved at {path}.")
         nodes = list(map(Node, *(column.to_pylist() for column in saved.read().toArrow().columns)))
-        settings = RankerSettings(**saved.notes["settings"])
+        known = asdict(RankerSettings())
+        settings = RankerSettings(**{name: value for name, value in saved.notes["settings"].items() if name in known})
         return cls(tuple(saved.notes["inputs"]), nodes, settings, saved.notes["fit_week"])

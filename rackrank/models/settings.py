@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from rackrank.models.kernels import SLOTS
+from rackrank.models.kernels import LEVELS, SLOTS
 
 
 @dataclass(frozen=True)
@@ -12,47 +12,46 @@ class RankerSettings:
     """How the boosted trees are grown.
 
     trees, learning_rate: the number of trees, and the share of each Newton step that is taken.
-    max_leaves, min_leaf_rows: the size of a tree, and the fewest training rows that a leaf may hold.
+    max_leaves, max_depth: the size of a tree, which grows a level at a time, best splits first.
+    min_leaf_rows: the fewest training rows that a leaf may hold.
     input_share, seed: the share of the inputs that is drawn for each tree. Rows are never sampled.
     leaf_penalty: the L2 penalty on leaf values, which keeps leaves with few purchases near zero.
     bins: the most bins per input, the one for missing values included.
     truncation: how many places at the top of a list the objective attends to.
-    trees_per_pass: how many trees one pass over the data completes. With 1, lists are ranked
-        afresh for every tree.
+    split_lag: how many earlier trees may still be growing when a tree chooses its root. With 0,
+        trees grow strictly one after another, at a pass over the data per level. From
+        `max_depth - 1` on, every pass completes a tree. Leaf values never lag.
     """
 
     trees: int = 300
     learning_rate: float = 0.05
     max_leaves: int = 63
+    max_depth: int = 6
     min_leaf_rows: int = 50
     input_share: float = 0.8
     seed: int = 42
     leaf_penalty: float = 50.0
     bins: int = 32
     truncation: int = 30
-    trees_per_pass: int = 5
+    split_lag: int = 5
 
     def __post_init__(self) -> None:
         rules = {
             "trees must be at least 1": self.trees >= 1,
             "learning_rate must be positive": self.learning_rate > 0,
             f"max_leaves must lie in 2 to {SLOTS}": 2 <= self.max_leaves <= SLOTS,
+            f"max_depth must lie in 1 to {LEVELS}": 1 <= self.max_depth <= LEVELS,
             "min_leaf_rows must be at least 1": self.min_leaf_rows >= 1,
             "input_share must be above 0 and at most 1": 0 < self.input_share <= 1,
             "leaf_penalty must be positive": self.leaf_penalty > 0,
             "bins must lie in 3 to 256": 3 <= self.bins <= 256,
             "truncation must be at least 1": self.truncation >= 1,
-            "trees_per_pass must be at least 1": self.trees_per_pass >= 1,
+            "split_lag must not be negative": self.split_lag >= 0,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:
             raise ValueError("; ".join(broken))
 
-    @property
-    def depth(self) -> int:
-        """The fewest levels that have room for `max_leaves`."""
-        return (self.max_leaves - 1).bit_length()
-
     def inputs_per_tree(self, inputs: int) -> int:
         """How many of the inputs each tree may split on."""
         return max(1, int(self.input_share * inputs + 0.5))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rackrank.models.kernels import SLOTS
+from rackrank.models.kernels import SLOTS, exact
 from rackrank.models.settings import RankerSettings
 
 # The threshold of a split that only tells present values from missing ones.
@@ -94,7 +94,7 @@ class GrowingTree(Tree):
         return sorted([0, *(branch.right_slot for branch in self.branches)])
 
     def grow(self, histogram: np.ndarray) -> None:
-        """Split the current leaves that gain most, as far as `max_leaves` allows.
+        """Split the leaves that gain most, as far as `max_leaves` allows, and give every leaf its Newton step.
 
         `histogram` holds pull, curvature and rows as [statistic, drawn input, leaf, code]. A leaf
         that stays whole keeps its first slot and may still be split at a later level.
@@ -104,9 +104,15 @@ class GrowingTree(Tree):
         best, choices = flat.max(axis=1), np.stack(np.unravel_index(flat.argmax(axis=1), gains.shape[1:]), axis=1)
         room = self.settings.max_leaves - 1 - len(self.branches)
         slots, half = self.leaf_slots, SLOTS >> (self.depth + 1)
+        totals = np.zeros((len(histogram), SLOTS))
+        totals[:, slots] = histogram[:, 0].sum(axis=-1)
         for leaf in np.argsort(-best, kind="stable")[: min(room, (best > MIN_GAIN).sum())].tolist():
             drawn, code, missing_left = choices[leaf].tolist()
             self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slots[leaf], slots[leaf] + half))
+            left = histogram[:, drawn, leaf, 1 - missing_left : code + 2].sum(axis=-1)
+            totals[:, slots[leaf] + half] = totals[:, slots[leaf]] - left
+            totals[:, slots[leaf]] = left
+        self.values = exact(self.settings.learning_rate * totals[0] / (totals[1] + self.settings.leaf_penalty))
         self.depth += 1
 
     def _gains(self, histogram: np.ndarray) -> np.ndarray:

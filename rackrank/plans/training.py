@@ -68,7 +68,8 @@ def evaluate_ranker(spark: SparkSession, model_path: str, table_path: str, log_p
     """A saved ranker's MAP@12 on a stored training table, between the baseline and the ceiling.
 
     `protocol` tells how far to trust it. On the week that gave the labels it is 'in_sample', which
-    flatters the model; only a later week, 'out_of_time', shows what customers would get.
+    flatters the model; only a later week, 'out_of_time', shows what customers would get. An earlier
+    week, 'fitted_later', was part of the history that the model learned from.
     """
     table, week = read_training_table(spark, table_path)
     ranker, split = side_by_side(
@@ -95,4 +96,6 @@ def evaluate_ranker(spark: SparkSession, model_path: str, table_path: str, log_p
 def _protocol(fit_week: int | None, eval_week: int | None) -> str:
     if fit_week is None or eval_week is None:
         return "unknown"
-    return "out_of_time" if fit_week < eval_week else "in_sample"
+    if fit_week == eval_week:
+        return "in_sample"
+    return "out_of_time" if fit_week < eval_week else "fitted_later"

@@ -17,7 +17,7 @@ from rackrank.sources.tables import ShopPaths
 from tests import shops
 from tests.helpers import sql_rows
 
-QUICK = RankerSettings(trees=15, max_leaves=8, learning_rate=0.2)
+QUICK = RankerSettings(trees=15, max_leaves=8, max_depth=3, learning_rate=0.2)
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,10 @@ def test_a_fit_week_must_precede_the_scored_week(spark, loyal_dir, tmp_path):
     trial = experiments.OutOfTimeTrial(spark, ShopPaths.in_folder(spark, loyal_dir), str(tmp_path))
     with pytest.raises(InputError, match="precede week 5"):
         trial.fit(QUICK, fit_week=5, eval_week=5)
+
+
+def test_a_score_on_a_week_before_the_fit_is_not_passed_off_as_another_kind(spark, loyal_dir, tmp_path):
+    trial = experiments.OutOfTimeTrial(spark, ShopPaths.in_folder(spark, loyal_dir), str(tmp_path))
+    trial.fit(replace(QUICK, trees=1))
+    replace(Ranker.load(spark, trial.model_path), fit_week=10).save(spark, trial.model_path)
+    assert trial.evaluate()["protocol"] == "fitted_later"

@@ -14,6 +14,7 @@ from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
 from rackrank.models import kernels, lambdamart
 from rackrank.models.binning import find_cuts
+from rackrank.models.explanation import Explainer
 from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
@@ -21,7 +22,7 @@ from rackrank.operators.lists import top_k
 from tests.helpers import assert_rows, reached_leaves
 
 INPUTS = ("signal", "gap", "noise")
-SMALL = RankerSettings(trees=24, max_leaves=7, min_leaf_rows=20, learning_rate=0.2, leaf_penalty=1.0, trees_per_pass=2)
+SMALL = RankerSettings(trees=24, max_leaves=7, max_depth=3, min_leaf_rows=20, learning_rate=0.2, leaf_penalty=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -141,20 +142,77 @@ def test_a_pass_never_ends_on_a_mostly_idle_wave():
     assert [lambdamart._tasks_per_pass(rows, 8) for rows in (10, 35_000, 10**6, 17 * 10**6)] == [2, 4, 8, 16]
 
 
-def test_a_huge_group_is_ranked_in_parts_that_keep_every_row(table, monkeypatch):
-    monkeypatch.setattr(kernels, "MAX_GROUP_ROWS", 100)
-    hot = table.filter("customer_id < 0")
-    blocks = lambdamart._pack(hot, INPUTS, lambdamart._contested_groups(hot), [np.zeros(1)] * 3).collect()
-    sizes = np.concatenate([block["sizes"] for block in blocks])
-    assert (len(sizes), sizes.sum()) == (10, 1000) and sizes.max() < 150
+def test_a_group_of_100_000_rows_is_ranked_whole(spark):
+    account = spark.range(100_000).selectExpr(
+        "1L AS customer_id", "id AS article_id", "double(id % 2) AS signal", "int(id % 14 = 1 OR id = 4) AS label"
+    )
+    root, left, right = fit_ranker(account, replace(SMALL, trees=1, max_depth=1), ["signal"]).nodes
+    rows = account.orderBy(F.xxhash64("customer_id", "article_id")).toArrow().to_pandas()
+    discount, pull, curvature = 1 / np.log2(np.arange(len(rows)) + 2), np.zeros(len(rows)), np.zeros(len(rows))
+    for top in range(SMALL.truncation):
+        towards_top = (rows.label[top] - rows.label.to_numpy()) * (np.arange(len(rows)) > top)
+        force = towards_top * (discount[top] - discount) / discount[: SMALL.truncation].sum() / 2
+        pull, curvature = pull - force, curvature + abs(force) / 2
+        pull[top], curvature[top] = pull[top] + force.sum(), curvature[top] + abs(force).sum() / 2
+    steps = [0.2 * pull[rows.signal == side].sum() / (curvature[rows.signal == side].sum() + 1) for side in (0, 1)]
+    assert root.threshold == 0.5 and [left.leaf_value, right.leaf_value] == pytest.approx(steps, abs=1e-5)
+
+
+def test_rows_without_a_gradient_count_towards_the_size_of_a_leaf(spark):
+    rows = spark.range(80).selectExpr(
+        "id div 4 AS customer_id", "id AS article_id", "double(id % 2) AS signal", "int(id = 1) AS label"
+    )
+    settings = replace(SMALL, trees=1, max_depth=1, min_leaf_rows=40)
+    assert len(fit_ranker(rows, settings, ["signal"]).nodes) == 3
+    assert len(fit_ranker(rows.filter("customer_id < 19"), settings, ["signal"]).nodes) == 1
+
+
+def test_without_a_lag_training_equals_a_plain_boosting_loop(table):
+    settings = replace(SMALL, trees=4, max_depth=2, split_lag=0, input_share=1.0)
+    coarse = table.withColumn("noise", F.round("noise"))
+    fitted = fit_ranker(coarse, settings, ["signal", "noise"])
+    rows = fitted.score(coarse).orderBy("customer_id", F.xxhash64("customer_id", "article_id")).toPandas()
+    sizes, scores = rows.groupby("customer_id").size().to_numpy(), np.zeros(len(rows))
+    lefts = [(rows[name] <= cut).to_numpy() for name in ("signal", "noise") for cut in sorted(set(rows[name]))]
+
+    def step(side):
+        return pull[side].sum() / (curvature[side].sum() + settings.leaf_penalty)
+
+    def best_parts(leaf):
+        splits = [[leaf & left, leaf & ~left] for left in lefts]
+        allowed = [[leaf], *(parts for parts in splits if min(map(np.sum, parts)) >= settings.min_leaf_rows)]
+        return max(allowed, key=lambda parts: sum(step(part) * pull[part].sum() for part in parts))
+
+    for _ in range(settings.trees):
+        pull, curvature = kernels.lambda_gradients(scores, rows.label.to_numpy() == 1, sizes, settings.truncation)
+        for leaf in (part for half in best_parts(np.ones(len(rows), bool)) for part in best_parts(half)):
+            scores[leaf] += settings.learning_rate * step(leaf)
+    assert np.allclose(rows.score, scores, atol=1e-5)
 
 
-def test_several_trees_per_pass_come_close_to_one(table, ranker):
-    one_by_one = fit_ranker(table, replace(SMALL, trees_per_pass=1), INPUTS)
+def test_a_lag_comes_close_to_growing_one_tree_after_another(table, ranker):
+    one_by_one = fit_ranker(table, replace(SMALL, split_lag=0), INPUTS)
     both = ranker.score(one_by_one.score(table).withColumnRenamed("score", "plain"))
     assert both.corr("score", "plain") > 0.95
 
 
+def test_credits_equal_a_walk_down_every_tree(table, ranker):
+    rows = Explainer.fit(ranker, table).explain(table).toPandas()
+    credits = {name: np.zeros(len(rows)) for name in INPUTS}
+    for tree in range(1, SMALL.trees + 1):
+        nodes, reached = {node.node: node for node in ranker.nodes if node.tree == tree}, np.zeros(len(rows))
+        for leaf, members in reached_leaves(list(nodes.values()), rows):
+            reached[members] = leaf.leaf_value
+        waiting = [(nodes[0], np.ones(len(rows), bool))]
+        for node, here in waiting:
+            if node.feature:
+                left = np.where(rows[node.feature].isna(), node.missing_left, rows[node.feature] <= node.threshold)
+                for child, there in ((node.left_node, here & left), (node.right_node, here & ~left)):
+                    credits[node.feature][there] += reached[there].mean() - reached[here].mean()
+                    waiting.append((nodes[child], there))
+    assert all(np.allclose(rows[f"from_{name}"], credits[name]) for name in INPUTS)
+
+
 def test_recommending_equals_scoring_and_cutting(table, ranker):
     assert_rows(ranker.recommend(table.repartition(3), k=5), top_k(ranker.score(table), k=5))
 
@@ -178,9 +236,9 @@ def test_a_saved_model_scores_the_same_and_needs_all_its_inputs(spark, table, ra
         Ranker.load(spark, str(tmp_path / "absent"))
 
 
-def test_without_purchases_every_score_is_zero(table):
+def test_without_purchases_every_score_is_zero(table, caplog):
     idle = fit_ranker(table.withColumn("label", F.lit(0)), SMALL, INPUTS)
-    assert len(idle.nodes) == SMALL.trees
+    assert len(idle.nodes) == SMALL.trees and "every score will be 0" in caplog.text
     assert_rows(idle.score(table).select("score").distinct(), [(0.0,)])
 
 
