@@ -78,6 +78,12 @@ def split_csv_record(record: Column, width: int) -> Column:
     return F.when(well_formed, F.transform(fields, _unquote))
 
 
+def count_csv_fields(record: Column) -> Column:
+    """The number of fields of a well-formed CSV record, else null."""
+    fields = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{CSV_FIELD},"))
+    return F.when(_is_exactly(record, f"{CSV_FIELD}(?:,{CSV_FIELD})*+"), fields)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

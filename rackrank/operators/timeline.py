@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
+# The origin of a log without rows.
+EPOCH = date(1970, 1, 1)
 PAIR = ["customer_id", "article_id"]
 
 
@@ -51,13 +53,14 @@ class PurchaseLog:
     weeks: tuple[int, ...]
 
     @classmethod
-    def index(cls, purchases: DataFrame, origin: date | None = None) -> PurchaseLog:
+    def index(cls, purchases: DataFrame, origin: date | None = None, days: list[date] | None = None) -> PurchaseLog:
         """Number the weeks from `origin`, by default the log's first day.
 
-        Reads the date column once and collects one value per calendar day.
+        Unless the log's `days` are known, reads the date column once and collects one value per calendar day.
         """
-        days = [row.t_dat for row in purchases.select("t_dat").distinct().collect()]
-        calendar = Calendar(origin or min(days, default=date(1970, 1, 1)))
+        if days is None:
+            days = [row.t_dat for row in purchases.select("t_dat").distinct().collect()]
+        calendar = Calendar(origin or min(days, default=EPOCH))
         weeks = sorted({(day - calendar.origin).days // DAYS_PER_WEEK for day in days})
         return cls(purchases.withColumn("week", calendar.week), calendar, tuple(weeks))
 

@@ -11,14 +11,20 @@ from rackrank.sources.deliveries import BROKEN_RECORD, SOURCE_FILE, Feed
 
 REASON = "reject_reason"
 RAW = "raw_row"
+ROW_HASH = "raw_hash"
 
 
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(feed: Feed) -> Column:
+    """A hash of the required fields of a row as delivered, whatever the order of its columns."""
+    return F.xxhash64(*(F.coalesce(field.name, F.lit("")) for field in feed.fields)).alias(ROW_HASH)
+
+
 def check_fields(delivery: DataFrame, feed: Feed) -> DataFrame:
-    """Type each row on its own; works on streams too.
+    """Type each row on its own.
 
     `reject_reason` is null for a sound row and otherwise names its first fault: 'malformed_record',
     'missing_<column>' or 'invalid_<column>'. `raw_row` keeps the text of rows that are, or may
@@ -32,6 +38,7 @@ def check_fields(delivery: DataFrame, feed: Feed) -> DataFrame:
     parsed = delivery.select(
         *(typed(name).alias(name) for name, kind in delivery.dtypes if kind == "string" and name != BROKEN_RECORD),
         F.struct("*").alias(RAW),
+        row_hash(feed),
     )
     reason = F.when(F.col(RAW)[BROKEN_RECORD].isNotNull(), "malformed_record")
     for field in feed.fields:
@@ -47,7 +54,7 @@ def check_fields(delivery: DataFrame, feed: Feed) -> DataFrame:
 def check_keys(checked: DataFrame, feed: Feed) -> DataFrame:
     """Reject all sound rows that share a key as 'repeated_key': nothing says which one is right.
 
-    Reads `checked` twice, so cache or materialize it first.
+    Reads `checked` twice, so store it first.
     """
     if feed.key is None:
         return checked
@@ -58,7 +65,7 @@ def check_keys(checked: DataFrame, feed: Feed) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The typed rows without a fault."""
-    return checked.filter(F.col(REASON).isNull()).drop(REASON, RAW)
+    return checked.filter(F.col(REASON).isNull()).drop(REASON, RAW, ROW_HASH)
 
 
 def rejected(checked: DataFrame) -> DataFrame:

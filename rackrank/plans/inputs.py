@@ -19,8 +19,10 @@ def read_log(spark: SparkSession, path: str) -> PurchaseLog:
 
     A log that deliveries are appended to keeps its origin, so that week numbers stay comparable.
     """
-    pinned = Store(spark, path).latest().notes.get("origin")
-    return PurchaseLog.index(tables.read_purchases(spark, path), date.fromisoformat(pinned) if pinned else None)
+    notes = Store(spark, path).latest().notes
+    origin = date.fromisoformat(notes["origin"]) if "origin" in notes else None
+    days = list(map(date.fromisoformat, notes["days"])) if "days" in notes else None
+    return PurchaseLog.index(tables.read_purchases(spark, path), origin, days)
 
 
 def read_split(spark: SparkSession, log_path: str, week: int | None = None) -> Split:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import ConsistencyError
 from rackrank.functions.parsing import format_article_id
+from rackrank.models.explanation import Explainer
 from rackrank.models.ranker import Ranker
-from rackrank.operators import evaluation, lists
+from rackrank.operators import evaluation, lists, validation
+from rackrank.operators.distribution import top_per_group
 from rackrank.plans.ingest import QUARANTINE, sorted_out
 from rackrank.plans.inputs import read_shop, read_split
 from rackrank.plans.progress import Report
@@ -40,6 +42,29 @@ def recommend(
     return report
 
 
+def explain(
+    spark: SparkSession,
+    paths: ShopPaths,
+    model_path: str,
+    table_path: str,
+    population_path: str,
+    target: str,
+    hold_out: bool = False,
+) -> Report:
+    """Publish the rows of `recommend`, each score split among the inputs relative to the stored training table."""
+    shop, ranker = side_by_side(spark, lambda: read_shop(spark, paths), lambda: Ranker.load(spark, model_path))
+    history = shop.log.split().history if hold_out else shop.log
+    explainer, candidates = side_by_side(
+        spark,
+        lambda: Explainer.fit(ranker, tables.read_table(spark, table_path, tables.LABELLED)),
+        lambda: shop.feature_table(history, tables.read_table(spark, population_path, tables.POPULATION)),
+    )
+    best = top_per_group(ranker.score(candidates), ["customer_id"], [F.desc("score"), "article_id"], lists.LIST_LENGTH)
+    explained = explainer.explain(best.select("customer_id", "rank", "article_id", "score", *ranker.inputs))
+    with Store(spark, target).commit() as commit:
+        return commit.replace(MAIN, explained.drop(*ranker.inputs)) | {"base_score": explainer.base_score}
+
+
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
     """One list per customer, `preds`, from a table of such lists or from published recommendations."""
     stored = tables.read_table(spark, path, tables.POPULATION)
@@ -61,8 +86,8 @@ def export_submission(
     """Publish the coming week's lists as CSV, under the ids exactly as the raw `customer_list` writes them."""
     shop, ranker = side_by_side(spark, lambda: read_shop(spark, paths), lambda: Ranker.load(spark, model_path))
     delivery = read_delivery(spark, customer_list, POPULATION_FEED).withColumn("listed_id", F.col("customer_id"))
-    with sorted_out(delivery, POPULATION_FEED) as (accepted, rejected), Store(spark, target).commit() as commit:
-        listed = accepted.select("customer_id", "listed_id")
+    with sorted_out(delivery, POPULATION_FEED) as checked, Store(spark, target).commit() as commit:
+        listed = validation.accepted(checked).select("customer_id", "listed_id")
         preds = lists.as_lists(ranker.recommend(shop.feature_table(shop.log, listed)))
         codes = F.concat_ws(" ", F.transform("preds", format_article_id))
         rows = listed.join(preds, "customer_id", "left").select("listed_id", codes).toDF("customer_id", "prediction")
@@ -70,5 +95,5 @@ def export_submission(
         expected = listed.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("listed_id")).alias("digest")).first()
         if written != expected.asDict():
             raise ConsistencyError(f"The {written['rows']} rows are not one each for the {expected.rows} customers.")
-        refused = commit.replace(QUARANTINE, rejected.drop("listed_id"))
+        refused = commit.replace(QUARANTINE, validation.rejected(checked).drop("listed_id"))
         return {"rows": written["rows"], "rows_rejected": refused["rows"], "folder": commit.folders()[0]}

@@ -7,11 +7,10 @@ upstream loader filled with either the text fields or the unsplit records.
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +19,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rackrank.errors import InputError
 from rackrank.functions import parsing
+from rackrank.functions.literals import small_frame
+from rackrank.operators.distribution import union_all
 from rackrank.sources.files import Location
+from rackrank.sources.records import UNSPLIT_RECORD, read_records
 from rackrank.sources.tables import conform
 
 BROKEN_RECORD = "broken_record"
 SOURCE_FILE = "source_file"
-UNSPLIT_RECORD = "csv_record"
 HEADER_READERS = 16
 
 
@@ -40,7 +41,10 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """The declared shape of one kind of delivery. Columns beyond `fields` pass through as text."""
+    """The declared shape of one kind of delivery. Columns beyond `fields` pass through as text.
+
+    A `multiline` feed carries free text, so its files are cut into records by the strict quoting rules.
+    """
 
     name: str
     file_names: tuple[str, ...]
@@ -116,48 +120,40 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or Location(spark, path).last_match("*.parquet") is not None
 
 
-def csv_options(multiline: bool) -> dict[str, str | bool]:
-    """Reader options: doubled quotes, every file's header checked, records of the wrong width kept."""
-    return {
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": multiline,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": BROKEN_RECORD,
-    }
-
-
-def csv_schema(header: Sequence[str]) -> StructType:
-    """Every column as text, so that nothing is guessed and no bad value is lost before validation."""
-    return StructType([StructField(name, StringType()) for name in [*header, BROKEN_RECORD]])
-
-
 def read_delivery(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """Read a delivery as text columns, each file's bound by the names in its own header.
 
     Set `multiline` if quoted fields may hold line breaks, as they always may in the catalogue.
-    Spark cannot split such files, so large feeds should then arrive as many files.
+    Spark cannot split the other feeds' files then, so large ones should arrive as many files.
     """
     if not Location(spark, path).exists():
         raise InputError(f"The {feed.name} delivery is missing: there is nothing at {path}.")
     if is_parquet(spark, path):
         return as_delivery(spark.read.parquet(path), feed, path)
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_header(spark, sorted(map(unquote, spark.read.text(path).inputFiles())))
     if not layouts:
         raise InputError(f"The {feed.name} delivery at {path} has no file with a header.")
-
-    def read(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        reader = spark.read.options(**csv_options(multiline or feed.multiline)).schema(csv_schema(header))
-        return as_delivery(reader.csv(files if len(layouts) > 1 else path), feed, files[0])
-
-    parts = (read(header, files) for header, files in layouts.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    for header, files in layouts.items():
+        if faults := _header_faults(header, feed):
+            raise InputError(f"Cannot use {files[0]}: {'; '.join(faults)}.")
+    return union_all(
+        _read_layout(spark, files if len(layouts) > 1 else [path], header, feed, multiline)
+        for header, files in layouts.items()
+    )
+
+
+def read_any_files(spark: SparkSession, files: Sequence[str], feed: Feed) -> DataFrame:
+    """Like `read_delivery`, for a job that must not stop: each row of a file with a bad header is a broken record."""
+    parts = [
+        _read_as_broken(spark, named) if _header_faults(header, feed) else _read_layout(spark, named, header, feed)
+        for header, named in _files_by_header(spark, files).items()
+    ]
+    declared = small_frame(spark, [], f"{feed.text_columns}, {BROKEN_RECORD} string, {SOURCE_FILE} string")
+    return union_all([declared, *parts])
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     """Group CSV files by their columns, since Spark binds a schema by position. Only headers are read."""
-    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
     layouts = defaultdict(list)
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         for file, line in zip(files, pool.map(lambda file: Location(spark, file).first_line(), files)):
@@ -166,6 +162,34 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return layouts
 
 
+def _header_faults(header: Sequence[str], feed: Feed) -> list[str]:
+    missing = [f"column {field.name} is missing" for field in feed.fields if field.name not in header]
+    return missing + [f"column {name} is repeated" for name, uses in Counter(map(str.lower, header)).items() if uses > 1]
+
+
+def _read_layout(
+    spark: SparkSession, files: list[str], header: tuple[str, ...], feed: Feed, multiline: bool = False
+) -> DataFrame:
+    """Every column as text, so that nothing is guessed, with records of the wrong width kept as broken ones."""
+    if feed.multiline:
+        return as_delivery(_split_records(read_records(spark, files, len(header)), header), feed, files[0])
+    rows = spark.read.csv(
+        files,
+        StructType([StructField(name, StringType()) for name in [*header, BROKEN_RECORD]]),
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        multiLine=multiline,
+        columnNameOfCorruptRecord=BROKEN_RECORD,
+    )
+    return as_delivery(rows, feed, files[0])
+
+
+def _read_as_broken(spark: SparkSession, files: list[str]) -> DataFrame:
+    lines = spark.read.csv(files, f"{BROKEN_RECORD} string", header=True, sep="\x1f", quote="")
+    return lines.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+
+
 def as_delivery(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
     """Bring freshly read rows, batch or stream, to the one shape that validation expects.
 

@@ -78,6 +78,12 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid4().hex[:12]}"
         super().__init__(parent._spark, f"{parent}/{self.name}")
 
+    def move_to(self, target: Location) -> None:
+        """Publish the folder under a name that must not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -12,9 +13,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rackrank.errors import JobError
-from rackrank.sources.files import Location
+from rackrank.sources.files import Location, OwnFolder
 from rackrank.sources.measures import Measured
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -44,6 +47,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def model_folder(spark: SparkSession, name: str, path: str | None) -> str:
+    """Where a model is to be saved: at `path`, or else in a scratch folder. The place is logged either way."""
+    path = path or scratch_folder(spark, name)
+    logger.info("The %s model goes to %s", name, path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a reliable checkpoint, and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -58,10 +68,12 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the several actions inside the block."""
-    frame.persist()
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame as Parquet for the several actions inside the block, which each read only what they need."""
+    spark = frame.sparkSession
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "staged")
     try:
-        yield frame
+        frame.write.parquet(str(folder))
+        yield spark.read.schema(frame.schema).parquet(str(folder))
     finally:
-        frame.unpersist()
+        folder.remove()

@@ -104,12 +104,12 @@ class Commit(Snapshot):
         """Make `rows` the whole table."""
         return self._write(name, TableEntry(format=format), rows, measures)
 
-    def append(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def append(self, name: str, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Add rows, and any new columns, to a table and leave its stored files as they are."""
         if name not in self.tables:
-            return self.replace(name, rows)
+            return self.replace(name, rows, **measures)
         aligned = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-        return self._write(name, self.tables[name], aligned, {})
+        return self._write(name, self.tables[name], aligned, measures)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], **measures: Column) -> dict[str, Any]:
         """Add rows that override stored ones with the same key.

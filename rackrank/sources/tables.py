@@ -19,6 +19,7 @@ POPULATION = "customer_id bigint"
 LISTS = "customer_id bigint, preds array<bigint>"
 LABELLED = "customer_id bigint, article_id bigint, label int"
 RANKED = "customer_id bigint, rank int, article_id bigint"
+LIVE_BATCH = "ingest_batch"
 
 
 def _converts(found: DataType, wanted: DataType) -> bool:
@@ -52,8 +53,8 @@ def conform(table: DataFrame, required: str, name: str) -> DataFrame:
 
 
 def live_rows(spark: SparkSession, path: str) -> str | None:
-    """The file sink below `path`, if that is the output of continuous ingest. Its `status` column sorts the rows."""
-    return f"{path}/{MAIN}" if Location(spark, f"{path}/{MAIN}/_spark_metadata").exists() else None
+    """The rows below `path`, if that is the output of continuous ingest. Their `status` column sorts them."""
+    return f"{path}/{MAIN}" if Location(spark, f"{path}/{MAIN}").last_match(f"{LIVE_BATCH}=*/status=*") else None
 
 
 def _published(spark: SparkSession, path: str) -> Snapshot:

@@ -2,51 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rackrank.operators import validation
-from rackrank.sources import deliveries
+from rackrank.sources import deliveries, tables
 from rackrank.sources.deliveries import SOURCE_FILE, TRANSACTIONS_FEED
-from rackrank.sources.files import Location
+from rackrank.sources.files import Location, OwnFolder
 from rackrank.sources.store import MAIN
 from rackrank.streaming.runtime import launch, watch
 
-STANDARD_HEADER = tuple(field.name for field in TRANSACTIONS_FEED.fields)
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def delivery_stream(
-    spark: SparkSession, path: str, header: Sequence[str] = STANDARD_HEADER, files_per_batch: int | None = None
-) -> DataFrame:
-    """The text of purchase files as they arrive: CSV with the declared `header`, or a Parquet landing table."""
+def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """What arrives of a purchase delivery: the rows of a Parquet landing table, or else the `path` of each CSV file."""
     reader = watch(spark, path, files_per_batch)
-    if deliveries.is_parquet(spark, path):
-        reader = reader.format("parquet").schema(spark.read.parquet(path).schema)
-    else:
-        reader = reader.format("csv").schema(deliveries.csv_schema(header)).options(**deliveries.csv_options(False))
-    return deliveries.as_delivery(reader.load(), TRANSACTIONS_FEED, path)
+    if not deliveries.is_parquet(spark, path):
+        return reader.format("binaryFile").schema(FILE_COLUMNS).load().select("path")
+    rows = reader.format("parquet").schema(spark.read.parquet(path).schema).load()
+    return deliveries.as_delivery(rows, TRANSACTIONS_FEED, path)
 
 
 class LiveIngest:
-    """A typed purchase log and its quarantine, as two partitions of one Parquet file sink.
+    """A typed purchase log and its quarantine, as one Parquet folder partitioned by batch and `status`.
 
-    The sink's own commit log makes both appear together, once per batch and after any stop.
+    Each batch of files goes through the batch reader, so every file is bound by its own header. A file
+    that lacks a column is quarantined whole. A batch is written aside and appears by one rename, which
+    must be atomic as it must for the stream's own offsets. A batch that is already there is skipped.
     """
 
-    def __init__(self, delivery: DataFrame, target: str):
-        checked = validation.check_fields(delivery, TRANSACTIONS_FEED)
-        status = F.when(F.col(validation.REASON).isNull(), "accepted").otherwise("rejected")
-        self._sorted = checked.withColumn("status", status)
+    def __init__(self, arrivals: DataFrame, target: str):
+        self._arrivals = arrivals
+        self._spark = arrivals.sparkSession
         self._target = target
-        self._rows_path = f"{target}/{MAIN}"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job; see `launch` for `interval`."""
-        writer = self._sorted.writeStream.format("parquet").partitionBy("status").option("path", self._rows_path)
-        return launch(writer, self._target, interval)
+        return launch(self._arrivals.writeStream.foreachBatch(self._publish), self._target, interval)
 
     def log(self) -> DataFrame:
         """The typed rows stored so far."""
@@ -66,8 +60,24 @@ class LiveIngest:
             F.max(F.when(is_accepted, F.col("t_dat"))).alias("last_day"),
         )
 
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        root = Location(self._spark, self._target)
+        published = root / f"{MAIN}/{tables.LIVE_BATCH}={batch_id}"
+        if published.exists():
+            return
+        if SOURCE_FILE not in batch.columns:
+            batch = deliveries.read_any_files(self._spark, [row.path for row in batch.collect()], TRANSACTIONS_FEED)
+        draft = OwnFolder(root, "_draft")
+        ordered = _with_status(batch).sortWithinPartitions("status", "t_dat")
+        ordered.write.partitionBy("status").parquet(str(draft))
+        draft.move_to(published)
+
     def _stored(self) -> DataFrame:
-        spark, schema = self._sorted.sparkSession, self._sorted.schema
-        if not Location(spark, self._rows_path).exists():
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self._rows_path)
+        if rows := tables.live_rows(self._spark, self._target):
+            return self._spark.read.option("mergeSchema", True).parquet(rows).drop(tables.LIVE_BATCH)
+        return _with_status(deliveries.read_any_files(self._spark, [], TRANSACTIONS_FEED))
+
+
+def _with_status(delivery: DataFrame) -> DataFrame:
+    status = F.when(F.col(validation.REASON).isNull(), "accepted").otherwise("rejected")
+    return validation.check_fields(delivery, TRANSACTIONS_FEED).withColumn("status", status)

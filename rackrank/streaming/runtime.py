@@ -1,7 +1,7 @@
 """What the streaming jobs share: the purchase source, first sightings and the publishing sink.
 
-No job sets a watermark, because a late purchase must still count. Each batch publishes absolute
-values and never increments, so a batch that is replayed after a stop changes nothing.
+No job sets a watermark, because a late purchase must still count. A batch that is replayed after a stop
+changes nothing: it either publishes absolute values, or is known by its number and skipped.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def purchase_stream(spark: SparkSession, path: str, files_per_batch: int | None
     reader = watch(spark, sink or path, files_per_batch).format("parquet")
     if sink is None:
         return reader.schema(tables.PURCHASES).load()
-    rows = reader.schema(f"{tables.PURCHASES}, status string").load()
-    return rows.filter(F.col("status") == "accepted").drop("status")
+    rows = reader.schema(f"{tables.PURCHASES}, {tables.LIVE_BATCH} int, status string").load()
+    return rows.filter(F.col("status") == "accepted").drop(tables.LIVE_BATCH, "status")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -68,13 +68,22 @@ def launch(writer: DataStreamWriter, target: str, interval: str | None) -> Strea
 
 
 def publish_batches(
-    changes: DataFrame, target: str, apply: Callable[[DataFrame, Commit], object], interval: str | None
+    changes: DataFrame,
+    target: str,
+    apply: Callable[[DataFrame, Commit], object],
+    interval: str | None,
+    once: bool = False,
 ) -> StreamingQuery:
-    """Start a job that turns each batch of changed rows into one commit at `target`."""
+    """Start a job that turns each batch of changed rows into one commit at `target`.
+
+    With `once`, a batch that has been committed is not applied again, so `apply` may add increments.
+    """
     store = Store(changes.sparkSession, target)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        with store.commit() as commit:
-            apply(batch, commit)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not once or store.latest().notes.get("batch_id") != batch_id:
+            with store.commit() as commit:
+                apply(batch, commit)
+                commit.notes["batch_id"] = batch_id
 
     return launch(changes.writeStream.outputMode("update").foreachBatch(publish), target, interval)
