@@ -4,16 +4,17 @@ Counting shared customers costs the square of each customer's basket, so a few t
 outweigh everybody else. Results are exact for all customers, but the work is arranged by size:
 
 * A small basket is one array, whose pairs are summed inside the task that holds it.
-* A larger basket is cut into tiles of bounded size, which go to different tasks.
+* Only a larger basket is cut into tiles of bounded size, which go to different tasks.
 * The pairs of the widest accounts are never formed for top lists. Each article carries one bit per
   such account, and the accounts that two articles share are the bit count of an AND.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.literals import is_among, long_array, position_in
@@ -27,30 +28,33 @@ WIDTH_ERROR = 0.15
 ARTICLE_PAIR = ["seed", "partner"]
 
 
-def _large_baskets(purchases: DataFrame, tile_size: int, count: int) -> list[Row]:
-    """Up to `count` customers with more rows than a tile holds, by descending rough `width` in articles.
+def _large_baskets(purchases: DataFrame, tile_size: int) -> Lookup:
+    """The customers with more articles than a tile holds, by a rough `width`.
 
     The estimate only chooses how a customer is counted, never what the counts are.
     """
-    width = F.approx_count_distinct("article_id", WIDTH_ERROR).alias("width")
-    baskets = purchases.groupBy("customer_id").agg(F.count("*").alias("rows"), width)
-    return baskets.filter(F.col("rows") > tile_size).orderBy(F.desc("width"), "customer_id").limit(count).collect()
+    widths = purchases.groupBy("customer_id").agg(F.approx_count_distinct("article_id", WIDTH_ERROR).alias("width"))
+    return Lookup(widths.filter(F.col("width") > tile_size))
 
 
-def _count_shared(purchases: DataFrame, seed: Column, tile_size: int | None) -> DataFrame:
-    """`cooc`: the customers who have both a `seed` value, which may be null, and a `partner` article.
+def _count_shared(
+    purchases: DataFrame, seed: Column, large: Lookup | None, tile_size: int, partner: Column | str = "article_id"
+) -> DataFrame:
+    """`cooc`: the customers who have both a `seed` value, which may be null, and a `partner` value.
 
-    Without a `tile_size`, all baskets must be known to be small.
+    Only the baskets listed as `large` are cut into tiles.
     """
-    members = [F.collect_set(seed).alias("seeds"), F.collect_set("article_id").alias("partners")]
-    if tile_size is None:
-        work = spread(purchases, "customer_id").groupBy("customer_id").agg(*members)
-    else:
+    members = [F.collect_set(seed).alias("seeds"), F.collect_set(partner).alias("partners")]
+    has_large = large is not None and large.count > 0
+    small = purchases.join(large.side, "customer_id", "left_anti") if has_large else purchases
+    work = spread(small, "customer_id").groupBy("customer_id").agg(*members).select("seeds", "partners")
+    if has_large:
         place = F.row_number().over(Window.partitionBy("customer_id").orderBy("article_id"))
-        tiled = purchases.dropDuplicates(PAIR).withColumn("tile", F.ceil(place / tile_size))
-        tiles = tiled.groupBy("customer_id", "tile").agg(*members)
+        distinct = purchases.join(large.side, "customer_id", "left_semi").dropDuplicates(PAIR)
+        tiles = distinct.withColumn("tile", F.ceil(place / tile_size)).groupBy("customer_id", "tile").agg(*members)
         seed_tiles = tiles.select("customer_id", F.col("tile").alias("seed_tile"), "seeds")
-        work = spread(seed_tiles.join(tiles.drop("seeds"), "customer_id"), "customer_id", "seed_tile", "tile")
+        tile_pairs = spread(seed_tiles.join(tiles.drop("seeds"), "customer_id"), "customer_id", "seed_tile", "tile")
+        work = work.union(tile_pairs.select("seeds", "partners"))
     per_seed = work.select(F.explode("seeds").alias("seed"), "partners")
     meetings = per_seed.select("seed", F.explode("partners").alias("partner"))
     return meetings.groupBy(*ARTICLE_PAIR).agg(F.count("*").alias("cooc"))
@@ -68,28 +72,35 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 class Baskets:
     """Purchases with the widest accounts set apart.
 
-    `ordinary` holds everybody else's rows, and `needs_tiles` says whether any of their baskets may
-    exceed a tile. `masks` gives each article that a wide account bought its `accounts`, one bit per
-    account; it is None if no account is wide.
+    `ordinary` holds everybody else's rows, and `large` lists the baskets to be tiled, if any of theirs
+    are. `masks` gives each article that a wide account bought its `accounts`, one bit per account; it
+    is None if no account is wide.
     """
 
     ordinary: DataFrame
-    needs_tiles: bool
+    large: Lookup | None
     masks: Lookup | None
     tile_size: int
 
     @classmethod
     def of(cls, purchases: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
         """Find the wide accounts. Should there be more than a mask has bits, the rest are tiled."""
+        large = _large_baskets(purchases, tile_size)
+        widest = large.rows.filter(F.col("width") > TILES_OF_A_WIDE_ACCOUNT * tile_size)
+        chosen = widest.orderBy(F.desc("width"), "customer_id").limit(MASK_BITS)
+        wide = [row.customer_id for row in chosen.collect()] if large.count else []
+        return cls.without(purchases, wide, large if large.count > len(wide) else None, tile_size)
+
+    @classmethod
+    def without(cls, purchases: DataFrame, wide: Sequence[int], large: Lookup | None, tile_size: int) -> Baskets:
+        """Set apart some accounts that are known to be wide."""
         purchases = purchases.select(*PAIR)
-        large = _large_baskets(purchases, tile_size, MASK_BITS + 1)
-        wide = [row.customer_id for row in large[:MASK_BITS] if row.width > TILES_OF_A_WIDE_ACCOUNT * tile_size]
         if not wide:
-            return cls(purchases, bool(large), None, tile_size)
+            return cls(purchases, large, None, tile_size)
         is_wide, account = is_among("customer_id", wide), position_in(long_array(wide), "customer_id")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), account - 1)
         masks = purchases.filter(is_wide).groupBy("article_id").agg(F.bit_or(bit).alias("accounts"))
-        return cls(purchases.filter(~is_wide), len(large) > len(wide), Lookup(masks), tile_size)
+        return cls(purchases.filter(~is_wide), large, Lookup(masks), tile_size)
 
     def ordinary_counts(self, marked: DataFrame | None = None) -> DataFrame:
         """Shared ordinary customers of different articles.
@@ -99,12 +110,13 @@ class Baskets:
         rows, seed = self.ordinary, F.col("article_id")
         if marked is not None:
             rows, seed = marked, F.when(F.col("is_seed"), seed)
-        return _different(_count_shared(rows, seed, self.tile_size if self.needs_tiles else None))
+        return _different(_count_shared(rows, seed, self.large, self.tile_size))
 
     def wide_counts(self, masks: DataFrame, seed: Column) -> DataFrame:
         """Shared wide accounts among a chosen few rows of `masks`."""
         accounts = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("accounts", bit) == 1)
-        return _count_shared(masks.withColumn("customer_id", F.explode(accounts)), seed, self.tile_size)
+        rows = masks.withColumn("customer_id", F.explode(accounts))
+        return _count_shared(rows, seed, _large_baskets(rows, self.tile_size), self.tile_size)
 
     def add_wide_accounts(self, counts: DataFrame, further_pairs: DataFrame) -> DataFrame:
         """Full counts for the pairs of `counts`, and for pairs that perhaps only wide accounts share."""
@@ -119,6 +131,13 @@ class Baskets:
         """Each seed's `k` best partners, given the counts over ordinary customers."""
         return _best(counts if self.masks is None else self.add_wide_accounts(counts, self._contenders(k)), k)
 
+    def top_partners(self, k: int, seeds: Lookup | None = None) -> DataFrame:
+        """The exact lists of all articles, or only of the `seeds`."""
+        if seeds is None:
+            return self.best_partners(self.ordinary_counts(), k)
+        marked = self.ordinary.join(seeds.side.withColumn("is_seed", F.lit(True)), "article_id", "left")
+        return self.best_partners(self.ordinary_counts(marked), k).join(seeds.side.toDF("seed"), "seed", "left_semi")
+
     def _contenders(self, k: int) -> DataFrame:
         """The pairs that can reach a top `k` on wide accounts alone: at most `k + 1` per article.
 
@@ -138,8 +157,25 @@ def shared_customers(purchases: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     The result itself grows with the square of the widest basket; prefer `top_partners`.
     """
     purchases = purchases.select(*PAIR)
-    needs_tiles = bool(_large_baskets(purchases, tile_size, 1))
-    return _different(_count_shared(purchases, F.col("article_id"), tile_size if needs_tiles else None))
+    return _different(_count_shared(purchases, F.col("article_id"), _large_baskets(purchases, tile_size), tile_size))
+
+
+def count_changes(baskets: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Signed changes to `shared_customers`, from whole baskets that say of each article if it `was` and `is` there.
+
+    Only pairs with an article that came or went are formed. A pair may have several rows.
+    """
+    large, moved = _large_baskets(baskets, tile_size), F.col("was") != F.col("is")
+    seed, partner = F.when(moved, F.col("article_id")), F.struct("article_id", moved.alias("moved"))
+
+    def changes(present: str, sign: int) -> DataFrame:
+        counted = _count_shared(baskets.filter(F.col(present)), seed, large, tile_size, partner)
+        forwards, backwards = F.array("seed", "partner.article_id"), F.array("partner.article_id", "seed")
+        ways = F.when(F.col("partner.moved"), F.array(forwards)).otherwise(F.array(forwards, backwards))
+        return counted.select(F.explode(ways).alias("ends"), (sign * F.col("cooc")).alias("cooc"))
+
+    both = changes("is", 1).union(changes("was", -1))
+    return _different(both.select(F.col("ends")[0], F.col("ends")[1], "cooc").toDF(*ARTICLE_PAIR, "cooc"))
 
 
 def top_partners(
@@ -149,8 +185,4 @@ def top_partners(
 
     Ties go to the smaller partner. `seeds`, distinct article ids, limits the work to their lists.
     """
-    baskets = Baskets.of(purchases, tile_size)
-    if seeds is None:
-        return baskets.best_partners(baskets.ordinary_counts(), k)
-    marked = baskets.ordinary.join(seeds.side.withColumn("is_seed", F.lit(True)), "article_id", "left")
-    return baskets.best_partners(baskets.ordinary_counts(marked), k).join(seeds.side.toDF("seed"), "seed", "left_semi")
+    return Baskets.of(purchases, tile_size).top_partners(k, seeds)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.operators.cooccurrence import ARTICLE_PAIR, TILE_SIZE, Baskets, top_partners
+from rackrank.operators.cooccurrence import ARTICLE_PAIR, TILE_SIZE, Baskets
 from rackrank.operators.distribution import Lookup
 from rackrank.operators.timeline import PAIR
 from rackrank.session import side_by_side
@@ -46,35 +48,29 @@ def similar_articles(
 
 
 def estimate_top_partners(
-    purchases: DataFrame, k: int = 12, sample_size: int = 10_000, tile_size: int = TILE_SIZE
+    purchases: DataFrame, k: int = 12, error: float = 0.02, risk: float = 0.01, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """The 'also bought' table from about `sample_size` buyers per seed, with exact `seed_buyers`.
+    """The 'also bought' table from a sample of each seed's buyers, with exact `seed_buyers`.
 
-    The pairs to count then grow with the catalogue and no longer with the customers. An estimate's
-    standard error is at most `0.5 / sqrt(sample_size)` of the seed's buyers, 0.5% by default.
-    Seeds with fewer buyers, wide accounts, and seeds whose sample shows fewer than `k` partners
-    are counted exactly.
+    For all but a share `risk` of the seeds, all `k` estimates lie within `error` times the seed's
+    buyers. Every seed's sample size follows from that by Serfling's inequality: nearly all of a few
+    buyers, and by default never more than 9,730, so the pairs to count stop growing with the customers.
+    Wide accounts, and seeds whose sample shows fewer than `k` partners, are counted exactly.
     """
+    if not (0 < error < 1 and 0 < risk < 1):
+        raise ValueError("error and risk must lie between 0 and 1")
     baskets, audience = _baskets_and_audiences(purchases, tile_size)
-    crowded = Lookup(audience.rows.filter(F.col("buyers") > sample_size))
-    if crowded.count:
-        best = materialize(baskets.best_partners(_sampled_counts(baskets, crowded, sample_size), k))
-        full_lists = best.filter(F.col("rank") == k).select(F.col("seed").alias("article_id"))
-        short = Lookup(crowded.rows.select("article_id").join(full_lists, "article_id", "left_anti"))
-        if short.count:
-            recounted = top_partners(purchases, k, short, tile_size)
-            best = best.join(short.side.toDF("seed"), "seed", "left_anti").unionByName(recounted)
-    else:
-        best = baskets.best_partners(baskets.ordinary_counts(), k)
-    estimates = best.withColumn("cooc", F.col("cooc").cast("double"))
-    return estimates.join(audience.side.toDF("seed", "seed_buyers"), "seed")
-
-
-def _sampled_counts(baskets: Baskets, crowded: Lookup, sample_size: int) -> DataFrame:
-    """Counts over a hashed sample of each crowded seed's buyers, scaled up by the share actually drawn."""
-    drawn = F.col("buyers").isNull() | (F.pmod(F.xxhash64(*PAIR), "buyers") < sample_size)
-    marked = baskets.ordinary.join(crowded.side, "article_id", "left").withColumn("is_seed", drawn)
+    limit = math.log(2 * k / risk) / (2 * error**2)
+    sample_size = F.ceil(F.col("buyers") * limit / (F.col("buyers") + limit - 1))
+    is_drawn = F.pmod(F.xxhash64(*PAIR), "buyers") < sample_size
+    marked = baskets.ordinary.join(audience.side, "article_id").select(*PAIR, is_drawn.alias("is_seed"))
     scale = F.try_divide(F.count("*"), F.count_if("is_seed")).alias("scale")
-    scales = Lookup(marked.dropna(subset="buyers").distinct().groupBy(F.col("article_id").alias("seed")).agg(scale))
-    counts = baskets.ordinary_counts(marked).join(scales.side, "seed", "left")
-    return counts.select(*ARTICLE_PAIR, (F.col("cooc") * F.coalesce("scale", F.lit(1.0))).alias("cooc"))
+    scales = Lookup(marked.distinct().groupBy(F.col("article_id").alias("seed")).agg(scale))
+    counts = baskets.ordinary_counts(marked).join(scales.side, "seed").withColumn("cooc", F.col("cooc") * F.col("scale"))
+    best = materialize(baskets.best_partners(counts.drop("scale"), k))
+
+    sampled = scales.rows.filter(~F.col("scale").eqNullSafe(1))
+    unfilled = sampled.join(best.filter(F.col("rank") == k), "seed", "left_anti")
+    short = Lookup(unfilled.select(F.col("seed").alias("article_id")))
+    completed = best.join(short.side.toDF("seed"), "seed", "left_anti").unionByName(baskets.top_partners(k, short))
+    return completed.join(audience.side.toDF("seed", "seed_buyers"), "seed")

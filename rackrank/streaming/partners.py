@@ -1,20 +1,34 @@
-"""Keeping the 'also bought' table current over a moving window."""
+"""Keeping the 'also bought' table current over a moving window, from signed changes.
+
+The state is each week's distinct pairs of customer and article, and the shared customers of each
+pair of articles. A batch appends its new pairs, and the counts that the articles entering or leaving
+a basket add or take away. A week that leaves the window is dropped whole. As in the batch job, the
+widest accounts are left out of the counts and added from bit masks when lists are cut.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackrank.operators.cooccurrence import top_partners
+from rackrank.functions.literals import is_among, small_frame
+from rackrank.operators import cooccurrence
+from rackrank.operators.cooccurrence import ARTICLE_PAIR, MASK_BITS, TILE_SIZE, TILES_OF_A_WIDE_ACCOUNT, Baskets
 from rackrank.operators.distribution import Lookup, union_all
 from rackrank.operators.retrieval import STANDARD
-from rackrank.operators.timeline import PAIR, Calendar
-from rackrank.sources.scratch import materialize_measured
-from rackrank.sources.store import MAIN, Commit
+from rackrank.operators.timeline import PAIR, Calendar, later_week
+from rackrank.session import side_by_side
+from rackrank.sources.scratch import materialize, materialize_measured
+from rackrank.sources.store import MAIN, Commit, Snapshot
 from rackrank.streaming.runtime import publish_batches
 
-WINDOW = "window"
+COUNTS = "counts"
+WEEK_PREFIX = "week_"
+MAX_FOLDERS = 32
 
 
 def start(
@@ -24,30 +38,80 @@ def start(
     weeks: int = STANDARD.partner_weeks,
     k: int = STANDARD.partners,
     interval: str | None = None,
+    tile_size: int = TILE_SIZE,
 ) -> StreamingQuery:
-    """Maintain `seed`, `rank`, `partner`, `cooc` over the `weeks` weeks up to the newest purchase.
-
-    The state is a stored table of the window's distinct pairs, each with its latest week; pairs
-    that leave the window are dropped from it. A batch recounts only the seeds in baskets that
-    gained or lost an article.
-    """
+    """Maintain `seed`, `rank`, `partner`, `cooc` over the `weeks` weeks up to the newest purchase."""
 
     def advance(batch: DataFrame, commit: Commit) -> None:
-        parts = [batch.withColumn("was_held", F.lit(False))]
-        if WINDOW in commit.tables:
-            parts.append(commit.read(WINDOW).withColumn("was_held", F.lit(True)))
-        latest = union_all(parts).groupBy(*PAIR).agg(F.max("week").alias("week"), F.max("was_held").alias("was_held"))
-        pairs, measured = materialize_measured(latest, last_week=F.max("week"))
-        is_held = F.col("week") > F.lit(measured["last_week"]) - weeks
-        commit.replace(WINDOW, pairs.filter(is_held).drop("was_held"))
-
-        window = commit.read(WINDOW)
-        if MAIN in commit.tables:
-            changed = Lookup(pairs.filter(is_held != F.col("was_held")).select("customer_id").distinct())
-            seeds = Lookup(pairs.join(changed.side, "customer_id", "left_semi").select("article_id").distinct())
-            untouched = commit.read().join(seeds.side.toDF("seed"), "seed", "left_anti")
-            commit.replace(MAIN, untouched.unionByName(top_partners(window, k, seeds)))
-        else:
-            commit.replace(MAIN, top_partners(window, k))
-
-    return publish_batches(purchases.select(*PAIR, calendar.week.alias("week")), target, advance, interval)
+        baskets = _move_window(batch, commit, weeks)
+        _update_counts(baskets, commit, tile_size)
+        _update_lists(baskets, commit, k, tile_size)
+
+    return publish_batches(purchases.select(*PAIR, calendar.week.alias("week")), target, advance, interval, once=True)
+
+
+def read_window(stored: Snapshot) -> DataFrame:
+    """The distinct `customer_id`, `article_id` and `week` of the purchases in the window."""
+    empty = small_frame(stored.store.spark, [], "customer_id bigint, article_id bigint, week int")
+    return union_all([empty, *(stored.read(name) for name in stored.tables if name.startswith(WEEK_PREFIX))])
+
+
+def _move_window(batch: DataFrame, commit: Commit, weeks: int) -> DataFrame:
+    """Update the stored weeks. Returns the baskets concerned, saying of each article if it `was` and `is` in them."""
+    arrivals, seen = materialize_measured(batch.distinct(), weeks=F.collect_set("week"))
+    last = commit.notes["last_week"] = later_week(commit.notes.get("last_week"), *seen["weeks"])
+    is_held, window = F.col("week") > F.lit(last) - weeks, read_window(commit)
+    concerned = Lookup(arrivals.filter(is_held).unionByName(window.filter(~is_held)).select("customer_id").distinct())
+    known = materialize(window.join(concerned.side, "customer_id", "left_semi"))
+
+    def store_week(week: int) -> None:
+        new = arrivals.filter(F.col("week") == week).join(known, [*PAIR, "week"], "left_anti")
+        _append(commit, f"{WEEK_PREFIX}{week}", new, lambda rows: rows.hint("rebalance"))
+
+    if held := [week for week in seen["weeks"] if week > last - weeks]:
+        side_by_side(batch.sparkSession, *(partial(store_week, week) for week in held))
+    for name in [name for name in commit.tables if name.startswith(WEEK_PREFIX)]:
+        if int(name.removeprefix(WEEK_PREFIX)) <= last - weeks:
+            del commit.tables[name]
+    both = known.withColumn("was", F.lit(True)).unionByName(arrivals.filter(is_held).withColumn("was", F.lit(False)))
+    return materialize(both.groupBy(*PAIR).agg(F.max("was").alias("was"), F.max(is_held).alias("is")))
+
+
+def _update_counts(baskets: DataFrame, commit: Commit, tile_size: int) -> None:
+    """Append the changes to the counts. An account that has just become wide takes its pairs out of them."""
+    was_wide = commit.notes.get("wide", [])
+    is_wide = commit.notes["wide"] = [*was_wide, *_newly_wide(baskets, was_wide, tile_size)]
+    counted = baskets.withColumns(
+        {name: F.col(name) & ~is_among("customer_id", wide) for name, wide in (("was", was_wide), ("is", is_wide))}
+    )
+    _append(commit, COUNTS, cooccurrence.count_changes(counted, tile_size), _net_counts)
+
+
+def _newly_wide(baskets: DataFrame, wide: Sequence[int], tile_size: int) -> list[int]:
+    widths = baskets.filter(F.col("is") & ~is_among("customer_id", wide)).groupBy("customer_id").count()
+    widest = widths.filter(F.col("count") > TILES_OF_A_WIDE_ACCOUNT * tile_size).orderBy(F.desc("count"), "customer_id")
+    return [row.customer_id for row in widest.limit(MASK_BITS - len(wide)).collect()]
+
+
+def _update_lists(baskets: DataFrame, commit: Commit, k: int, tile_size: int) -> None:
+    """Cut new lists, from the stored counts, for the seeds whose counts or masks changed."""
+    wide = commit.notes["wide"]
+    masked = baskets.filter(is_among("customer_id", wide)).select("article_id")
+    seeds = Lookup(commit.read_newest(COUNTS).select("seed").union(masked).distinct())
+    counts = _net_counts(commit.read(COUNTS).join(seeds.side, "seed", "left_semi"))
+    best = Baskets.without(read_window(commit), wide, None, tile_size).best_partners(counts, k)
+    lists = [best.join(seeds.side, "seed", "left_semi")]
+    if MAIN in commit.tables:
+        lists.append(commit.read().join(seeds.side, "seed", "left_anti"))
+    commit.replace(MAIN, union_all(lists))
+
+
+def _net_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*ARTICLE_PAIR).agg(F.sum("cooc").alias("cooc")).filter(F.col("cooc") > 0)
+
+
+def _append(commit: Commit, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Append to a table, first merging what it holds if its folders have piled up."""
+    if name in commit.tables and len(commit.folders(name)) >= MAX_FOLDERS:
+        commit.replace(name, merge(commit.read(name)))
+    commit.append(name, rows)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackrank.functions.literals import small_frame
-from rackrank.operators.cooccurrence import Baskets, shared_customers, top_partners
+from rackrank.operators.cooccurrence import Baskets, count_changes, shared_customers, top_partners
 from rackrank.operators.distribution import Lookup
 from rackrank.operators.similarity import estimate_top_partners, similar_articles
-from tests.helpers import assert_rows, by_key
+from rackrank.queries import retrieval, retrieval_sql
+from tests.helpers import assert_rows, by_key, database, final_plan
 
 COLUMNS = "customer_id bigint, article_id bigint"
 TILE_SIZES = {"whole_baskets": 1000, "tiles": 25, "masks": 11, "masks_and_tiles": 5, "more_accounts_than_bits": 1}
@@ -55,11 +56,27 @@ def tile_size(request):
 
 def test_the_tile_sizes_reach_each_path(frame):
     found = [Baskets.of(frame, size) for size in TILE_SIZES.values()]
-    assert [baskets.needs_tiles for baskets in found] == [False, True, False, True, True]
+    assert [baskets.large is not None for baskets in found] == [False, True, False, True, True]
     wide = [baskets.masks and baskets.masks.rows.agg(F.bit_or("accounts")).first()[0] for baskets in found]
     assert wide == [None, None, 0b1111, 0b1111, -1]
 
 
+def test_only_wide_baskets_leave_the_short_plan(spark, frame):
+    assert Baskets.of(frame, TILE_SIZES["tiles"]).large.count == 4
+    one_article_often = small_frame(spark, [(1, 1)] * 600 + [(1, 2), (2, 1), (2, 2)], COLUMNS)
+    assert "Window" not in final_plan(shared_customers(one_article_often))
+
+
+def test_signed_changes_lead_from_the_old_counts_to_the_new(spark, purchases):
+    chance = random.Random(3)
+    states = [(*pair, *chance.choice([(True, True)] * 3 + [(True, False), (False, True)])) for pair in set(purchases)]
+    changes = count_changes(small_frame(spark, states, f"{COLUMNS}, was boolean, is boolean"), tile_size=25)
+    counts = true_counts(row[:2] for row in states if row[2])
+    for seed, partner, change in changes.collect():
+        counts[seed, partner] += change
+    assert counts == true_counts(row[:2] for row in states if row[3])
+
+
 def test_all_counts(frame, purchases, tile_size):
     assert_rows(shared_customers(frame, tile_size), [(*pair, count) for pair, count in true_counts(purchases).items()])
 
@@ -112,5 +129,17 @@ def test_estimates_of_crowded_seeds_stay_within_two_percent(spark):
 
 def test_a_seed_whose_sample_shows_too_few_partners_is_recounted(spark):
     purchases = [(customer, 1) for customer in range(2000)] + [(7, 2), (8, 3)]
-    estimates = estimate_top_partners(small_frame(spark, purchases, COLUMNS), sample_size=10)
+    estimates = estimate_top_partners(small_frame(spark, purchases, COLUMNS), error=0.6)
     assert_rows(estimates.filter("seed = 1"), [(1, 1, 2, 1.0, 2000), (1, 2, 3, 1.0, 2000)])
+
+
+def test_the_named_estimate_really_samples_and_keeps_its_error_bound(spark, sample_dir):
+    estimates = retrieval.approx_top_partners(spark, sample_dir).toArrow().to_pandas()
+    exact = database(sample_dir).execute(retrieval_sql.ITEM_COOCCURRENCE).df()
+    both = exact.merge(estimates, "left", on=["seed", "partner"], suffixes=("", "_estimate"))
+    listed, omitted = both.dropna(), both[both["rank"].isna()]
+    assert estimates.groupby("seed").size().equals(exact.groupby("seed").size().clip(upper=12))
+    assert len(listed) == len(estimates)
+    assert 0 < (abs(listed.cooc - listed.cooc_estimate) / listed.seed_buyers).max() <= 0.02
+    overtaken = omitted.groupby("seed").cooc.max() - listed.groupby("seed").cooc.min()
+    assert (overtaken / listed.groupby("seed").seed_buyers.first()).max() <= 0.04

@@ -15,13 +15,14 @@ from rackrank.queries.folder import DataFolder
 from rackrank.sources.files import Location
 from rackrank.sources.store import Store
 from rackrank.streaming import bestsellers, customers, live_score, partners, suggestions
-from rackrank.streaming.ingest import STANDARD_HEADER, LiveIngest, delivery_stream
+from rackrank.streaming.ingest import LiveIngest, delivery_stream
 from rackrank.streaming.runtime import purchase_stream
 from tests import shops
 from tests.helpers import assert_matches_sql, assert_rows
 
 CALENDAR = Calendar(shops.ORIGIN)
 LIVE_WEEK = 61
+HEADER = "t_dat,customer_id,article_id,price,sales_channel_id"
 
 
 @pytest.fixture(scope="module")
@@ -75,10 +76,27 @@ def test_customer_features_write_only_changed_customers(spark, data, feed, targe
     assert stored.read_newest().count() < stored.read().count()
 
 
-def test_partners_forget_what_left_the_window(spark, data, feed, target):
-    feed(lambda arrivals: partners.start(arrivals, CALENDAR, target))
+def test_partners_forget_what_left_the_window(spark, data, feed, target, monkeypatch):
+    monkeypatch.setattr(partners, "MAX_FOLDERS", 2)
+    feed(lambda arrivals: partners.start(arrivals, CALENDAR, target, tile_size=4))
+    assert Store(spark, target).latest().notes["wide"]
     assert_matches_sql(Store(spark, target).read(), streams_sql.STREAM_TOP_PARTNERS, data.path)
-    assert_rows(Store(spark, target).read(partners.WINDOW).select("week").distinct(), [(56,), (58,), (59,), (61,)])
+    window = partners.read_window(Store(spark, target).latest())
+    assert_rows(window.select("week").distinct(), [(56,), (58,), (59,), (61,)])
+
+
+def test_a_small_batch_of_purchases_only_appends_its_own_changes(spark, target, tmp_path):
+    def deliver(name, pairs):
+        rows = [(shops.day(3), customer, article, None, None) for customer, article in pairs]
+        shops.write_table(tmp_path / "inbox" / f"{name}.parquet", "purchases", rows)
+        partners.start(purchase_stream(spark, str(tmp_path / "inbox")), CALENDAR, target).awaitTermination()
+        return Store(spark, target).latest()
+
+    before, after = deliver("many", [(1, 10), (1, 11), (2, 10), (2, 11), (3, 20), (3, 21)]), deliver("few", [(1, 10), (1, 12)])
+    assert all(after.folders(name)[:-1] == before.folders(name) for name in ("week_3", partners.COUNTS))
+    assert_rows(after.read_newest("week_3"), [(1, 12, 3)])
+    assert_rows(after.read_newest(partners.COUNTS), [(12, 10, 1), (12, 11, 1), (10, 12, 1), (11, 12, 1)])
+    assert_rows(after.read().filter("seed IN (10, 20)"), [(10, 1, 11, 2), (10, 2, 12, 1), (20, 1, 21, 1)])
 
 
 def test_suggestions(spark, data, feed, target):
@@ -106,7 +124,7 @@ def test_csv_files_flow_through_ingest_into_the_next_stream(spark, target, tmp_p
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # A sound line and a damaged one, both made up.
-    lines = [",".join(STANDARD_HEADER), f"2020-01-09,{shops.long_id(4)},7,,1", "2020-01-09,cut"]
+    lines = [HEADER, f"2020-01-09,{shops.long_id(4)},7,,1", "2020-01-09,cut"]
     (inbox / "thursday.csv").write_text("\n".join(lines))
     job = LiveIngest(delivery_stream(spark, str(inbox)), target)
     job.start().awaitTermination()
@@ -116,3 +134,18 @@ def test_csv_files_flow_through_ingest_into_the_next_stream(spark, target, tmp_p
     charts = str(tmp_path / "charts")
     bestsellers.start(purchase_stream(spark, target), CALENDAR, charts).awaitTermination()
     assert_rows(Store(spark, charts).read(), [(1, 1, 7, 1)])
+
+
+def test_each_file_is_bound_by_its_own_header_and_a_bad_one_is_quarantined(spark, target, tmp_path):
+    inbox, customer = tmp_path / "inbox", shops.long_id(4)
+    inbox.mkdir()
+    (inbox / "a b.csv").write_text(f"price,till,t_dat,article_id,sales_channel_id,customer_id\n2,K,2020-01-09,7,1,{customer}")
+    (inbox / "lacking.csv").write_text('t_dat,customer_id\n2020-01-09,"x"\n')
+    (inbox / "only_header.csv").write_text(HEADER)
+    (inbox / "plain.csv").write_text(f"{HEADER}\n2020-01-10,{customer},8,3,2")
+    job = LiveIngest(delivery_stream(spark, str(inbox), files_per_batch=1), target)
+    job.start().awaitTermination()
+    assert_rows(
+        job.log().select("article_id", "price", "till", "source_file"), [(7, 2.0, "K", "a%20b.csv"), (8, 3.0, None, "plain.csv")]
+    )
+    assert_rows(job.quarantine().select("source_file", "broken_record"), [("lacking.csv", '2020-01-09,"x"')])
