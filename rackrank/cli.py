@@ -16,7 +16,7 @@ from rackrank.errors import InputError, JobError
 from rackrank.models.settings import RankerSettings
 from rackrank.operators import evaluation, recall, retrieval
 from rackrank.operators.timeline import Calendar, PurchaseLog
-from rackrank.plans import experiments, ingest, maintenance, serving, training
+from rackrank.plans import erasure, experiments, ingest, maintenance, serving, training
 from rackrank.plans.cycles import Warehouse
 from rackrank.plans.inputs import read_split
 from rackrank.queries.listing import all_queries
@@ -52,6 +52,9 @@ OPTIONS = {
     "origin": {"required": True, "type": date.fromisoformat, "help": "the first day of week 0"},
     "live-week": {"required": True, "type": int, "help": "the week whose purchases are answered or scored"},
     "interval": {"help": "how often to look for files, such as '1 minute' (default: stop when none is left)"},
+    "files-per-batch": {"type": int, "default": 1000, "help": "the most files in one batch (default: 1000)"},
+    "stored": {"required": True, "help": "the folder that 'customer-tables' or an earlier 'erase' published"},
+    "erase": {"required": True, "help": "a typed table of the customers to erase"},
     "conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
 }
 SETTINGS = {
@@ -59,7 +62,7 @@ SETTINGS = {
     for name, default in asdict(RankerSettings()).items()
 }
 SHOP = ("purchases", "customers", "articles")
-STREAM = ("purchases", "origin", "output", "interval")
+STREAM = ("purchases", "origin", "output", "interval", "files-per-batch")
 
 _commands: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -86,7 +89,7 @@ def _settings(args: Namespace) -> RankerSettings:
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Calendar]:
-    return purchase_stream(spark, args.purchases), Calendar(args.origin)
+    return purchase_stream(spark, args.purchases, args.files_per_batch), Calendar(args.origin)
 
 
 @command("build", "input", "output", "multiline", *SETTINGS)
@@ -187,6 +190,31 @@ def _recommend(spark: SparkSession, args: Namespace) -> object:
     return serving.recommend(spark, _shop(args), args.model, args.population, args.output, args.hold_out)
 
 
+@command("explain", *SHOP, "model", "table", "population", "output", "hold-out")
+def _explain(spark: SparkSession, args: Namespace) -> object:
+    """Publish everyone's top 12 with each score split among the ranker's inputs."""
+    return serving.explain(spark, _shop(args), args.model, args.table, args.population, args.output, args.hold_out)
+
+
+@command("drift", *SHOP, "fit-week", "week")
+def _drift(spark: SparkSession, args: Namespace) -> object:
+    """Measure how far each model input has moved between two weeks."""
+    return experiments.measure_drift(spark, _shop(args), args.fit_week, args.week)
+
+
+@command("customer-tables", *SHOP, "lists", "output")
+def _customer_tables(spark: SparkSession, args: Namespace) -> object:
+    """Store the log, customers and lists together with the tables derived from them."""
+    return erasure.store_customer_tables(spark, _shop(args), args.lists, args.output)
+
+
+@command("erase", "stored", "erase", "output")
+def _erase(spark: SparkSession, args: Namespace) -> object:
+    """Publish the stored customer tables anew, without some customers and corrected for their purchases."""
+    erased = tables.read_table(spark, args.erase, tables.POPULATION)
+    return erasure.erase_customers(spark, args.stored, erased, args.output)
+
+
 @command("score-lists", "lists", "purchases", "population")
 def _score_lists(spark: SparkSession, args: Namespace) -> object:
     """Score stored recommendations per buyer and per customer."""
@@ -199,10 +227,11 @@ def _export(spark: SparkSession, args: Namespace) -> object:
     return serving.export_submission(spark, _shop(args), args.model, args.input, args.output)
 
 
-@command("stream-ingest", "input", "output", "interval")
+@command("stream-ingest", "input", "output", "interval", "files-per-batch")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest purchase files as they land."""
-    LiveIngest(delivery_stream(spark, args.input), args.output).start(args.interval).awaitTermination()
+    arrivals = delivery_stream(spark, args.input, args.files_per_batch)
+    LiveIngest(arrivals, args.output).start(args.interval).awaitTermination()
 
 
 @command("stream-bestsellers", *STREAM)

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackrank.models.kernels import leading_rows
-from rackrank.operators.distribution import Lookup, spread, task_count, with_running_totals
+from rackrank.models.least_squares import factorize
+from rackrank.operators.distribution import Lookup, spread, with_running_totals
 from rackrank.operators.lists import top_k
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.session import side_by_side
 from rackrank.sources.scratch import materialize, materialize_measured
 
-PAIRS_PER_ALS_BLOCK = 50_000
+# The scoring functions travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARTICLES_PER_SHELF = 2048
 CUSTOMERS_PER_BATCH = 1024
 # Room for rounding between a dot product and the product of the two lengths that bounds it.
 BOUND_SLACK = 1.000001
+MATCH_COLUMNS = "customer_id bigint, score double, article_id bigint"
 
 
 @dataclass(frozen=True)
@@ -49,32 +55,12 @@ class Tastes:
 def fit_tastes(history: PurchaseLog, settings: FactorSettings = FactorSettings()) -> Tastes:
     """Learn the vectors from all recent purchase counts, by alternating least squares."""
     weight = F.pow(0.5, history.weeks_since(F.col("week")) / settings.half_life_weeks)
-    counts = history.trailing(settings.weeks).groupBy(*PAIR).agg(F.log1p(F.sum(weight)).alias("rating"))
+    confidence = (settings.confidence * F.log1p(F.sum(weight))).alias("confidence")
+    counts = history.trailing(settings.weeks).groupBy(*PAIR).agg(confidence)
     feedback, measured = materialize_measured(counts, pairs=F.count("*"))
     if not measured["pairs"]:
         return Tastes(*(feedback.select(key, F.lit(None).cast("array<float>").alias("vector")) for key in PAIR))
-
-    def numbered(key: str, number: str) -> Lookup:
-        """ALS takes 32-bit ids, so the 64-bit keys are numbered rather than hashed, which could merge two."""
-        return Lookup(with_running_totals(feedback.select(key).distinct(), [key], **{number: F.lit(1)}))
-
-    spark = feedback.sparkSession
-    users, items = side_by_side(spark, lambda: numbered("customer_id", "user"), lambda: numbered("article_id", "item"))
-    blocks = min(task_count(spark), 2 + measured["pairs"] // PAIRS_PER_ALS_BLOCK)
-    model = ALS(
-        rank=settings.size,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        implicitPrefs=True,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(feedback.join(users.side, "customer_id").join(items.side, "article_id"))
-    return Tastes(
-        model.userFactors.toDF("user", "vector").join(users.side, "user").select("customer_id", "vector"),
-        model.itemFactors.toDF("item", "vector").join(items.side, "item").select("article_id", "vector"),
-    )
+    return Tastes(*factorize(feedback, settings.size, settings.iterations, settings.penalty, settings.seed))
 
 
 def _length(vector: str) -> Column:
@@ -93,7 +79,7 @@ def best_matches(tastes: Tastes, served: DataFrame, k: int = 100, shelf_size: in
         lambda: _in_batches(tastes.customers.join(served, "customer_id", "left_semi")),
         lambda: _on_shelves(tastes.articles, max(shelf_size, k)),
     )
-    first = _score_visits(customers.withColumns({"shelf": F.lit(0), "bar": F.lit(-math.inf)}), shelves, k)
+    first = _score_first_shelf(customers, shelves, k)
     if len(longest) <= 1:
         return top_k(first, k=k)
     first = materialize(first)
@@ -122,29 +108,44 @@ def _on_shelves(articles: DataFrame, shelf_size: int) -> tuple[DataFrame, list[f
     return shelves.select("shelf", "article_id", "vector"), sorted(measured["longest"], reverse=True)
 
 
+def _score_first_shelf(customers: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Everyone's `k` best articles of the first shelf. It has a fixed size, so it is sent to the customers."""
+    shelf = customers.sparkSession.sparkContext.broadcast(shelves.filter(F.col("shelf") == 0).toArrow())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if len(shelf.value) else ():
+            for first in range(0, len(batch), CUSTOMERS_PER_BATCH):
+                yield _best_of_shelf(pa.table(batch.slice(first, CUSTOMERS_PER_BATCH)), shelf.value, k)
+
+    everyone = spread(customers, "customer_id").select("customer_id", "vector", F.lit(-math.inf).alias("bar"))
+    return everyone.mapInArrow(score, MATCH_COLUMNS)
+
+
 def _score_visits(visits: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     """Up to `k` articles of each visited shelf that reach the customer's `bar`.
 
-    A task multiplies one batch of customers by one shelf at a time, and only the winners become rows.
+    The meetings of a batch and a shelf are spread over the tasks before the shelf is copied to them.
     """
-
-    def best_of_shelf(customers: pa.Table, articles: pa.Table) -> pa.Table:
-        left, right = (
-            side["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(side), -1)
-            for side in (customers, articles)
-        )
-        scores, kept = left @ right.T, min(k, len(right))
-        bars = np.maximum(customers["bar"].to_numpy(), np.partition(scores, -kept, axis=1)[:, -kept])
-        rows, columns = np.nonzero(scores >= bars[:, None])
-        matches = {
-            "customer_id": customers["customer_id"].to_numpy()[rows],
-            "score": scores[rows, columns],
-            "article_id": articles["article_id"].to_numpy()[columns],
-        }
-        return pa.table(matches).take(leading_rows(*matches.values(), k))
-
     batches = visits.select("shelf", "batch", "customer_id", "vector", "bar")
-    copies = batches.select("shelf", "batch").distinct().join(shelves, "shelf").toDF("at", "by", "article_id", "vector")
+    wanted = spread(batches.select("shelf", "batch").distinct().toDF("at", "by"), "at", "by")
+    copies = wanted.join(Lookup(shelves, 4 * F.array_size("vector")).side.withColumnRenamed("shelf", "at"), "at")
     left, right = spread(batches, "shelf", "batch"), spread(copies, "at", "by")
     meetings = left.groupBy("shelf", "batch").cogroup(right.groupBy("at", "by"))
-    return meetings.applyInArrow(best_of_shelf, "customer_id bigint, score double, article_id bigint")
+    return meetings.applyInArrow(lambda customers, shelf: pa.table(_best_of_shelf(customers, shelf, k)), MATCH_COLUMNS)
+
+
+def _best_of_shelf(customers: pa.Table, articles: pa.Table, k: int) -> pa.RecordBatch:
+    """Multiply one batch of customers by one shelf. Only the winners become rows."""
+    left, right = (
+        side["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(side), -1)
+        for side in (customers, articles)
+    )
+    scores, kept = left @ right.T, min(k, len(right))
+    bars = np.maximum(customers["bar"].to_numpy(), np.partition(scores, -kept, axis=1)[:, -kept])
+    rows, columns = np.nonzero(scores >= bars[:, None])
+    matches = {
+        "customer_id": customers["customer_id"].to_numpy()[rows],
+        "score": scores[rows, columns],
+        "article_id": articles["article_id"].to_numpy()[columns],
+    }
+    return pa.record_batch(matches).take(leading_rows(*matches.values(), k))

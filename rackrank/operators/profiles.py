@@ -199,3 +199,27 @@ def feature_quantiles(
     wanted = F.posexplode(F.lit(list(percentiles))).alias("place", "percentile")
     rows = _for_every_input(summary, inputs).fillna(0, subset="value_count").select("*", wanted)
     return rows.select("feature", "percentile", "value_count", F.get("estimates", "place").alias("estimate"))
+
+
+def feature_drift(fit: DataFrame, serve: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Per input: rows, nulls and mean in both tables, and the exact Kolmogorov-Smirnov `distance` between them."""
+    sides, value = {"fit": fit, "serve": serve}, F.col("value")
+    values = union_all(_input_values(table, inputs).withColumn("side", F.lit(side)) for side, table in sides.items())
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    tallies = materialize(values.groupBy("input", "value").agg(*counts))
+    known = {side: F.when(value.isNotNull(), F.col(side)).otherwise(0) for side in sides}
+    running = {f"{side}_so_far": rows for side, rows in known.items()}
+    ordered = materialize(with_running_totals(tallies, ["input", "value"], **running))
+    totals = ordered.groupBy("input").agg(
+        *(F.sum(side).alias(f"{side}_rows") for side in sides),
+        *(F.sum(F.col(side) - rows).alias(f"{side}_nulls") for side, rows in known.items()),
+        *(F.try_divide(F.sum(value * rows), F.sum(rows)).alias(f"{side}_mean") for side, rows in known.items()),
+        *(F.min(F.col(f"{side}_so_far") - rows).alias(f"{side}_before") for side, rows in known.items()),
+    )
+    fit_share, serve_share = (
+        F.expr(f"try_divide({side}_so_far - {side}_before, {side}_rows - {side}_nulls)") for side in sides
+    )
+    # There is one row of totals per input, whatever the size of the tables.
+    placed = ordered.join(F.broadcast(totals), "input").groupBy(totals.drop("fit_before", "serve_before").columns)
+    summary = _for_every_input(placed.agg(F.max(F.abs(fit_share - serve_share)).alias("distance")), inputs)
+    return summary.fillna(0, subset=["fit_rows", "serve_rows", "fit_nulls", "serve_nulls"])

@@ -47,6 +47,24 @@ def repurchase_candidates(history: PurchaseLog, weeks: int = 12) -> DataFrame:
     return _tag(history.trailing(weeks).select(*PAIR).distinct(), "repurchase")
 
 
+def new_article_candidates(history: PurchaseLog, articles: DataFrame, served: DataFrame) -> DataFrame:
+    """The never-sold colours of each product that a served customer has bought, with the customer's `product_buys`.
+
+    No other strategy can reach an article without sales. Products match by their exact, non-empty code.
+    """
+    colours = articles.filter(F.col("product_code") != "").select("article_id", "product_code")
+    unsold, customers = side_by_side(
+        served.sparkSession,
+        lambda: Lookup(colours.join(history.rows.select("article_id").distinct(), "article_id", "left_anti")),
+        lambda: served_customers(served),
+    )
+    relatives = Lookup(colours.join(unsold.side, "product_code", "left_semi"))
+    bought = history.rows.join(customers.side, "customer_id", "left_semi").groupBy(*PAIR).count()
+    by_product = bought.join(relatives.side, "article_id").groupBy("customer_id", "product_code")
+    proposed = by_product.agg(F.sum("count").alias("product_buys")).join(unsold.side, "product_code")
+    return proposed.select(*PAIR, F.lit("new_article").alias("method"), "product_buys")
+
+
 def _most_sold(history: PurchaseLog, size: int, weeks: int) -> DataFrame:
     sales = history.trailing(weeks).groupBy("article_id").agg(F.count("*").alias("purchases"))
     return sales.orderBy(F.desc("purchases"), "article_id").limit(size)

@@ -15,7 +15,7 @@ from rackrank.errors import InputError
 from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
-from rackrank.operators import evaluation, retrieval
+from rackrank.operators import evaluation, profiles, retrieval
 from rackrank.operators.assembly import Shop, label_balance
 from rackrank.operators.features import AFFINITIES, MODEL_INPUTS
 from rackrank.operators.timeline import Split
@@ -27,11 +27,8 @@ from rackrank.sources.scratch import materialize
 from rackrank.sources.tables import ShopPaths
 
 CURVE_TREES = (1, 5, 25, 50, 100, 200, 300)
-TUNING_GRID = (
-    RankerSettings(trees=80, learning_rate=0.1, max_leaves=7, leaf_penalty=10.0),
-    RankerSettings(trees=80, learning_rate=0.1, max_leaves=15, leaf_penalty=30.0),
-    RankerSettings(trees=80, learning_rate=0.1, max_leaves=63, leaf_penalty=100.0),
-)
+# The standard settings, and two rivals that each differ from them in one respect.
+TUNING_GRID = (RankerSettings(), RankerSettings(max_depth=4), RankerSettings(leaf_penalty=10.0))
 _WITHOUT_AFFINITIES = tuple(name for name in MODEL_INPUTS if name not in AFFINITIES)
 # Each ranked stage of the comparison: its inputs, and whether it has the item2item candidates.
 STAGES = {
@@ -111,6 +108,18 @@ class OutOfTimeTrial:
         ]
 
 
+def measure_drift(
+    spark: SparkSession, paths: ShopPaths, fit_week: int | None = None, serve_week: int | None = None
+) -> DataFrame:
+    """How far each model input has moved between two weeks' training tables, by default the last two."""
+    shop = read_shop(spark, paths)
+    earlier, later = consecutive_splits(shop, fit_week, serve_week)
+    both_tables = side_by_side(spark, partial(shop.training_table, earlier), partial(shop.training_table, later))
+    drift = profiles.feature_drift(*both_tables)
+    weeks = earlier.week_column.alias("fit_week"), later.week_column.alias("serve_week")
+    return drift.select("feature", *weeks, *drift.columns[1:])
+
+
 def compare_stages(spark: SparkSession, paths: ShopPaths, settings: RankerSettings = RankerSettings()) -> list[Report]:
     """What ranking, item2item candidates and affinity features each add to the baseline, out of time."""
     shop = read_shop(spark, paths)
@@ -174,7 +183,7 @@ def tune_ranker(
         for settings in grid
         for stage, trees in enumerate(stages(settings))
     }
-    order = sorted(trials, key=lambda settings: (-fmean(trials[settings]), settings.trees, settings.max_leaves))
+    order = sorted(trials, key=lambda settings: (-fmean(trials[settings]), settings.trees, settings.max_depth))
     replace(fit_ranker(weekly_tables[-1], order[0]), fit_week=splits[-1].week).save(spark, model_path)
     return [
         {
@@ -182,12 +191,14 @@ def tune_ranker(
             "trees": settings.trees,
             "learning_rate": settings.learning_rate,
             "max_leaves": settings.max_leaves,
+            "max_depth": settings.max_depth,
             "leaf_penalty": settings.leaf_penalty,
             "folds": len(fold_data),
             "last_valid_week": splits[-1].week,
             "mean_map": fmean(trials[settings]),
             "worst_map": min(trials[settings]),
             "saved": rank == 1,
+            "model_path": model_path if rank == 1 else None,
         }
         for rank, settings in enumerate(order, start=1)
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rackrank.operators import assembly, features, lists, profiles
 from rackrank.operators.assembly import Shortlists
 from rackrank.operators.retrieval import Candidates
-from rackrank.plans import alternatives
+from rackrank.plans import alternatives, experiments
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
 from rackrank.sources.scratch import scratch_folder
@@ -71,7 +71,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the positives of each customer's ranking group."""
-    return assembly.ranking_groups(assembly.ranking_rows(_training_rows(spark, data_dir)))
+    return assembly.ranking_groups(label_candidates(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,13 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.feature_quantiles(_training_rows(spark, data_dir))
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, fit_week: int | None = None, serve_week: int | None = None
+) -> DataFrame:
+    """How far each model input's distribution has moved between the week of the fit and the week served."""
+    return experiments.measure_drift(spark, DataFolder(spark, data_dir).shop_paths(), fit_week, serve_week)
+
+
 def approx_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's distinct buyers over 4, 12 and 52 weeks, estimated from stored weekly summaries."""
     target = scratch_folder(spark, "buyer-sketches")

@@ -21,7 +21,7 @@ from rackrank.plans.progress import Progress, Report
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
 from rackrank.sources.deliveries import POPULATION_FEED
-from rackrank.sources.scratch import materialize, scratch_folder, shared_folder
+from rackrank.sources.scratch import materialize, model_folder, scratch_folder, shared_folder
 from rackrank.sources.store import Store
 
 
@@ -102,6 +102,13 @@ def recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, bench.lists_path).read()
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recommended article's score, split among the ranker's inputs."""
+    bench, target = Workbench(spark, data_dir).trained(), scratch_folder(spark, "explanations")
+    serving.explain(spark, bench.paths, bench.model_path, bench.table_path, bench.paths.customers, target, hold_out=True)
+    return Store(spark, target).read()
+
+
 def all_customer_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MAP@12 of the whole population's stored lists, per buyer and per customer."""
     bench = Workbench(spark, data_dir)
@@ -153,18 +160,18 @@ def stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, stages, columns)
 
 
-def tune_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_ranker(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Ranker settings tried on earlier time splits, best first; the best is refitted and saved."""
     paths = DataFolder(spark, data_dir).shop_paths()
     return report_frame(
         spark,
-        experiments.tune_ranker(spark, paths, scratch_folder(spark, "tuned-ranker")),
-        "rank int, trees int, learning_rate double, max_leaves int, leaf_penalty double, folds int, "
+        experiments.tune_ranker(spark, paths, model_folder(spark, "tuned-ranker", model_path)),
+        "rank int, trees int, learning_rate double, max_leaves int, max_depth int, leaf_penalty double, folds int, "
         "last_valid_week int, mean_map double, worst_map double, saved boolean",
     )
 
 
-def purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_probability(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each held-out candidate's chance of being bought, from a model fitted on the week before."""
     shop = DataFolder(spark, data_dir).shop()
     earlier, later = experiments.consecutive_splits(shop)
@@ -173,5 +180,5 @@ def purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Propensity.fit(materialize(shop.training_table(earlier))),
         lambda: materialize(shop.training_table(later)),
     )
-    model.save(spark, scratch_folder(spark, "propensity"))
+    model.save(spark, model_folder(spark, "propensity", model_path))
     return model.predict(table).select(*PAIR, "label", "probability")

@@ -11,7 +11,7 @@ from rackrank.operators.timeline import Split
 from rackrank.plans import alternatives
 from rackrank.queries.folder import DataFolder
 from rackrank.session import side_by_side
-from rackrank.sources.scratch import scratch_folder
+from rackrank.sources.scratch import model_folder
 
 
 def _partner_window(split: Split) -> DataFrame:
@@ -73,6 +73,13 @@ def candidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return Candidates.retrieve(split.history, split.buyers).sources()
 
 
+def new_article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles without any sales, proposed through the other colours of their product."""
+    data = DataFolder(spark, data_dir)
+    split = data.split()
+    return retrieval.new_article_candidates(split.history, data.articles(), split.buyers)
+
+
 def random_walk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles up to three steps away from each buyer's seeds in the 'also bought' graph."""
     split = DataFolder(spark, data_dir).split()
@@ -87,7 +94,7 @@ def article_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 'also bought' table, estimated for the articles with very many buyers."""
+    """The 'also bought' table, estimated from a sample of each article's buyers to within 2% of their number."""
     return similarity.estimate_top_partners(_partner_window(DataFolder(spark, data_dir).split()))
 
 
@@ -96,9 +103,9 @@ def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_articles(_partner_window(DataFolder(spark, data_dir).split()))
 
 
-def factor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_candidates(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each recently active buyer's 100 best articles by learned tastes, a fourth strategy."""
-    split, model_path = DataFolder(spark, data_dir).split(), scratch_folder(spark, "tastes")
+    split, model_path = DataFolder(spark, data_dir).split(), model_folder(spark, "tastes", model_path)
     alternatives.train_tastes(split.history, model_path)
     return best_matches(alternatives.load_tastes(spark, model_path), split.buyers)
 

@@ -58,3 +58,9 @@ audiences AS (SELECT article_id, count(*) AS size FROM baskets GROUP BY ALL)
 SELECT seed AS article_a, partner AS article_b, cooc AS shared, cooc / (a.size + b.size - cooc) AS jaccard
 FROM shared JOIN audiences a ON seed = a.article_id JOIN audiences b ON partner = b.article_id
 WHERE seed < partner AND cooc >= 2 AND 10 * cooc >= a.size + b.size - cooc"""
+
+NEW_ARTICLE_CANDIDATES = f"""WITH {SPLIT}
+SELECT customer_id, unsold.article_id, 'new_article' AS method, count(*) AS product_buys
+FROM history JOIN buyers USING (customer_id) JOIN articles bought USING (article_id)
+JOIN articles unsold ON unsold.product_code = bought.product_code AND bought.product_code <> ''
+WHERE unsold.article_id NOT IN (SELECT article_id FROM history) GROUP BY ALL"""

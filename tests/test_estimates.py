@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from rackrank.functions.literals import small_frame
+from rackrank.models import least_squares
 from rackrank.models.factors import Tastes, best_matches
 from rackrank.models.propensity import Propensity
 from rackrank.operators import sketches
 from rackrank.queries import features, features_sql, ranking_sql, retrieval, retrieval_sql, timeline_sql
-from tests.helpers import assert_rows, database, rows_of, sql_rows
+from tests.helpers import assert_rows, database, final_plan, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -58,7 +61,37 @@ def test_best_matches_equal_scoring_every_article(spark, shelf_size):
         for customer, scores in list(enumerate(people @ things.T))[5:]
         for rank, article in enumerate(np.argsort(-scores, kind="stable")[:6], 1)
     ]
-    assert_rows(best_matches(tastes, spark.range(5, 99).toDF("customer_id"), 6, shelf_size), expected)
+    matches = best_matches(tastes, spark.range(5, 99).toDF("customer_id"), 6, shelf_size)
+    assert_rows(matches, expected)
+    assert not any(node in final_plan(matches) for node in ("NestedLoop", "Cartesian", "SinglePartition"))
+
+
+def test_an_article_that_everyone_buys_is_summed_in_shares_and_still_solved_exactly(spark, monkeypatch):
+    rated = [(customer, article, 1.0 + article) for customer in range(60) for article in {0, customer % 7}]
+    feedback = small_frame(spark, rated, "customer_id bigint, article_id bigint, confidence double")
+    in_small_shares = partial(least_squares.with_shares, ratings_per_share=10)
+    assert in_small_shares(feedback).groupBy("article_id", "share").count().agg({"count": "max"}).first()[0] < 20
+    monkeypatch.setattr(least_squares, "with_shares", in_small_shares)
+    sides = least_squares.factorize(feedback, size=3, iterations=1, penalty=0.1, seed=1)
+    people, things = (np.array([vector for _, vector in sorted(rows_of(side))]) for side in sides)
+    for article, vector in enumerate(things):
+        extra = np.array([(1.0 + article) * (article in (0, customer % 7)) for customer in range(60)])
+        left = people.T * (1 + extra) @ people + 0.1 * np.count_nonzero(extra) * np.eye(3)
+        assert np.allclose(vector, np.linalg.solve(left, people.T @ ((1 + extra) * (extra > 0))), atol=1e-5)
+
+
+def test_drift_equals_a_comparison_of_the_sorted_values(spark, awkward_dir):
+    connection = database(awkward_dir)
+    serve = connection.execute(ranking_sql.TRAINING_TABLE).df()
+    connection.execute(f"CREATE TABLE past AS SELECT * EXCLUDE (week) FROM ({timeline_sql.TRAIN_SPLIT})")
+    fit = connection.execute(ranking_sql.TRAINING_TABLE.replace("FROM purchases", "FROM past")).df()
+    rows = features.feature_drift(spark, awkward_dir).collect()
+    assert len(rows) == 15
+    for row in rows:
+        old, new = (np.sort(table[row.feature].dropna().to_numpy(float)) for table in (fit, serve))
+        old_share, new_share = (side.searchsorted(np.r_[old, new], "right") / len(side) for side in (old, new))
+        counts = [59, 61, len(fit), len(serve), len(fit) - len(old), len(serve) - len(new)]
+        assert list(row[1:]) == pytest.approx([*counts, old.mean(), new.mean(), abs(old_share - new_share).max()])
 
 
 def test_learned_tastes_rival_the_bestsellers_on_the_held_out_week(spark, sample_dir):

@@ -90,6 +90,13 @@ def test_everyone_gets_twelve_articles_and_buyers_the_same_as_when_served_alone(
     assert alone.article_id.tolist() == lists[lists.customer_id.isin(alone.customer_id)].article_id.tolist()
 
 
+def test_explanations_cover_the_lists_and_add_up_to_their_scores(result):
+    explained = result("explain_recommendations")
+    assert len(explained.merge(result("recommend_all"))) == len(explained) == len(result("recommend_all"))
+    assert np.allclose(explained.base_score + explained.filter(like="from_").sum(axis=1), explained.score, atol=1e-9)
+    assert np.allclose(explained.base_score, result("score_candidates").score.mean())
+
+
 def test_customers_without_history_share_one_list(result, sample_dir):
     lists = result("recommend_all")
     known = [row[0] for row in sql_rows(sample_dir, features_sql.CUSTOMER_FEATURES)]
