@@ -118,6 +118,7 @@ def _templates(
     # The nearest word before the segment, whatever punctuation lies between.
     leading = np.r_[-1, _latest(token["alphanumeric"])][first]
     lead = np.where(leading >= origin, word[leading], 0)
+    follows_cue_word = np.where(leading >= origin, token["cue"][leading] * (token["digits"][leading] == 0), 0)
     return [
         (shapes,),
         (kinds,),
@@ -131,6 +132,7 @@ def _templates(
         (kind[first], kind[last]),
         (lead,),
         (lead, kind[first]),
+        (follows_cue_word, np.minimum(total("cue"), 1)),
         (spaced[first], kind[first - 1]),
         (spaced[first], shape[first - 1], shape[first]),
         (spaced[last + 1], kind[last + 1], spaced.take(last + 2, mode="clip")),
