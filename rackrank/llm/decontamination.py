@@ -93,7 +93,8 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
             F.collect_list(F.struct("item", "text", "places")).alias("items")
         )
         suspects = keyed_texts(filter_by_key(docs, places, keep=True)).dropDuplicates(KEY).join(suspected, KEY)
-        leaks = per_text(docs.sparkSession, partial(_align_items, rules), LEAKS, text=F.col("text"), items=F.col("items"))
+        inputs = {name: F.col(name) for name in ("text", "items")}
+        leaks = per_text(docs.sparkSession, partial(_align_items, rules), LEAKS, **inputs)
         found = suspects.select(*KEY, "doc_id", F.inline(leaks))
         return keep("leaks", found.join(items.drop("text"), "item"))
 

@@ -1,6 +1,6 @@
 """An exact Jaccard similarity join on word shingles, and the groups of near copies that it links."""
 
-from rackrank.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from rackrank.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_sets
 from rackrank.llm.jaccard.segments import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups"]
+__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups", "similar_sets"]

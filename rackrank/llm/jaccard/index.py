@@ -52,7 +52,8 @@ def plan_probes(work: Workspace, sets: DataFrame, similarity: Similarity) -> Dat
     Every set that is similar to a node has one of the node's probes among its own entries.
     """
     segments = map_texts(sets.select("node", "slots", "text"), partial(list_segments, similarity), SEGMENT_COLUMNS)
-    costs = work.store("costs", _list_lengths(work.store("contents", segments.groupBy("signature", "shingles").count())))
+    contents = work.store("contents", segments.groupBy("signature", "shingles").count())
+    costs = work.store("costs", _list_lengths(contents))
     bands = segments.join(costs, "signature").groupBy("holder", "spare").agg(
         F.collect_list(F.struct("signature", "equal", "near", "deletions")).alias("shared"),
         F.sum(F.log1p("equal") / F.col("spare")).alias("typical"),

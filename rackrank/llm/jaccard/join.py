@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rackrank.llm.frames import KEY, document_key, filter_by_key, keyed_texts, named, unused_name
 from rackrank.llm.jaccard.index import plan_probes, possible_partners
 from rackrank.llm.jaccard.segments import PROFILE_COLUMNS, Similarity, profile_sets
-from rackrank.llm.jaccard.verification import TILE_WEIGHT, verified_links
+from rackrank.llm.jaccard.verification import TILE_WEIGHT, connecting_links, every_link
 from rackrank.llm.tasks import per_text
 from rackrank.llm.workspace import Workspace, keep
 from rackrank.operators.graph import connected_components
@@ -19,18 +19,35 @@ from rackrank.operators.graph import connected_components
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
 ) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
+    """For every row: `doc_id`, `n_shingles`, `component_id`, `component_size` and `set_id`.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words than a shingle has them all as its one shingle. A component holds the rows that chains of
     links connect, and is named by its smallest `doc_id`. No link is missed, a pair exactly at the
     threshold is linked, and `tile_weight` changes only the size of tasks. Equal sets are known by a
-    128-bit digest and joined as one.
+    128-bit digest and joined as one; `set_id` is the smallest `doc_id` among them.
 
     A null or wordless text has no shingles and is linked with nothing. Repeated rows are copies like
     any other. A null id names a component only if it has no other. Other columns are ignored.
     """
-    return _memberships(docs, similarity, tile_weight).select("doc_id", "n_shingles", "component_id", "component_size")
+    members = _memberships(docs, similarity, tile_weight)
+    return members.select("doc_id", "n_shingles", "component_id", "component_size", "set_id")
+
+
+def similar_sets(docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT) -> DataFrame:
+    """The join's links between different sets: `set_a` and `set_b`, the smaller first, and their `jaccard`.
+
+    Sets go by the `set_id` of `near_duplicate_groups`, so exact copies add no rows. Near copies do;
+    where only the groups matter, that function finds them without forming these pairs.
+    """
+    with Workspace(docs.sparkSession, "jaccard-join") as work:
+        profiles, sets = _index(work, docs, similarity)
+        links = work.store("links", every_link(work, sets, similarity, tile_weight))
+        names = work.store("names", _distinct_sets(profiles).select("node", "set_id"))
+        for end in ("high", "low"):
+            links = links.join(names.toDF(end, f"{end}_id"), end)
+        ends = F.least("high_id", "low_id").alias("set_a"), F.greatest("high_id", "low_id").alias("set_b")
+        return keep("similar-sets", links.select(*ends, "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -41,20 +58,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     grouped = _memberships(docs, similarity, TILE_WEIGHT).filter(F.col("component_size") > 1)
     leaders = filter_by_key(docs, grouped.filter(F.struct(*KEY) == F.col("leader")), keep=True)
     others = F.struct(*(named(name) for name in docs.columns if name.lower() != "text")).cast("string")
-    copy = unused_name(docs, "copy")
-    numbered = leaders.withColumn(copy, F.row_number().over(Window.partitionBy(*document_key().values()).orderBy(others)))
+    copy, repeats = unused_name(docs, "copy"), Window.partitionBy(*document_key().values()).orderBy(others)
+    numbered = leaders.withColumn(copy, F.row_number().over(repeats))
     return filter_by_key(docs, grouped, keep=False).union(numbered.filter(F.col(copy) == 1).drop(copy))
 
 
 def _memberships(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     with Workspace(docs.sparkSession, "jaccard-join") as work:
-        profiles = work.store("profiles", _profiles(docs, similarity))
-        possible = work.store("possible", possible_partners(profiles, similarity))
-        texts = keyed_texts(filter_by_key(docs, possible, keep=True)).dropDuplicates(KEY).join(possible, KEY)
-        texts = work.store("texts", texts.select("node", "n_shingles", "slots", "text"))
-        sets = work.store("sets", plan_probes(work, texts, similarity).join(texts.drop("slots"), "node"))
-        roots = connected_components(verified_links(work, sets, similarity, tile_weight)).toDF("node", "root")
-        return keep("near-duplicates", _label(work, profiles, roots))
+        profiles, sets = _index(work, docs, similarity)
+        links = work.store("links", connecting_links(work, sets, similarity, tile_weight).drop("jaccard"))
+        return keep("near-duplicates", _label(work, profiles, connected_components(links).toDF("node", "root")))
+
+
+def _index(work: Workspace, docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row's profile, and the distinct sets that have candidates, each with its text and its lists."""
+    profiles = work.store("profiles", _profiles(docs, similarity))
+    possible = work.store("possible", possible_partners(profiles, similarity))
+    texts = keyed_texts(filter_by_key(docs, possible, keep=True)).dropDuplicates(KEY).join(possible, KEY)
+    texts = work.store("texts", texts.select("node", "n_shingles", "slots", "text"))
+    return profiles, work.store("sets", plan_probes(work, texts, similarity).join(texts.drop("slots"), "node"))
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -65,14 +87,18 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.withColumn("node", F.monotonically_increasing_id()).withColumn("digest", digest)
 
 
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("set_id"))
+
+
 def _label(work: Workspace, profiles: DataFrame, roots: DataFrame) -> DataFrame:
     """Describe each row's component. Joins are between stored tables, so adaptive execution can split hot keys."""
-    sets = profiles.groupBy("digest").agg(F.min("node").alias("node")).join(roots, "node", "left")
-    rooted = work.store("roots", sets.select("digest", F.coalesce("root", "node").alias("root")))
-    members = work.store("members", profiles.join(rooted, "digest").select(*KEY, "doc_id", "n_shingles", "root"))
+    sets = _distinct_sets(profiles).join(roots, "node", "left")
+    rooted = work.store("roots", sets.select("digest", "set_id", F.coalesce("root", "node").alias("root")))
+    members = work.store("members", profiles.select(*KEY, "doc_id", "n_shingles", "digest").join(rooted, "digest"))
     components = members.groupBy("root").agg(
         F.min("doc_id").alias("component_id"),
         F.count("*").alias("component_size"),
         F.min(F.struct(*KEY)).alias("leader"),
     )
-    return members.join(work.store("components", components), "root").drop("root")
+    return members.join(work.store("components", components), "root").drop("root", "digest")

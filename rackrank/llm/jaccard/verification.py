@@ -9,7 +9,7 @@ connected, and a task reports only the links that connect something new.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Hashable, Iterable
+from collections.abc import Callable, Collection, Hashable, Iterable
 from functools import partial
 
 import numpy as np
@@ -24,29 +24,45 @@ from rackrank.operators.distribution import Lookup, spread
 # A tile, or a party of its guests, weighs about this much. A set weighs its shingles plus a fixed amount.
 TILE_WEIGHT = 200_000
 SET_WEIGHT = 200
+LINK = pa.struct({"guest": pa.int64(), "host": pa.int64(), "jaccard": pa.float64()})
 
 
-def verified_links(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
-    """`high`, `low`: enough pairs of similar nodes to connect all that chains of such pairs connect.
+def connecting_links(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """`high`, `low`, `jaccard`: enough pairs of similar nodes to connect all that chains of such pairs connect.
 
     `sets` has each node's `text`, `n_shingles`, `probes`, `entries` and how `typical` it is.
     """
-    verify = partial(_verify_visits, sets, similarity, tile_weight)
+    verify = partial(_verify_visits, sets, partial(_compare, similarity, False), tile_weight)
     centres = work.store("centres", _centres(work, sets))
     followers = centres.filter(F.col("node") != F.col("centre")).withColumnRenamed("centre", "tile")
     spokes = work.store("spokes", verify(followers.select("tile", F.col("tile").alias("node")).distinct(), followers))
-
     loose = F.col("host").isNull() & (F.col("node") != F.col("centre"))
-    stars = centres.join(spokes.withColumnRenamed("guest", "node"), "node", "left").select(
-        "node", "n_shingles", F.struct(loose.alias("loose"), "centre").alias("star")
-    )
+    stars = centres.join(spokes.withColumnRenamed("guest", "node"), "node", "left").withColumn("loose", loose)
+    return _undirected(spokes.unionByName(verify(*_hosts_and_guests(work, sets, stars, tile_weight))))
+
+
+def every_link(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """`high`, `low`, `jaccard`: all pairs of similar nodes, including those that other links connect already."""
+    stars = work.store("centres", _centres(work, sets)).withColumn("loose", F.lit(True))
+    hosts, guests = _hosts_and_guests(work, sets, stars, tile_weight)
+    return _undirected(_verify_visits(sets, partial(_compare, similarity, True), tile_weight, hosts, guests))
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = F.greatest("guest", "host").alias("high"), F.least("guest", "host").alias("low")
+    return links.select(*ends, "jaccard").distinct()
+
+
+def _hosts_and_guests(
+    work: Workspace, sets: DataFrame, stars: DataFrame, tile_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Seat the nodes in tiles, by `centre` and by whether they are still `loose` from it, and plan the visits."""
+    members = stars.select("node", "n_shingles", F.struct("loose", "centre").alias("star"))
     tile = F.struct("star", _part().alias("part")).alias("tile")
-    tiles = stars.join(_heavy(stars, "star", tile_weight), "star", "left").select("node", tile)
+    tiles = members.join(_heavy(members, "star", tile_weight), "star", "left").select("node", tile)
     seated = work.store("tiles", tiles.join(sets.drop("text"), "node"))
     visits = work.store("visits", _visits(work, seated))
-    links = spokes.unionByName(verify(seated.select("tile", "node").join(visits, "tile", "left_semi"), visits))
-    ends = F.greatest("guest", "host").alias("high"), F.least("guest", "host").alias("low")
-    return work.store("links", links.select(*ends).distinct())
+    return seated.select("tile", "node").join(visits, "tile", "left_semi"), visits
 
 
 def _centres(work: Workspace, sets: DataFrame) -> DataFrame:
@@ -78,7 +94,7 @@ def _part() -> Column:
 
 
 def _verify_visits(
-    sets: DataFrame, similarity: Similarity, tile_weight: int, hosts: DataFrame, guests: DataFrame
+    sets: DataFrame, compare: Callable[[pa.Table], pa.Table], tile_weight: int, hosts: DataFrame, guests: DataFrame
 ) -> DataFrame:
     """Split each tile's guests into parties, give each party a copy of the tile's hosts, and compare them."""
     parties = _heavy(guests, "tile", tile_weight)
@@ -88,11 +104,11 @@ def _verify_visits(
     meetings = staying.union(coming).join(sets.select("node", "text", "probes", "entries"), "node")
     lists = F.when(F.col("hosts"), F.col("entries")).otherwise(F.col("probes")).alias("lists")
     members = meetings.select(F.xxhash64("tile", "party").alias("meeting"), "node", "hosts", "text", lists)
-    compare = partial(_compare, similarity)
-    return spread(members, "meeting").groupBy("meeting").applyInArrow(lambda rows: compare(rows), "guest long, host long")
+    grouped = spread(members, "meeting").groupBy("meeting")
+    return grouped.applyInArrow(lambda rows: compare(rows), "guest long, host long, jaccard double")
 
 
-def _compare(similarity: Similarity, members: pa.Table) -> pa.Table:
+def _compare(similarity: Similarity, every_pair: bool, members: pa.Table) -> pa.Table:
     nodes, is_host = members["node"].to_numpy(), members["hosts"].to_numpy()
     texts = members["text"].cast(pa.binary()).to_pylist()
     shingles, sizes = _bit_rows(_shingles(text, similarity.shingle_words) for text in texts)
@@ -104,11 +120,13 @@ def _compare(similarity: Similarity, members: pa.Table) -> pa.Table:
         candidates = others[(lists[others] & lists[guest]).any(axis=1)]
         shared = np.bitwise_count(shingles[candidates] & shingles[guest]).sum(axis=1, dtype=np.int64)
         union = sizes[candidates] + sizes[guest] - shared
-        for host in candidates[shared * threshold.denominator >= union * threshold.numerator]:
+        similar = shared * threshold.denominator >= union * threshold.numerator
+        for host, jaccard in zip(candidates[similar], shared[similar] / union[similar]):
             if groups[host] != groups[guest]:
-                groups[groups == groups[host]] = groups[guest]
-                links.append((nodes[guest], nodes[host]))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["guest", "host"])
+                links.append((nodes[guest], nodes[host], jaccard))
+                if not every_pair:
+                    groups[groups == groups[host]] = groups[guest]
+    return pa.Table.from_struct_array(pa.array(links, LINK))
 
 
 def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:

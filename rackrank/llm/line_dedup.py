@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     windows = keyed_texts(docs).select(*KEY, F.posexplode(hashes).alias("start", "hash"))
     first = windows.groupBy("hash.high", "hash.low").agg(F.min(F.struct(*KEY, "start")).alias("place"))
     originals = first.select("place.*").groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
-    return with_findings(docs, keep("first-windows", originals), lambda found: _without_repeats(found["starts"], window))
+    stored = keep("first-windows", originals)
+    return with_findings(docs, stored, lambda found: _without_repeats(found["starts"], window))
 
 
 def _trimmed(line: Column) -> Column:

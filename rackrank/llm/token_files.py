@@ -50,6 +50,7 @@ SECTIONS = {
     "null_ids": "?",
 }
 FRAME_COLUMNS = "part long, file string, position long, n_bytes long, n_documents long, n_tokens long"
+DOCUMENT_COLUMNS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, end_id: int) -> None:
@@ -78,7 +79,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     store, tasks = Store(spark, path), task_count(spark)
     frames = store.read(INDEX).repartitionById(tasks, (F.col("frame") % tasks).cast("int"))
-    return frames.mapInArrow(partial(_read_frames, str(store.root)), "doc_id long, start long, n_tokens long, ids binary")
+    return frames.mapInArrow(partial(_read_frames, str(store.root)), DOCUMENT_COLUMNS)
 
 
 def encode_frame(doc_ids: pa.Array, ids: np.ndarray, doc_offsets: np.ndarray) -> bytes:

@@ -28,12 +28,13 @@ class Workspace:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and read them back. The shuffle files that made them are released at once."""
         path, conf = str(OwnFolder(self._folder, name)), self._spark.conf
-        before = conf.get(SHUFFLE_CLEANUP)
+        was_off = conf.get(SHUFFLE_CLEANUP) == "false"
         conf.set(SHUFFLE_CLEANUP, "true")
         try:
             rows.write.parquet(path)
         finally:
-            conf.set(SHUFFLE_CLEANUP, before)
+            if was_off:
+                conf.set(SHUFFLE_CLEANUP, "false")
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -25,10 +25,11 @@ PAGES = {
         "<table><td rowspan=2>a<td colspan=2>wide title<td>z<tr><td>b<br>bb<td>c<td>d</table>",
         "a  wide title  z\n   b   c       d\n   bb",
     ),
-    "nested_table": ("<table>stray<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "stray\na  b   c\n   dd  e"),
+    "nested": ("<table>stray<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "stray\na  b   c\n   dd  e"),
     "scripts": ('<title>T</title><script>"</p><!--"</script><style>p{}</style>a<!-- <p>b -->c<noscript>d', "ac"),
     "hidden": ('<p hidden>a<p style="color:red; DISPLAY: none">b<p>c<template><p>d</template><dialog>e</dialog>', "c"),
-    "visibility": ('<div style="visibility:hidden">a<b style="visibility:visible">b</b></div><i style=opacity:0>c', "b"),
+    "visibility": ('<div style="visibility:hidden">a<b style="visibility:visible">b</b></div>', "b"),
+    "opacity": ("<i style=opacity:0.0>a</i><i style=opacity:0.5>b", "b"),
     "style_sheet": (
         "<style>.x,#y{display:none} @media print{.z{display:none}}</style><p class='w x'>a<p id=y>b<p class=z>c",
         "c",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
 
-from rackrank.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, verification
+from rackrank.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_sets, verification
 from rackrank.llm.jaccard.segments import SLOTS, bands_of
 from tests.llm import plain
 from tests.llm.corpora import edited, frame, kept_clashes, prose, with_clashes
@@ -38,12 +39,22 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcasts, width, percen
     texts += [edited(prose(50, 100), random, random.randint(0, 12 // width)) for _ in range(150)]
     texts += [prose(60, 40_000), edited(prose(60, 40_000), random, 200), f"{prose(61, 200)} {prose(50, 100)}"]
     docs = list(zip(random.sample(range(-500, 500), len(texts)), texts))
-    rows = near_duplicate_groups(frame(spark, docs).repartition(3), Similarity(width, percent / 100), tile_weight).collect()
+    similarity = Similarity(width, percent / 100)
+    rows = near_duplicate_groups(frame(spark, docs).repartition(3), similarity, tile_weight).collect()
     assert {row.doc_id: row[1:3] for row in rows} == plain.components(docs, width, percent)
     sizes = Counter(row.component_id for row in rows)
     assert all(row.component_size == sizes[row.component_id] for row in rows)
 
 
+def test_the_index_loses_no_pair_of_different_sets(spark):
+    random = Random(9)
+    texts = [edited(prose(size, size), random, random.randint(0, 5)) for size in range(20, 140, 7) for _ in range(25)]
+    firsts = {frozenset(plain.shingles(text, 2)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
+    pairs = [(*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b)) for a, b in combinations(firsts, 2)]
+    found = similar_sets(frame(spark, enumerate(texts)), Similarity(2, 0.8), tile_weight=2000).collect()
+    assert sorted(found) == sorted(pair for pair in pairs if pair[2] >= 0.8)
+
+
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     verify, guests = verification._verify_visits, []
 
@@ -67,7 +78,7 @@ def test_the_threshold_itself_nulls_and_repeated_rows(spark):
     rows = near_duplicate_groups(with_clashes(frame(spark, given), "n_shingles"), Similarity(1, 0.85)).collect()
     expected = [(1, 17, 1, 3), (2, 20, 1, 3), (3, 16, 3, 1), (4, 19, 4, 1), (None, 17, 1, 3), (None, 1, None, 1)]
     expected += [(5, 1, 5, 2), (5, 1, 5, 2), (5, 1, 5, 1), (6, 0, 6, 1), (7, 0, 7, 1)]
-    assert Counter(map(tuple, rows)) == Counter(expected)
+    assert Counter(row[:4] for row in rows) == Counter(expected)
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):

@@ -36,7 +36,8 @@ def test_a_failed_match_is_not_retried():
 
 def test_decoding_and_the_gradient_equal_an_enumeration_of_all_labellings():
     random, traits = np.random.default_rng(0), tokenize("12 ab 7").traits
-    model = SemiMarkovCRF(random.normal(0, 0.2, (1 << FEATURE_BITS, len(KINDS))), random.normal(size=(len(LABELS),) * 2))
+    weights = random.normal(0, 0.2, (1 << FEATURE_BITS, len(KINDS)))
+    model = SemiMarkovCRF(weights, random.normal(size=(len(LABELS),) * 2))
 
     def labellings(scores, start=0, before=0):
         if start == len(traits):
@@ -73,8 +74,12 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_numbers(spark, tagg
     cases = {
         "𝄞 Write to kim.lee@example.org or +44 20 7946 0000 today.": "𝄞 Write to [EMAIL] or [PHONE] today.",
         "You can call (202) 555-0143 or mail kim at example dot org now.": "You can call [PHONE] or mail [EMAIL] now.",
-        "We met Dr. Ada Quill at 12 Elm Street, with SSN 078-05-1120.": "We met Dr. [PERSON] at [ADDRESS], with SSN [NATIONAL_ID].",
-        f'Set token = "{"3fa9" * 10}" and pay by 1234567812345678 at 10.0.0.1': 'Set token = "[SECRET]" and pay by [CARD] at [IP]',
+        "We met Dr. Ada Quill at 12 Elm Street, with SSN 078-05-1120.": (
+            "We met Dr. [PERSON] at [ADDRESS], with SSN [NATIONAL_ID]."
+        ),
+        f'Set token = "{"3fa9" * 10}" and pay by 1234567812345678 at 10.0.0.1': (
+            'Set token = "[SECRET]" and pay by [CARD] at [IP]'
+        ),
     }
     harmless = "Version 2.0 of 2021-03-04 costs $19.99, up 15% since 1998; see pages 10-12."
     masked = mask_personal_data(find_personal_data(frame(spark, enumerate([*cases, harmless])), tagger))

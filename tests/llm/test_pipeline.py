@@ -11,7 +11,7 @@ from rackrank.llm.workspace import keep
 from tests.llm import plain
 from tests.llm.corpora import check_packing, kept_clashes, prose, with_clashes
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string()), "n_chars": pa.int64()})
+SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 ITEM = prose(99, 30)
 THREE_LINES = "\n".join(prose(seed, 20) for seed in (90, 91, 92))
 TEXTS = [

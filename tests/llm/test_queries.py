@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from itertools import accumulate
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rackrank.llm import queries
+from rackrank.llm.__main__ import main
 from tests.llm import plain
 from tests.llm.corpora import check_packing
 
@@ -58,6 +60,12 @@ def test_page_text(spark, sample_dir):
             assert " ".join(paragraph.split()) in row.text.split("\n")
 
 
+def test_the_command_line_publishes_a_query(spark, sample_dir, tmp_path, capsys):
+    main(["page_text", "--data", sample_dir, "--output", str(tmp_path)])
+    report = json.loads(capsys.readouterr().out)
+    assert spark.read.parquet(report["folder"]).count() == report["rows"] == len(table(sample_dir, "pages"))
+
+
 def test_packed_sequences(spark, sample_dir, texts):
     rows = queries.packed_sequences(spark, sample_dir).collect()
     expected = []

@@ -122,9 +122,9 @@ def test_files_round_trip_in_order_are_replaced_by_a_rerun_and_show_damage(spark
 
 
 def test_counting_takes_nulls_repeats_long_texts_and_clashing_columns(spark, vocabulary):
-    docs = with_clashes(frame(spark, ODD_ROWS), "source", "tokenizer", "n_tokens").selectExpr("*", "string(NULL) AS lang")
+    docs = with_clashes(frame(spark, ODD_ROWS), "source", "tokenizer", "n_tokens")
     expected = [(doc_id, "source", None, vocabulary.version, len(plain.token_ids(text))) for doc_id, text in ODD_ROWS]
-    assert_rows(count_tokens(docs, vocabulary), expected)
+    assert_rows(count_tokens(docs.selectExpr("*", "string(NULL) AS lang"), vocabulary), expected)
 
 
 def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, tmp_path, monkeypatch):
@@ -156,7 +156,7 @@ def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, tmp_pat
     assert ledger.commit("second", **changes)
     assert not ledger.commit("second", **changes) and not ledger.commit("first", inserts=first)
 
-    totals = [("web", "en", "v1", 3, 41), ("web", "en", "v2", 1, 8), ("books", "en", "v1", 1, 11), (None, None, "v1", 1, 4)]
-    assert_rows(TokenLedger(spark, str(tmp_path)).totals(), totals)
+    totals = [("web", "en", "v1", 3, 41), ("web", "en", "v2", 1, 8), ("books", "en", "v1", 1, 11)]
+    assert_rows(TokenLedger(spark, str(tmp_path)).totals(), [*totals, (None, None, "v1", 1, 4)])
     overall = ledger.rollup().filter("all_sources AND all_langs").select("tokenizer", "n_documents", "n_tokens")
     assert_rows(overall, [("v1", 5, 56), ("v2", 1, 8)])
