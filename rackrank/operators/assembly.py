@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,8 +20,10 @@ from rackrank.sources.scratch import materialize, materialize_measured
 from rackrank.sources.tables import conform
 
 
-def _narrow_down(totals: DataFrame, served: Lookup) -> DataFrame:
-    return materialize(totals.join(served.side, "customer_id", "left_semi"))
+def _narrow_down(totals: DataFrame, served: Lookup, stored_customers: float = math.inf) -> DataFrame:
+    """The served customers' totals. Where those are most of a stored table, it is filtered rather than copied."""
+    own = totals.join(served.side, "customer_id", "left_semi")
+    return own if served.fits_broadcast and 2 * served.count > stored_customers else materialize(own)
 
 
 @dataclass(frozen=True)
@@ -89,16 +92,16 @@ class Shop:
         A customer without history has null for every customer feature, even a known age.
         """
         spark = served.sparkSession
-        totals, trends, catalogue, customers = side_by_side(
+        (totals, measured), trends, catalogue, customers = side_by_side(
             spark,
-            lambda: materialize(features.pair_totals(history)),
+            lambda: materialize_measured(features.pair_totals(history), known=F.approx_count_distinct("customer_id")),
             lambda: Trends.of(history, self.retrieval),
             lambda: Catalogue(self.articles),
             lambda: served_customers(served),
         )
 
         def describe_candidates() -> DataFrame:
-            own = Shortlists(history, trends, customers, _narrow_down(totals, customers))
+            own = Shortlists(history, trends, customers, _narrow_down(totals, customers, measured["known"]))
             habits = features.describe_customers(own.totals, history.last_week, self.customers)
             return own.with_affinities(catalogue, own.prior_buys, *counts, profiles=habits, with_sources=with_sources)
 

@@ -37,10 +37,10 @@ def _large_baskets(purchases: DataFrame, tile_size: int) -> Lookup:
     return Lookup(widths.filter(F.col("width") > tile_size))
 
 
-def _count_shared(
+def meetings(
     purchases: DataFrame, seed: Column, large: Lookup | None, tile_size: int, partner: Column | str = "article_id"
 ) -> DataFrame:
-    """`cooc`: the customers who have both a `seed` value, which may be null, and a `partner` value.
+    """A row for each customer who has both a `seed` value, which may be null, and a `partner` value.
 
     Only the baskets listed as `large` are cut into tiles.
     """
@@ -56,8 +56,12 @@ def _count_shared(
         tile_pairs = spread(seed_tiles.join(tiles.drop("seeds"), "customer_id"), "customer_id", "seed_tile", "tile")
         work = work.union(tile_pairs.select("seeds", "partners"))
     per_seed = work.select(F.explode("seeds").alias("seed"), "partners")
-    meetings = per_seed.select("seed", F.explode("partners").alias("partner"))
-    return meetings.groupBy(*ARTICLE_PAIR).agg(F.count("*").alias("cooc"))
+    return per_seed.select("seed", F.explode("partners").alias("partner"))
+
+
+def count_meetings(rows: DataFrame) -> DataFrame:
+    """`cooc` per `seed` and `partner`, summed inside the task that formed the pairs."""
+    return rows.groupBy(*ARTICLE_PAIR).agg(F.count("*").alias("cooc"))
 
 
 def _different(pairs: DataFrame) -> DataFrame:
@@ -110,13 +114,13 @@ class Baskets:
         rows, seed = self.ordinary, F.col("article_id")
         if marked is not None:
             rows, seed = marked, F.when(F.col("is_seed"), seed)
-        return _different(_count_shared(rows, seed, self.large, self.tile_size))
+        return _different(count_meetings(meetings(rows, seed, self.large, self.tile_size)))
 
     def wide_counts(self, masks: DataFrame, seed: Column) -> DataFrame:
         """Shared wide accounts among a chosen few rows of `masks`."""
         accounts = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.getbit("accounts", bit) == 1)
         rows = masks.withColumn("customer_id", F.explode(accounts))
-        return _count_shared(rows, seed, _large_baskets(rows, self.tile_size), self.tile_size)
+        return count_meetings(meetings(rows, seed, _large_baskets(rows, self.tile_size), self.tile_size))
 
     def add_wide_accounts(self, counts: DataFrame, further_pairs: DataFrame) -> DataFrame:
         """Full counts for the pairs of `counts`, and for pairs that perhaps only wide accounts share."""
@@ -156,8 +160,8 @@ def shared_customers(purchases: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
 
     The result itself grows with the square of the widest basket; prefer `top_partners`.
     """
-    purchases = purchases.select(*PAIR)
-    return _different(_count_shared(purchases, F.col("article_id"), _large_baskets(purchases, tile_size), tile_size))
+    large = _large_baskets(purchases, tile_size)
+    return _different(count_meetings(meetings(purchases.select(*PAIR), F.col("article_id"), large, tile_size)))
 
 
 def count_changes(baskets: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -169,7 +173,7 @@ def count_changes(baskets: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     seed, partner = F.when(moved, F.col("article_id")), F.struct("article_id", moved.alias("moved"))
 
     def changes(present: str, sign: int) -> DataFrame:
-        counted = _count_shared(baskets.filter(F.col(present)), seed, large, tile_size, partner)
+        counted = count_meetings(meetings(baskets.filter(F.col(present)), seed, large, tile_size, partner))
         forwards, backwards = F.array("seed", "partner.article_id"), F.array("partner.article_id", "seed")
         ways = F.when(F.col("partner.moved"), F.array(forwards)).otherwise(F.array(forwards, backwards))
         return counted.select(F.explode(ways).alias("ends"), (sign * F.col("cooc")).alias("cooc"))

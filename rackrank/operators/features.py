@@ -107,7 +107,8 @@ class Catalogue:
 
     Catalogues have few different attribute values. Where that is checked to hold, and their 64-bit
     hashes are checked to differ, all of a customer's counts fit small maps that travel with the
-    customer's other features. Otherwise each affinity costs a join.
+    customer's other features. Otherwise, or if a catalogue too large to broadcast would have the maps
+    shuffled with every candidate, each affinity costs a join.
     """
 
     def __init__(self, articles: DataFrame, max_profile_values: int = MAX_PROFILE_VALUES):
@@ -123,7 +124,7 @@ class Catalogue:
 
     def with_tastes(self, customers: DataFrame, totals: DataFrame) -> DataFrame:
         """Add to one row per customer the maps `tastes`, if they fit, for `with_affinities` to use."""
-        if not self.fits_profile:
+        if not (self.fits_profile and self.attributes.fits_broadcast):
             return customers
         bought = spread(totals.join(self.attributes.side, "article_id"), "customer_id")
         attributes = F.posexplode(F.array(*AFFINITIES.values())).alias("kind", "value")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.operators.cooccurrence import ARTICLE_PAIR, TILE_SIZE, Baskets
+from rackrank.operators.cooccurrence import ARTICLE_PAIR, TILE_SIZE, Baskets, count_meetings, meetings
 from rackrank.operators.distribution import Lookup
 from rackrank.operators.timeline import PAIR
 from rackrank.session import side_by_side
@@ -28,10 +28,18 @@ def _baskets_and_audiences(purchases: DataFrame, tile_size: int) -> list:
 def similar_articles(
     purchases: DataFrame, min_shared: int = 2, min_jaccard: float = 0.1, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Every pair of articles, smaller id first, whose audiences overlap enough. Exact and complete."""
+    """Every pair of articles, smaller id first, whose audiences overlap enough. Exact and complete.
+
+    An overlap cannot exceed the smaller audience, so pairs whose audiences differ too much are never counted.
+    """
     baskets, audience = _baskets_and_audiences(purchases, tile_size)
     ascending = F.col("seed") < F.col("partner")
-    pairs = baskets.ordinary_counts().filter(ascending)
+    member = F.struct("article_id", "buyers")
+    sized = baskets.ordinary.join(audience.side, "article_id").filter(F.col("buyers") >= min_shared)
+    ratio = F.least("seed.buyers", "partner.buyers") / F.greatest("seed.buyers", "partner.buyers")
+    comparable = meetings(sized, member, baskets.large, tile_size, member).filter(ratio >= min_jaccard)
+    ends = comparable.select("seed.article_id", "partner.article_id").toDF(*ARTICLE_PAIR)
+    pairs = count_meetings(ends.filter(ascending))
     if baskets.masks is not None:
         # Wide accounts alone can make a pair qualify only if they are a large part of both audiences.
         accounts = F.bit_count("accounts")
@@ -66,8 +74,8 @@ def estimate_top_partners(
     marked = baskets.ordinary.join(audience.side, "article_id").select(*PAIR, is_drawn.alias("is_seed"))
     scale = F.try_divide(F.count("*"), F.count_if("is_seed")).alias("scale")
     scales = Lookup(marked.distinct().groupBy(F.col("article_id").alias("seed")).agg(scale))
-    counts = baskets.ordinary_counts(marked).join(scales.side, "seed").withColumn("cooc", F.col("cooc") * F.col("scale"))
-    best = materialize(baskets.best_partners(counts.drop("scale"), k))
+    counts = baskets.ordinary_counts(marked).join(scales.side, "seed")
+    best = materialize(baskets.best_partners(counts.selectExpr(*ARTICLE_PAIR, "cooc * scale AS cooc"), k))
 
     sampled = scales.rows.filter(~F.col("scale").eqNullSafe(1))
     unfilled = sampled.join(best.filter(F.col("rank") == k), "seed", "left_anti")

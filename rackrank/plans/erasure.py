@@ -70,10 +70,12 @@ def erase_customers(spark: SparkSession, source: str, erased: DataFrame, target:
             raise ConsistencyError("An erased customer is still in a corrected table.")
         compare = (partial(_changes, before.read(name), commit.read(name), key) for name, key in DERIVED.items())
         changes = dict(zip(DERIVED, side_by_side(spark, *compare)))
+        old_sizes = before.notes["sizes"]
+        for name in GIVEN:
+            changes[name] = {"rows_removed": old_sizes[name] - sizes[name], "rows_added": 0, "rows_changed": 0}
         commit.notes["report"] = [
-            {"table_name": name, "rows_before": before.notes["sizes"][name], "rows_after": rows}
-            | changes.get(name, {"rows_removed": before.notes["sizes"][name] - rows, "rows_added": 0, "rows_changed": 0})
-            for name, rows in sizes.items()
+            {"table_name": name, "rows_before": old_sizes[name], **changes[name], "rows_after": sizes[name]}
+            for name in sizes
         ]
     return commit.notes["report"]
 

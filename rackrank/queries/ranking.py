@@ -105,7 +105,8 @@ def recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recommended article's score, split among the ranker's inputs."""
     bench, target = Workbench(spark, data_dir).trained(), scratch_folder(spark, "explanations")
-    serving.explain(spark, bench.paths, bench.model_path, bench.table_path, bench.paths.customers, target, hold_out=True)
+    everyone = bench.paths.customers
+    serving.explain(spark, bench.paths, bench.model_path, bench.table_path, everyone, target, hold_out=True)
     return Store(spark, target).read()
 
 

@@ -164,7 +164,8 @@ def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[st
 
 def _header_faults(header: Sequence[str], feed: Feed) -> list[str]:
     missing = [f"column {field.name} is missing" for field in feed.fields if field.name not in header]
-    return missing + [f"column {name} is repeated" for name, uses in Counter(map(str.lower, header)).items() if uses > 1]
+    uses = Counter(map(str.lower, header))
+    return missing + [f"column {name} is repeated" for name in uses if uses[name] > 1]
 
 
 def _read_layout(

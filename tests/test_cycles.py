@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import pytest
 
@@ -11,7 +11,7 @@ from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.plans import experiments, serving, training
 from rackrank.plans.cycles import Warehouse
-from rackrank.queries import evaluation_sql, features_sql
+from rackrank.queries import evaluation_sql, features_sql, ranking
 from rackrank.sources.store import Store
 from rackrank.sources.tables import ShopPaths
 from tests import shops
@@ -84,6 +84,15 @@ def test_tuning_saves_the_best_setting_and_never_sees_the_last_week(spark, loyal
     assert saved.fit_week == trials[0]["last_valid_week"] == 8
 
 
+def test_the_named_tuning_sets_the_standard_model_against_single_changes(spark, loyal_dir, tmp_path):
+    standard, *rivals = (set(asdict(settings).items()) for settings in experiments.TUNING_GRID)
+    assert experiments.TUNING_GRID[0] == RankerSettings() and all(len(rival - standard) == 1 for rival in rivals)
+    trials = ranking.tune_ranker(spark, loyal_dir, str(tmp_path)).collect()
+    assert (300, 0.05, 63, 6, 50.0) in [trial[1:6] for trial in trials]
+    saved = Ranker.load(spark, str(tmp_path)).settings
+    assert (saved.trees, saved.max_depth, saved.leaf_penalty) == (trials[0].trees, *trials[0][4:6])
+
+
 def test_a_fit_week_must_precede_the_scored_week(spark, loyal_dir, tmp_path):
     trial = experiments.OutOfTimeTrial(spark, ShopPaths.in_folder(spark, loyal_dir), str(tmp_path))
     with pytest.raises(InputError, match="precede week 5"):

@@ -23,7 +23,8 @@ SQL = {
 
 def without(tables, erased):
     places = {"purchases": 1, "customers": 0, "served_lists": 0}
-    return tables | {name: [row for row in tables.get(name, []) if row[at] not in erased] for name, at in places.items()}
+    rest = {name: [row for row in tables.get(name, []) if row[at] not in erased] for name, at in places.items()}
+    return tables | rest
 
 
 def test_the_report_counts_what_changed_in_each_table(spark, tmp_path):

@@ -29,7 +29,8 @@ def read_in_order(text, width):
 
 
 def test_a_stray_and_an_unclosed_quote_cost_only_their_own_lines(spark, tmp_path):
-    lines = ["1,Top,A,Red,plain", '2,Shoe,B,Red,5" heel', '3,Top,A,Red,"open', '4,Top,A,Red,"two\r\nlines"', "5,Top,A,Red,"]
+    lines = ["1,Top,A,Red,plain", '2,Shoe,B,Red,5" heel', '3,Top,A,Red,"open']
+    lines += ['4,Top,A,Red,"two\r\nlines"', "5,Top,A,Red,"]
     (tmp_path / "a.csv").write_bytes("\r\n".join([HEADER, *lines]).encode())
     source, target = str(tmp_path / "a.csv"), str(tmp_path / "typed")
     with pytest.raises(RejectedRowsError, match="'malformed_record': 2"):

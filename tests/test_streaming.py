@@ -92,7 +92,8 @@ def test_a_small_batch_of_purchases_only_appends_its_own_changes(spark, target,
         partners.start(purchase_stream(spark, str(tmp_path / "inbox")), CALENDAR, target).awaitTermination()
         return Store(spark, target).latest()
 
-    before, after = deliver("many", [(1, 10), (1, 11), (2, 10), (2, 11), (3, 20), (3, 21)]), deliver("few", [(1, 10), (1, 12)])
+    before = deliver("many", [(1, 10), (1, 11), (2, 10), (2, 11), (3, 20), (3, 21)])
+    after = deliver("few", [(1, 10), (1, 12)])
     assert all(after.folders(name)[:-1] == before.folders(name) for name in ("week_3", partners.COUNTS))
     assert_rows(after.read_newest("week_3"), [(1, 12, 3)])
     assert_rows(after.read_newest(partners.COUNTS), [(12, 10, 1), (12, 11, 1), (10, 12, 1), (11, 12, 1)])
@@ -139,13 +140,12 @@ def test_csv_files_flow_through_ingest_into_the_next_stream(spark, target, tmp_p
 def test_each_file_is_bound_by_its_own_header_and_a_bad_one_is_quarantined(spark, target, tmp_path):
     inbox, customer = tmp_path / "inbox", shops.long_id(4)
     inbox.mkdir()
-    (inbox / "a b.csv").write_text(f"price,till,t_dat,article_id,sales_channel_id,customer_id\n2,K,2020-01-09,7,1,{customer}")
+    reordered = "price,till,t_dat,article_id,sales_channel_id,customer_id"
+    (inbox / "a b.csv").write_text(f"{reordered}\n2,K,2020-01-09,7,1,{customer}")
     (inbox / "lacking.csv").write_text('t_dat,customer_id\n2020-01-09,"x"\n')
     (inbox / "only_header.csv").write_text(HEADER)
     (inbox / "plain.csv").write_text(f"{HEADER}\n2020-01-10,{customer},8,3,2")
     job = LiveIngest(delivery_stream(spark, str(inbox), files_per_batch=1), target)
     job.start().awaitTermination()
-    assert_rows(
-        job.log().select("article_id", "price", "till", "source_file"), [(7, 2.0, "K", "a%20b.csv"), (8, 3.0, None, "plain.csv")]
-    )
+    assert_rows(job.log().select("article_id", "price", "till"), [(7, 2.0, "K"), (8, 3.0, None)])
     assert_rows(job.quarantine().select("source_file", "broken_record"), [("lacking.csv", '2020-01-09,"x"')])

@@ -9,10 +9,12 @@ from rackrank.errors import ConsistencyError
 from rackrank.operators import assembly, cooccurrence, evaluation, features, lists, profiles, recall, retrieval
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.queries.folder import DataFolder
+from rackrank.queries.listing import all_queries
 from rackrank.sources.scratch import materialize
 from tests.helpers import assert_rows, by_key
-from tests.shops import day
+from tests.shops import day, tiny_tables, write_folder
 
+QUERIES = all_queries()
 INTERACTIONS = ["cust_art_prior_buys", *features.AFFINITIES]
 
 
@@ -152,3 +154,26 @@ def test_ranking_rows_keep_the_input_order_and_groups_must_cover_them(table):
 
 def test_repeat_rate(shop):
     assert_rows(profiles.repeat_rate(shop.log.rows), [(18, 4, 4 / 18)])
+
+
+def test_recall_by_size_and_what_it_misses(spark, tiny_dir):
+    expected = [("repurchase", 4, 3, 0, 0.0), *(("repurchase", weeks, 7, 2, 0.4) for weeks in (12, 26, 52))]
+    expected += [("popular", size, 8, 1, 0.2) for size in (12, 50, 100, 200)]
+    expected += [("item2item", partners, 5, 2, 0.4) for partners in (3, 6, 12, 24)]
+    assert_rows(QUERIES["recall_sweep"](spark, tiny_dir), expected)
+    assert_rows(QUERIES["missed_purchases"](spark, tiny_dir), [(1, 105, "new_article")])
+
+
+def test_who_and_what_returns_after_how_many_weeks(spark, tiny_dir):
+    expected = [("customer", 0, 2, 1, 0.5), ("customer", 3, 1, 1, 1.0), ("customer", 4, 1, 1, 1.0)]
+    expected += [("article", 0, 2, 1, 0.5), *(("article", weeks, 1, 1, 1.0) for weeks in (2, 5, 6))]
+    assert_rows(QUERIES["recency_profile"](spark, tiny_dir), expected)
+
+
+def test_faulty_lists_are_reported_and_repaired(spark, tmp_path):
+    folder = write_folder(tmp_path, tiny_tables() | {"served_lists": [(1, [104, None, 104, 999]), (2, None), (9, [])]})
+    problems = [(1, "too_short", 8), (1, "null_entry", 1), (1, "repeated_entry", 1), (1, "unknown_article", 1)]
+    problems += [(9, "unknown_customer", 1), (9, "too_short", 12), *((other, "no_list", 1) for other in range(2, 7))]
+    assert_rows(QUERIES["list_audit"](spark, folder), problems)
+    fallback = [(other, rank, 102 + rank, "popular") for other in range(2, 7) for rank in (1, 2)]
+    assert_rows(QUERIES["complete_lists"](spark, folder), [(1, 1, 104, "list"), (1, 2, 103, "popular"), *fallback])
