@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from rackrank.operators.lists import top_k
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.session import side_by_side
 from rackrank.sources.scratch import materialize, materialize_measured
-
-# The scoring functions travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rackrank.sources.shipping import ship_package
 
 ARTICLES_PER_SHELF = 2048
 CUSTOMERS_PER_BATCH = 1024
@@ -74,6 +70,7 @@ def best_matches(tastes: Tastes, served: DataFrame, k: int = 100, shelf_size: in
     dot product cannot exceed the product of the two lengths, so a customer goes on only to those
     shelves that could still beat the k-th score found there (Teflioudi et al., "LEMP", 2015).
     """
+    ship_package(served.sparkSession)
     customers, (shelves, longest) = side_by_side(
         served.sparkSession,
         lambda: _in_batches(tastes.customers.join(served, "customer_id", "left_semi")),

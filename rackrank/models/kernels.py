@@ -8,17 +8,12 @@ trees at once (Lucchese et al., "QuickScorer", 2015).
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# These functions travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEVELS = 6
 SLOTS = 1 << LEVELS

@@ -33,6 +33,7 @@ from rackrank.models.trees import GrowingTree, stack_routes, stack_values
 from rackrank.operators.assembly import ranking_groups, ranking_rows
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.session import side_by_side
+from rackrank.sources.shipping import ship_package
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ def fit_ranker(
 
     The same rows and settings give the same model, however the table is partitioned.
     """
+    ship_package(table.sparkSession)
     rows = ranking_rows(table, inputs)
     (total, contested), cuts = side_by_side(
         table.sparkSession, lambda: _count_rows_and_contests(rows), lambda: find_cuts(rows, inputs, settings.bins - 1)

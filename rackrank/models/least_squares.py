@@ -7,22 +7,18 @@ tasks, each sums its share, and only those sums meet.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackrank.operators.distribution import Lookup, spread
 from rackrank.sources.scratch import materialize
-
-# These functions travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rackrank.sources.shipping import ship_package
 
 RATINGS_PER_SHARE = 50_000
 
@@ -34,6 +30,7 @@ def factorize(
 
     `penalty` is scaled by each vector's number of ratings.
     """
+    ship_package(feedback.sparkSession)
     ratings = materialize(with_shares(feedback))
     draws = (F.xxhash64("article_id", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(size))
     start = F.array(*(draw * (3 / size) ** 0.5 for draw in draws)).cast("array<float>").alias("vector")

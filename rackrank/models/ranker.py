@@ -19,6 +19,7 @@ from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import NODE_COLUMNS, Node, Tree, stack_routes, stack_values
 from rackrank.operators.lists import LIST_LENGTH, top_k
 from rackrank.operators.timeline import PAIR
+from rackrank.sources.shipping import ship_package
 from rackrank.sources.store import MAIN, Store
 from rackrank.sources.tables import conform
 
@@ -69,7 +70,8 @@ class Ranker:
         return top_k(rows.mapInArrow(contenders, "customer_id bigint, article_id bigint, score double"), k=k)
 
     def input_array(self, table: DataFrame) -> Column:
-        """The inputs as one column, which crosses over to Arrow in half the time that many would."""
+        """Ready the inputs for the tree kernels as one column, which crosses to Arrow faster than many would."""
+        ship_package(table.sparkSession)
         conform(table, ", ".join(f"{name} double" for name in self.inputs), "the table to be scored")
         return F.array(*(F.col(name).cast("double") for name in self.inputs)).alias("inputs")
 

@@ -84,6 +84,7 @@ def publish_batches(
         if not once or store.latest().notes.get("batch_id") != batch_id:
             with store.commit() as commit:
                 apply(batch, commit)
-                commit.notes["batch_id"] = batch_id
+                if once:
+                    commit.notes["batch_id"] = batch_id
 
     return launch(changes.writeStream.outputMode("update").foreachBatch(publish), target, interval)
