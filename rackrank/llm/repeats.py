@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackrank.llm.arrays import changes, from_binary, scramble, to_binary
-from rackrank.llm.tasks import map_shards, ship_package
+from rackrank.llm.tasks import map_shards
 from rackrank.operators.distribution import task_count
+from rackrank.sources.shipping import ship_package
 
 RECORD = np.dtype([("key", "<u8"), ("holder", "<i8"), ("repeats", "?")])
 RECORDS_IN_MEMORY = 1 << 19

@@ -30,11 +30,12 @@ from rackrank.errors import InputError
 from rackrank.llm import simple8b
 from rackrank.llm.arrays import to_binary
 from rackrank.llm.frames import KEY, keyed_texts
-from rackrank.llm.tasks import ship_package, text_slices
+from rackrank.llm.tasks import text_slices
 from rackrank.llm.tokenization import TOKENIZER_SLICE_BYTES, Vocabulary
 from rackrank.llm.workspace import Workspace
 from rackrank.operators.distribution import task_count, with_running_totals
 from rackrank.sources.files import OwnFolder
+from rackrank.sources.shipping import ship_package
 from rackrank.sources.store import Store
 
 MAGIC = b"S8B1"
