@@ -24,7 +24,6 @@ from rackrank.llm.tasks import per_text
 
 SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
-BORROWED_CHARS = 400
 MARGIN_TOKENS = MAX_ENTITY_TOKENS + CUE_REACH + 2
 STRETCH_TOKENS = 1024
 BATCH_TOKENS = 1 << 13
@@ -42,6 +41,7 @@ class _Stretch(NamedTuple):
 def fit_tagger(
     docs: DataFrame,
     sample_documents: int = 200,
+    sample_chars: int = 400,
     sentences: int = 4000,
     labelled: Sequence[tuple[str, Sequence[Span]]] = (),
     epochs: int = 2,
@@ -50,10 +50,10 @@ def fit_tagger(
     """Fit the random field to a bounded sample: `sentences` made-up ones, and any `labelled` by hand.
 
     The made-up sentences set invented personal data and harmless numbers among words borrowed from
-    `sample_documents` texts, chosen by hash, so the model learns what this corpus's prose looks like.
+    the corpus, `sample_chars` characters from each of `sample_documents` texts chosen by hash.
     An empty table gives a model too. A hand label that is no candidate segment is refused.
     """
-    excerpts = docs.select(F.substring(whole_text(), 1, BORROWED_CHARS).alias("text"), F.col("doc_id"))
+    excerpts = docs.select(F.substring(whole_text(), 1, sample_chars).alias("text"), F.col("doc_id"))
     sample = excerpts.orderBy(F.xxhash64("doc_id", "text"), "text").limit(sample_documents)
     made_up = labelled_sentences([row.text for row in sample.collect()], sentences, seed)
     examples = [_example(*sentence) for sentence in made_up] + [_checked(_example(*given)) for given in labelled]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rackrank.llm.frames import whole_text
 from rackrank.llm.tasks import per_text
 from rackrank.llm.tokenization import TOKENIZER_SLICE_BYTES, Vocabulary
-from rackrank.operators.distribution import union_all
+from rackrank.operators.distribution import Lookup, union_all
 from rackrank.sources.store import Snapshot, Store
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -20,6 +20,8 @@ AMOUNTS = ["n_documents", "n_tokens"]
 TOTAL_COLUMNS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 TABLES = {"totals": TOTAL_COLUMNS, "journal": f"doc_id long, {TOTAL_COLUMNS}"}
 BYTES_PER_TOKEN = 4
+# After so many batches, the journal is netted down to what stands.
+MAX_JOURNAL_FOLDERS = 64
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -65,15 +67,14 @@ class TokenLedger:
         if batch_id in self._store.latest().notes.get("batches", []):
             return False
         with self._store.commit() as commit:
+            if "journal" in commit.tables and len(commit.folders("journal")) >= MAX_JOURNAL_FOLDERS:
+                commit.replace("journal", _net([commit.read("journal")], ["doc_id", *GROUP]))
             standing = self._read(commit, "journal")
             entries = [standing.limit(0), *(_booked(counts) for counts in (inserts, revisions) if counts is not None)]
             for withdrawn, key in ((deletes, ["doc_id"]), (revisions, ["doc_id", "tokenizer"])):
                 if withdrawn is not None:
-                    listed = withdrawn.select(*(F.col(name).alias(f"listed_{name}") for name in key))
-                    is_listed = [F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in key]
-                    undone = standing.join(listed.distinct(), is_listed, "left_semi")
+                    undone, standing = _take_out(standing, withdrawn.select(*key))
                     entries.append(undone.withColumns({name: -F.col(name) for name in AMOUNTS}))
-                    standing = standing.join(listed.distinct(), is_listed, "left_anti")
             commit.append("journal", _net(entries, ["doc_id", *GROUP]))
             commit.replace("totals", _net([self._read(commit, "totals"), commit.read_newest("journal")], GROUP))
             commit.notes["batches"] = [*commit.notes.get("batches", []), batch_id]
@@ -112,6 +113,13 @@ def _booked(counts: DataFrame) -> DataFrame:
     )
 
 
+def _take_out(entries: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries with one of the keys, and all others. For a small batch, the journal is not shuffled."""
+    listed = Lookup(keys.distinct()).side.toDF(*(f"listed_{name}" for name in keys.columns))
+    is_listed = [F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in keys.columns]
+    return entries.join(listed, is_listed, "left_semi"), entries.join(listed, is_listed, "left_anti")
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in AMOUNTS]
 

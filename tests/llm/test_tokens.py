@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from rackrank.functions.literals import small_frame
-from rackrank.llm import simple8b, tokenization
+from rackrank.llm import simple8b, token_counts, tokenization
 from rackrank.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from rackrank.llm.token_counts import TokenLedger, count_tokens
 from rackrank.llm.token_files import read_token_files, write_token_files
@@ -134,6 +134,7 @@ def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, tmp_pat
     def stop(*_):
         raise InterruptedError
 
+    monkeypatch.setattr(token_counts, "MAX_JOURNAL_FOLDERS", 2)
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.commit("nothing", inserts=counts()) and ledger.totals().collect() == []
     first = counts(
