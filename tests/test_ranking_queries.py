@@ -162,6 +162,14 @@ def test_purchase_probabilities_separate_and_add_up(result):
     assert rows.groupby(list(MODEL_INPUTS), dropna=False).probability.nunique().max() == 1
 
 
+def test_the_weekly_report(result, sample_dir):
+    report = result("weekly_refresh").iloc[0]
+    assert report.purchases_added == len(sql_rows(sample_dir, maintenance_sql.ACCEPTED_PURCHASES))
+    assert report.served == len(sql_rows(sample_dir, maintenance_sql.ACCEPTED_POPULATION))
+    assert report.new_model_map > report.baseline_map
+    assert report.promoted == (report.new_model_map >= report.last_model_map)
+
+
 def test_stored_steps_are_not_reused_once_a_table_has_changed(spark, tmp_path):
     tables = shops.tiny_tables()
     assert ranking.score_candidates(spark, shops.write_folder(tmp_path, tables | {"purchases": []})).isEmpty()
