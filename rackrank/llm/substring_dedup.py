@@ -10,9 +10,9 @@ only to the one shard in which a match could lie:
 3. A shard indexes its passages in corpus order, streams them through the index, and reports the
    intervals whose matching statistics reach the window length.
 
-Anchors held by very many sections have no home. Their windows are dealt out singly, by their own
-hash, and identical passages are reduced to the earliest inside each task, so no shard grows with the
-number of copies. Hashes only decide where text goes; the index compares the words themselves.
+No shard grows with the number of copies. An anchor that very many sections hold is its own home.
+Identical passages are reduced to the earliest inside each task, and a home that still outweighs a
+shard is dealt out as single windows. Hashes only decide where text goes; the index compares the words.
 """
 
 from __future__ import annotations
@@ -28,21 +28,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.llm.arrays import changes, gram_hashes, merge_spans, offsets_of, sliding, to_lists, to_structs, true_runs
+from rackrank.llm.arrays import changes, gram_hashes, merge_spans, offsets_of, sliding, to_structs, true_runs
 from rackrank.llm.fm_index import SEPARATOR, FMIndex
-from rackrank.llm.frames import KEY, keyed_texts, whole_text, with_findings
+from rackrank.llm.frames import KEY, count_up_to, keyed_texts, let, whole_text, with_findings
 from rackrank.llm.repeats import repeated_keys
 from rackrank.llm.tasks import map_shards, map_texts, per_text, text_slices
 from rackrank.llm.words import Words
 from rackrank.llm.workspace import Workspace, keep
-from rackrank.operators.distribution import task_count
+from rackrank.operators.distribution import Lookup, task_count, union_all
 
 ANCHOR_SHARE = 0.4
 SECTION_WORDS = 256
 # A section is named by a hash of its document, with its number in these low bits.
 SECTION_BITS = 22
-NO_HOME = -1
-MAX_SECTIONS_AT_HOME = 1024
+# Overlapping passages can hold up to about this many words for one section.
+WORDS_PER_SECTION = 4 * SECTION_WORDS
 SHARD_WORDS = 400_000
 BYTES_PER_WORD = 5
 
@@ -51,15 +51,13 @@ SPANS = "array<struct<start: long, end: long>>"
 SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, max_sections_at_home: int = MAX_SECTIONS_AT_HOME
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Remove from `text` each word in `window` consecutive words that also start earlier in the corpus.
 
     Words are runs of anything but ASCII white space, compared unchanged, and all windows are judged
     on the input. A removed word takes the white space after it along; other spacing stays. Adds
     `n_words`, `n_removed` and `removed`, the spans of words from 0 with exclusive ends.
-    `max_sections_at_home` moves work between shards and never changes the result.
+    `shard_words` sets the size of one index and never changes the result.
 
     A null text becomes empty, and one with too few words stays. Null ids come last, and rows with
     the same id and text get the same result. Other columns pass through unless a result has their name.
@@ -67,8 +65,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     with Workspace(docs.sparkSession, "substring-dedup") as work:
-        passages = _route_passages(work, docs, window, max_sections_at_home)
-        repeats = keep("repeated-spans", _search_shards(passages, window))
+        passages = _route_passages(work, docs, window, shard_words // WORDS_PER_SECTION)
+        repeats = keep("repeated-spans", _search_shards(work, passages, window, shard_words))
 
     def cut(found: Column) -> Column:
         result = f"text string, n_words long, n_removed long, removed {SPANS}"
@@ -84,7 +82,7 @@ def _route_passages(work: Workspace, docs: DataFrame, window: int, max_sections:
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     anchors = 2 * words // (window - _anchor_words(window) + 2)
     shared = work.store("anchors", repeated_keys(texts, partial(_anchors_by_section, window), anchors))
-    home = F.when(F.count("*") <= max_sections, F.min("holder")).otherwise(NO_HOME)
+    home = F.when(F.count("*") <= max_sections, F.min("holder")).otherwise(F.col("key"))
     homes = work.store("homes", shared.groupBy("key").agg(home.alias("home")))
     by_owner = shared.join(homes, "key").groupBy(F.shiftright("holder", SECTION_BITS).alias("owner"))
     routes = work.store("routes", by_owner.agg(F.collect_set(F.struct("key", "home")).alias("homes")))
@@ -92,21 +90,39 @@ def _route_passages(work: Workspace, docs: DataFrame, window: int, max_sections:
     return work.store("passages", map_texts(texts.join(routes, "owner"), partial(_cut_passages, window), columns))
 
 
-def _search_shards(passages: DataFrame, window: int) -> DataFrame:
-    """Each document's repeated `spans`, which may overlap."""
-    words = passages.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    shards = max(task_count(passages.sparkSession), math.ceil(words / SHARD_WORDS))
-    distinct = passages.groupBy("route", "text").agg(F.min(F.struct(*PLACE)).alias("place"))
-    matches = map_shards(
-        distinct.select("route", "text", "place.*"),
-        F.pmod(F.xxhash64("route"), F.lit(shards)),
-        partial(_search_shard, window),
-        f"doc long, version long, start long, spans {SPANS}",
-    )
-    # A passage without a report is a later copy of one that was indexed, and so matches all along.
-    spans = F.coalesce("spans", F.array(F.struct("start", "end")))
-    found = passages.join(matches, PLACE, "left").select(*KEY, F.explode(spans).alias("span"))
-    return found.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
+def _search_shards(work: Workspace, passages: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """Each document's repeated `spans`, which may overlap. A later copy of an indexed passage matches all along."""
+    distinct, words = work.store("distinct", _earliest(passages)), F.sum(F.col("end") - F.col("start"))
+    heavy = Lookup(distinct.groupBy("route").agg(words.alias("words")).filter(F.col("words") > shard_words)).side
+    singles = _single_windows(distinct.join(heavy, "route", "left_semi"), window)
+    distinct_singles = work.store("distinct-windows", _earliest(singles))
+
+    indexed = distinct.join(heavy, "route", "left_anti").unionByName(distinct_singles)
+    shards = max(task_count(passages.sparkSession), math.ceil((indexed.agg(words).first()[0] or 0) / shard_words))
+    shard, search = F.pmod(F.xxhash64("route"), F.lit(shards)), partial(_search_shard, window)
+    found = [
+        map_shards(indexed, shard, search, "doc long, version long, start long, end long"),
+        passages.join(distinct, PLACE, "left_anti"),
+        singles.join(distinct_singles, PLACE, "left_anti"),
+    ]
+    return union_all(found).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _earliest(passages: DataFrame) -> DataFrame:
+    first = passages.groupBy("route", "text").agg(F.min(F.struct(*PLACE, "end")).alias("place"))
+    return first.select("route", "text", "place.*")
+
+
+def _single_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Every window of the passages as a passage of its own, routed by its words."""
+
+    def spell_out(words: Column) -> Column:
+        starts = count_up_to(F.size(words) - window + 1)
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, window), " "))
+
+    windows = passages.select(*PLACE, F.posexplode(let(F.split("text", " "), spell_out)).alias("step", "text"))
+    start = F.col("start") + F.col("step")
+    return windows.withColumns({"route": F.xxhash64("text"), "start": start, "end": start + window}).drop("step")
 
 
 def _anchor_words(window: int) -> int:
@@ -118,9 +134,8 @@ class _Windows:
 
     def __init__(self, texts: pa.Array, window: int):
         self.words = Words(texts)
-        self.hashes = np.pad(self.words.hashes, (0, window - 1))
         self.whole = np.arange(len(self.words)) + window <= np.repeat(self.words.offsets[1:], self.words.counts)
-        self._grams = gram_hashes(self.hashes, _anchor_words(window))
+        self._grams = gram_hashes(np.pad(self.words.hashes, (0, window - 1)), _anchor_words(window))
         self._reach = window - _anchor_words(window) + 1
         self.anchors = sliding(self._grams, self._reach, np.minimum) * self.whole
 
@@ -139,20 +154,17 @@ def _anchors_by_section(window: int, batch: pa.RecordBatch) -> Iterator[tuple[np
         yield anchors, (docs["owner"].to_numpy()[doc] << SECTION_BITS) + place // SECTION_WORDS
 
 
-def _window_routes(windows: _Windows, homes: pa.StructArray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_routes(windows: _Windows, homes: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the route of each window whose anchor is listed in `homes`."""
     listed = pc.index_in(windows.anchors.view(np.int64), homes.field("key")).fill_null(-1).to_numpy()
     starts = np.flatnonzero((listed >= 0) & windows.whole)
-    routes = homes.field("home").to_numpy()[listed[starts]]
-    if (homeless := routes == NO_HOME).any():
-        routes[homeless] = gram_hashes(windows.hashes, window).view(np.int64)[starts[homeless]]
-    return starts, routes
+    return starts, homes.field("home").to_numpy()[listed[starts]]
 
 
 def _cut_passages(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     windows = _Windows(docs["text"], window)
     words = windows.words
-    starts, routes = _window_routes(windows, docs["homes"].flatten(), window)
+    starts, routes = _window_routes(windows, docs["homes"].flatten())
     doc, place = words.locate(starts)
     after_gap = changes(starts - np.arange(len(starts)))
     heads = np.flatnonzero(after_gap | changes(routes) | changes(doc) | changes(place // SECTION_WORDS))
@@ -172,9 +184,10 @@ def _search_shard(window: int, _: int, passages: pa.Table) -> pa.Table:
     text = np.insert(words.flatten().dictionary_encode().indices.to_numpy() + 1, offsets[1:], SEPARATOR)
     bounds = offsets + np.arange(len(offsets))
     first, end = true_runs(FMIndex(text, window).matching_statistics(text) >= window)
-    shift = (passages["start"].to_numpy() - bounds[:-1])[bounds.searchsorted(first, side="right") - 1]
-    spans = to_lists(to_structs(start=first + shift, end=end + shift + window - 1), first.searchsorted(bounds))
-    return passages.select(PLACE).append_column("spans", spans)
+    passage = bounds.searchsorted(first, side="right") - 1
+    shift = passages["start"].to_numpy()[passage] - bounds[passage]
+    key = {name: passages[name].take(passage) for name in KEY}
+    return pa.table(key | {"start": first + shift, "end": end + shift + window - 1})
 
 
 def _cut_out(docs: pa.RecordBatch) -> pa.Array:

@@ -36,22 +36,23 @@ def test_matching_statistics_equal_a_search_of_all_earlier_text(passages, depth)
     assert FMIndex(symbols, depth).matching_statistics(symbols).tolist() == expected
 
 
-@pytest.mark.parametrize(("window", "max_sections_at_home"), [(20, 1024), (20, 3), (3, 8)])
-def test_hot_passages_copies_and_a_very_long_text_equal_the_plain_loop(spark, window, max_sections_at_home):
+@pytest.mark.parametrize(("window", "shard_words"), [(20, 400_000), (20, 300), (3, 4000)])
+def test_hot_passages_copies_and_a_very_long_text_equal_the_plain_loop(spark, window, shard_words):
     random, shared = Random(window), prose(0, 60)
     texts = {doc_id: f"{prose(doc_id, random.randrange(300))}\n{shared} {doc_id}" for doc_id in range(1, 40)}
     texts |= {doc_id: edited(prose(99, 700), random, doc_id % 9) for doc_id in range(-20, 0)}
     texts |= {50: "la " * 3000, 51: " ".join(random.choices("ab", k=3000)), 52: prose(7, 60_000) + prose(7, 900)}
     texts |= {60: prose(98, 20), 61: prose(98, 20).replace(" ", "\t\r\n"), 62: prose(98, 20).upper(), 63: "\xa0 \v"}
     texts |= {64: prose(97, 19), 65: prose(97, 19), 66: "x" * 100_000 + " y"}
-    rows = remove_repeated_passages(frame(spark, texts.items()).repartition(3), window, max_sections_at_home).collect()
+    rows = remove_repeated_passages(frame(spark, texts.items()).repartition(3), window, shard_words).collect()
     expected = plain.without_repeats({doc_id: plain.words(text) for doc_id, text in texts.items()}, window)
     assert {row.doc_id: plain.words(row.text) for row in rows} == expected
     assert all(row.n_words - row.n_removed == len(expected[row.doc_id]) for row in rows)
 
 
 def test_spans_spacing_nulls_repeats_ties_and_clashing_columns(spark):
-    given = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, None), (3, " p\n a  b c\n\nq\tr "), (4, "x y z"), (4, "x y  z")]
+    given = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, None), (3, " p\n a  b c\n\nq\tr ")]
+    given += [(4, "x y z"), (4, "x y  z")]
     rows = remove_repeated_passages(with_clashes(frame(spark, given), "removed"), window=3).collect()
     expected = [(None, (0, 3)), (1,), (1,), (2,), (3, (1, 4)), (4,), (4, (0, 3))]
     assert Counter((row.doc_id, *map(tuple, row.removed)) for row in rows) == Counter(expected)
