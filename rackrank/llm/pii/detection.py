@@ -53,8 +53,11 @@ def fit_tagger(
     the corpus, `sample_chars` characters from each of `sample_documents` texts chosen by hash.
     An empty table gives a model too. A hand label that is no candidate segment is refused.
     """
-    excerpts = docs.select(F.substring(whole_text(), 1, sample_chars).alias("text"), F.col("doc_id"))
-    sample = excerpts.orderBy(F.xxhash64("doc_id", "text"), "text").limit(sample_documents)
+    lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    # Without this thinning, every task would send a whole sample of its own.
+    drawn = docs.filter(lot * docs.count() <= 2 * sample_documents)
+    excerpts = drawn.select(lot.alias("lot"), F.substring(whole_text(), 1, sample_chars).alias("text"))
+    sample = excerpts.distinct().orderBy("lot").limit(sample_documents)
     made_up = labelled_sentences([row.text for row in sample.collect()], sentences, seed)
     examples = [_example(*sentence) for sentence in made_up] + [_checked(_example(*given)) for given in labelled]
     return SemiMarkovCRF.fit(examples, epochs, seed)
