@@ -62,7 +62,7 @@ class _Flow:
         for node in nodes:
             if isinstance(node, str):
                 self._inline.append(node)
-            elif node.tag in ON_OWN_LINE:
+            elif node.tag in ON_OWN_LINE or node.styled_as_block:
                 self._add_block(node)
             elif node.tag == "br" and self._preformatted:
                 self._inline.append("\n")

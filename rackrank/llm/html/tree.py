@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
-from rackrank.llm.html.visibility import Styles
+from rackrank.llm.html.visibility import BLOCK_DISPLAYS, Look, Styles
 
 # The element categories of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +59,7 @@ class Element(NamedTuple):
     tag: str
     attributes: dict[str, str]
     children: list[Element | str]
+    styled_as_block: bool = False
 
 
 class Page(NamedTuple):
@@ -73,13 +74,13 @@ class _Open(NamedTuple):
 
     tag: str
     content: list[Element | str]
-    visible: bool
+    look: Look
     folded: bool
     block: int
 
 
 def parse(source: str) -> Page:
-    """Parse any text as HTML, in time linear in its length."""
+    """Parse any text as HTML, in one pass over its tags."""
     tokens = list(_tokens(source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff")))
     tree = _TreeBuilder(Styles(text for slash, tag, _, text in tokens if tag == "style" and not slash))
     title = None
@@ -112,12 +113,15 @@ def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 class _TreeBuilder:
-    """The stack of open elements. Content nested beyond `MAX_DEPTH` stays, in order, at that depth."""
+    """The stack of open elements.
+
+    Content nested beyond `MAX_DEPTH` stays, in order, at that depth, and has the ancestors that it finds there.
+    """
 
     def __init__(self, styles: Styles):
         self.body = Element("body", {}, [])
         self._styles = styles
-        self._stack = [_Open("body", self.body.children, True, False, 0)]
+        self._stack = [_Open("body", self.body.children, styles.body, False, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def innermost(self, tags: Iterable[str]) -> int:
@@ -126,7 +130,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         parent = self._stack[-1]
-        if parent.visible and not parent.folded:
+        if parent.look.visible and not parent.folded:
             parent.content.append(text)
 
     def start(self, tag: str, rest: str = "") -> None:
@@ -135,16 +139,18 @@ class _TreeBuilder:
         self._imply_tags(tag)
         parent, depth = self._stack[-1], len(self._stack)
         attributes = {name.lower(): "".join(values) for name, *values in reversed(ATTRIBUTE.findall(rest))}
-        element = Element(tag, attributes, [])
-        laid_out, visible = self._styles.judge(tag, attributes, parent.visible)
-        laid_out = laid_out and (not parent.folded or tag == "summary")
+        look = self._styles.judge(tag, attributes, parent.look)
+        element = Element(tag, attributes, [], look.display in BLOCK_DISPLAYS)
+        laid_out = look.display != "none" and (not parent.folded or tag == "summary")
         if laid_out:
             parent.content.append(element)
         if tag in VOID or rest.endswith("/") and (tag in FOREIGN or tag in RAW_TEXT_END or self.innermost(FOREIGN)):
             return
         content = parent.content if laid_out and depth > MAX_DEPTH else element.children
         folded = tag == "details" and "open" not in attributes
-        self._stack.append(_Open(tag, content, visible, folded, depth if tag in BLOCKS else parent.block))
+        if depth > MAX_DEPTH:
+            look = look._replace(descendants=parent.look.descendants)
+        self._stack.append(_Open(tag, content, look, folded, depth if tag in BLOCKS else parent.block))
         self._depths[tag].append(depth)
 
     def end(self, tag: str) -> None:

@@ -1,47 +1,128 @@
-"""Which elements a browser shows, judged from tags, attributes and the page's own simple style rules."""
+"""Which elements a browser shows, judged from tags, attributes and the page's own style rules."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 # Elements whose content is never drawn as text.
 UNRENDERED = frozenset(
     "script style title template noscript noembed noframes iframe datalist audio video canvas rp desc metadata".split()
 )
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|opacity)\s*+:\s*+([\w.-]+)")
+# The values of `display` that put an element on lines of its own.
+BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|opacity)\s*+:\s*+([\w.-]++)[^;!]*+(!\s*+important)?")
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
+SELECTOR_PART = re.compile(r"[.#]?[\w-]++|\[[\w-]++(?:=[^\[\]]*+)?\]|[* >]")
 ZERO = re.compile(r"0*+\.?0*+")
+DESCENDANT, CHILD = " ", ">"
+# A rank is 1 for a style attribute. For a rule it is 0, then its ids, its classes, its tags and its place.
+STYLE_ATTRIBUTE_RANK = (1,)
+
+
+class _Declaration(NamedTuple):
+    """A property's value. Of several, the one that sorts last holds."""
+
+    important: bool
+    rank: tuple[int, ...]
+    place: int
+    name: str
+    value: str
+
+
+class _Selector:
+    """What a selector declares, and the `longer` selectors that start with it, by their next part."""
+
+    def __init__(self) -> None:
+        self.declared: dict[str, _Declaration] = {}
+        self.longer: dict[str, _Selector] = defaultdict(_Selector)
+
+
+class Look(NamedTuple):
+    """How an element is shown, and the selectors that its `descendants` or only its `children` may complete."""
+
+    display: str
+    visible: bool
+    descendants: frozenset[_Selector]
+    children: tuple[_Selector, ...] = ()
 
 
 class Styles:
-    """The rules of a page that select by one tag, class or id. Rules inside `@media` and the like are ignored."""
+    """A page's rules, weighed by importance, specificity and order.
+
+    Selectors may combine tags, ids, classes and attributes, of an element and of its ancestors. Those
+    with pseudo-classes or siblings are ignored, as are rules inside `@media` and the like. The `body`
+    is always shown, since pages hide it only until their scripts have run.
+    """
 
     def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in sheets:
-            enclosing = []
-            for content, brace in UP_TO_BRACE.findall(COMMENT.sub("", sheet)):
-                if brace == "{":
-                    enclosing.append(content.rpartition(";")[2])
-                elif enclosing:
-                    selectors = enclosing.pop()
-                    if not enclosing and (declared := DECLARATION.findall(content.lower())):
-                        for selector in selectors.split(","):
-                            self._rules.setdefault(selector.strip(), {}).update(declared)
-
-    def judge(self, tag: str, attributes: dict[str, str], parent_visible: bool) -> tuple[bool, bool]:
-        """Whether an element takes part in the layout at all, and whether its own text can be seen."""
-        if not attributes and not self._rules:
-            return tag not in UNRENDERED and tag != "dialog", parent_visible
+        self._root = _Selector()
+        for place, (selectors, block) in enumerate(rule for sheet in sheets for rule in _rules(sheet)):
+            if declared := {found.name: found for found in sorted(_declarations(block, ()))}:
+                for selector in selectors.split(","):
+                    self._add(selector, declared.values(), place)
+        html = self.judge("html", {}, Look("block", True, frozenset([self._root])))
+        self.body = self.judge("body", {}, html)._replace(display="block", visible=True)
+
+    def judge(self, tag: str, attributes: dict[str, str], parent: Look) -> Look:
+        """An element's look. With a `display` of "none", it takes no part in the layout."""
         closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none"} if closed else {}
-        classes = attributes.get("class", "").split()
-        by_class = [prefix + name for prefix in (".", f"{tag}.") for name in classes]
-        for selector in (tag, *by_class, f"#{attributes.get('id', '')}"):
-            style.update(self._rules.get(selector, ()))
-        style.update(DECLARATION.findall(attributes.get("style", "").lower()))
-        gone = tag in UNRENDERED or style.get("display") == "none" or ZERO.fullmatch(style.get("opacity", "1"))
-        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent_visible)
-        return not gone, visible
+        matched = list(self._matches(tag, attributes, parent)) if self._root.longer else []
+        if not matched and "style" not in attributes:
+            return Look("none" if closed or tag in UNRENDERED else "", parent.visible, parent.descendants)
+        declared = [found for selector in matched for found in selector.declared.values()]
+        declared += _declarations(attributes.get("style", ""), STYLE_ATTRIBUTE_RANK)
+        style = {"display": "none" if closed else ""} | {found.name: found.value for found in sorted(declared)}
+        gone = tag in UNRENDERED or ZERO.fullmatch(style.get("opacity", "1"))
+        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
+        inside, below = (
+            tuple(selector.longer[step] for selector in matched if step in selector.longer)
+            for step in (DESCENDANT, CHILD)
+        )
+        descendants = parent.descendants if parent.descendants.issuperset(inside) else parent.descendants.union(inside)
+        return Look("none" if gone else style["display"], visible, descendants, below)
+
+    def _add(self, written: str, declared: Iterable[_Declaration], place: int) -> None:
+        plain = CHILD.join(" ".join(step.split()) for step in re.sub("[\"']", "", written).split(CHILD))
+        parts = SELECTOR_PART.findall(plain)
+        if not parts or "".join(parts) != plain:
+            return
+        selector, marks = self._root, [part[0] for part in parts]
+        for part in parts:
+            selector = selector.longer[part.lower() if part[0].isalpha() else part]
+        rank = 0, marks.count("#"), marks.count(".") + marks.count("["), sum(map(str.isalpha, marks)), place
+        for found in declared:
+            ranked = found._replace(rank=rank)
+            selector.declared[found.name] = max(ranked, selector.declared.get(found.name, ranked))
+
+    @staticmethod
+    def _matches(tag: str, attributes: dict[str, str], parent: Look) -> Iterator[_Selector]:
+        parts = {"*", tag, f"#{attributes.get('id', '')}"}
+        parts.update(f".{name}" for name in attributes.get("class", "").split())
+        parts.update(part for name, value in attributes.items() for part in (f"[{name}]", f"[{name}={value}]"))
+        waiting = [*parent.descendants, *parent.children]
+        while waiting:
+            longer = waiting.pop().longer
+            found = [longer[part] for part in parts if part in longer]
+            waiting += found
+            yield from found
+
+
+def _rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """The selectors and the declarations of each rule that no other encloses."""
+    enclosing = []
+    for content, brace in UP_TO_BRACE.findall(COMMENT.sub("", sheet)):
+        if brace == "{":
+            enclosing.append(content.rpartition(";")[2])
+        elif enclosing:
+            selectors = enclosing.pop()
+            if not enclosing:
+                yield selectors, content
+
+
+def _declarations(block: str, rank: tuple[int, ...]) -> list[_Declaration]:
+    found = enumerate(DECLARATION.findall(block.lower()))
+    return [_Declaration(bool(important), rank, place, name, value) for place, (name, value, important) in found]

@@ -34,6 +34,29 @@ PAGES = {
         "<style>.x,#y{display:none} @media print{.z{display:none}}</style><p class='w x'>a<p id=y>b<p class=z>c",
         "c",
     ),
+    "later_rule": ("<style>.h{display:none}.s{display:block}</style><p class='s h'>a<p class='h s'>b", "a\n\nb"),
+    "specific_rule": (
+        "<style>#x{display:block} P.h.k{display:block} .h{display:none}</style>"
+        "<p class=h id=x>a<p class='k h'>b<p class=h>c",
+        "a\n\nb",
+    ),
+    "important": (
+        "<style>.h{display:none ! important;display:block} .k{display:none}</style>"
+        "<p class=h style=display:block>a<p class=k style=display:block>b",
+        "b",
+    ),
+    "ancestors": (
+        "<style>.menu ul ul, body > i, div>b{display:none}</style>"
+        "<div class=menu><ul><li>a<ul><li>b</ul></ul><b>c</b><i><b>d</b></i></div><i>e</i><ul><ul><li>f",
+        "- a\n\nd\n\n- f",
+    ),
+    "attributes": (
+        '<style>[data-x], p[lang="de"]{display:none}</style><p data-x=1>a<p lang=de>b<p lang=en>c',
+        "c",
+    ),
+    "other_selectors": ("<style>p:hover, p + p, p::after, [id^=x], , >p{display:none}</style><p>a<p id=x>b", "a\n\nb"),
+    "hidden_body": ("<style>html, body{visibility:hidden; display:none}</style><body>a", "a"),
+    "styled_blocks": ("<style>i{display:flex}</style>a<b style='display: block'>b</b><i>c</i>d<u>e", "a\nb\nc\nde"),
     "details": ("<details><summary>a</summary>b<p>c</details><details open>d</details>", "a\nd"),
     "characters": ("1 < 2&nbsp;&amp; caf&eacute; &#x41;<a title='>'>!</a><p class=", "1 < 2 & café A!"),
     "self_closing": ("<svg><title/><path/><desc>a</desc></svg>b<div hidden/>c", "b"),
@@ -64,6 +87,12 @@ def test_very_deep_or_long_markup_keeps_all_its_text(opening):
     assert (text.count("x"), text.count("y")) == (repeats, 0)
 
 
+def test_thousands_of_rules_on_as_many_ancestors():
+    rules = "".join(f".c{number} b{{display:none}}" for number in range(5000))
+    nested = "".join(f"<i class=c{number}>x<b>y</b>" for number in range(5000))
+    assert text_of(f"<style>{rules}</style>{nested}") == "x" * 5000
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     page = "<title> A &amp;\nB </title><p>Text"
     pages = with_clashes(frame(spark, [(1, page), (1, page), (None, None), (2, "")], "page_id", "html"), "TEXT")
