@@ -54,6 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains shrink geometrically and the links never grow in number.
+    A node's links are never gathered: only their minimum is, and is joined back as a `Lookup`.
     """
     signature = None
     while True:
@@ -66,15 +67,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its low end to that end's smallest neighbour."""
-    smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return links.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return _with_smallest(links, "low").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    placed = links.withColumn("smallest", F.min("low").over(Window.partitionBy("high")))
     other_end = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return placed.select(other_end.alias("high"), F.col("smallest").alias("low")).distinct()
+    return _with_smallest(links, "high").select(other_end.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _with_smallest(links: DataFrame, end: str) -> DataFrame:
+    """Add the `smallest` neighbour below one end of each link, or null if that end has none."""
+    smallest = links.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+    return links.join(Lookup(smallest).side, end, "left")
 
 
 def article_families(purchases: DataFrame, partners: DataFrame, min_shared: int = 2) -> DataFrame:
