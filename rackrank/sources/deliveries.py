@@ -11,6 +11,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,7 @@ from rackrank.errors import InputError
 from rackrank.functions import parsing
 from rackrank.functions.literals import small_frame
 from rackrank.operators.distribution import union_all
-from rackrank.sources.files import Location
+from rackrank.sources.files import Location, is_damaged
 from rackrank.sources.records import UNSPLIT_RECORD, read_records
 from rackrank.sources.tables import conform
 
@@ -152,6 +154,17 @@ def read_any_files(spark: SparkSession, files: Sequence[str], feed: Feed) -> Dat
     return union_all([declared, *parts])
 
 
+def read_despite_damage(spark: SparkSession, files: Sequence[str], feed: Feed) -> DataFrame:
+    """Like `read_any_files`, but test each file first. One that fails to decompress is one broken record, its path."""
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        damaged = set(compress(files, pool.map(partial(is_damaged, spark), files)))
+    sound = read_any_files(spark, [file for file in files if file not in damaged], feed)
+    if not damaged:
+        return sound
+    listed = spark.read.format("binaryFile").load(sorted(damaged))
+    return union_all([sound, listed.select("path", "_metadata.file_name").toDF(BROKEN_RECORD, SOURCE_FILE)])
+
+
 def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     """Group CSV files by their columns, since Spark binds a schema by position. Only headers are read."""
     layouts = defaultdict(list)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 MAX_LINE_BYTES = 1 << 14
+# The Java packages that decompress files.
+DECOMPRESSORS = ("org.apache.hadoop.io.compress.", "java.util.zip.")
 
 
 class Location:
@@ -88,6 +91,27 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
 
+def is_decompression_failure(error: Py4JJavaError) -> bool:
+    """Whether a read failed on a file's content, so that trying again cannot help, rather than on its storage."""
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    frames = cause.getStackTrace()
+    return len(frames) > 0 and frames[0].getClassName().startswith(DECOMPRESSORS)
+
+
+def is_damaged(spark: SparkSession, path: str) -> bool:
+    """Whether a text file fails to decompress. Executors read it to its end; any other failure is raised."""
+    try:
+        Location(spark, path).first_line()
+        spark.read.text(path).count()
+    except Py4JJavaError as error:
+        if is_decompression_failure(error):
+            return True
+        raise
+    return False
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short text that changes when any file below the paths is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackrank.operators import validation
 from rackrank.sources import deliveries, tables
 from rackrank.sources.deliveries import SOURCE_FILE, TRANSACTIONS_FEED
-from rackrank.sources.files import Location, OwnFolder
+from rackrank.sources.files import Location, OwnFolder, is_decompression_failure
 from rackrank.sources.store import MAIN
 from rackrank.streaming.runtime import launch, watch
 
@@ -29,8 +30,9 @@ class LiveIngest:
     """A typed purchase log and its quarantine, as one Parquet folder partitioned by batch and `status`.
 
     Each batch of files goes through the batch reader, so every file is bound by its own header. A file
-    that lacks a column is quarantined whole. A batch is written aside and appears by one rename, which
-    must be atomic as it must for the stream's own offsets. A batch that is already there is skipped.
+    that lacks a column is quarantined whole. Of one that fails to decompress no row is taken, and its
+    path is quarantined instead. A batch is written aside and appears by one rename, which must be
+    atomic as it must for the stream's own offsets. A batch that is already there is skipped.
     """
 
     def __init__(self, arrivals: DataFrame, target: str):
@@ -61,16 +63,28 @@ class LiveIngest:
         )
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        root = Location(self._spark, self._target)
-        published = root / f"{MAIN}/{tables.LIVE_BATCH}={batch_id}"
+        published = Location(self._spark, self._target) / f"{MAIN}/{tables.LIVE_BATCH}={batch_id}"
         if published.exists():
             return
-        if SOURCE_FILE not in batch.columns:
-            batch = deliveries.read_any_files(self._spark, [row.path for row in batch.collect()], TRANSACTIONS_FEED)
-        draft = OwnFolder(root, "_draft")
-        ordered = _with_status(batch).sortWithinPartitions("status", "t_dat")
-        ordered.write.partitionBy("status").parquet(str(draft))
-        draft.move_to(published)
+        if SOURCE_FILE in batch.columns:
+            self._write(batch, published)
+            return
+        files = [row.path for row in batch.collect()]
+        try:
+            self._write(deliveries.read_any_files(self._spark, files, TRANSACTIONS_FEED), published)
+        except Py4JJavaError as error:
+            if not is_decompression_failure(error):
+                raise
+            self._write(deliveries.read_despite_damage(self._spark, files, TRANSACTIONS_FEED), published)
+
+    def _write(self, delivery: DataFrame, published: Location) -> None:
+        draft = OwnFolder(Location(self._spark, self._target), "_draft")
+        ordered = _with_status(delivery).sortWithinPartitions("status", "t_dat")
+        try:
+            ordered.write.partitionBy("status").parquet(str(draft))
+            draft.move_to(published)
+        finally:
+            draft.remove()
 
     def _stored(self) -> DataFrame:
         if rows := tables.live_rows(self._spark, self._target):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import date
 
@@ -149,3 +150,19 @@ def test_each_file_is_bound_by_its_own_header_and_a_bad_one_is_quarantined(spark
     job.start().awaitTermination()
     assert_rows(job.log().select("article_id", "price", "till"), [(7, 2.0, "K"), (8, 3.0, None)])
     assert_rows(job.quarantine().select("source_file", "broken_record"), [("lacking.csv", '2020-01-09,"x"')])
+
+
+@pytest.mark.parametrize("damage", ["start", "end", "checksum"])
+def test_a_file_that_fails_to_decompress_is_quarantined_and_its_batch_is_kept(spark, target, tmp_path, damage):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = "".join(f"2020-01-10,{shops.long_id(number)},{number},3,2\n" for number in range(1, 20_001))
+    packed = gzip.compress(f"{HEADER}\n{rows}".encode())
+    # The damage is made up for the test.
+    damaged = {"start": b"never compressed", "end": packed[:-1000], "checksum": packed[:-8] + bytes(8)}
+    (inbox / "damaged.csv.gz").write_bytes(damaged[damage])
+    (inbox / "sound.csv.gz").write_bytes(packed)
+    job = LiveIngest(delivery_stream(spark, str(inbox)), target)
+    job.start().awaitTermination()
+    stored = job.files().select("source_file", "accepted", "rejected")
+    assert_rows(stored, [("damaged.csv.gz", 0, 1), ("sound.csv.gz", 20_000, 0)])
