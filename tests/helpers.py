@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import numpy as np
@@ -96,6 +98,33 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once during every job, as when executors are lost.
+
+    Fails unless that made it run some stage again.
+    """
+    status = spark.sparkContext.statusTracker()
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    struck, stages, ended = set(), set(), Event()
+
+    def strike() -> None:
+        while not ended.wait(0.01):
+            stages.update(status.getActiveStageIds())
+            if jobs := set(status.getActiveJobsIds()) - struck:
+                struck.update(jobs)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            ended.set()
+        striking.result()
+    assert any(stage and stage.currentAttemptId > 0 for stage in map(status.getStageInfo, stages))
+
+
 def reached_leaves(nodes: Sequence[Node], table: pd.DataFrame) -> list[tuple[Node, np.ndarray]]:
     """Walk one tree by its node table: each leaf with the row numbers that end in it."""
     numbered = {node.node: node for node in nodes}
