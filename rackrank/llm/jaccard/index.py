@@ -40,7 +40,8 @@ def possible_partners(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     sets = profiles.groupBy("digest").agg(F.min("node").alias("node"), F.first("signatures").alias("signatures"))
     bands = sets.select("node", F.posexplode("signatures").alias("slot", "signatures"))
     shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = repeated_keys(bands, _signatures_by_holder, int(SLOTS * shingles * (1 / similarity.fraction - 1)))
+    signatures = int(SLOTS * shingles * (1 / similarity.fraction - 1))
+    shared = repeated_keys(bands, ["node", "slot"], _signatures_by_holder, signatures)
     counts = shared.groupBy("holder").count().select(_node(), _slot(), "count")
     enough = counts.join(profiles, "node").filter(F.col("count") >= F.col("min_equal")[F.col("slot")])
     return enough.groupBy("node", *KEY, "n_shingles").agg(F.collect_list("slot").alias("slots"))

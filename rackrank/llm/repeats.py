@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,17 +23,24 @@ RECORDS_IN_MEMORY = 1 << 19
 Emitter = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def repeated_keys(rows: DataFrame, emit: Emitter, expected: int) -> DataFrame:
+def repeated_keys(rows: DataFrame, order: Sequence[str], emit: Emitter, expected: int) -> DataFrame:
     """`key`, `holder`: who holds each key that is emitted more than once. `expected` sizes the buckets.
 
     Records cross the shuffle packed into one binary value per bucket. A task that meets a key
     several times already knows the answer: it sends one record to the key's bucket and scatters
     the others, so a key that every row holds burdens no bucket.
+
+    Which record goes where depends on the order of a task's rows, so they are first sorted by the
+    columns in `order`, which must tell different rows apart. A task that is run again after its
+    executor was lost then fills every bucket as it did before.
     """
-    ship_package(rows.sparkSession)
     buckets = max(task_count(rows.sparkSession), math.ceil(expected / RECORDS_IN_MEMORY))
-    packed = rows.mapInArrow(partial(_pack, emit, buckets), "bucket long, records binary")
-    return map_shards(packed, F.col("bucket"), _keep_repeated, "key long, holder long")
+    return map_shards(_blocks(rows, order, emit, buckets), F.col("bucket"), _keep_repeated, "key long, holder long")
+
+
+def _blocks(rows: DataFrame, order: Sequence[str], emit: Emitter, buckets: int) -> DataFrame:
+    ship_package(rows.sparkSession)
+    return rows.sortWithinPartitions(*order).mapInArrow(partial(_pack, emit, buckets), "bucket long, records binary")
 
 
 def _pack(emit: Emitter, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

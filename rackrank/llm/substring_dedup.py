@@ -81,7 +81,7 @@ def _route_passages(work: Workspace, docs: DataFrame, window: int, max_sections:
     texts = keyed_texts(docs).select(*KEY, "text", F.shiftright(F.xxhash64(*KEY), SECTION_BITS).alias("owner"))
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     anchors = 2 * words // (window - _anchor_words(window) + 2)
-    shared = work.store("anchors", repeated_keys(texts, partial(_anchors_by_section, window), anchors))
+    shared = work.store("anchors", repeated_keys(texts, KEY, partial(_anchors_by_section, window), anchors))
     home = F.when(F.count("*") <= max_sections, F.min("holder")).otherwise(F.col("key"))
     homes = work.store("homes", shared.groupBy("key").agg(home.alias("home")))
     by_owner = shared.join(homes, "key").groupBy(F.shiftright("holder", SECTION_BITS).alias("owner"))
