@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rackrank.functions.literals import report_frame
 from rackrank.models.propensity import Propensity
 from rackrank.models.ranker import Ranker
+from rackrank.operators import monitoring
 from rackrank.operators.timeline import PAIR
 from rackrank.plans import experiments, serving, training
 from rackrank.plans.progress import Progress, Report
@@ -117,6 +118,22 @@ def all_customer_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.score_population(spark, bench.lists_path, bench.paths.purchases, bench.paths.customers)
 
 
+def list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each customer's top 12 changes from the held-out week to the coming one, under the same ranker."""
+    bench, coming = Workbench(spark, data_dir), scratch_folder(spark, "coming-lists")
+    bench.progress.once("lists", bench.recommend)
+    serving.recommend(spark, bench.paths, bench.model_path, bench.paths.customers, coming)
+    return monitoring.list_churn(Store(spark, bench.lists_path).read(), Store(spark, coming).read())
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the range that is selling the stored lists show, and how concentrated their places are."""
+    bench, data = Workbench(spark, data_dir), DataFolder(spark, data_dir)
+    bench.progress.once("lists", bench.recommend)
+    selling = monitoring.selling_articles(data.split().history, data.articles())
+    return monitoring.catalogue_coverage(Store(spark, bench.lists_path).read(), selling)
+
+
 def next_week_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming week's 12 articles for every listed customer, as exported under the original ids."""
     bench, target = Workbench(spark, data_dir).trained(), scratch_folder(spark, "submission")

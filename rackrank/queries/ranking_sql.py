@@ -1,5 +1,12 @@
-"""The ranker's training table, in SQL. Results that depend on a fitted model have none."""
+"""The ranker's training table and the articles that are selling, in SQL. Results that depend on a fitted model have none."""
 
 from rackrank.queries.features_sql import INTERACTIONS
 
 TRAINING_TABLE = f"WITH {INTERACTIONS} SELECT * FROM training"
+
+SELLING_ARTICLES = """
+WITH numbered AS (SELECT article_id, (t_dat - min(t_dat) OVER ()) // 7 AS week FROM purchases),
+history AS (FROM numbered WHERE week < (SELECT max(week) FROM numbered))
+SELECT DISTINCT article_id FROM history SEMI JOIN articles USING (article_id)
+WHERE week > (SELECT max(week) FROM history) - 4
+"""

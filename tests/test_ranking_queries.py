@@ -11,7 +11,7 @@ import pytest
 
 from rackrank.models.trees import Node
 from rackrank.operators.features import MODEL_INPUTS
-from rackrank.queries import evaluation_sql, features_sql, maintenance_sql, ranking, timeline_sql
+from rackrank.queries import evaluation_sql, features_sql, maintenance_sql, ranking, ranking_sql, timeline_sql
 from rackrank.queries.listing import all_queries
 from tests import shops
 from tests.helpers import database, reached_leaves, rows_of, sql_rows
@@ -103,6 +103,23 @@ def test_customers_without_history_share_one_list(result, sample_dir):
     assert len(lists[~lists.customer_id.isin(known)].drop_duplicates(["rank", "article_id"])) == 12
 
 
+def test_churn_accounts_for_every_place_of_both_weeks(result):
+    churn = result("list_churn")
+    assert sorted(churn.customer_id) == sorted(result("recommend_all").customer_id.unique())
+    assert set(churn.kept + churn.added) == set(churn.kept + churn.dropped) == {12}
+    assert 0 < churn.churn.mean() < 1
+
+
+def test_coverage_follows_from_the_lists(result, sample_dir):
+    selling = database(sample_dir).execute(ranking_sql.SELLING_ARTICLES).df().article_id
+    lists = result("recommend_all")
+    places = lists.article_id.value_counts().reindex(selling, fill_value=0).to_numpy()
+    total, shown = places.sum(), places > 0
+    gini = np.abs(places[:, None] - places).mean() / (2 * places.mean())
+    expected = [len(places), shown.sum(), total, len(lists) - total, shown.mean(), gini, total**2 / (places**2).sum()]
+    assert result("catalogue_coverage").iloc[0].tolist() == pytest.approx(expected)
+
+
 def test_the_population_score(result, baseline, map_of):
     report = result("all_customer_map").iloc[0]
     assert report.map_buyers == pytest.approx(map_of(result("recommend_all"))) and report.map_buyers > baseline
