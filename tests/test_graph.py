@@ -11,7 +11,11 @@ import pytest
 from rackrank.functions.literals import small_frame
 from rackrank.operators import graph
 from rackrank.queries import retrieval, retrieval_sql
-from tests.helpers import assert_rows, rows_of, sql_rows
+from rackrank.sources.scratch import materialize
+from tests.helpers import assert_rows, final_plan, rows_of, session_settings, sql_rows
+
+# Node 0, written so that the optimizer cannot treat it as a constant and drop the join.
+HUB = "id div 50000"
 
 
 def test_a_walk_by_hand(spark):
@@ -47,3 +51,15 @@ def test_components_of_long_chains_rings_and_stars(spark):
     )
     members = [sorted({node for link in links for node in link}) for links in components]
     assert_rows(graph.connected_components(links), [(node, first) for first, *rest in members for node in rest])
+
+
+@pytest.mark.parametrize(("step", "ends"), [(graph._small_star, (HUB, "-id")), (graph._large_star, ("id", HUB))])
+def test_the_links_of_a_hub_are_split_over_tasks(spark, no_broadcasts, step, ends):
+    links = materialize(spark.range(1, 50_000, 1, 4).selectExpr(*ends).toDF("high", "low"))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, small_tasks):
+        plan = final_plan(step(links))
+    assert "skew=true" in plan and "Window" not in plan
