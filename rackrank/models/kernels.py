@@ -15,8 +15,7 @@ from typing import TypedDict
 import numpy as np
 import pyarrow as pa
 
-LEVELS = 6
-SLOTS = 1 << LEVELS
+SLOTS = 64
 # A block takes whole groups until it has this many rows; its last group may be of any size.
 BLOCK_ROWS = 64_000
 CELLS_IN_CACHE = 1 << 14
@@ -54,12 +53,12 @@ class Pass(TypedDict):
     """What one pass over the blocks needs to know.
 
     `routes` covers two runs of trees: the finished ones whose `values` the stored scores still lack,
-    and the `growing` ones, each given by the ascending slots of its leaves and the inputs drawn for it.
+    and the `growing` ones, each given by its number of leaves and the inputs drawn for it.
     """
 
     routes: np.ndarray
     values: np.ndarray
-    growing: list[tuple[list[int], np.ndarray]]
+    growing: list[tuple[int, np.ndarray]]
     truncation: int
 
 
@@ -241,9 +240,8 @@ def summarize(work: Pass, block: Block) -> Histograms:
     scores = add_trees(finished, work["values"], block)["scores"]
     gradients = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
     histograms = []
-    for slots, (leaf_slots, drawn) in zip(_block_leaves(block, growing), work["growing"]):
-        leaves = np.searchsorted(leaf_slots, np.arange(SLOTS)).take(slots)
-        sums = np.empty((3, len(growing), len(leaf_slots), growing.shape[1]))
+    for slots, (width, drawn) in zip(_block_leaves(block, growing), work["growing"]):
+        leaves, sums = slots.astype(np.intp), np.empty((3, len(growing), width, growing.shape[1]))
         for bundle in block["bundles"]:
             _add_up(sums, bundle, drawn, leaves, gradients)
         histograms.append(sums[:, drawn])

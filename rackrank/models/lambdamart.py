@@ -120,7 +120,7 @@ class _ScoredBlocks:
         work = kernels.Pass(
             routes=stack_routes([*self._unstored, *growing]),
             values=stack_values(self._unstored),
-            growing=[(tree.leaf_slots, tree.drawn) for tree in growing],
+            growing=[(tree.leaves, tree.drawn) for tree in growing],
             truncation=self._settings.truncation,
         )
         per_block = self._cached[-1].map(partial(kernels.summarize, work))

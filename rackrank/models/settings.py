@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from rackrank.models.kernels import LEVELS, SLOTS
+from rackrank.models.kernels import SLOTS
 
 
 @dataclass(frozen=True)
@@ -13,6 +13,8 @@ class RankerSettings:
 
     trees, learning_rate: the number of trees, and the share of each Newton step that is taken.
     max_leaves, max_depth: the size of a tree, which grows a level at a time, best splits first.
+    splits_per_pass: the most leaves that a tree splits in each of its `max_depth` passes; by default,
+        all that gain. With 1 and a `max_depth` of `max_leaves - 1`, it grows leaf by leaf to any depth.
     min_leaf_rows: the fewest training rows that a leaf may hold.
     input_share, seed: the share of the inputs that is drawn for each tree. Rows are never sampled.
     leaf_penalty: the L2 penalty on leaf values, which keeps leaves with few purchases near zero.
@@ -27,6 +29,7 @@ class RankerSettings:
     learning_rate: float = 0.05
     max_leaves: int = 63
     max_depth: int = 6
+    splits_per_pass: int = SLOTS
     min_leaf_rows: int = 50
     input_share: float = 0.8
     seed: int = 42
@@ -40,7 +43,8 @@ class RankerSettings:
             "trees must be at least 1": self.trees >= 1,
             "learning_rate must be positive": self.learning_rate > 0,
             f"max_leaves must lie in 2 to {SLOTS}": 2 <= self.max_leaves <= SLOTS,
-            f"max_depth must lie in 1 to {LEVELS}": 1 <= self.max_depth <= LEVELS,
+            "max_depth must be at least 1": self.max_depth >= 1,
+            "splits_per_pass must be at least 1": self.splits_per_pass >= 1,
             "min_leaf_rows must be at least 1": self.min_leaf_rows >= 1,
             "input_share must be above 0 and at most 1": 0 < self.input_share <= 1,
             "leaf_penalty must be positive": self.leaf_penalty > 0,

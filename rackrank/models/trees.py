@@ -13,6 +13,7 @@ from rackrank.models.settings import RankerSettings
 # The threshold of a split that only tells present values from missing ones.
 ABOVE_ALL_VALUES = 1e300
 MIN_GAIN = 1e-12
+ALL_SLOTS = (1 << SLOTS) - 1
 
 
 class Node(NamedTuple):
@@ -48,10 +49,15 @@ class Tree:
     """A tree in the slot form that tasks evaluate."""
 
     def __init__(self, inputs: int, bins: int):
-        self.routes = np.full((inputs, bins), np.iinfo(np.uint64).max, np.uint64)
+        self.routes = np.full((inputs, bins), ALL_SLOTS, np.uint64)
         self.values = np.zeros(SLOTS)
         self.branches: list[Branch] = []
 
+    @property
+    def leaves(self) -> int:
+        """How many slots, from the left, hold a leaf."""
+        return len(self.branches) + 1
+
     def add(self, branch: Branch) -> None:
         """Close the branch's left slots to all codes that go right."""
         others = ~np.uint64((1 << branch.right_slot) - (1 << branch.left_slot))
@@ -80,7 +86,7 @@ class Tree:
 
 
 class GrowingTree(Tree):
-    """A tree that gains one level per pass and may split only on the inputs `drawn` for it."""
+    """A tree that gains at most one level per pass and may split only on the inputs `drawn` for it."""
 
     def __init__(self, inputs: int, settings: RankerSettings, random: np.random.Generator):
         super().__init__(inputs, settings.bins)
@@ -88,33 +94,39 @@ class GrowingTree(Tree):
         self.drawn = np.sort(random.choice(inputs, settings.inputs_per_tree(inputs), replace=False))
         self.depth = 0
 
-    @property
-    def leaf_slots(self) -> list[int]:
-        """The first slot of each current leaf, from left to right."""
-        return sorted([0, *(branch.right_slot for branch in self.branches)])
-
     def grow(self, histogram: np.ndarray) -> None:
-        """Split the leaves that gain most, as far as `max_leaves` allows, and give every leaf its Newton step.
+        """Split the leaves that gain most, as far as the settings allow, and give every leaf its Newton step.
 
         `histogram` holds pull, curvature and rows as [statistic, drawn input, leaf, code]. A leaf
-        that stays whole keeps its first slot and may still be split at a later level.
+        that stays whole may still be split in a later pass.
         """
         gains = self._gains(histogram).swapaxes(0, 1)
         flat = gains.reshape(len(gains), -1)
         best, choices = flat.max(axis=1), np.stack(np.unravel_index(flat.argmax(axis=1), gains.shape[1:]), axis=1)
-        room = self.settings.max_leaves - 1 - len(self.branches)
-        slots, half = self.leaf_slots, SLOTS >> (self.depth + 1)
+        room = min(self.settings.max_leaves - self.leaves, self.settings.splits_per_pass)
+        chosen = np.argsort(-best, kind="stable")[: min(room, (best > MIN_GAIN).sum())]
+        slots = self._make_room(chosen)
         totals = np.zeros((len(histogram), SLOTS))
         totals[:, slots] = histogram[:, 0].sum(axis=-1)
-        for leaf in np.argsort(-best, kind="stable")[: min(room, (best > MIN_GAIN).sum())].tolist():
+        for leaf in chosen.tolist():
             drawn, code, missing_left = choices[leaf].tolist()
-            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slots[leaf], slots[leaf] + half))
+            self.add(Branch(int(self.drawn[drawn]), code + 1, bool(missing_left), slots[leaf], slots[leaf] + 1))
             left = histogram[:, drawn, leaf, 1 - missing_left : code + 2].sum(axis=-1)
-            totals[:, slots[leaf] + half] = totals[:, slots[leaf]] - left
+            totals[:, slots[leaf] + 1] = totals[:, slots[leaf]] - left
             totals[:, slots[leaf]] = left
         self.values = exact(self.settings.learning_rate * totals[0] / (totals[1] + self.settings.leaf_penalty))
         self.depth += 1
 
+    def _make_room(self, chosen: np.ndarray) -> list[int]:
+        """Free the slot to the right of each chosen leaf, and return every leaf's new slot."""
+        old = np.arange(self.leaves)
+        slots = (old + np.sort(chosen).searchsorted(old)).tolist()
+        branches, self.branches = self.branches, []
+        self.routes.fill(ALL_SLOTS)
+        for branch in branches:
+            self.add(branch._replace(left_slot=slots[branch.left_slot], right_slot=slots[branch.right_slot]))
+        return slots
+
     def _gains(self, histogram: np.ndarray) -> np.ndarray:
         """The loss that each split saves, as [drawn input, leaf, last left code - 1, missing go left]."""
         present = histogram[..., 1:].cumsum(axis=-1)

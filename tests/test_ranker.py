@@ -190,6 +190,32 @@ def test_without_a_lag_training_equals_a_plain_boosting_loop(table):
     assert np.allclose(rows.score, scores, atol=1e-5)
 
 
+def test_one_split_per_pass_grows_leaf_by_leaf_to_any_depth(table):
+    settings = replace(SMALL, trees=1, max_leaves=24, max_depth=23, splits_per_pass=1, input_share=1.0)
+    coarse = table.withColumn("noise", F.round(F.col("noise") * 2))
+    fitted = fit_ranker(coarse, settings, ["signal", "noise"])
+    rows = fitted.score(coarse).orderBy("customer_id", F.xxhash64("customer_id", "article_id")).toPandas()
+    sizes, bought = rows.groupby("customer_id").size().to_numpy(), rows.label.to_numpy() == 1
+    pull, curvature = kernels.lambda_gradients(np.zeros(len(rows)), bought, sizes, settings.truncation)
+    lefts = [(rows[name] <= cut).to_numpy() for name in ("signal", "noise") for cut in sorted(set(rows[name]))]
+
+    def step(side):
+        return pull[side].sum() / (curvature[side].sum() + settings.leaf_penalty)
+
+    def gain(parts):
+        left, right, whole = (step(side) * pull[side].sum() for side in (*parts, parts[0] | parts[1]))
+        return left + right - whole
+
+    leaf_of, depth = np.zeros((2, len(rows)), int)
+    for new in range(1, settings.max_leaves):
+        splits = [((leaf_of == leaf) & left, (leaf_of == leaf) & ~left) for leaf in range(new) for left in lefts]
+        left, right = max((parts for parts in splits if min(map(np.sum, parts)) >= settings.min_leaf_rows), key=gain)
+        leaf_of[right] = new
+        depth[left | right] += 1
+    assert depth.max() > 6
+    assert np.allclose(rows.score, [settings.learning_rate * step(leaf_of == leaf) for leaf in leaf_of], atol=1e-5)
+
+
 def test_a_lag_comes_close_to_growing_one_tree_after_another(table, ranker):
     one_by_one = fit_ranker(table, replace(SMALL, split_lag=0), INPUTS)
     both = ranker.score(one_by_one.score(table).withColumnRenamed("score", "plain"))
