@@ -114,6 +114,12 @@ def list_segments(similarity: Similarity, sets: pa.RecordBatch) -> pa.RecordBatc
     )
 
 
+def list_shingles(similarity: Similarity, sets: pa.RecordBatch) -> pa.Array:
+    """Each text's distinct shingle hashes."""
+    contents = _shingle_sets(sets["text"], similarity.shingle_words)
+    return pa.array([shingles.view(np.int64) for shingles in contents], pa.list_(pa.int64()))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, ascending. Fewer words than `width` make one shingle."""
     words = Words(pc.ascii_lower(texts))

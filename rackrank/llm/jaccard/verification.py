@@ -1,14 +1,18 @@
 """Verifying the index's candidates on the words themselves, without listing the pairs of a group.
 
 First every set is compared with one centre, the most typical set on the lists that it probes. That
-settles a group of near copies with one comparison each, however large it is. Then the sets are put
-into tiles of bounded size, and each visits, as a guest, the tiles with an entry on one of its lists,
-unless a common centre links them already. Every candidate pair is thus verified or known to be
-connected, and a task reports only the links that connect something new.
+settles a group of near copies with one comparison each, however large it is. Where a crowd of sets
+fails to link with its centre, as a second edition of a common text does, it chooses new centres
+among its own members.
+
+Then the sets are put into tiles of bounded size, and each visits, as a guest, the tiles with an entry
+on one of its lists, unless a common centre links them already or their whole group shares too little
+with it. Every candidate pair is thus decided, and a task reports only the links that connect something new.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Hashable, Iterable
 from functools import partial
 
@@ -17,13 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.llm.jaccard.segments import Similarity
+from rackrank.llm.jaccard.segments import Similarity, list_shingles
+from rackrank.llm.tasks import per_text
 from rackrank.llm.workspace import Workspace
-from rackrank.operators.distribution import Lookup, spread
+from rackrank.operators.distribution import Lookup, spread, union_all
 
 # A tile, or a party of its guests, weighs about this much. A set weighs its shingles plus a fixed amount.
 TILE_WEIGHT = 200_000
 SET_WEIGHT = 200
+# Crowds choose new centres again only if that last shrank them by this share. Tiles verify whatever is left.
+MIN_PROGRESS = 0.05
+STAR_BYTES = 64
 LINK = pa.struct({"guest": pa.int64(), "host": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -32,19 +40,18 @@ def connecting_links(work: Workspace, sets: DataFrame, similarity: Similarity, t
 
     `sets` has each node's `text`, `n_shingles`, `probes`, `entries` and how `typical` it is.
     """
-    verify = partial(_verify_visits, sets, partial(_compare, similarity, False), tile_weight)
-    centres = work.store("centres", _centres(work, sets))
-    followers = centres.filter(F.col("node") != F.col("centre")).withColumnRenamed("centre", "tile")
-    spokes = work.store("spokes", verify(followers.select("tile", F.col("tile").alias("node")).distinct(), followers))
-    loose = F.col("host").isNull() & (F.col("node") != F.col("centre"))
-    stars = centres.join(spokes.withColumnRenamed("guest", "node"), "node", "left").withColumn("loose", loose)
-    return _undirected(spokes.unionByName(verify(*_hosts_and_guests(work, sets, stars, tile_weight))))
+    compared = _choose_centres(work, sets, similarity, tile_weight)
+    spokes = compared.filter(~F.col("star.loose") & (F.col("node") != F.col("centre")))
+    stars = compared.groupBy("node", "n_shingles").agg(F.max_by("star", "round").alias("star"))
+    hosts, guests = _hosts_and_guests(work, sets, stars, similarity, tile_weight)
+    others = _verify_visits(sets, partial(_compare, similarity, False), tile_weight, hosts, guests)
+    return _undirected(others.union(spokes.select("node", "centre", "jaccard")))
 
 
 def every_link(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """`high`, `low`, `jaccard`: all pairs of similar nodes, including those that other links connect already."""
-    stars = work.store("centres", _centres(work, sets)).withColumn("loose", F.lit(True))
-    hosts, guests = _hosts_and_guests(work, sets, stars, tile_weight)
+    stars = work.store("centres", _centres(work, sets)).withColumn("star", _star(F.lit(True)))
+    hosts, guests = _hosts_and_guests(work, sets, stars, similarity, tile_weight)
     return _undirected(_verify_visits(sets, partial(_compare, similarity, True), tile_weight, hosts, guests))
 
 
@@ -53,16 +60,32 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.select(*ends, "jaccard").distinct()
 
 
-def _hosts_and_guests(
-    work: Workspace, sets: DataFrame, stars: DataFrame, tile_weight: int
-) -> tuple[DataFrame, DataFrame]:
-    """Seat the nodes in tiles, by `centre` and by whether they are still `loose` from it, and plan the visits."""
-    members = stars.select("node", "n_shingles", F.struct("loose", "centre").alias("star"))
-    tile = F.struct("star", _part().alias("part")).alias("tile")
-    tiles = members.join(_heavy(members, "star", tile_weight), "star", "left").select("node", tile)
-    seated = work.store("tiles", tiles.join(sets.drop("text"), "node"))
-    visits = work.store("visits", _visits(work, seated))
-    return seated.select("tile", "node").join(visits, "tile", "left_semi"), visits
+def _star(loose: Column) -> Column:
+    """A node's `centre`, and whether it is still `loose` from it."""
+    return F.struct(loose.alias("loose"), "centre")
+
+
+def _choose_centres(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """Every comparison of a node with a centre, with its `round` and the `star` in which it left the node."""
+    rounds, waiting, star = [], math.inf, _star(F.col("jaccard") < float(similarity.fraction))
+    while True:
+        compared = _compare_with_centres(work, sets, similarity, tile_weight).withColumn("star", star)
+        rounds.append(compared.withColumn("round", F.lit(len(rounds))))
+        crowded = compared.join(_heavy(compared.filter("star.loose"), "star", tile_weight), "star", "left_semi")
+        left = crowded.count()
+        if not 0 < left < (1 - MIN_PROGRESS) * waiting:
+            return union_all(rounds)
+        sets, waiting = work.store("crowds", sets.join(crowded, "node", "left_semi")), left
+
+
+def _compare_with_centres(work: Workspace, sets: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """Each node's `centre`, which may be the node itself, and their `jaccard`."""
+    centres = work.store("centres", _centres(work, sets))
+    followers = centres.filter(F.col("node") != F.col("centre")).withColumnRenamed("centre", "tile")
+    followed = followers.select("tile", F.col("tile").alias("node")).distinct()
+    measured = _verify_visits(sets, partial(_measure, similarity), tile_weight, followed, followers)
+    compared = centres.join(measured.select(F.col("guest").alias("node"), "jaccard"), "node", "left")
+    return work.store("compared", compared.fillna({"jaccard": 1.0}))
 
 
 def _centres(work: Workspace, sets: DataFrame) -> DataFrame:
@@ -71,22 +94,65 @@ def _centres(work: Workspace, sets: DataFrame) -> DataFrame:
     leaders = work.store("leaders", entries.groupBy("list").agg(F.max("standing").alias("leader")))
     probes = sets.select("node", "n_shingles", standing, F.explode("probes").alias("list"))
     centre = F.max(F.greatest("leader", "standing"))["node"].alias("centre")
-    return probes.join(leaders, "list").groupBy("node", "n_shingles").agg(centre)
+    return probes.join(leaders, "list", "left").groupBy("node", "n_shingles").agg(centre)
+
+
+def _hosts_and_guests(
+    work: Workspace, sets: DataFrame, stars: DataFrame, similarity: Similarity, tile_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Seat the nodes in tiles, each within one `star`, and plan the visits."""
+    tile = F.struct("star", _part().alias("part")).alias("tile")
+    tiles = stars.join(_heavy(stars, "star", tile_weight), "star", "left").select("node", tile)
+    seated = work.store("tiles", tiles.join(sets.drop("text"), "node"))
+    visits = work.store("visits", _visits(work, sets.select("node", "text"), seated, similarity))
+    return seated.select("tile", "node").join(visits, "tile", "left_semi"), visits
+
 
+def _visits(work: Workspace, texts: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles that each node must visit. Similar sets find each other, so only the later tile's set travels.
 
-def _visits(work: Workspace, seated: DataFrame) -> DataFrame:
-    """The tiles that each node must visit. Similar sets find each other, so only the later tile's set travels."""
-    postings = work.store("postings", seated.select("tile", F.explode("entries").alias("list")).distinct())
+    Probes meet whole stars first, and only then the tiles of those that are still in question.
+    """
+    postings = work.store("postings", seated.select("tile.*", F.explode("entries").alias("list")).distinct())
     probes = seated.select("node", "n_shingles", F.col("tile").alias("own"), F.explode("probes").alias("list"))
-    connected = (F.col("own.star") == F.col("tile.star")) & ~F.col("own.star.loose")
-    open_pairs = probes.join(postings, "list").filter((F.col("own") >= F.col("tile")) & ~connected)
-    return open_pairs.select("tile", "node", "n_shingles").distinct()
+    connected = (F.col("own.star") == F.col("star")) & ~F.col("star.loose")
+    met = probes.join(postings.select("list", "star").distinct(), "list")
+    calls = met.filter((F.col("own.star") >= F.col("star")) & ~connected)
+    hopeful = calls.join(_out_of_reach(work, texts, seated, calls, similarity), ["node", "star"], "left_anti")
+    tiled = hopeful.join(postings, ["list", "star"]).withColumn("tile", F.struct("star", "part"))
+    return tiled.filter(F.col("own") >= F.col("tile")).select("tile", "node", "n_shingles").distinct()
+
+
+def _out_of_reach(
+    work: Workspace, texts: DataFrame, seated: DataFrame, calls: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each `node` with a `star` of several tiles to none of whose members it can be similar.
+
+    A set shares no more shingles with one member than with all members together.
+    """
+    extent = F.min("n_shingles").alias("smallest"), F.max("tile.part").alias("last_part")
+    large = Lookup(seated.groupBy("tile.star").agg(*extent).filter(F.col("last_part") > 0), STAR_BYTES)
+    outsiders = calls.filter(F.col("own.star") != F.col("star")).join(large.side, "star")
+    callers = work.store("callers", outsiders.select("node", "n_shingles", "star", "smallest").distinct())
+    if callers.isEmpty():
+        return callers
+    shingles = per_text(texts.sparkSession, partial(list_shingles, similarity), "array<long>", text=F.col("text"))
+
+    def by_shingle(rows: DataFrame) -> DataFrame:
+        return rows.join(texts, "node").select(*rows.columns, F.explode(shingles).alias("shingle"))
+
+    called = Lookup(callers.select("star").distinct(), STAR_BYTES)
+    members = seated.select("node", "tile.star").join(called.side, "star")
+    pooled = work.store("pooled", by_shingle(members).select("star", "shingle").distinct())
+    shared = by_shingle(callers).join(pooled, ["star", "shingle"], "left_semi").groupBy(*callers.columns).count()
+    union, threshold = F.col("n_shingles") + F.col("smallest") - F.col("count"), similarity.fraction
+    return work.store("unlike", shared.filter(F.col("count") * threshold.denominator < union * threshold.numerator))
 
 
 def _heavy(members: DataFrame, group: str, tile_weight: int) -> DataFrame:
     """The number of `parts` of each group that is too heavy for one."""
     parts = F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / tile_weight).alias("parts")
-    return Lookup(members.groupBy(group).agg(parts).filter(F.col("parts") > 1), extra_bytes=64).side
+    return Lookup(members.groupBy(group).agg(parts).filter(F.col("parts") > 1), STAR_BYTES).side
 
 
 def _part() -> Column:
@@ -108,6 +174,19 @@ def _verify_visits(
     return grouped.applyInArrow(lambda rows: compare(rows), "guest long, host long, jaccard double")
 
 
+def _measure(similarity: Similarity, members: pa.Table) -> pa.Table:
+    """The similarity, however low, of each guest to the only host."""
+    nodes, texts = members["node"].to_pylist(), members["text"].cast(pa.binary()).to_pylist()
+    place = members["hosts"].to_pylist().index(True)
+    host, centre = nodes.pop(place), _shingles(texts.pop(place), similarity.shingle_words)
+    measured = []
+    for guest, text in zip(nodes, texts):
+        shingles = _shingles(text, similarity.shingle_words)
+        shared = len(shingles & centre)
+        measured.append((guest, host, shared / (len(shingles) + len(centre) - shared)))
+    return pa.Table.from_struct_array(pa.array(measured, LINK))
+
+
 def _compare(similarity: Similarity, every_pair: bool, members: pa.Table) -> pa.Table:
     nodes, is_host = members["node"].to_numpy(), members["hosts"].to_numpy()
     texts = members["text"].cast(pa.binary()).to_pylist()

@@ -55,20 +55,49 @@ def test_the_index_loses_no_pair_of_different_sets(spark):
     assert sorted(found) == sorted(pair for pair in pairs if pair[2] >= 0.8)
 
 
-def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    verify, guests = verification._verify_visits, []
+@pytest.fixture
+def guests(monkeypatch) -> list[int]:
+    """How many sets are sent to be compared in each step of the verification."""
+    verify, counts = verification._verify_visits, []
 
     def counting(*arguments):
-        guests.append(arguments[-1].count())
+        counts.append(arguments[-1].count())
         return verify(*arguments)
 
     monkeypatch.setattr(verification, "_verify_visits", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, guests):
     random, text = Random(1), prose(1, 200)
     docs = frame(spark, [(doc_id, edited(f"{text} {doc_id}", random, 1)) for doc_id in range(1500)])
     assert near_duplicate_groups(docs).select("component_id", "component_size").distinct().collect() == [(0, 1500)]
     assert guests == [1499, 0]
 
 
+def test_large_groups_that_only_resemble_each_other_each_get_their_own_centre(spark, guests):
+    random, editions = Random(2), [f"{prose(1, 300)} {prose(edition, 42)}" for edition in (2, 3, 4)]
+    texts = [edited(f"{editions[doc_id % 3]} {doc_id}", random, 1) for doc_id in range(900)]
+    groups = near_duplicate_groups(frame(spark, enumerate(texts)), tile_weight=10_000)
+    assert sorted(groups.select("component_id", "component_size").distinct().collect()) == [(n, 300) for n in range(3)]
+    assert sum(guests) <= 2 * len(texts)
+
+
+def test_a_single_bridge_between_two_large_groups_is_found(spark):
+    common, endings, random = prose(1, 300), [prose(2, 42), prose(3, 42)], Random(3)
+    texts = [edited(f"{common} {endings[doc_id % 2]} {doc_id}", random, 1) for doc_id in range(200)]
+    docs = list(enumerate([*texts, " ".join([common, *endings])]))
+    assert len({component for _, component in plain.components(docs[:-1], 5, 80).values()}) == 2
+    groups = near_duplicate_groups(frame(spark, docs), tile_weight=5000)
+    assert groups.select("component_id", "component_size").distinct().collect() == [(0, 201)]
+
+
+def test_the_search_for_centres_ends_when_they_link_nothing(spark, guests):
+    texts = [f"{prose(1, 300)} {prose(doc_id + 2, 40)}" for doc_id in range(60)]
+    groups = near_duplicate_groups(frame(spark, enumerate(texts)), tile_weight=3000)
+    assert groups.filter("component_id = doc_id").count() == len(texts) and len(guests) == 3
+
+
 def test_the_threshold_itself_nulls_and_repeated_rows(spark):
     def numbers(first, end):
         return " ".join(map(str, range(first, end)))
