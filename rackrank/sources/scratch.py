@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, removed when Python exits.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -38,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not context.master.startswith("local"):
                 raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="rackrank-"))
+            temporary = tempfile.mkdtemp(prefix="rackrank-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 

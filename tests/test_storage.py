@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import InputError, JobError
 from rackrank.functions.literals import small_frame
-from rackrank.sources import measures, tables
+from rackrank.sources import measures, scratch, tables
 from rackrank.sources import store as storage
 from rackrank.sources.files import fingerprint
 from rackrank.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -113,3 +113,16 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(JobError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
     cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_local_session_removes_only_its_own_temporary_folder_at_exit(tmp_path, monkeypatch):
+    local = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    local.sparkContext.master = "local[2]"
+    monkeypatch.setattr(scratch.tempfile, "tempdir", str(tmp_path))
+    monkeypatch.setattr(scratch, "atexit", Mock())
+    (tmp_path / "other").mkdir()
+    shared_folder(local)
+    assert Path(local.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+    (at_exit, *arguments), options = scratch.atexit.register.call_args
+    at_exit(*arguments, **options)
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
