@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rackrank.llm.arrays import GOLDEN, offsets_of
+
 MATCH = 2
 MISMATCH = -1
 GAP = -1
@@ -28,6 +30,27 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignmen
     return Alignment(score, end - length, end)
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment of these unsigned word hashes exceeds, found without filling the table.
+
+    Only a word that the item has can match. Two such neighbours that are no neighbours in the item cost
+    a gap, unless one of them goes unmatched, which costs more than the gaps on both its sides.
+    """
+    known = _among(passage, item)
+    paired = _among(passage[:-1] * GOLDEN + passage[1:], item[:-1] * GOLDEN + item[1:])
+    gains = np.where(known, MATCH, max(MISMATCH, GAP))
+    gains[1:] += GAP * (known[:-1] & known[1:] & ~paired)
+    totals = offsets_of(gains)
+    # An alignment's first word pays for no gap before it.
+    return int((totals - np.minimum.accumulate(totals)).max()) - GAP
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """As `np.isin`, which takes longer on short arrays."""
+    others = np.sort(others)
+    return others.searchsorted(values) < others.searchsorted(values, "right")
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The highest score, and how many words of the item and of the passage precede its first cell."""
     gaps = GAP * np.arange(len(passage) + 1)

@@ -1,11 +1,11 @@
 """Finding test items in training text, even where the copy was edited.
 
-Short n-grams of the items are the seeds. A first pass over the corpus measures how common each is,
-and a second joins the rare ones to the places where they occur. Only the passages around those places
-are aligned with the item. Words are runs of letters and digits, in lower case.
+Short n-grams of the items are the seeds, and one pass over the corpus joins them to the places where
+they occur. Only the passages around those places are compared with the item. Words are runs of letters
+and digits, in lower case.
 
-A seed's commonness is the number of different neighbouring words it is seen with, plus the number
-of items that have it. A stock phrase is thus common, but an item does not hide by being copied often.
+Every seed is looked for, however common: edited copies make common the very seeds that they keep.
+A passage that shares only a stock phrase is mostly ruled out by a ceiling on its score, without aligning it.
 
 The benchmark may have any size: only a bit filter of bounded size is broadcast, to keep the
 n-grams that are no seed out of the joins.
@@ -21,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackrank.llm.alignment import MATCH, Alignment, align
-from rackrank.llm.arrays import GOLDEN, gram_hashes, merge_spans
+from rackrank.llm.alignment import MATCH, Alignment, align, score_ceiling
+from rackrank.llm.arrays import gram_hashes, merge_spans
 from rackrank.llm.frames import KEY, filter_by_key, keyed_texts, whole_text
 from rackrank.llm.tasks import map_texts, per_text
 from rackrank.llm.words import LETTERS_AND_DIGITS, Words
@@ -45,15 +45,12 @@ class LeakRules:
     """What counts as a seed and as a copy. A matching word scores 2; a changed, added or dropped one costs 1.
 
     seed_words: the length of a seed. Shorter items have none and are never found.
-    rare_limit: a seed up to this commonness is rare. So is one up to twice its item's median, which
-        leaves every item at least half of its seeds in a corpus of any size.
     min_similarity: the share of the item's own score at which an alignment is a copy.
     min_words: an alignment must score as much as this many matching words, or as the whole of a shorter item.
     sure_words: one that scores as much as this many is a copy even of a much longer item.
     """
 
     seed_words: int = 3
-    rare_limit: int = 32
     min_similarity: float = 0.5
     min_words: int = 7
     sure_words: int = 13
@@ -86,7 +83,7 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
         distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
         items = work.store("items", distinct.withColumn("item", F.monotonically_increasing_id()))
         texts = keyed_texts(docs).drop("doc_id")
-        seeds = work.store("rare-seeds", _rare_seeds(work, texts, items, rules))
+        seeds = work.store("seeds", _grams(items.select("item", "text"), rules).select("item", "seed").distinct())
         hits = _grams(texts, rules, _seed_filter(seeds)).join(seeds, "seed")
         places = work.store("places", hits.groupBy(*KEY, "item").agg(F.collect_set("place").alias("places")))
         suspected = places.join(items, "item").groupBy(*KEY).agg(
@@ -99,17 +96,6 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
         return keep("leaks", found.join(items.drop("text"), "item"))
 
 
-def _rare_seeds(work: Workspace, texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """`item`, `seed`: the n-grams by which each item is looked for."""
-    seeds = work.store("seeds", _grams(items.select("item", "text"), rules).select("item", "seed").distinct())
-    contexts = _grams(texts.select("text"), rules, _seed_filter(seeds)).select("seed", "context").distinct()
-    sightings = contexts.select("seed").unionByName(seeds.select("seed"))
-    commonness = work.store("commonness", sightings.groupBy("seed").count())
-    limit = F.greatest(F.lit(rules.rare_limit), 2 * F.median("count").over(Window.partitionBy("item")))
-    judged = seeds.join(commonness, "seed").withColumn("rare", F.col("count") <= limit)
-    return judged.filter("rare").select("item", "seed")
-
-
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     """A bit for each value of a seed's low bits. A filter that is too full costs time but loses nothing."""
     size = min(MAX_FILTER_BYTES, 1 << (FILTER_BYTES_PER_SEED * (seeds.count() + 1)).bit_length())
@@ -122,9 +108,9 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
 
 
 def _grams(texts: DataFrame, rules: LeakRules, wanted: Broadcast | None = None) -> DataFrame:
-    """The other columns with each n-gram that passes the filter: `seed`, `place`, and a hash of its `context`."""
+    """The other columns with each n-gram that passes the filter: its hash as `seed`, and its `place`."""
     carried = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"]
-    schema = ", ".join([*carried, "seed long, place long, context long"])
+    schema = ", ".join([*carried, "seed long, place long"])
     return map_texts(texts, partial(_find_grams, rules.seed_words, wanted), schema)
 
 
@@ -143,11 +129,8 @@ def _find_grams(width: int, wanted: Broadcast | None, batch: pa.RecordBatch) ->
     row, place = words.locate(starts)
     inside = place + width <= words.counts[row]
     starts, row, place = starts[inside], row[inside], place[inside]
-    before = words.hashes[starts - 1] * (place > 0)
-    after = words.hashes.take(starts + width, mode="clip") * (place + width < words.counts[row])
     carried = {name: batch[name].take(row) for name in batch.schema.names if name != "text"}
-    context = (before * GOLDEN + after).view(np.int64)
-    return pa.record_batch(carried | {"seed": grams[starts], "place": place, "context": context})
+    return pa.record_batch(carried | {"seed": grams[starts], "place": place})
 
 
 def _align_items(rules: LeakRules, docs: pa.RecordBatch) -> pa.Array:
@@ -171,6 +154,6 @@ def _best_copy(item: np.ndarray, text: np.ndarray, places: list[int], min_score:
     copies = [
         Alignment(found.score, start + found.start, start + found.end)
         for start, end in merge_spans((max(0, place - reach), place + reach) for place in places)
-        if (found := align(item, text[start:end], min_score))
+        if score_ceiling(item, text[start:end]) >= min_score and (found := align(item, text[start:end], min_score))
     ]
     return max(copies, key=lambda copy: copy.score, default=None)

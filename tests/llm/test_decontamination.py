@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rackrank.llm.alignment import align
+from rackrank.llm.alignment import align, score_ceiling
 from rackrank.llm.decontamination import decontaminate, find_leaks
 from tests.llm import plain
 from tests.llm.corpora import frame, kept_clashes, prose, with_clashes
@@ -33,6 +33,13 @@ def test_alignment_equals_the_full_table_and_covers_what_it_scores(item, passage
     assert not found or plain.alignment_score(item, passage[found.start : found.end]) == found.score
 
 
+@given(st.lists(st.integers(0, 5), max_size=25), st.lists(st.integers(0, 9), max_size=40))
+@settings(deadline=None, max_examples=500)
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    ceiling = score_ceiling(np.array(item, np.uint64), np.array(passage, np.uint64))
+    assert plain.alignment_score(item, passage) <= ceiling <= 2 * sum(word in item for word in passage) + 1
+
+
 def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
     words, long_item = ITEM.split(), prose(1001, 300)
     copies = {
@@ -63,6 +70,19 @@ def test_an_item_does_not_hide_by_being_copied_often(spark, no_broadcasts):
     assert sorted(row[:2] for row in leaks) == [(n, n % 3) for n in range(600) if n % 3 < 2]
 
 
+def test_hundreds_of_copies_are_found_when_each_is_edited_with_other_words(spark, no_broadcasts):
+    def copy(n, changed):
+        return " ".join(f"x{n}y{at}" if at in changed else word for at, word in enumerate(ITEM.split()))
+
+    # Edits made up for the test. They keep seven seeds, a single seed, and a stock phrase that is no copy.
+    edits = [range(3, 30, 4), range(3, 30, 3), range(3, 30)]
+    docs = frame(spark, [(n, f"{prose(n, 5)} {copy(n, edits[n % 3])} {prose(n + 5000, 5)}") for n in range(900)])
+    items = benchmark(spark, [(0, ITEM)])
+    leaks = sorted((row.doc_id, row.score, row.start, row.end) for row in find_leaks(docs, items).collect())
+    assert leaks == [(n, (39, 33)[n % 3], 5, 35) for n in range(900) if n % 3 < 2]
+    assert sorted(row.doc_id for row in decontaminate(docs, items).collect()) == list(range(2, 900, 3))
+
+
 def test_nulls_repeats_clashing_columns_and_an_empty_benchmark(spark):
     docs = with_clashes(frame(spark, [(None, ITEM), (1, ITEM), (1, ITEM), (1, "Clean."), (2, None), (2, None)]), "item")
     items = with_clashes(benchmark(spark, [(None, ITEM), (None, ITEM), (5, None), (6, ""), (7, "Clean")]), "item")
