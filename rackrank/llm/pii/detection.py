@@ -18,7 +18,15 @@ from rackrank.llm.arrays import merge_spans, sliding, to_structs, true_runs
 from rackrank.llm.frames import whole_text, with_fields
 from rackrank.llm.pii.crf import Example, SemiMarkovCRF
 from rackrank.llm.pii.examples import labelled_sentences
-from rackrank.llm.pii.features import ANY_CUE, CUE_REACH, MAX_ENTITY_TOKENS, Tokens, candidate_segments, tokenize
+from rackrank.llm.pii.features import (
+    ANY_CUE,
+    ANY_PROPER,
+    CUE_REACH,
+    MAX_ENTITY_TOKENS,
+    Tokens,
+    candidate_segments,
+    tokenize,
+)
 from rackrank.llm.pii.patterns import KINDS, Span, pattern_spans
 from rackrank.llm.tasks import per_text
 
@@ -100,9 +108,10 @@ def tag_texts(tagger: SemiMarkovCRF, texts: Sequence[str]) -> list[list[Span]]:
 
 
 def _stretches(text: int, tokens: Tokens) -> Iterator[_Stretch]:
-    """The tokens around cues; no entity can lie elsewhere. Long runs are cut into overlapping stretches."""
-    near_cue = sliding(np.pad(tokens.traits["cue"] > 0, MARGIN_TOKENS), 2 * MARGIN_TOKENS + 1, np.logical_or)
-    for start, end in zip(*true_runs(near_cue)):
+    """The tokens around cues and proper words, where all candidates lie. Long runs become overlapping stretches."""
+    anchors = tokens.traits["cue"] + tokens.traits["proper"] > 0
+    near = sliding(np.pad(anchors, MARGIN_TOKENS), 2 * MARGIN_TOKENS + 1, np.logical_or)
+    for start, end in zip(*true_runs(near)):
         for core in range(start, end, STRETCH_TOKENS):
             first, last = max(start, core - MARGIN_TOKENS), min(end, core + STRETCH_TOKENS + MARGIN_TOKENS)
             part = Tokens(*(column[first:last].copy() for column in tokens))
@@ -119,15 +128,18 @@ def _checked(example: Example) -> Example:
     segments = candidate_segments([example[0]])
     possible = set(zip((segments.last + 1 - segments.length).tolist(), (segments.last + 1).tolist()))
     if any(kind not in KINDS or (start, end) not in possible for kind, start, end in example[1]):
-        raise ValueError(f"A labelled span must be of a known kind, near a cue and up to {MAX_ENTITY_TOKENS} tokens.")
+        raise ValueError(
+            f"A labelled span must be of a known kind, up to {MAX_ENTITY_TOKENS} tokens, "
+            "and near a cue or a run of capitalized words other than a sentence's first word alone."
+        )
     return example
 
 
 def _tag(model: Broadcast, docs: pa.RecordBatch) -> pa.Array:
-    has_cue = pc.match_substring_regex(docs["text"], ANY_CUE)
-    texts = docs["text"].filter(has_cue).to_pylist()
+    possible = pc.or_(*(pc.match_substring_regex(docs["text"], pattern) for pattern in (ANY_CUE, ANY_PROPER)))
+    texts = docs["text"].filter(possible).to_pylist()
     tagged = map(_with_patterns, texts, tag_texts(SemiMarkovCRF(*model.value), texts))
-    return to_structs(spans=pa.array([next(tagged) if cued else [] for cued in has_cue.to_pylist()], pa.list_(SPAN)))
+    return to_structs(spans=pa.array([next(tagged) if read else [] for read in possible.to_pylist()], pa.list_(SPAN)))
 
 
 def _with_patterns(text: str, entities: list[Span]) -> list[tuple[str, int, int, bool]]:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
-from rackrank.llm.pii.features import ANY_CUE
+from rackrank.llm.pii.features import ANY_CUE, GIVEN_NAMES
 from rackrank.llm.pii.patterns import Span
 
 # In a format, the part in angle brackets is the entity. A slot in braces is a word (w), a capitalized word (W), a
 # byte (b), one of several alternatives, or so many characters: digits (d), hex digits (h), letters and digits (m)
-# or capitals and digits (M).
+# or capitals and digits (M). Names use a well-known given name (G), an initial (I), a surname (S) or a full name (N).
 FORMATS = {
     "email": (
         "<{w}{|.|_|+}{w}@{w}.{com|org|net|de|co.uk}>",
@@ -90,8 +91,41 @@ LOOK_ALIKES = (
     "{b} ms",
     "@{w}",
 )
+# Names that no cue announces, and capitalized words that name no person.
+BARE_NAMES = (
+    "{w} <{W} {W}>",
+    "{w}{|||,} <{N}>",
+    "{w} {ask|contact|call|tell|meet|met|thank|with|by|from|to|for|and} <{N}>",
+    "{w}. {Ask|Contact|Call|Dear|Hello|Hi|Thanks,|Regards,} <{N}>",
+    "{w}{ ask| tell| thank| met|. Dear|. Hello|. Hi|. Thanks,} <{W}>",
+    "{w} <{G}>",
+    "{w}. <{G} {S}>",
+    "{w}. <{W} {W}> {said|says|wrote}",
+    "{w}. <{N}> {said|asked|told|lives|works|called|replied}",
+)
+NAME_LOOK_ALIKES = (
+    "{w} {the|the|a|this|our|in|in|at|near} {W} {W}",
+    "{w} the {|GNU |EU }{W} {W} {W}",
+    "{w} {W} {License|University|Company|Bank|Group|River|Park|City|Station|Hotel|Act|Inc|Ltd}",
+    "{w} {New|North|South|East|West|San|Los|United|Lake|Mount} {W}",
+    "{w}{|||,} {W}",
+    "{w}. {W} {W}",
+    "{w}. {W} {W}",
+    "{w}. {W} {W}. {W} {W}",
+    "{w}. {W} {de|der|la|le|el|von|de la} {W}",
+    "{w}. {I}. {W}",
+    "{w}. {I}. {I}. {W}",
+    "{w}. {W} {W} {W} {W} {W} {W}",
+)
+NAME_PARTS = {
+    "G": [name.title() for name in sorted(GIVEN_NAMES)],
+    "I": ascii_uppercase,
+    "S": (*["{W}"] * 7, "{W}-{W}", "{O'|Mc}{W}", "{de|van|von|van der|de la} {W}"),
+    "N": (*["{W} {S}"] * 4, "{G} {S}", "{G} {W} {S}", "{W} {W} {W}", "{W} {I}. {W}", "{I}. {W}"),
+}
 ALPHABETS = {"d": digits, "h": "0123456789abcdef", "m": ascii_letters + digits, "M": ascii_uppercase + digits}
 ENDINGS = ("", "", "", "", "", ".", ",", ";", "!!", ")", "***", "%%%")
+NAME_ENDINGS = (" {w} {w}", " {w} {w}", " {w}.", ", {w} {w}", ". {W} {w}", ".", "")
 STOCK_PROSE = "Please write to us if the parcel is late. We answer within a day, and Our staff will gladly help."
 SLOT = re.compile(r"\{([^{}]*)\}")
 
@@ -99,7 +133,12 @@ SLOT = re.compile(r"\{([^{}]*)\}")
 def labelled_sentences(texts: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """`count` sentences with their spans in code points. Words that could be personal data are not borrowed."""
     has_cue = re.compile(ANY_CUE).search
-    prose = [word for text in (*texts, STOCK_PROSE) for word in text.split() if not has_cue(word)]
+    prose = [
+        word
+        for text in (*texts, STOCK_PROSE)
+        for before, word in pairwise([".", *text.split()])
+        if not has_cue(word) and (before[-1] in ".!?" or not word[0].isupper())
+    ]
     writer = _Writer(prose, Random(seed))
     return (writer.sentence() for _ in range(count))
 
@@ -120,6 +159,13 @@ class _Writer:
             else:
                 text += SLOT.sub(self._fill, random.choice(LOOK_ALIKES))
             text += f"{random.choice(ENDINGS)} {self._phrase()}"
+        ending = random.choice(NAME_ENDINGS)
+        if random.random() < 0.3:
+            before, name, after = re.split("[<>]", SLOT.sub(self._fill, random.choice(BARE_NAMES) + ending))
+            spans.append(Span("person", len(text + before), len(text + before + name)))
+            text += before + name + after
+        elif random.random() < 0.5:
+            text += SLOT.sub(self._fill, random.choice(NAME_LOOK_ALIKES) + ending)
         return text, spans
 
     def _phrase(self) -> str:
@@ -130,6 +176,8 @@ class _Writer:
         random, name = self._random, slot[1]
         if "|" in name:
             return random.choice(name.split("|"))
+        if name in NAME_PARTS:
+            return SLOT.sub(self._fill, random.choice(NAME_PARTS[name]))
         if name == "b":
             return str(random.randrange(256))
         if name in "wW":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Sequence
 from functools import lru_cache
@@ -14,11 +15,26 @@ from rackrank.llm.arrays import GOLDEN
 
 MAX_ENTITY_TOKENS = 16
 FEATURE_BITS = 17
-# An entity holds a cue or starts at most this many tokens after one. Every token with a digit is a cue too.
+# A segment is near a cue if it holds one or starts at most this many tokens after one. Tokens with a digit are cues.
 CUE_REACH = 4
 CUE_WORDS = frozenset("dot mr mrs ms mx dr prof herr frau mme sra name password passwd secret token key".split())
 # Texts that this does not match hold no cue.
 ANY_CUE = rf"(?i)[0-9@]|(^|[^a-z])({'|'.join(sorted(CUE_WORDS))})([^a-z]|$)"
+# A run of capitalized words needs no cue. Texts that this RE2 pattern does not match have capitals only where
+# a sentence opens.
+ANY_PROPER = r"([^.!?\s]|[\p{Lu}\p{Lt}][.!?])\s*[\p{Lu}\p{Lt}]"
+NAME_JOINTS = frozenset("- ' ’ . al bin da de del den der di dos du el la le van von".split())
+# Only a feature: other names are told by their shape and the words around them.
+GIVEN_NAMES = frozenset(
+    """
+    ahmed aisha alice ali amir ana andrea andrew anna anne antonio barbara carlos carmen charles claire daniel david
+    elena elizabeth emily emma eva fatima francisco george hannah hans helen hiroshi ibrahim isabel ivan james jane
+    javier jean jennifer jessica john jorge josé joseph juan julia jürgen karen klaus laura linda lisa lucas luis
+    manuel margaret maria maría marie mary matthew mei michael michel miguel mohammed monika nathalie nicolas olga
+    olivia omar patricia paul pedro peter philippe pierre priya rahul richard robert sabine sara sarah sofia sophie
+    stefan steven susan thomas ursula wei william wolfgang yuki
+    """.split()
+)
 
 TOKEN = re.compile(r"[^\W_]+|\S")
 HEXADECIMAL = re.compile(r"[0-9a-fA-F]+")
@@ -26,8 +42,10 @@ HEXADECIMAL = re.compile(r"[0-9a-fA-F]+")
 CLASSES = ("number", "mixed", "lower", "title", "upper", "at", "dot", *"@.,:-_/+()[]=\"'")
 SPACE_BIT = 1 << len(CLASSES) + 1
 
+# A token is `proper` if it is capitalized although it opens no sentence. The dot of an initial closes no sentence.
 TRAITS = np.dtype(
     [(name, "<u4") for name in ("word", "shape", "kind", "chars", "digits", "alphanumeric", "opens", "cue", "spaced")]
+    + [(name, "<u4") for name in ("capital", "joint", "given", "stop", "proper")]
 )
 
 
@@ -54,6 +72,10 @@ def tokenize(text: str) -> Tokens:
     starts, ends = np.fromiter((match.span() for match in TOKEN.finditer(text)), (np.int64, 2)).T
     traits = np.frombuffer(bytearray().join(map(_traits, TOKEN.findall(text))), TRAITS)
     traits["spaced"][1:] = starts[1:] > ends[:-1]
+    closes, initial = traits["stop"] > 0, (traits["capital"] > 0) & (traits["chars"] == 1)
+    closes[1:] &= ~initial[:-1] | (traits["spaced"][1:] > 0)
+    traits["proper"][1:] = traits["capital"][1:] * ~closes[:-1]
+    traits["joint"][closes] = False
     return Tokens(traits, starts, ends)
 
 
@@ -72,11 +94,16 @@ def _traits(token: str) -> bytes:
     is_cue = digits > 0 or token == "@" or word in CUE_WORDS
     hashes = zlib.crc32(word.encode()), zlib.crc32(shape.encode())
     flags = token.isalnum(), token.isalnum() or token in "+(", is_cue, True
-    return np.array((*hashes, bit, len(token), digits, *flags), "<u4").tobytes()
+    capital = unicodedata.category(token[0]) in ("Lu", "Lt")
+    name_flags = capital, word in NAME_JOINTS, capital and word in GIVEN_NAMES, token in ".!?", False
+    return np.array((*hashes, bit, len(token), digits, *flags, *name_flags), "<u4").tobytes()
 
 
 def candidate_segments(sequences: Sequence[np.ndarray]) -> Segments:
-    """Every segment near a cue that starts and ends like an entity. All sequences get at least one padding token."""
+    """Every segment near a cue that starts and ends like an entity, and every run of capitalized words.
+
+    A lone word that opens a sentence is no such run. All sequences get at least one padding token.
+    """
     padded = np.zeros((len(sequences), max(map(len, sequences)) + 1), TRAITS)
     padded["spaced"] = True
     for row, traits in zip(padded, sequences):
@@ -88,16 +115,23 @@ def candidate_segments(sequences: Sequence[np.ndarray]) -> Segments:
     first = last - np.resize(np.arange(MAX_ENTITY_TOKENS), len(last))
     origin = last - last % width
     near_cue = _latest(token["cue"])[last] >= np.maximum(first - CUE_REACH, origin)
-    possible = (first >= origin) & near_cue & (token["opens"].take(first, mode="clip") > 0)
+    unbroken = _latest(token["capital"] + token["joint"] == 0)[last] < first
+    capitalized = token["capital"].take(first, mode="clip") * token["capital"][last] > 0
+    like_name = unbroken & capitalized & (_latest(token["proper"])[last] >= first)
+    possible = (first >= origin) & (near_cue | like_name) & (token["opens"].take(first, mode="clip") > 0)
     first, last, origin = first[possible], last[possible], origin[possible]
-    features = np.stack([_hashed(number, parts) for number, parts in enumerate(_templates(token, first, last, origin))])
+    templates = _templates(token, first, last, origin, near_cue[possible] + 2 * like_name[possible])
+    features = np.stack([_hashed(number, parts) for number, parts in enumerate(templates)])
     return Segments(padded.shape, last // width, last % width, last - first + 1, features)
 
 
 def _templates(
-    token: dict[str, np.ndarray], first: np.ndarray, last: np.ndarray, origin: np.ndarray
+    token: dict[str, np.ndarray], first: np.ndarray, last: np.ndarray, origin: np.ndarray, grounds: np.ndarray
 ) -> list[tuple[np.ndarray, ...]]:
-    """For each template, the values of every segment that together make one feature."""
+    """For each template, the values of every segment that together make one feature.
+
+    `grounds` tells why each is a candidate: 1 if it is near a cue, 2 if it is a run of capitalized words, 3 if both.
+    """
     word, shape, kind, spaced = (token[name] for name in ("word", "shape", "kind", "spaced"))
     steps = last - first
 
@@ -119,6 +153,10 @@ def _templates(
     leading = np.r_[-1, _latest(token["alphanumeric"])][first]
     lead = np.where(leading >= origin, word[leading], 0)
     follows_cue_word = np.where(leading >= origin, token["cue"][leading] * (token["digits"][leading] == 0), 0)
+    like_name, given, proper = grounds >> 1, token["given"][first], token["proper"]
+    follows_initial = token["joint"][first - 1] * token["stop"][first - 1]
+    whole_run = like_name * (token["capital"][first - 1] + follows_initial + token["capital"][last + 1] == 0)
+    full_name = whole_run * (steps > 0)
     return [
         (shapes,),
         (kinds,),
@@ -137,6 +175,15 @@ def _templates(
         (spaced[first], shape[first - 1], shape[first]),
         (spaced[last + 1], kind[last + 1], spaced.take(last + 2, mode="clip")),
         (spaced[last + 1], shape[last], shape[last + 1]),
+        (grounds, follows_cue_word),
+        (like_name, given),
+        (like_name, given, proper[first], follows_cue_word, np.minimum(steps, 1)),
+        (like_name, proper[first - 1], follows_initial, proper[last + 1]),
+        (whole_run, full_name, proper[first], follows_cue_word),
+        (whole_run, kinds, proper[first], follows_cue_word),
+        (full_name, full_name * lead),
+        (full_name, full_name * word[last + 1]),
+        (full_name, proper[first], full_name * word[last + 1]),
     ]
 
 

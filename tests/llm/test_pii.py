@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from rackrank.llm.pii import SemiMarkovCRF, find_personal_data, fit_tagger, mask
 from rackrank.llm.pii.crf import LABELS
 from rackrank.llm.pii.detection import tag_texts
 from rackrank.llm.pii.examples import labelled_sentences
-from rackrank.llm.pii.features import FEATURE_BITS, candidate_segments, tokenize
+from rackrank.llm.pii.features import ANY_CUE, ANY_PROPER, FEATURE_BITS, candidate_segments, tokenize
 from rackrank.llm.pii.patterns import KINDS, Span, pattern_spans
 from tests.llm import plain
 from tests.llm.corpora import frame, kept_clashes, prose, with_clashes
@@ -86,6 +87,31 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_numbers(spark, tagg
     assert [row.text for row in sorted(masked.collect())] == [*cases.values(), harmless]
 
 
+def test_names_are_found_without_a_cue_and_other_capitals_are_left(spark, tagger):
+    cases = {
+        "Please ask Jane Doe": "Please ask [PERSON]",
+        "The parcel was signed for by Émile Quarrow last night.": "The parcel was signed for by [PERSON] last night.",
+        "It rained. Tamsin Okoro said so to Piet van Dalen.": "It rained. [PERSON] said so to [PERSON].",
+        f"{prose(1, 3000)} We met Ada Quill there.": f"{prose(1, 3000)} We met [PERSON] there.",
+    }
+    harmless = ["It is under the General Public License.", "They live in New York. Nobody minds."]
+    masked = mask_personal_data(find_personal_data(frame(spark, enumerate([*cases, *harmless])), tagger))
+    assert [row.text for row in sorted(masked.collect())] == [*cases.values(), *harmless]
+
+
+def test_a_hand_label_teaches_a_name_without_a_cue(spark):
+    labelled = [("Please ask Jane Doe", [Span("person", 11, 19)])]
+    taught = fit_tagger(frame(spark, []), sentences=0, labelled=labelled)
+    assert tag_texts(taught, ["Please ask Ada Quill"]) == [[Span("person", 11, 20)]]
+
+
+@given(st.lists(st.sampled_from([*"AÉǅb.!-, \n\xa0", "Ab", "de", "Dr"]), max_size=8).map("".join))
+@settings(deadline=None, max_examples=500)
+def test_no_text_with_a_candidate_is_skipped(text):
+    if not any(pc.match_substring_regex(text, pattern).as_py() for pattern in (ANY_CUE, ANY_PROPER)):
+        assert not len(candidate_segments([tokenize(text).traits]).last)
+
+
 def test_long_texts_nulls_repeats_clashing_columns_and_no_rows(spark, tagger):
     given = [(1, "x" * 500_000 + " a@b.co"), (2, "or call (202) 555-0143 " * 800), (None, None), (3, ""), (3, "")]
     docs = with_clashes(frame(spark, given), "spans")
