@@ -23,12 +23,15 @@ from rackrank.llm.arrays import offsets_of, places_within, to_binary, to_lists,
 from rackrank.llm.frames import unused_name, whole_text
 from rackrank.llm.tasks import map_shards, per_text
 from rackrank.llm.tokenization import TOKENIZER_SLICE_BYTES, Vocabulary
-from rackrank.llm.workspace import keep
-from rackrank.operators.distribution import Lookup
+from rackrank.llm.workspace import Workspace, keep
+from rackrank.operators.distribution import Lookup, union_all, with_running_totals
 
 PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
+PLACE = ["sequence_id", "offset"]
 SHARD_PIECES = 4096
 MAX_UNSALTED_REPEATS = 64
+# About this many sequences are repacked together even if each holds a whole shard's pieces.
+MIN_SHARD_SEQUENCES = 16
 
 
 @dataclass(frozen=True)
@@ -80,21 +83,19 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
     """Give every piece a `sequence_id` and its `offset` there, gapless from 0.
 
     Pieces are hashed into shards of about `shard_pieces`, whatever their source, and each shard is
-    packed on its own. That leaves about one partly filled sequence per shard. Equal lengths are
+    packed on its own. The sequences left with room are then repacked across shards. Equal lengths are
     placed by `doc_id` and `piece`, so with unique ids the packing does not depend on partitioning.
     An id that is null or repeated on many rows is scattered. Other columns, such as `ids`, pass
-    through; drop them first to plan from the lengths alone.
+    through; they are joined to the finished plan and so move at most once.
     """
-    stored = keep("pieces", pieces.drop("sequence_id", "offset"))
+    row = unused_name(pieces, "row")
+    stored = keep("pieces", pieces.drop(*PLACE).withColumn(row, F.monotonically_increasing_id()))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
-    lot, hot = F.xxhash64("doc_id", "piece"), unused_name(stored, "hot")
-    repeated = stored.groupBy(lot.alias(hot)).count().filter(F.col("count") > MAX_UNSALTED_REPEATS)
-    row = unused_name(stored, "row")
-    numbered = stored.withColumn(row, F.monotonically_increasing_id())
-    marked = numbered.join(Lookup(repeated.select(hot)).side, lot == F.col(hot), "left")
-    shard = F.pmod(F.when(F.col(hot).isNull(), lot).otherwise(F.xxhash64(row)), F.lit(shards))
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
-    return map_shards(marked, shard, partial(_pack_shard, capacity, stored.columns), schema)
+    with Workspace(pieces.sparkSession, "packing") as work:
+        sizes = stored.select(F.col(row).alias("row"), "doc_id", "piece", "length")
+        placed = work.store("placed", _pack_hashed(sizes, capacity, shards))
+        places = keep("places", _repack(work, placed, capacity, shards, shard_pieces).select("row", *PLACE))
+    return stored.join(places.withColumnRenamed("row", row), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -143,7 +144,46 @@ def _cut(vocabulary: Vocabulary, end_id: int, longest: int, batch: pa.RecordBatc
     return to_lists(pieces, offsets_of(counts))
 
 
+def _pack_hashed(pieces: DataFrame, capacity: Capacity, shards: int) -> DataFrame:
+    lot = F.xxhash64("doc_id", "piece")
+    repeated = pieces.groupBy(lot.alias("hot")).count().filter(F.col("count") > MAX_UNSALTED_REPEATS)
+    marked = pieces.join(Lookup(repeated.select("hot")).side, lot == F.col("hot"), "left")
+    shard = F.pmod(F.when(F.col("hot").isNull(), lot).otherwise(F.xxhash64("row")), F.lit(shards))
+    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    return map_shards(marked, shard, partial(_pack_shard, capacity, pieces.columns), schema)
+
+
+def _repack(work: Workspace, placed: DataFrame, capacity: Capacity, shards: int, shard_pieces: int) -> DataFrame:
+    """Deal the sequences with room into new shards, whole and in order of fill, so that the emptiest meet.
+
+    Shards that save a sequence leave partly filled ones in turn, which meet again until one shard remains.
+    """
+    loads = {"tokens": F.sum("length"), "documents": F.count("*"), "attention": F.sum(F.pow("length", 2))}
+    weight = F.least("documents", F.lit(math.ceil(shard_pieces / MIN_SHARD_SEQUENCES)))
+    settled, unused = [], shards
+    while shards > 1:
+        sequences = placed.groupBy("sequence_id").agg(*(load.alias(name) for name, load in loads.items()))
+        for name, limit in zip(loads, capacity.limits.tolist()):
+            sequences = sequences.filter(F.col(name) < limit)
+        in_order = with_running_totals(sequences, ["tokens", "sequence_id"], so_far=weight)
+        shard = unused + F.floor((F.col("so_far") - 1) / shard_pieces)
+        loose = placed.join(in_order.select("sequence_id", "so_far"), "sequence_id")
+        repack = partial(_repack_shard, capacity, placed.drop(*PLACE).columns)
+        moved = work.store("moved", map_shards(loose, shard, repack, placed.schema))
+        settled.append(placed.join(moved, "row", "left_anti"))
+        number = F.shiftright("sequence_id", 32)
+        shards, unused = moved.agg(F.count_distinct(number), F.max(number) + 1).first()
+        placed = moved
+    return union_all([*settled, placed])
+
+
 def _pack_shard(capacity: Capacity, columns: list[str], shard: int, pieces: pa.Table) -> pa.Table:
     pieces = pieces.select(columns).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
     sequences, offsets = best_fit(pieces["length"].to_numpy().astype(np.int64), capacity)
     return pieces.append_column("sequence_id", [(shard << 32) + sequences]).append_column("offset", [offsets])
+
+
+def _repack_shard(capacity: Capacity, columns: list[str], shard: int, pieces: pa.Table) -> pa.Table:
+    """The pieces in their new places if that takes fewer sequences, and otherwise no rows."""
+    packed = _pack_shard(capacity, columns, shard, pieces)
+    return packed if len(packed["sequence_id"].unique()) < len(pieces["sequence_id"].unique()) else packed[:0]

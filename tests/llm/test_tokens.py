@@ -79,6 +79,14 @@ def test_packing_ignores_partitioning_and_scatters_a_hot_id(spark):
     assert len(rows) == 900 and max(Counter(row.sequence_id >> 32 for row in rows).values()) < 150
 
 
+@pytest.mark.parametrize(("length", "fewest"), [(16, 5), (100, 30), (600, 200), (1100, 600), (2048, 600)])
+def test_partly_filled_sequences_are_merged_across_shards(spark, no_broadcasts, length, fewest):
+    pieces = spark.range(600).selectExpr("id AS doc_id", "0 AS piece", f"{length} AS length")
+    rows = pack_pieces(pieces, shard_pieces=60).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(600))
+    assert check_packing(rows) == fewest
+
+
 @given(st.integers(0, 5000), st.sampled_from([1.01, 1.5, 3.0, 12.0]), st.data())
 @settings(deadline=None, max_examples=40)
 def test_any_range_of_ids_decodes_as_it_was(count, skew, data):
