@@ -8,7 +8,10 @@ trees at once (Lucchese et al., "QuickScorer", 2015).
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import TypedDict
 
@@ -17,9 +20,12 @@ import pyarrow as pa
 
 SLOTS = 64
 # A block takes whole groups until it has this many rows; its last group may be of any size.
-BLOCK_ROWS = 64_000
+BLOCK_ROWS = 750_000
 CELLS_IN_CACHE = 1 << 14
-ROWS_PER_COMBINATION = 8
+ROWS_IN_CACHE = 1 << 14
+ROWS_PER_COMBINATION = 100
+FEW_COMBINATIONS = 4096
+JOINT_LEAVES = 32
 STEADY_RUN_ROWS = 16
 # Multiples of this step add up exactly, so a model does not depend on how the rows were partitioned.
 EXACT_STEP = 2.0**-21
@@ -76,6 +82,11 @@ def encode(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     return codes
 
 
+def _runs_of_groups(edges: np.ndarray, rows: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole groups with about `rows` rows each. `edges` holds each group's first row, and the end."""
+    return pairwise([*np.unique(edges[:-1] // rows, return_index=True)[1], len(edges) - 1])
+
+
 def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode a partition of (customer, lot, label, inputs) rows into blocks of whole groups.
 
@@ -90,8 +101,7 @@ def pack_blocks(cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -
     (customer, lot, label), codes = (np.hstack(arrays) for arrays in zip(*pieces))
     order = np.lexsort((lot, customer))
     edges = np.flatnonzero(np.r_[1, np.diff(customer[order]), 1])
-    first_groups = np.unique(edges[:-1] // BLOCK_ROWS, return_index=True)[1]
-    for first, end in pairwise([*first_groups, len(edges) - 1]):
+    for first, end in _runs_of_groups(edges, BLOCK_ROWS):
         rows = order[edges[first] : edges[end]]
         arrays = {"codes": codes[:, rows], "labels": label[rows] == 1, "sizes": np.diff(edges[first : end + 1])}
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
@@ -112,25 +122,34 @@ def _bundle_inputs(codes: np.ndarray) -> list[Bundle]:
 
     A pass then touches each row once per bundle instead of once per input.
     """
-    members: list[list[int]] = []
-    choices: list[np.ndarray] = []
+    most = max(FEW_COMBINATIONS, codes.shape[1] // ROWS_PER_COMBINATION)
+    blank = Bundle(inputs=np.empty(0, int), codes=np.empty((0, 1), codes.dtype), choice=np.zeros(codes.shape[1], int))
+    bundles: list[Bundle] = []
     for number, code in enumerate(codes):
-        joined = [np.unique(choice * 256 + code, return_inverse=True)[1] for choice in choices]
-        growth = [new.max() - old.max() for new, old in zip(joined, choices)]
-        if joined and joined[best := int(np.argmin(growth))].max() * ROWS_PER_COMBINATION < len(code):
-            members[best].append(number)
-            choices[best] = joined[best]
+        for place in reversed(range(len(bundles))):
+            if wider := _with_input(bundles[place], number, code, most):
+                bundles[place] = wider
+                break
         else:
-            members.append([number])
-            choices.append(np.unique(code, return_inverse=True)[1])
-    return [
-        {
-            "inputs": np.array(inputs),
-            "codes": codes[np.ix_(inputs, np.unique(choice, return_index=True)[1])],
-            "choice": choice.astype(np.min_scalar_type(choice.max())),
-        }
-        for inputs, choice in zip(members, choices)
-    ]
+            bundles.append(_with_input(blank, number, code, len(code)))
+    return bundles
+
+
+def _with_input(bundle: Bundle, number: int, code: np.ndarray, most: int) -> Bundle | None:
+    """The bundle with one more input, unless that makes more than `most` combinations."""
+    bins = int(code.max(initial=0)) + 1
+    cells = bundle["choice"].astype(np.intp) * bins + code
+    occurs = np.zeros(bundle["codes"].shape[1] * bins, bool)
+    occurs[cells] = True
+    if len(used := np.flatnonzero(occurs)) > most:
+        return None
+    numbering = np.zeros(len(occurs), np.min_scalar_type(len(used)))
+    numbering[used] = np.arange(len(used))
+    return {
+        "inputs": np.append(bundle["inputs"], number),
+        "codes": np.vstack([bundle["codes"].take(used // bins, axis=1), (used % bins).astype(code.dtype)]),
+        "choice": numbering.take(cells),
+    }
 
 
 def _fold_steady_inputs(codes: np.ndarray, routes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -156,12 +175,17 @@ def find_leaves(codes: np.ndarray, routes: np.ndarray) -> np.ndarray:
 
 def _block_leaves(block: Block, routes: np.ndarray, rows: int | None = None) -> np.ndarray:
     """Like `find_leaves`, for the first `rows` rows of a block."""
-    return _leftmost_slots(
-        [
-            (np.bitwise_and.reduce(routes[bundle["inputs"][:, None], bundle["codes"]]), bundle["choice"][:rows])
-            for bundle in block["bundles"]
-        ]
-    )
+    trees = routes.shape[2]
+    # NumPy gathers rows of two or four words much faster than rows of three.
+    routes = routes[:, :, [0, 1, 2, 2]] if trees == 3 else routes
+    tables = [(_bundle_routes(bundle, routes), bundle["choice"][:rows]) for bundle in block["bundles"]]
+    return _leftmost_slots(tables)[:trees]
+
+
+def _bundle_routes(bundle: Bundle, routes: np.ndarray) -> np.ndarray:
+    """The slots that each of a bundle's combinations leaves open, as [combination, tree]."""
+    by_input = (routes[number].take(codes, axis=0) for number, codes in zip(bundle["inputs"], bundle["codes"]))
+    return reduce(operator.iand, by_input)
 
 
 def _leftmost_slots(tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -204,6 +228,20 @@ def leading_rows(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, k: in
     return order[_places_within(np.unique(groups, return_counts=True)[1]) < k]
 
 
+def _best_first(scores: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The rows by group and descending score; equal scores keep their order.
+
+    Where group, score and row number fit into one integer, sorting those is several times faster.
+    """
+    steps = (scores.max() - scores) / EXACT_STEP
+    row_bits, score_bits = len(scores).bit_length(), int(steps.max()).bit_length()
+    if int(group[-1]).bit_length() + score_bits + row_bits > 63 or (exact(scores) != scores).any():
+        return np.lexsort((-scores, group))
+    keys = (group << score_bits | steps.astype(np.int64)) << row_bits | np.arange(len(scores))
+    keys.sort()
+    return keys & ((1 << row_bits) - 1)
+
+
 def lambda_gradients(
     scores: np.ndarray, labels: np.ndarray, sizes: np.ndarray, truncation: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -213,56 +251,107 @@ def lambda_gradients(
     change (Burges, "From RankNet to LambdaRank to LambdaMART", 2010). Only pairs with a member in
     the top `truncation` places count, so the work is linear in the size of a group.
     """
-    group = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(group * np.ceil(2 * np.abs(scores).max(initial=0) + 1) - scores, kind="stable")
-    place, score, bought = _places_within(sizes), scores[order], labels[order]
-    discounts = 1 / np.log2(np.arange(sizes.max(initial=truncation)) + 2)
+    gradients = _gradients(scores, labels, sizes, truncation)
+    return gradients.real, gradients.imag
 
-    hits = np.flatnonzero(bought)
-    ideal = np.cumsum(discounts)[np.minimum(np.bincount(group[hits], minlength=len(sizes)), truncation) - 1]
+
+def _gradients(scores: np.ndarray, labels: np.ndarray, sizes: np.ndarray, truncation: int) -> np.ndarray:
+    """Pull and curvature as the two parts of a complex number, so that one addition sums both."""
+    gradients, edges = np.empty(len(scores), complex), np.r_[0, np.cumsum(sizes)]
+    discounts = 1 / np.log2(np.arange(sizes.max(initial=truncation)) + 2)
+    for first, end in _runs_of_groups(edges, ROWS_IN_CACHE):
+        rows, group = slice(edges[first], edges[end]), np.repeat(np.arange(end - first), sizes[first:end])
+        order = _best_first(scores[rows], group)
+        ranked = scores[rows].take(order), labels[rows].take(order)
+        gradients[rows][order] = _ranked_gradients(*ranked, group, sizes[first:end], discounts, truncation)
+    return gradients
+
+
+def _ranked_gradients(
+    score: np.ndarray, bought: np.ndarray, group: np.ndarray, sizes: np.ndarray, discounts: np.ndarray, truncation: int
+) -> np.ndarray:
+    """The gradients of groups whose rows stand best first."""
+    place, hits = _places_within(sizes), np.flatnonzero(bought)
+    discount = discounts.take(place)
+    ideal = np.cumsum(discounts[:truncation])[np.minimum(np.bincount(group[hits]), truncation) - 1]
     reach = np.where(place[hits] < truncation, sizes[group[hits]], truncation)
-    rivals = np.repeat(hits - place[hits], reach) + _places_within(reach)
-    is_pair = ~bought[rivals]
-    better, worse = np.repeat(hits, reach)[is_pair], rivals[is_pair]
+    starts = np.cumsum(reach) - reach
+    rivals = np.repeat(hits - place[hits] - starts, reach) + np.arange(reach.sum())
 
-    stake = np.abs(discounts[place[better]] - discounts[place[worse]]) / ideal[group[better]]
-    doubt = 0.5 - 0.5 * np.tanh((score[better] - score[worse]) / 2)
-    force, bend = stake * doubt, stake * doubt * (1 - doubt)
-    pull, curvature = np.empty((2, len(scores)))
-    pull[order] = np.bincount(better, force, len(scores)) - np.bincount(worse, force, len(scores))
-    curvature[order] = np.bincount(better, bend, len(scores)) + np.bincount(worse, bend, len(scores))
-    return exact(pull), exact(curvature)
+    stake = np.abs(discount[hits].repeat(reach) - discount.take(rivals)) / ideal[group[hits]].repeat(reach)
+    stake[bought.take(rivals)] = 0
+    doubt = 0.5 - 0.5 * np.tanh((score[hits].repeat(reach) - score.take(rivals)) / 2)
+    force = stake * doubt
+    bend = force * (1 - doubt)
+    gradients = np.empty(len(score), complex)
+    gradients.real, gradients.imag = -np.bincount(rivals, force, len(score)), np.bincount(rivals, bend, len(score))
+    gradients.real[hits], gradients.imag[hits] = np.add.reduceat(force, starts), np.add.reduceat(bend, starts)
+    return exact(gradients.view(float)).view(complex)
 
 
 def summarize(work: Pass, block: Block) -> Histograms:
     """The sums over all rows of one block from which the growing trees take their next step."""
     finished, growing = np.split(work["routes"], [len(work["values"])], axis=2)
     scores = add_trees(finished, work["values"], block)["scores"]
-    gradients = lambda_gradients(scores, block["labels"], block["sizes"], work["truncation"])
-    histograms = []
-    for slots, (width, drawn) in zip(_block_leaves(block, growing), work["growing"]):
-        leaves, sums = slots.astype(np.intp), np.empty((3, len(growing), width, growing.shape[1]))
+    gradients = _gradients(scores, block["labels"], block["sizes"], work["truncation"])
+    widths, drawn = zip(*work["growing"])
+    teams = [(team, [widths[tree] for tree in team]) for team in _teams(widths)]
+    joint = np.dstack([_joint_routes(growing[:, :, team], shape) for team, shape in teams])
+    histograms = {}
+    for (team, shape), leaves in zip(teams, _block_leaves(block, joint)):
+        wanted = set().union(*(drawn[tree] for tree in team))
+        sums = np.zeros((3, len(growing), math.prod(shape), growing.shape[1]))
         for bundle in block["bundles"]:
-            _add_up(sums, bundle, drawn, leaves, gradients)
-        histograms.append(sums[:, drawn])
-    return histograms
+            _add_up(sums, bundle, wanted, leaves, gradients)
+        by_tree = sums.reshape(3, len(growing), *shape, -1)
+        for place, tree in enumerate(team):
+            others = tuple(2 + other for other in range(len(team)) if other != place)
+            histograms[tree] = by_tree[:, drawn[tree]].sum(axis=others)
+    return [histograms[tree] for tree in range(len(widths))]
+
+
+def _teams(widths: Sequence[int]) -> list[list[int]]:
+    """Sets of trees that have few combinations of leaves, so that one sweep over the rows serves a whole set."""
+    teams: list[list[int]] = []
+    for tree in sorted(range(len(widths)), key=lambda tree: -widths[tree]):
+        for team in teams:
+            if math.prod(widths[member] for member in (*team, tree)) <= JOINT_LEAVES:
+                team.append(tree)
+                break
+        else:
+            teams.append([tree])
+    return teams
+
+
+def _joint_routes(routes: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """The routes of a single tree with a slot for each combination of some trees' leaves."""
+    slots = np.indices(widths, np.uint64).reshape(len(widths), -1)
+    reachable = np.bitwise_and.reduce(routes[..., None] >> slots, axis=2) & np.uint64(1)
+    return np.bitwise_or.reduce(reachable << np.arange(slots.shape[1], dtype=np.uint64), axis=2)
 
 
-def _add_up(
-    sums: np.ndarray, bundle: Bundle, drawn: np.ndarray, leaves: np.ndarray, gradients: Sequence[np.ndarray]
-) -> None:
-    """Fill in a bundle's drawn inputs: rows are summed by leaf and combination, and those sums by code."""
+def _add_up(sums: np.ndarray, bundle: Bundle, wanted: set[int], leaves: np.ndarray, gradients: np.ndarray) -> None:
+    """Fill in a bundle's wanted inputs: rows are summed by leaf and combination, and those sums by code."""
     width, bins = sums.shape[2:]
-    cells = leaves * bundle["codes"].shape[1] + bundle["choice"]
-    rows = np.bincount(cells)
+    combinations = bundle["codes"].shape[1]
+    rows, totals = (np.zeros(width * combinations, kind) for kind in (np.int32, complex))
+    for start in range(0, len(leaves), ROWS_IN_CACHE):
+        part = slice(start, start + ROWS_IN_CACHE)
+        cells = leaves[part].astype(np.int32)
+        cells *= combinations
+        cells += bundle["choice"][part]
+        cells = cells.astype(np.intp)
+        np.add.at(rows, cells, np.int32(1))
+        np.add.at(totals, cells[: len(gradients[part])], gradients[part])
     used = np.flatnonzero(rows > 0)
-    totals = [*(np.bincount(cells[: len(values)], values, len(rows))[used] for values in gradients), rows[used] * 1.0]
-    leaf, combination = np.divmod(used, bundle["codes"].shape[1])
+    leaf, totals = used // combinations, totals.take(used)
+    first_bin, combination = leaf * bins, used - leaf * combinations
+    statistics = np.array([totals.real, totals.imag, rows.take(used)])
     for number, codes in zip(bundle["inputs"], bundle["codes"]):
-        if number in drawn:
-            places = leaf * bins + codes.take(combination)
-            for statistic, total in zip(sums[:, number], totals):
-                statistic[:] = np.bincount(places, total, width * bins).reshape(width, bins)
+        if number in wanted:
+            places = first_bin + codes.take(combination)
+            for by_code, by_cell in zip(sums[:, number], statistics):
+                by_code[:] = np.bincount(places, by_cell, width * bins).reshape(width, bins)
 
 
 def merge_histograms(left: Histograms, right: Histograms) -> Histograms:

@@ -40,8 +40,8 @@ logger = logging.getLogger(__name__)
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 SUMS_PER_MERGE = 32
-TREES_PER_STORED_SCORES = 16
-STORED_SCORES_PER_CHECKPOINT = 5
+TREES_PER_STORED_SCORES = 5
+STORED_SCORES_PER_CHECKPOINT = 16
 
 
 def fit_ranker(

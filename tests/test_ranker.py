@@ -18,6 +18,7 @@ from rackrank.models.explanation import Explainer
 from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
+from rackrank.models.trees import GrowingTree, stack_routes, stack_values
 from rackrank.operators.lists import top_k
 from tests.helpers import assert_rows, reached_leaves
 
@@ -271,3 +272,30 @@ def test_without_purchases_every_score_is_zero(table, caplog):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="max_leaves.*input_share"):
         RankerSettings(max_leaves=65, input_share=0)
+
+
+def test_six_growing_trees_share_three_sweeps_and_get_their_own_exact_sums(monkeypatch):
+    chance, sizes, sweeps, add_up = np.random.default_rng(2), np.full(400, 50), [], kernels._add_up
+    codes, labels = chance.integers(0, 32, (5, sizes.sum()), np.uint8), np.arange(sizes.sum()) % 50 == 7
+    labels[17_000:] = False
+    block = kernels.unpack_block([codes.tobytes(), labels.tobytes(), sizes.tobytes()])
+    statistics = [*kernels.lambda_gradients(np.zeros(len(labels)), labels, sizes, 30), None]
+    monkeypatch.setattr(kernels, "_add_up", lambda *arguments: sweeps.append(add_up(*arguments)))
+    trees = []
+    for _ in range(6):
+        trees.append(GrowingTree(len(codes), RankerSettings(leaf_penalty=0.01, min_leaf_rows=5), chance))
+        routes, growing = stack_routes(trees), [(tree.leaves, tree.drawn) for tree in trees]
+        work = kernels.Pass(routes=routes, values=stack_values([]), growing=growing, truncation=30)
+        sweeps.clear()
+        for tree, leaves, sums in zip(trees, kernels.find_leaves(codes, routes), kernels.summarize(work, block)):
+            cells = leaves.astype(int) * 32 + codes[tree.drawn]
+            expected = [[np.bincount(cell, values, tree.leaves * 32) for cell in cells] for values in statistics]
+            assert np.array_equal(sums.ravel(), np.ravel(expected))
+            tree.grow(sums)
+    assert trees[0].leaves > 16 and len(sweeps) <= 3 * len(block["bundles"])
+
+
+@pytest.mark.parametrize("step", [0.25, 1e-9, 2.0**40])
+def test_groups_are_ordered_exactly_however_close_or_far_apart_their_scores_lie(step):
+    scores, group = np.random.default_rng(3).integers(-5, 5, 300) * step, np.arange(300) // 40
+    assert kernels._best_first(scores, group).tolist() == sorted(range(300), key=lambda row: (group[row], -scores[row]))
