@@ -211,6 +211,29 @@ def sum_leaves(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
     return total
 
 
+def staged_scores(codes: np.ndarray, routes: np.ndarray, values: np.ndarray, stages: Sequence[int]) -> np.ndarray:
+    """Each row's score after each of the ascending numbers of trees in `stages`, as [row, stage].
+
+    A few rows at a time go through all trees, so that their leaves never leave the processor's cache.
+    """
+    (first, entry), *others = [(_bundle_routes(bundle, routes), bundle["choice"]) for bundle in _bundle_inputs(codes)]
+    scores, step = np.empty((len(entry), len(stages))), max(1, 2 * CELLS_IN_CACHE // len(values))
+    buffers, offsets = np.empty((2, step, len(values)), np.uint64), np.arange(len(values)) * SLOTS - 1
+    for start in range(0, len(scores), step):
+        rows = slice(start, start + step)
+        reachable, spare = buffers[:, : len(entry[rows])]
+        # No index is out of range; "wrap" only lets NumPy write straight into the buffer.
+        first.take(entry[rows], axis=0, out=reachable, mode="wrap")
+        for table, choice in others:
+            reachable &= table.take(choice[rows], axis=0, out=spare, mode="wrap")
+        reachable ^= np.subtract(reachable, 1, out=spare)
+        leaves = np.add(np.bitwise_count(reachable), offsets, out=reachable.view(np.int64))
+        reached = values.take(leaves, out=spare.view(float), mode="wrap")
+        for stage, (earlier, end) in enumerate(pairwise([0, *stages])):
+            scores[rows, stage] = reached[:, earlier:end].sum(axis=1)
+    return scores.cumsum(axis=1)
+
+
 def add_trees(routes: np.ndarray, values: np.ndarray, block: Block) -> Block:
     """A copy of the block with some finished trees, perhaps none, added to its scores."""
     if not len(values):

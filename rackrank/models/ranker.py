@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
-from rackrank.models.kernels import encode, find_leaves, leading_rows, sum_leaves
+from rackrank.models.kernels import encode, leading_rows, staged_scores
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import NODE_COLUMNS, Node, Tree, stack_routes, stack_values
 from rackrank.operators.lists import LIST_LENGTH, top_k
@@ -23,6 +22,20 @@ from rackrank.sources.shipping import ship_package
 from rackrank.sources.store import MAIN, Store
 from rackrank.sources.tables import conform
 
+ROWS_SCORED_TOGETHER = 100_000
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined until they have enough rows to share the routing of their common inputs."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (rows := rows + len(batch)) >= ROWS_SCORED_TOGETHER:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
 
 @dataclass(frozen=True)
 class Ranker:
@@ -46,9 +59,10 @@ class Ranker:
         """Add `scores`: the score after each of the ascending numbers of trees in `stages`."""
         evaluate = self._evaluator(stages)
 
-        def scores(inputs: pa.Array) -> pa.Array:
-            values = evaluate(inputs)
-            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+        def scores(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in _gathered(pa.record_batch({"inputs": batch}) for batch in inputs):
+                values = evaluate(rows["inputs"])
+                yield pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
 
         return table.withColumn("scores", F.arrow_udf(scores, "array<double>")(self.input_array(table)))
 
@@ -60,7 +74,7 @@ class Ranker:
         evaluate = self._evaluator([self.settings.trees])
 
         def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _gathered(batches):
                 customers, articles = (column.to_numpy() for column in batch.columns[:2])
                 scores = evaluate(batch["inputs"])[:, 0]
                 scored = pa.record_batch({"customer_id": customers, "article_id": articles, "score": scores})
@@ -85,16 +99,15 @@ class Ranker:
         numbers = range(1, (count or self.settings.trees) + 1)
         return cuts, [Tree.from_nodes(by_tree[number], self.inputs, cuts) for number in numbers]
 
-    def _evaluator(self, stages: Sequence[int]) -> Callable[[pa.Array], np.ndarray]:
+    def _evaluator(self, stages: Sequence[int]) -> Callable[[pa.ChunkedArray], np.ndarray]:
         """A function for tasks, from rows of inputs to scores as [row, stage]."""
         if list(stages) != sorted(stages) or not 0 < stages[-1] <= self.settings.trees:
             raise ValueError(f"stages must ascend to at most {self.settings.trees} trees")
         cuts, trees = self.laid_out(stages[-1])
-        routes, values, spans = stack_routes(trees), stack_values(trees), list(pairwise([0, *stages]))
+        routes, values = stack_routes(trees), stack_values(trees)
 
-        def evaluate(inputs: pa.Array) -> np.ndarray:
-            leaves = find_leaves(encode(inputs, cuts), routes)
-            return np.stack([sum_leaves(leaves[a:b], values[a:b]) for a, b in spans], axis=1).cumsum(axis=1)
+        def evaluate(inputs: pa.ChunkedArray) -> np.ndarray:
+            return staged_scores(np.hstack([encode(batch, cuts) for batch in inputs.chunks]), routes, values, stages)
 
         return evaluate
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import GrowingTree, stack_routes, stack_values
 from rackrank.operators.lists import top_k
-from tests.helpers import assert_rows, reached_leaves
+from tests.helpers import assert_rows, reached_leaves, session_settings
 
 INPUTS = ("signal", "gap", "noise")
 SMALL = RankerSettings(trees=24, max_leaves=7, max_depth=3, min_leaf_rows=20, learning_rate=0.2, leaf_penalty=1.0)
@@ -299,3 +301,23 @@ def test_six_growing_trees_share_three_sweeps_and_get_their_own_exact_sums(monke
 def test_groups_are_ordered_exactly_however_close_or_far_apart_their_scores_lie(step):
     scores, group = np.random.default_rng(3).integers(-5, 5, 300) * step, np.arange(300) // 40
     assert kernels._best_first(scores, group).tolist() == sorted(range(300), key=lambda row: (group[row], -scores[row]))
+
+
+def test_scoring_never_holds_a_leaf_for_every_row_and_tree(ranker):
+    nodes = [node._replace(tree=node.tree + copy * SMALL.trees) for copy in range(20) for node in ranker.nodes]
+    large = replace(ranker, nodes=nodes, settings=replace(SMALL, trees=20 * SMALL.trees))
+    inputs = pa.array(np.random.default_rng(4).integers(-4, 4, (50_000, 3)).astype(float).tolist())
+    cuts, trees = large.laid_out()
+    codes, routes, values = kernels.encode(inputs, cuts), stack_routes(trees), stack_values(trees)
+    tracemalloc.start()
+    scores = kernels.staged_scores(codes, routes, values, [len(trees)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(inputs) * len(trees) / 4
+    assert (scores[:, 0] == kernels.sum_leaves(kernels.find_leaves(codes, routes), values)).all()
+
+
+def test_scores_stay_with_their_rows_across_gathered_batches(spark, table, ranker):
+    copies = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
+        assert_rows(ranker.score(copies).drop("copy").distinct(), ranker.score(table))
