@@ -265,6 +265,16 @@ def _best_first(scores: np.ndarray, group: np.ndarray) -> np.ndarray:
     return keys & ((1 << row_bits) - 1)
 
 
+def contending_rows(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, k: int) -> np.ndarray:
+    """The rows that are `leading_rows` by at least one column of `scores`. Groups are numbered from 0."""
+    order = np.lexsort((ties, groups))
+    group, is_high = groups[order].astype(np.int64), _places_within(np.bincount(groups)) < k
+    contends = np.zeros(len(order), bool)
+    for rival in scores.T:
+        contends[_best_first(rival[order], group)[is_high]] = True
+    return order[contends]
+
+
 def lambda_gradients(
     scores: np.ndarray, labels: np.ndarray, sizes: np.ndarray, truncation: int
 ) -> tuple[np.ndarray, np.ndarray]:

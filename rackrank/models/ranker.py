@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
-from rackrank.models.kernels import encode, leading_rows, staged_scores
+from rackrank.models.kernels import contending_rows, encode, staged_scores
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import NODE_COLUMNS, Node, Tree, stack_routes, stack_values
 from rackrank.operators.lists import LIST_LENGTH, top_k
@@ -37,6 +37,10 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _as_lists(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Boosted trees over `inputs`. A score is the sum of the leaf values that a row reaches.
@@ -61,8 +65,7 @@ class Ranker:
 
         def scores(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for rows in _gathered(pa.record_batch({"inputs": batch}) for batch in inputs):
-                values = evaluate(rows["inputs"])
-                yield pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+                yield _as_lists(evaluate(rows["inputs"]))
 
         return table.withColumn("scores", F.arrow_udf(scores, "array<double>")(self.input_array(table)))
 
@@ -71,17 +74,27 @@ class Ranker:
 
         Equals `top_k(score(table))`, but rows that already lose within their batch are not sent back.
         """
-        evaluate = self._evaluator([self.settings.trees])
+        rows = self.contenders(table, [self.settings.trees], k=k)
+        return top_k(rows.withColumn("score", F.col("scores")[0]), k=k)
+
+    def contenders(self, table: DataFrame, stages: Sequence[int], *kept: str, k: int = LIST_LENGTH) -> DataFrame:
+        """The pair, the `kept` columns and the staged `scores` of the rows that may be among a customer's `k` best.
 
-        def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _gathered(batches):
-                customers, articles = (column.to_numpy() for column in batch.columns[:2])
-                scores = evaluate(batch["inputs"])[:, 0]
-                scored = pa.record_batch({"customer_id": customers, "article_id": articles, "score": scores})
-                yield scored.take(leading_rows(customers, scores, articles, k))
+        A row is left out only if, at every stage, `k` others of its customer beat it within its own batch.
+        """
+        evaluate = self._evaluator(stages)
 
-        rows = table.select(*(F.col(key).cast("bigint") for key in PAIR), self.input_array(table))
-        return top_k(rows.mapInArrow(contenders, "customer_id bigint, article_id bigint, score double"), k=k)
+        def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _gathered(batches):
+                customers = rows["customer_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices
+                articles, scores = rows["article_id"].fill_null(np.iinfo(np.int64).min), evaluate(rows["inputs"])
+                best = contending_rows(customers.to_numpy(), scores, articles.to_numpy(), k)
+                leading = rows.select([*PAIR, *kept]).take(best)
+                yield from leading.append_column("scores", _as_lists(scores[best])).to_batches()
+
+        keyed = table.withColumn("inputs", self.input_array(table))
+        keyed = keyed.select(*(F.col(key).cast("bigint") for key in PAIR), *sorted({*kept, "inputs"}))
+        return keyed.mapInArrow(winnow, f"{keyed.select(*PAIR, *kept).schema.toDDL()}, scores array<double>")
 
     def input_array(self, table: DataFrame) -> Column:
         """Ready the inputs for the tree kernels as one column, which crosses to Arrow faster than many would."""

@@ -48,7 +48,8 @@ def consecutive_splits(shop: Shop, fit_week: int | None = None, eval_week: int |
 
 def staged_map(ranker: Ranker, table: DataFrame, split: Split, stages: Sequence[int]) -> tuple[int, list[float]]:
     """The split's buyers, and their MAP@12 after each number of trees, from one scoring pass."""
-    buyers, maps = evaluation.compare_scorings(split.truth, ranker.score_in_stages(table, stages), len(stages)).first()
+    contenders = ranker.contenders(table, stages, "label")
+    buyers, maps = evaluation.compare_scorings(split.truth, contenders, len(stages)).first()
     return buyers, maps
 
 

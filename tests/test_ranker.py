@@ -21,6 +21,7 @@ from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import GrowingTree, stack_routes, stack_values
+from rackrank.operators.evaluation import compare_scorings
 from rackrank.operators.lists import top_k
 from tests.helpers import assert_rows, reached_leaves, session_settings
 
@@ -321,3 +322,14 @@ def test_scores_stay_with_their_rows_across_gathered_batches(spark, table, ranke
     copies = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).coalesce(1)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
         assert_rows(ranker.score(copies).drop("copy").distinct(), ranker.score(table))
+
+
+def test_contenders_are_few_and_give_every_stage_the_map_of_all_rows(table, ranker):
+    stages, truth = [1, 5, SMALL.trees], table.filter("label = 1").select("customer_id", "article_id")
+    few = ranker.contenders(table.repartition(2), stages, "label", k=3)
+    assert few.count() < table.count() / 2
+    found, expected = (
+        compare_scorings(truth, rows, len(stages), k=3).select("buyers", F.posexplode("maps"))
+        for rows in (few, ranker.score_in_stages(table, stages))
+    )
+    assert_rows(found, expected)
