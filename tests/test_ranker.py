@@ -333,3 +333,9 @@ def test_contenders_are_few_and_give_every_stage_the_map_of_all_rows(table, rank
         for rows in (few, ranker.score_in_stages(table, stages))
     )
     assert_rows(found, expected)
+
+
+def test_recommendations_can_bring_their_inputs_along_missing_ones_included(table, ranker):
+    found = ranker.recommend_with_inputs(table.repartition(3), k=5)
+    assert_rows(found, top_k(ranker.score(table), k=5).join(table, ["customer_id", "article_id"]).select(found.columns))
+    assert not found.filter("gap IS NULL").isEmpty()
