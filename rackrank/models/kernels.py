@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import TypedDict
 
 import numpy as np
@@ -32,6 +32,7 @@ EXACT_STEP = 2.0**-21
 
 # For each growing tree: pull, curvature and rows, as [statistic, drawn input, leaf, code].
 Histograms = list[np.ndarray]
+PackedHistograms = list[tuple[tuple[int, ...], bytes]]
 
 
 class Bundle(TypedDict):
@@ -390,3 +391,20 @@ def _add_up(sums: np.ndarray, bundle: Bundle, wanted: set[int], leaves: np.ndarr
 def merge_histograms(left: Histograms, right: Histograms) -> Histograms:
     """The sums of two sets of rows together."""
     return [one + other for one, other in zip(left, right)]
+
+
+def total_of(parts: Iterable[Histograms]) -> list[PackedHistograms]:
+    """The sum of some histograms, ready to be sent, or nothing if there are none."""
+    parts = iter(parts)
+    return [[_deflate(sums) for sums in reduce(merge_histograms, parts, first)] for first in islice(parts, 1)]
+
+
+def _deflate(sums: np.ndarray) -> tuple[tuple[int, ...], bytes]:
+    """Compress without loss. Bytes of equal significance are put together, since the lower ones are mostly zero."""
+    return sums.shape, pa.compress(sums.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_histograms(packed: PackedHistograms) -> Histograms:
+    """The histograms that `total_of` sent."""
+    planes = (np.frombuffer(pa.decompress(raw, 8 * math.prod(shape), "zstd"), np.uint8) for shape, raw in packed)
+    return [plane.reshape(8, -1).T.copy().view(float).reshape(shape) for plane, (shape, _) in zip(planes, packed)]

@@ -18,7 +18,7 @@ import logging
 import math
 from collections import deque
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -40,6 +40,7 @@ logger = logging.getLogger(__name__)
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 SUMS_PER_MERGE = 32
+MAX_COLLECTED_SUMS = 8
 TREES_PER_STORED_SCORES = 5
 STORED_SCORES_PER_CHECKPOINT = 16
 
@@ -94,6 +95,20 @@ def _pack(rows: DataFrame, inputs: Sequence[str], total: int, cuts: list[np.ndar
     return packed.rdd.map(kernels.unpack_block)
 
 
+def _merged(sums: RDD) -> RDD:
+    """Add the tasks' sums up on the executors, so that what a pass collects does not grow with the table.
+
+    Only a handful of sums is not worth a further stage.
+    """
+    if sums.getNumPartitions() <= min(MAX_COLLECTED_SUMS, SUMS_PER_MERGE):
+        return sums
+    while (tasks := sums.getNumPartitions()) > 1:
+        numbered = sums.mapPartitionsWithIndex(lambda task, own: ((task, packed) for packed in own))
+        met = numbered.partitionBy(math.ceil(tasks / SUMS_PER_MERGE), int).values()
+        sums = met.map(kernels.unpack_histograms).mapPartitions(kernels.total_of)
+    return sums
+
+
 class _ScoredBlocks:
     """The cached blocks with each row's score so far.
 
@@ -107,7 +122,6 @@ class _ScoredBlocks:
         self._unstored: list[GrowingTree] = []
         self._stores = 0
         self._store(blocks)
-        self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), SUMS_PER_MERGE)))
 
     def add(self, finished: GrowingTree) -> None:
         self._unstored.append(finished)
@@ -124,9 +138,9 @@ class _ScoredBlocks:
             truncation=self._settings.truncation,
         )
         per_block = self._cached[-1].map(partial(kernels.summarize, work))
-        histograms = per_block.treeReduce(kernels.merge_histograms, self._merge_depth)
+        collected = _merged(per_block.mapPartitions(kernels.total_of)).collect()
         self.release(keep=1)
-        return histograms
+        return reduce(kernels.merge_histograms, map(kernels.unpack_histograms, collected))
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:

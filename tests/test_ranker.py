@@ -23,6 +23,7 @@ from rackrank.models.settings import RankerSettings
 from rackrank.models.trees import GrowingTree, stack_routes, stack_values
 from rackrank.operators.evaluation import compare_scorings
 from rackrank.operators.lists import top_k
+from rackrank.sources.shipping import ship_package
 from tests.helpers import assert_rows, reached_leaves, session_settings
 
 INPUTS = ("signal", "gap", "noise")
@@ -339,3 +340,12 @@ def test_recommendations_can_bring_their_inputs_along_missing_ones_included(tabl
     found = ranker.recommend_with_inputs(table.repartition(3), k=5)
     assert_rows(found, top_k(ranker.score(table), k=5).join(table, ["customer_id", "article_id"]).select(found.columns))
     assert not found.filter("gap IS NULL").isEmpty()
+
+
+def test_the_sums_of_many_tasks_are_collected_as_one_small_exact_total(spark):
+    ship_package(spark)
+    shares = np.random.default_rng(5).integers(-9999, 9999, (35, 3, 12, 4, 32)) * kernels.EXACT_STEP
+    by_task = spark.sparkContext.parallelize([[share] for share in shares], 40).mapPartitions(kernels.total_of)
+    (packed,) = lambdamart._merged(by_task).collect()
+    assert np.array_equal(kernels.unpack_histograms(packed), [shares.sum(axis=0)])
+    assert len(packed[0][1]) < shares[0].nbytes / 2
