@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -14,6 +15,8 @@ from rackrank.sources.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.rackrank.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+TASK_ROWS_SETTING = "spark.rackrank.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 
 class Lookup:
@@ -45,9 +48,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition rows that are about to multiply; adaptive execution would size tasks by their input."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: Column | str, count: int = 0) -> DataFrame:
+    """Partition rows that are about to multiply; adaptive execution would size tasks by their input.
+
+    Given the `count` of rows to expect, the tasks grow in number and not in size, and so need bounded memory.
+    """
+    per_task = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return rows.repartition(max(task_count(rows.sparkSession), math.ceil(count / per_task)), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rackrank.functions import metrics
 from rackrank.functions.literals import long_array, position_in
 from rackrank.operators import retrieval
-from rackrank.operators.distribution import Lookup, union_all
+from rackrank.operators.distribution import Lookup, spread, union_all
 from rackrank.operators.lists import LIST_LENGTH
 from rackrank.operators.retrieval import METHODS, SOURCE_FLAGS, STANDARD, Candidates, RetrievalSettings
 from rackrank.operators.timeline import PAIR, PurchaseLog, Split
@@ -152,13 +152,13 @@ def recall_sweep(
     """Volume and recall of each strategy at several sizes.
 
     Each strategy runs once, at its largest size, and notes for every pair the smallest size that
-    would have proposed it.
+    would have proposed it. Pairs are merged only after they have been dealt to tasks of bounded size.
     """
     history = split.history
     widest = replace(settings, popular_size=max(sizes["popular"]), partners=max(sizes["item2item"]))
     candidates = Candidates.retrieve(history, split.buyers, widest)
-    window_needed = history.weeks_since(F.max("week")) + 1
-    own = history.trailing(max(sizes["repurchase"])).groupBy(*PAIR).agg(window_needed.alias("repurchase"))
+    window_needed = history.weeks_since(F.col("week")) + 1
+    own = history.trailing(max(sizes["repurchase"])).select(*PAIR, window_needed.alias("repurchase"))
     rows = union_all(
         [
             own.join(candidates.served.side, "customer_id", "left_semi"),
@@ -168,7 +168,8 @@ def recall_sweep(
             ),
         ]
     )
-    needed = rows.groupBy(*PAIR).agg(*(F.min(name).alias(name) for name in (*METHODS, "bought")))
+    by_pair = spread(rows, *PAIR, count=rows.count()).groupBy(*PAIR)
+    needed = by_pair.agg(*(F.min(name).alias(name) for name in (*METHODS, "bought")))
 
     def summary(method: str, size: int) -> Column:
         proposed = F.col(method) <= size

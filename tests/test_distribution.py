@@ -8,7 +8,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rackrank.operators.distribution import BROADCAST_LIMIT_SETTING, Lookup, top_per_group, with_running_totals
+from rackrank.operators.distribution import (
+    BROADCAST_LIMIT_SETTING,
+    TASK_ROWS_SETTING,
+    Lookup,
+    top_per_group,
+    with_running_totals,
+)
+from rackrank.queries import evaluation
 from rackrank.queries.folder import DataFolder
 from rackrank.queries.listing import all_queries
 from tests.helpers import assert_rows, final_plan, session_settings
@@ -73,3 +80,17 @@ def test_bestseller_rows_are_never_shuffled_or_cross_joined(spark, tiny_dir):
         if depth(line) < level:
             level = depth(line)
             assert "Exchange" not in line
+
+
+def tasks_by_pair(frame):
+    """How many tasks each shuffle by customer and article has."""
+    shuffles = re.findall(r"hashpartitioning\(customer_id\S+ article_id[^)]* (\d+)\)", final_plan(frame))
+    return [int(tasks) for tasks in shuffles]
+
+
+def test_a_sweep_merges_its_pairs_once_in_as_many_tasks_as_they_need(spark, tiny_dir):
+    with session_settings(spark, {TASK_ROWS_SETTING: "2"}):
+        sweep = evaluation.recall_sweep(spark, tiny_dir)
+    merging, of_truth = tasks_by_pair(sweep)
+    assert merging > of_truth
+    assert_rows(sweep, evaluation.recall_sweep(spark, tiny_dir))
