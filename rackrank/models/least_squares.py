@@ -2,7 +2,8 @@
 
 MLlib keeps all ratings of an article in one block, so a bestseller stalls a task. A vector's normal
 equations are a sum over its ratings, though. Here a hot article's ratings are salted over several
-tasks, each sums its share, and only those sums meet.
+tasks, each sums its share, and only those sums meet. A customer's ratings lie together from the
+start, so the customers' equations, which outweigh the ratings, are solved where they are summed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from rackrank.sources.scratch import materialize
 from rackrank.sources.shipping import ship_package
 
 RATINGS_PER_SHARE = 50_000
+RATING = ["article_id", "share", "confidence"]
 
 
 def factorize(
@@ -31,14 +33,15 @@ def factorize(
     `penalty` is scaled by each vector's number of ratings.
     """
     ship_package(feedback.sparkSession)
-    ratings = materialize(with_shares(feedback))
+    count = feedback.count()
+    ratings = materialize(spread(with_shares(feedback), "customer_id", count=count))
     draws = (F.xxhash64("article_id", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(size))
     start = F.array(*(draw * (3 / size) ** 0.5 for draw in draws)).cast("array<float>").alias("vector")
     articles = Lookup(feedback.select("article_id").distinct().select("article_id", start), 4 * size)
     for _ in range(iterations):
-        customers = _refit(ratings.withColumn("share", F.lit(0)), "customer_id", articles, size, penalty)
-        articles = _refit(ratings, "article_id", customers, size, penalty)
-    return customers.rows, articles.rows
+        customers = _refit_customers(ratings, count, articles, size, penalty)
+        articles = _refit_articles(customers, count, size, penalty)
+    return customers.select("customer_id", "vector"), articles.rows
 
 
 def with_shares(feedback: DataFrame, ratings_per_share: int = RATINGS_PER_SHARE) -> DataFrame:
@@ -48,20 +51,55 @@ def with_shares(feedback: DataFrame, ratings_per_share: int = RATINGS_PER_SHARE)
     return marked.withColumn("share", F.pmod(F.xxhash64("customer_id"), F.coalesce("shares", F.lit(1)))).drop("shares")
 
 
-def _refit(ratings: DataFrame, key: str, fixed: Lookup, size: int, penalty: float) -> Lookup:
-    """The best vector for each `key`, given the `fixed` vectors of the other side."""
-    cells = fixed.rows.select("vector").mapInArrow(partial(_gram_cells, size), "cell long, value double")
-    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    gram = totals["value"].to_numpy().reshape(size, size)
+def _refit_customers(ratings: DataFrame, count: int, articles: Lookup, size: int, penalty: float) -> DataFrame:
+    """Each customer's best `vector` given the articles', with the customer's `ratings` as a list."""
+    gram = _gram(articles.rows, size)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_runs(batches):
+            edges, sums = _equations(batch, size)
+            own = pa.ListArray.from_arrays(edges, batch.select(RATING).to_struct_array())
+            vectors = _solve(gram, penalty, sums)
+            yield pa.record_batch({"customer_id": batch[0].take(edges[:-1]), "vector": vectors, "ratings": own})
+
+    rated = ratings.join(articles.side, "article_id").select("customer_id", *RATING, "vector")
+    together = rated if articles.fits_broadcast else spread(rated, "customer_id", count=count)
+    columns = f"customer_id long, vector array<float>, ratings array<{rated.select(RATING).schema.simpleString()}>"
+    return materialize(together.sortWithinPartitions("customer_id").mapInArrow(solve, columns))
+
+
+def _refit_articles(customers: DataFrame, count: int, size: int, penalty: float) -> Lookup:
+    """Each article's best `vector` given the customers'."""
+    gram = _gram(customers, size)
 
     def solve(shares: pa.Array) -> pa.Array:
-        return _solve(gram, penalty, shares)
+        counts = shares.value_lengths().to_numpy()
+        parts = np.frombuffer(b"".join(shares.flatten().to_pylist())).reshape(counts.sum(), -1)
+        return _solve(gram, penalty, np.add.reduceat(parts, np.cumsum(counts) - counts))
+
+    rated = customers.select(F.inline("ratings"), "vector")
+    in_order = spread(rated, "article_id", "share", count=count).sortWithinPartitions("article_id")
+    sums = in_order.mapInArrow(partial(_sum_equations, size), "article_id long, sums binary")
+    shares = sums.groupBy("article_id").agg(F.collect_list("sums").alias("shares"))
+    return Lookup(shares.select("article_id", F.arrow_udf(solve, "array<float>")("shares").alias("vector")), 4 * size)
+
+
+def _gram(vectors: DataFrame, size: int) -> np.ndarray:
+    cells = vectors.select("vector").mapInArrow(partial(_gram_cells, size), "cell long, value double")
+    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return totals["value"].to_numpy().reshape(size, size)
 
-    rated = ratings.join(fixed.side, fixed.rows.columns[0]).select(key, "share", "confidence", "vector")
-    in_order = spread(rated, key, "share").sortWithinPartitions(key)
-    sums = in_order.mapInArrow(partial(_sum_equations, size), f"{key} long, sums binary")
-    solved = F.arrow_udf(solve, "array<float>")(F.col("shares")).alias("vector")
-    return Lookup(sums.groupBy(key).agg(F.collect_list("sums").alias("shares")).select(key, solved), 4 * size)
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by their first column, so that no key is divided between two."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()
+        keys = rows[0].to_numpy()
+        if last_run := int(keys.searchsorted(keys[-1])):
+            yield rows.slice(0, last_run)
+        held = [rows.slice(last_run)]
+    yield from held
 
 
 def _matrix(batch: pa.RecordBatch, size: int) -> np.ndarray:
@@ -76,22 +114,25 @@ def _gram_cells(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
 
+def _equations(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of the runs of one key, and per run: the left side's upper triangle, the right side and its length."""
+    keys, vectors, confidence = batch[0].to_numpy(), _matrix(batch, size), batch["confidence"].to_numpy()
+    weighted, edges = vectors * confidence[:, None], np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+    left = np.array([weighted[first:end].T @ vectors[first:end] for first, end in pairwise(edges.tolist())])
+    right = np.add.reduceat(weighted + vectors, edges[:-1])
+    return edges, np.column_stack([left[:, *np.triu_indices(size)], right, np.diff(edges)])
+
+
 def _sum_equations(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per run of one key: the upper triangle of the left side, the right side, and the number of ratings."""
-    upper = np.triu_indices(size)
     for batch in batches:
-        keys, vectors, confidence = batch[0].to_numpy(), _matrix(batch, size), batch["confidence"].to_numpy()
-        weighted, edges = vectors * confidence[:, None], np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
-        left = np.array([weighted[first:end].T @ vectors[first:end] for first, end in pairwise(edges.tolist())])
-        sums = np.column_stack([left[:, *upper], np.add.reduceat(weighted + vectors, edges[:-1]), np.diff(edges)])
-        yield pa.record_batch({batch.schema.names[0]: keys[edges[:-1]], "sums": [row.tobytes() for row in sums]})
-
-
-def _solve(gram: np.ndarray, penalty: float, shares: pa.ListArray) -> pa.Array:
-    size, (rows, columns), counts = len(gram), np.triu_indices(len(gram)), shares.value_lengths().to_numpy()
-    parts = np.frombuffer(b"".join(shares.flatten().to_pylist())).reshape(counts.sum(), -1)
-    upper, right, ratings = np.split(np.add.reduceat(parts, np.cumsum(counts) - counts), [len(rows), -1], axis=1)
-    left = np.empty((len(shares), size, size))
+        edges, sums = _equations(batch, size)
+        yield pa.record_batch({"article_id": batch[0].take(edges[:-1]), "sums": [row.tobytes() for row in sums]})
+
+
+def _solve(gram: np.ndarray, penalty: float, sums: np.ndarray) -> pa.Array:
+    size, (rows, columns) = len(gram), np.triu_indices(len(gram))
+    upper, right, ratings = np.split(sums, [len(rows), -1], axis=1)
+    left = np.empty((len(sums), size, size))
     left[:, rows, columns] = left[:, columns, rows] = upper
     vectors = np.linalg.solve(left + gram + penalty * ratings[:, :, None] * np.eye(size), right[:, :, None])
     return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, size), vectors.astype(np.float32).ravel())

@@ -12,8 +12,11 @@ from rackrank.models import least_squares
 from rackrank.models.factors import Tastes, best_matches
 from rackrank.models.propensity import Propensity
 from rackrank.operators import sketches
+from rackrank.operators.distribution import Lookup
 from rackrank.queries import features, features_sql, ranking_sql, retrieval, retrieval_sql, timeline_sql
-from tests.helpers import assert_rows, database, final_plan, rows_of, sql_rows
+from rackrank.sources.scratch import materialize
+from rackrank.sources.shipping import ship_package
+from tests.helpers import NO_BROADCASTS, assert_rows, database, final_plan, rows_of, session_settings, sql_rows
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -125,3 +128,22 @@ def test_a_saved_purchase_model_predicts_the_same_even_without_any_purchase(spar
         assert expected == pytest.approx(bought, abs=1)
     uninformed = Propensity.fit(labelled.limit(0), ["cust_age"])
     assert_rows(uninformed.predict(table).select("probability").distinct(), [(0.5,)])
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_customers_are_solved_exactly_where_their_ratings_lie_even_across_batches(spark, monkeypatch, settings):
+    ship_package(spark)
+    things, plans = np.random.default_rng(1).normal(size=(12, 3)).astype(np.float32).astype(float), []
+    rated = [(customer, article, 0, 1.0 + article) for customer in range(12) for article in range(customer + 1)]
+    ratings = small_frame(spark, rated, "customer_id bigint, article_id bigint, share bigint, confidence double")
+    vectors = small_frame(spark, list(enumerate(things.tolist())), "article_id bigint, vector array<float>")
+    monkeypatch.setattr(least_squares, "materialize", lambda frame: plans.append(final_plan(frame)) or frame)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5", **settings}):
+        together = materialize(ratings.repartition(3, "customer_id"))
+        people = least_squares._refit_customers(together, len(rated), Lookup(vectors), 3, 0.1).collect()
+    assert sorted(row.customer_id for row in people) == list(range(12))
+    assert ("Exchange hashpartitioning" in plans[0]) == bool(settings)
+    for customer, vector, _ in people:
+        extra = (1.0 + np.arange(12)) * (np.arange(12) <= customer)
+        left = things.T * (1 + extra) @ things + 0.1 * (customer + 1) * np.eye(3)
+        assert np.allclose(vector, np.linalg.solve(left, things.T @ ((1 + extra) * (extra > 0))), atol=1e-5)
