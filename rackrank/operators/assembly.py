@@ -75,6 +75,25 @@ def labels(truth: DataFrame) -> DataFrame:
     return truth.select(*PAIR, F.lit(1).alias("label"))
 
 
+@dataclass(frozen=True)
+class Digest:
+    """What all candidates and features of one history follow from: its stored `pair_totals` and its trends."""
+
+    totals: DataFrame
+    known_customers: int
+    trends: Trends
+
+    @classmethod
+    def of(cls, history: PurchaseLog, settings: RetrievalSettings = STANDARD) -> Digest:
+        """Sum the history once, for any number of tables. The number of customers is an estimate."""
+        (totals, measured), trends = side_by_side(
+            history.rows.sparkSession,
+            lambda: materialize_measured(features.pair_totals(history), known=F.approx_count_distinct("customer_id")),
+            lambda: Trends.of(history, settings),
+        )
+        return cls(totals, measured["known"], trends)
+
+
 @dataclass(frozen=True)
 class Shop:
     """A retailer's purchase log, customer table and catalogue, with the retrieval settings in use."""
@@ -85,38 +104,45 @@ class Shop:
     retrieval: RetrievalSettings = STANDARD
 
     def feature_table(
-        self, history: PurchaseLog, served: DataFrame, *counts: DataFrame, with_sources: bool = False
+        self,
+        history: PurchaseLog,
+        served: DataFrame,
+        *counts: DataFrame,
+        with_sources: bool = False,
+        digest: Digest | None = None,
     ) -> DataFrame:
         """The served customers' candidates with all features, followed by any `counts` and sources.
 
         A customer without history has null for every customer feature, even a known age.
+        Pass the history's `digest` if there already is one.
         """
         spark = served.sparkSession
-        (totals, measured), trends, catalogue, customers = side_by_side(
+        summed, catalogue, customers = side_by_side(
             spark,
-            lambda: materialize_measured(features.pair_totals(history), known=F.approx_count_distinct("customer_id")),
-            lambda: Trends.of(history, self.retrieval),
+            lambda: digest or Digest.of(history, self.retrieval),
             lambda: Catalogue(self.articles),
             lambda: served_customers(served),
         )
 
         def describe_candidates() -> DataFrame:
-            own = Shortlists(history, trends, customers, _narrow_down(totals, customers, measured["known"]))
+            totals = _narrow_down(summed.totals, customers, summed.known_customers)
+            own = Shortlists(history, summed.trends, customers, totals)
             habits = features.describe_customers(own.totals, history.last_week, self.customers)
             return own.with_affinities(catalogue, own.prior_buys, *counts, profiles=habits, with_sources=with_sources)
 
         pairs, sales = side_by_side(
-            spark, describe_candidates, lambda: Lookup(features.describe_articles(totals, history.last_week))
+            spark, describe_candidates, lambda: Lookup(features.describe_articles(summed.totals, history.last_week))
         )
         leading = [*PAIR, *features.FEATURES]
         return pairs.join(sales.side, "article_id", "left").select(*leading, *pairs.drop(*leading).columns)
 
-    def training_table(self, split: Split, with_sources: bool = False) -> DataFrame:
+    def training_table(self, split: Split, with_sources: bool = False, digest: Digest | None = None) -> DataFrame:
         """The held-out buyers' candidates with features from history and `label` from the held-out week.
 
         Purchases that retrieval missed are not added, and negatives are not sampled.
         """
-        return self.feature_table(split.history, split.buyers, labels(split.truth), with_sources=with_sources)
+        bought = labels(split.truth)
+        return self.feature_table(split.history, split.buyers, bought, with_sources=with_sources, digest=digest)
 
 
 def label_balance(labelled: DataFrame) -> DataFrame:

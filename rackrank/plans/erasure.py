@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rackrank.errors import ConsistencyError, InputError
-from rackrank.operators import cooccurrence, features
-from rackrank.operators.assembly import Shop
-from rackrank.operators.distribution import Lookup, union_all
+from rackrank.operators import features
+from rackrank.operators.assembly import Digest, Shop
+from rackrank.operators.distribution import Lookup, spread, union_all
 from rackrank.operators.timeline import PAIR, PurchaseLog
 from rackrank.plans.progress import Report
 from rackrank.session import side_by_side
@@ -68,9 +68,12 @@ def erase_customers(spark: SparkSession, source: str, erased: DataFrame, target:
         holders = [rows.select("customer_id") for rows in map(commit.read, sizes) if "customer_id" in rows.columns]
         if not union_all(holders).join(ids.side, "customer_id", "left_semi").isEmpty():
             raise ConsistencyError("An erased customer is still in a corrected table.")
-        compare = (partial(_changes, before.read(name), commit.read(name), key) for name, key in DERIVED.items())
-        changes = dict(zip(DERIVED, side_by_side(spark, *compare)))
         old_sizes = before.notes["sizes"]
+
+        def compare(name: str) -> Report:
+            return _changes(before.read(name), commit.read(name), DERIVED[name], old_sizes[name] + sizes[name])
+
+        changes = dict(zip(DERIVED, side_by_side(spark, *(partial(compare, name) for name in DERIVED))))
         for name in GIVEN:
             changes[name] = {"rows_removed": old_sizes[name] - sizes[name], "rows_added": 0, "rows_changed": 0}
         commit.notes["report"] = [
@@ -91,24 +94,35 @@ def _write_all(given: Mapping[str, DataFrame], commit: Commit) -> dict[str, int]
     log = PurchaseLog.index(commit.read("purchases"), date.fromisoformat(pinned) if pinned else None)
     shop = Shop(log, commit.read("customers"), tables.read_table(spark, commit.notes["articles"], tables.ARTICLES))
     split = log.split()
-    window = split.history.trailing(shop.retrieval.partner_weeks)
+    digest, week = Digest.of(split.history, shop.retrieval), split.history.last_week
     written += side_by_side(
         spark,
-        lambda: commit.replace("article_features", features.article_features(split.history)),
-        lambda: commit.replace("customer_features", features.customer_features(split.history, shop.customers)),
-        lambda: commit.replace("top_partners", cooccurrence.top_partners(window)),
-        lambda: commit.replace("training_table", shop.training_table(split)),
+        lambda: commit.replace("article_features", features.describe_articles(digest.totals, week)),
+        lambda: commit.replace("customer_features", features.describe_customers(digest.totals, week, shop.customers)),
+        lambda: commit.replace("top_partners", digest.trends.partners.rows),
+        lambda: commit.replace("training_table", shop.training_table(split, digest=digest)),
     )
     commit.notes["sizes"] = {name: report["rows"] for name, report in zip((*GIVEN, *DERIVED), written)}
     return commit.notes["sizes"]
 
 
-def _changes(old: DataFrame, new: DataFrame, key: list[str]) -> Report:
-    """How many keys vanish, how many are new, and how many stay but differ in an integer column."""
-    counts = F.struct(*(column.name for column in old.schema if isinstance(column.dataType, IntegralType)))
-    both = old.select(*key, counts.alias("old")).join(new.select(*key, counts.alias("new")), key, "full")
-    return both.agg(
-        F.count_if(F.col("new").isNull()).alias("rows_removed"),
-        F.count_if(F.col("old").isNull()).alias("rows_added"),
-        F.count_if(F.col("old") != F.col("new")).alias("rows_changed"),
-    ).first().asDict()
+def _changes(old: DataFrame, new: DataFrame, key: list[str], rows: int) -> Report:
+    """How many keys vanish, how many are new, and how many stay but differ in an integer column.
+
+    Both tables, of `rows` rows together, are dealt by the key's first column alone. A customer's
+    candidates then stay next to each other, where the values that they share compress well.
+    """
+    counts = [column.name for column in old.drop(*key).schema if isinstance(column.dataType, IntegralType)]
+    both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    versions = spread(both.select(*key, *counts, "is_old"), key[0], count=rows).groupBy(*key).agg(
+        F.collect_list(F.when(F.col("is_old"), F.struct(*counts))).alias("old"),
+        F.collect_list(F.when(~F.col("is_old"), F.struct(*counts))).alias("new"),
+    )
+    stays = F.least(F.size("old") > 0, F.size("new") > 0, *(F.col(name).isNotNull() for name in key))
+    differing = F.flatten(F.transform("old", lambda before: F.filter("new", lambda after: before != after)))
+    changes = versions.agg(
+        F.sum(F.when(~stays, F.size("old"))).alias("rows_removed"),
+        F.sum(F.when(~stays, F.size("new"))).alias("rows_added"),
+        F.sum(F.when(stays, F.size(differing))).alias("rows_changed"),
+    )
+    return changes.fillna(0).first().asDict()

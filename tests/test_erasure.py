@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
+from rackrank.operators import cooccurrence, features
 from rackrank.plans import erasure
 from rackrank.queries import features_sql, maintenance, ranking_sql, retrieval_sql
 from rackrank.queries.folder import DataFolder
@@ -61,3 +64,17 @@ def test_erasing_the_first_and_the_last_buyer_equals_a_fresh_start_and_is_safe_t
     assert erasure.erase_customers(spark, source, ids, target) == report and Store(spark, target).latest().number == 1
     with pytest.raises(InputError, match="Choose a new folder"):
         erasure.erase_customers(spark, source, ids, source)
+
+
+def test_the_derived_tables_share_one_sum_of_pairs_and_one_count_of_partners(spark, tiny_dir, tmp_path, monkeypatch):
+    data = DataFolder(spark, tiny_dir)
+    monkeypatch.setattr(features, "pair_totals", Mock(wraps=features.pair_totals))
+    monkeypatch.setattr(cooccurrence, "count_meetings", Mock(wraps=cooccurrence.count_meetings))
+    erasure.store_customer_tables(spark, data.shop_paths(), data.table_path("served_lists"), str(tmp_path))
+    assert (features.pair_totals.call_count, cooccurrence.count_meetings.call_count) == (1, 1)
+
+
+def test_changes_match_null_values_but_not_null_keys_and_count_repeated_keys(spark):
+    old = small_frame(spark, [(1, None), (2, 5), (2, 6), (3, 1), (None, 1), (5, None)], "id bigint, buys int")
+    new = small_frame(spark, [(1, None), (2, 6), (2, 7), (4, 1), (None, 1), (5, 0)], "id bigint, buys int")
+    assert erasure._changes(old, new, ["id"], 12) == {"rows_removed": 2, "rows_added": 2, "rows_changed": 4}
