@@ -196,7 +196,7 @@ def purchase_probability(spark: SparkSession, data_dir: str, model_path: str | N
     model, table = side_by_side(
         spark,
         lambda: Propensity.fit(materialize(shop.training_table(earlier))),
-        lambda: materialize(shop.training_table(later)),
+        lambda: shop.training_table(later),
     )
     model.save(spark, model_folder(spark, "propensity", model_path))
     return model.predict(table).select(*PAIR, "label", "probability")

@@ -13,7 +13,7 @@ from rackrank.models.factors import Tastes, best_matches
 from rackrank.models.propensity import Propensity
 from rackrank.operators import sketches
 from rackrank.operators.distribution import Lookup
-from rackrank.queries import features, features_sql, ranking_sql, retrieval, retrieval_sql, timeline_sql
+from rackrank.queries import features, features_sql, ranking, ranking_sql, retrieval, retrieval_sql, timeline_sql
 from rackrank.sources.scratch import materialize
 from rackrank.sources.shipping import ship_package
 from tests.helpers import NO_BROADCASTS, assert_rows, database, final_plan, rows_of, session_settings, sql_rows
@@ -147,3 +147,12 @@ def test_customers_are_solved_exactly_where_their_ratings_lie_even_across_batche
         extra = (1.0 + np.arange(12)) * (np.arange(12) <= customer)
         left = things.T * (1 + extra) @ things + 0.1 * (customer + 1) * np.eye(3)
         assert np.allclose(vector, np.linalg.solve(left, things.T @ ((1 + extra) * (extra > 0))), atol=1e-5)
+
+
+def test_probabilities_need_a_stored_copy_of_the_fitted_table_only(spark, tiny_dir, monkeypatch):
+    frames, copied = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: copied.extend(frame.columns) or checkpoint(frame))
+    pairs = ranking.purchase_probability(spark, tiny_dir).filter("probability BETWEEN 0 AND 1").drop("probability")
+    assert_rows(pairs, sql_rows(tiny_dir, f"SELECT customer_id, article_id, label FROM ({ranking_sql.TRAINING_TABLE})"))
+    assert copied.count("label") == 1
