@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackrank.functions.literals import small_frame
-from rackrank.operators.distribution import top_per_group, union_all, with_running_totals
+from rackrank.operators.distribution import spread, top_per_group, union_all, with_running_totals
 from rackrank.operators.features import MODEL_INPUTS
 from rackrank.operators.retrieval import STANDARD
 from rackrank.operators.timeline import DAYS_PER_WEEK, PAIR, PurchaseLog, Split
@@ -21,8 +21,13 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
 def repeat_rate(purchases: DataFrame) -> DataFrame:
-    """One row: the share of rows dated after the customer's first day of buying that article."""
-    days = purchases.groupBy(*PAIR, "t_dat").count()
+    """One row: the share of rows dated after the customer's first day of buying that article.
+
+    Few rows share a pair, so summing before the shuffle would fill memory and save little. The rows
+    are dealt once, to tasks of bounded size, and summed there.
+    """
+    dealt = spread(purchases.select(*PAIR, "t_dat"), *PAIR, count=purchases.count())
+    days = dealt.groupBy(*PAIR, "t_dat").count()
     pairs = days.groupBy(*PAIR).agg(F.sum("count").alias("rows"), F.min_by("count", "t_dat").alias("on_first_day"))
     rows, repeats = F.sum("rows"), F.sum(F.col("rows") - F.col("on_first_day"))
     return pairs.agg(rows.alias("purchases"), repeats.alias("repeats"), (repeats / rows).alias("rate")).fillna(

@@ -15,7 +15,7 @@ from rackrank.operators.distribution import (
     top_per_group,
     with_running_totals,
 )
-from rackrank.queries import evaluation
+from rackrank.queries import evaluation, profiles
 from rackrank.queries.folder import DataFolder
 from rackrank.queries.listing import all_queries
 from tests.helpers import assert_rows, final_plan, session_settings
@@ -94,3 +94,10 @@ def test_a_sweep_merges_its_pairs_once_in_as_many_tasks_as_they_need(spark, tiny
     merging, of_truth = tasks_by_pair(sweep)
     assert merging > of_truth
     assert_rows(sweep, evaluation.recall_sweep(spark, tiny_dir))
+
+
+def test_the_repeat_rate_deals_the_log_once_to_as_many_tasks_as_it_needs(spark, tiny_dir):
+    with session_settings(spark, {TASK_ROWS_SETTING: "2"}):
+        rate = profiles.repeat_rate(spark, tiny_dir)
+    assert tasks_by_pair(rate) == [9]
+    assert_rows(rate, profiles.repeat_rate(spark, tiny_dir))
