@@ -91,8 +91,8 @@ def tasks_by_pair(frame):
 def test_a_sweep_merges_its_pairs_once_in_as_many_tasks_as_they_need(spark, tiny_dir):
     with session_settings(spark, {TASK_ROWS_SETTING: "2"}):
         sweep = evaluation.recall_sweep(spark, tiny_dir)
-    merging, of_truth = tasks_by_pair(sweep)
-    assert merging > of_truth
+    merging, *of_inputs = tasks_by_pair(sweep)
+    assert merging > max(of_inputs)
     assert_rows(sweep, evaluation.recall_sweep(spark, tiny_dir))
 
 
