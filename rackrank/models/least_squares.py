@@ -4,6 +4,7 @@ MLlib keeps all ratings of an article in one block, so a bestseller stalls a tas
 equations are a sum over its ratings, though. Here a hot article's ratings are salted over several
 tasks, each sums its share, and only those sums meet. A customer's ratings lie together from the
 start, so the customers' equations, which outweigh the ratings, are solved where they are summed.
+An article with many ratings in one such task is summed there too, and only its sums are shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from rackrank.sources.shipping import ship_package
 
 RATINGS_PER_SHARE = 50_000
 RATING = ["article_id", "share", "confidence"]
+CONDENSED_COLUMNS = "article_id long, share long, confidence double, vector array<float>, sums binary"
 
 
 def factorize(
@@ -77,8 +79,9 @@ def _refit_articles(customers: DataFrame, count: int, size: int, penalty: float)
         parts = np.frombuffer(b"".join(shares.flatten().to_pylist())).reshape(counts.sum(), -1)
         return _solve(gram, penalty, np.add.reduceat(parts, np.cumsum(counts) - counts))
 
-    rated = customers.select(F.inline("ratings"), "vector")
-    in_order = spread(rated, "article_id", "share", count=count).sortWithinPartitions("article_id")
+    rated = customers.select(F.inline("ratings"), "vector").sortWithinPartitions("article_id")
+    condensed = rated.mapInArrow(partial(_condense, size), CONDENSED_COLUMNS)
+    in_order = spread(condensed, "article_id", "share", count=count).sortWithinPartitions("article_id")
     sums = in_order.mapInArrow(partial(_sum_equations, size), "article_id long, sums binary")
     shares = sums.groupBy("article_id").agg(F.collect_list("sums").alias("shares"))
     return Lookup(shares.select("article_id", F.arrow_udf(solve, "array<float>")("shares").alias("vector")), 4 * size)
@@ -123,10 +126,36 @@ def _equations(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray
     return edges, np.column_stack([left[:, *np.triu_indices(size)], right, np.diff(edges)])
 
 
+def _summed(ratings: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """One row per run of an article, with its equations as `sums` in place of a confidence and a vector."""
+    edges, sums = _equations(ratings, size)
+    keys = {name: ratings[name].take(edges[:-1]) for name in ("article_id", "share")}
+    blanks = {name: pa.nulls(len(sums), ratings[name].type) for name in ("confidence", "vector")}
+    return pa.record_batch({**keys, **blanks, "sums": [row.tobytes() for row in sums]})
+
+
+def _condense(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each run of an article's ratings by its summed equations, where those take less room."""
+    sum_bytes, rating_bytes = 4 * (size + 1) * (size + 2), 4 * size + 8
+    for batch in batches:
+        lengths = np.unique(batch[0].to_numpy(), return_counts=True)[1]
+        is_frequent = np.repeat(lengths * rating_bytes >= sum_bytes, lengths)
+        if len(frequent := batch.filter(is_frequent)):
+            yield _summed(frequent, size)
+        if len(rare := batch.filter(~is_frequent)):
+            yield rare.append_column("sums", pa.nulls(len(rare), pa.binary()))
+
+
 def _sum_equations(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each article's rows from `_condense`, be they single ratings or sums."""
     for batch in batches:
-        edges, sums = _equations(batch, size)
-        yield pa.record_batch({"article_id": batch[0].take(edges[:-1]), "sums": [row.tobytes() for row in sums]})
+        rows = pa.table(batch.filter(batch["sums"].is_valid()))
+        if len(single := batch.filter(batch["sums"].is_null())):
+            rows = pa.concat_tables([rows, pa.table(_summed(single, size))]).sort_by("article_id")
+        articles, starts = np.unique(rows["article_id"].to_numpy(), return_index=True)
+        parts = np.frombuffer(b"".join(rows["sums"].to_pylist())).reshape(len(rows), -1)
+        sums = [row.tobytes() for row in np.add.reduceat(parts, starts)]
+        yield pa.record_batch({"article_id": articles, "sums": sums})
 
 
 def _solve(gram: np.ndarray, penalty: float, sums: np.ndarray) -> pa.Array:

@@ -10,6 +10,9 @@ from rackrank.operators.lists import top_k
 from rackrank.operators.timeline import PAIR
 from rackrank.sources.scratch import materialize_measured
 
+# About how many rows a seed grows into. It only sizes the tasks of a walk.
+ROWS_PER_SEED = 100
+
 
 def random_walk(seeds: DataFrame, partners: DataFrame, steps: int = 3, decay: float = 0.5, k: int = 50) -> DataFrame:
     """Each customer's `k` articles that a short walk from the customer's seeds most likely visits.
@@ -24,7 +27,9 @@ def random_walk(seeds: DataFrame, partners: DataFrame, steps: int = 3, decay: fl
     )
     graph = Lookup(edges, extra_bytes=F.array_size("edges") * 32)
     share = 1 / F.count("*").over(Window.partitionBy("customer_id"))
-    walk = spread(seeds, "customer_id").select(
+    # Unless the seeds are stored, Spark may reuse their own shuffle and merge its few rows into a single task.
+    seeds, measured = materialize_measured(seeds, count=F.count("*"))
+    walk = spread(seeds, "customer_id", count=measured["count"] * ROWS_PER_SEED).select(
         "customer_id", F.col("seed").alias("article_id"), share.alias("mass"), F.lit(0.0).alias("score")
     )
     stay = F.struct("article_id", F.lit(0.0).alias("mass"), "score")

@@ -186,10 +186,16 @@ class Candidates:
     hops: DataFrame
 
     @classmethod
-    def retrieve(cls, history: PurchaseLog, served: DataFrame, settings: RetrievalSettings = STANDARD) -> Candidates:
-        """Run the strategies for the `served` customers."""
+    def retrieve(
+        cls,
+        history: PurchaseLog,
+        served: DataFrame,
+        settings: RetrievalSettings = STANDARD,
+        known: Trends | None = None,
+    ) -> Candidates:
+        """Run the strategies for the `served` customers. Pass the history's trends if they are already `known`."""
         customers, trends = side_by_side(
-            served.sparkSession, lambda: served_customers(served), lambda: Trends.of(history, settings)
+            served.sparkSession, lambda: served_customers(served), lambda: known or Trends.of(history, settings)
         )
         return trends.candidates(customers, lambda weeks: own_articles(history, customers.side, weeks))
 

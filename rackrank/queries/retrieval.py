@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackrank.models.factors import best_matches
 from rackrank.operators import cooccurrence, graph, recall, retrieval, similarity
-from rackrank.operators.retrieval import STANDARD, Candidates
+from rackrank.operators.retrieval import STANDARD, Candidates, Trends
 from rackrank.operators.timeline import Split
 from rackrank.plans import alternatives
 from rackrank.queries.folder import DataFolder
@@ -80,11 +80,11 @@ def new_article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.new_article_candidates(split.history, data.articles(), split.buyers)
 
 
-def random_walk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_walk_candidates(spark: SparkSession, data_dir: str, known: Trends | None = None) -> DataFrame:
     """Articles up to three steps away from each buyer's seeds in the 'also bought' graph."""
     split = DataFolder(spark, data_dir).split()
     seeds = retrieval.customer_seeds(split.history, split.buyers)
-    return graph.random_walk(seeds, cooccurrence.top_partners(_partner_window(split)))
+    return graph.random_walk(seeds, known.partners.rows if known else cooccurrence.top_partners(_partner_window(split)))
 
 
 def article_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +113,11 @@ def factor_candidates(spark: SparkSession, data_dir: str, model_path: str | None
 def extra_strategy_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """What random walks and learned tastes would each add to the three strategies, in pairs and in recall."""
     split = DataFolder(spark, data_dir).split()
-    candidates, walks, tastes = side_by_side(
-        spark,
-        lambda: Candidates.retrieve(split.history, split.buyers),
-        lambda: random_walk_candidates(spark, data_dir),
-        lambda: factor_candidates(spark, data_dir),
-    )
+
+    def follow_trends() -> tuple[Candidates, DataFrame]:
+        trends = Trends.of(split.history)
+        standard = Candidates.retrieve(split.history, split.buyers, known=trends)
+        return standard, random_walk_candidates(spark, data_dir, trends)
+
+    (candidates, walks), tastes = side_by_side(spark, follow_trends, lambda: factor_candidates(spark, data_dir))
     return recall.added_recall(candidates, split.truth, {"random_walk": walks, "factors": tastes})

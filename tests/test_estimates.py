@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rackrank.functions.literals import small_frame
@@ -12,6 +13,7 @@ from rackrank.models import least_squares
 from rackrank.models.factors import Tastes, best_matches
 from rackrank.models.propensity import Propensity
 from rackrank.operators import sketches
+from rackrank.operators.cooccurrence import Baskets
 from rackrank.operators.distribution import Lookup
 from rackrank.queries import features, features_sql, ranking, ranking_sql, retrieval, retrieval_sql, timeline_sql
 from rackrank.sources.scratch import materialize
@@ -156,3 +158,23 @@ def test_probabilities_need_a_stored_copy_of_the_fitted_table_only(spark, tiny_d
     pairs = ranking.purchase_probability(spark, tiny_dir).filter("probability BETWEEN 0 AND 1").drop("probability")
     assert_rows(pairs, sql_rows(tiny_dir, f"SELECT customer_id, article_id, label FROM ({ranking_sql.TRAINING_TABLE})"))
     assert copied.count("label") == 1
+
+
+def test_frequent_articles_leave_their_task_as_one_sum_and_lose_nothing():
+    chance, articles = np.random.default_rng(2), np.repeat([3, 5, 8, 9], [1, 500, 2, 40])
+    vectors = pa.array(chance.integers(-4, 4, (len(articles), 16)).tolist(), pa.list_(pa.float32()))
+    ratings = pa.record_batch([articles, articles * 0, articles / 2, vectors], [*least_squares.RATING, "vector"])
+    sent = pa.Table.from_batches(least_squares._condense(16, iter([ratings[:498], ratings[498:]])))
+    assert len(sent) == 8
+    (totals,) = least_squares._sum_equations(16, sent.sort_by("article_id").combine_chunks().to_batches())
+    assert totals["article_id"].to_pylist() == [3, 5, 8, 9]
+    found = [np.frombuffer(sums) for sums in totals["sums"].to_pylist()]
+    assert np.array_equal(found, least_squares._equations(ratings, 16)[1])
+
+
+def test_standard_candidates_and_walks_share_one_count_of_article_pairs(spark, tiny_dir, monkeypatch):
+    counted, top_partners = [], Baskets.top_partners
+    monkeypatch.setattr(Baskets, "top_partners", lambda *given: counted.append(given) or top_partners(*given))
+    pairs = {row.method: row.pairs for row in retrieval.extra_strategy_gain(spark, tiny_dir).collect()}
+    assert len(counted) == 1
+    assert pairs["random_walk"] == retrieval.random_walk_candidates(spark, tiny_dir).count()

@@ -63,3 +63,11 @@ def test_the_links_of_a_hub_are_split_over_tasks(spark, no_broadcasts, step, end
     with session_settings(spark, small_tasks):
         plan = final_plan(step(links))
     assert "skew=true" in plan and "Window" not in plan
+
+
+def test_walks_get_more_tasks_as_their_seeds_grow(spark):
+    partners = small_frame(spark, [(1, 2, 3), (2, 1, 3)], "seed bigint, partner bigint, cooc bigint")
+    seeds = spark.range(90).selectExpr("id AS customer_id", "1 + id % 2 AS seed").repartition("customer_id")
+    with session_settings(spark, {"spark.rackrank.rowsPerTask": "1000"}):
+        walks = graph.random_walk(seeds, partners)
+        assert (walks.rdd.getNumPartitions(), walks.count()) == (9, 180)
