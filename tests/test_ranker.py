@@ -349,3 +349,16 @@ def test_the_sums_of_many_tasks_are_collected_as_one_small_exact_total(spark):
     (packed,) = lambdamart._merged(by_task).collect()
     assert np.array_equal(kernels.unpack_histograms(packed), [shares.sum(axis=0)])
     assert len(packed[0][1]) < shares[0].nbytes / 2
+
+
+def test_scoring_routes_a_customers_inputs_once_per_run_of_rows(monkeypatch):
+    chance, routed, route = np.random.default_rng(6), [], kernels._bundle_routes
+    articles, customers = chance.integers(0, 32, (2, 2, 100), np.uint8)
+    codes = np.vstack([np.tile(articles, 100), customers.repeat(100, axis=1)])
+    routes = chance.integers(0, 2**63, (4, 32, 9), np.uint64) | np.uint64(2**63)
+    values = kernels.exact(chance.random((9, kernels.SLOTS)))
+    reachable = np.bitwise_and.reduce([table[code] for table, code in zip(routes, codes)])
+    expected = values[np.arange(9), np.bitwise_count(~reachable & (reachable - 1))].sum(axis=1)
+    monkeypatch.setattr(kernels, "_bundle_routes", lambda *given: routed.append(route(*given)) or routed[-1])
+    assert np.array_equal(kernels.staged_scores(codes, routes, values, [9])[:, 0], expected)
+    assert sum(map(len, routed)) <= 200
