@@ -362,3 +362,23 @@ def test_scoring_routes_a_customers_inputs_once_per_run_of_rows(monkeypatch):
     monkeypatch.setattr(kernels, "_bundle_routes", lambda *given: routed.append(route(*given)) or routed[-1])
     assert np.array_equal(kernels.staged_scores(codes, routes, values, [9])[:, 0], expected)
     assert sum(map(len, routed)) <= 200
+
+
+def test_a_grid_prepares_its_rows_once_and_gives_the_models_of_separate_fits(table, monkeypatch):
+    grid = [replace(SMALL, trees=2, **change) for change in ({}, {"max_depth": 1}, {"bins": 8})]
+    separate = [fit_ranker(table, settings, INPUTS) for settings in grid]
+    packings, pack = [], lambdamart._pack
+    monkeypatch.setattr(lambdamart, "_pack", lambda *arguments: packings.append(arguments) or pack(*arguments))
+    assert lambdamart.fit_rankers(table, grid, INPUTS) == separate
+    assert len(packings) == 2
+
+
+def test_fits_that_run_together_divide_the_cores(spark, table, monkeypatch):
+    shares = []
+    monkeypatch.setattr(lambdamart, "_tasks_per_pass", lambda _, cores: shares.append(cores) or cores)
+
+    def fit():
+        return fit_ranker(table, replace(SMALL, trees=1), INPUTS)
+
+    assert lambdamart.fit_side_by_side(spark, fit, fit) == [fit()] * 2
+    assert shares == [2, 2, 4]
