@@ -7,6 +7,7 @@ from dataclasses import asdict, replace
 import pytest
 
 from rackrank.errors import InputError
+from rackrank.models import lambdamart
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.plans import experiments, serving, training
@@ -104,3 +105,14 @@ def test_a_score_on_a_week_before_the_fit_is_not_passed_off_as_another_kind(spar
     trial.fit(replace(QUICK, trees=1))
     replace(Ranker.load(spark, trial.model_path), fit_week=10).save(spark, trial.model_path)
     assert trial.evaluate()["protocol"] == "fitted_later"
+
+
+def test_compared_stages_divide_the_cores_and_copy_no_table_row_by_row(spark, loyal_dir, monkeypatch):
+    frames, copied, shares = type(spark.range(0)), [], []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: copied.extend(frame.columns) or checkpoint(frame))
+    monkeypatch.setattr(lambdamart, "_tasks_per_pass", lambda _, cores: shares.append(cores) or cores)
+    stages = experiments.compare_stages(spark, ShopPaths.in_folder(spark, loyal_dir), replace(QUICK, trees=1))
+    assert [stage["stage"] for stage in stages] == ["baseline", *experiments.STAGES]
+    assert stages[-1]["candidate_rows"] == sql_rows(loyal_dir, features_sql.LABEL_BALANCE)[0][0]
+    assert shares == [2, 2, 2] and "label" not in copied
