@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, replace
+from threading import Barrier
 
 import pytest
 
@@ -116,3 +117,24 @@ def test_compared_stages_divide_the_cores_and_copy_no_table_row_by_row(spark, lo
     assert [stage["stage"] for stage in stages] == ["baseline", *experiments.STAGES]
     assert stages[-1]["candidate_rows"] == sql_rows(loyal_dir, features_sql.LABEL_BALANCE)[0][0]
     assert shares == [2, 2, 2] and "label" not in copied
+
+
+def test_a_missing_last_model_is_fitted_beside_the_new_one_and_compared(spark, tables, tmp_path, monkeypatch):
+    old, new = ([row for row in tables["purchases"] if (row[0] >= shops.day(8)) == late] for late in (False, True))
+    paths = ShopPaths.in_folder(spark, shops.write_folder(tmp_path / "typed", tables | {"purchases": old}))
+    inbox = shops.write_folder(tmp_path / "inbox", shops.as_delivery(tables | {"purchases": new}))
+    both_fitting, fit, shares = Barrier(2, timeout=300), training.fit_ranker, []
+    monkeypatch.setattr(lambdamart, "_tasks_per_pass", lambda _, cores: shares.append(cores) or cores)
+    monkeypatch.setattr(training, "fit_ranker", lambda *arguments: (both_fitting.wait(), fit(*arguments))[1])
+
+    def fit_last_model():
+        training.build_training_table(spark, paths, f"{tmp_path}/table")
+        training.train_ranker(spark, f"{tmp_path}/table", f"{tmp_path}/last", QUICK)
+        return f"{tmp_path}/last"
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.start_from(paths)
+    report = warehouse.refresh(inbox, replace(QUICK, trees=1, min_leaf_rows=10**6), fit_last_model=fit_last_model)
+    assert report["last_model_map"] > report["new_model_map"] and not report["promoted"]
+    assert (report["purchases_added"], Ranker.load(spark, warehouse.model_path).fit_week) == (len(new), 7)
+    assert shares == [2, 2]
