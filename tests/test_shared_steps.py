@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Barrier
 
 import pytest
 
 from rackrank.models.settings import RankerSettings
 from rackrank.operators import features
-from rackrank.plans import training
+from rackrank.plans import serving, training
 from rackrank.queries import ranking
 from tests import shops
 
@@ -25,3 +26,14 @@ def test_training_table_and_lists_share_one_sum_of_the_history(spark, fresh_dir,
     monkeypatch.setattr(features, "pair_totals", lambda history: summed.append(history) or pair_totals(history))
     assert ranking.all_customer_map(spark, fresh_dir).first().population == len(shops.tiny_tables()["customers"])
     assert len(summed) == 1
+
+
+def test_churn_makes_both_weeks_lists_at_once(spark, fresh_dir, monkeypatch):
+    both_serving, recommend = Barrier(2, timeout=120), serving.recommend
+
+    def recommend_together(*arguments, **options):
+        both_serving.wait()
+        return recommend(*arguments, **options)
+
+    monkeypatch.setattr(serving, "recommend", recommend_together)
+    assert ranking.list_churn(spark, fresh_dir).count() == len(shops.tiny_tables()["customers"])
