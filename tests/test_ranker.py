@@ -382,3 +382,14 @@ def test_fits_that_run_together_divide_the_cores(spark, table, monkeypatch):
 
     assert lambdamart.fit_side_by_side(spark, fit, fit) == [fit()] * 2
     assert shares == [2, 2, 4]
+
+
+@pytest.mark.filterwarnings("error")
+def test_gradients_do_not_depend_on_how_many_groups_are_sorted_together(monkeypatch):
+    chance, sizes = np.random.default_rng(7), np.array([1, 700, 3, 3, 90, 256, 40])
+    scores, labels = chance.choice([-900, -0.5, 0, 2, 900], sizes.sum()), chance.random(sizes.sum()) < 0.1
+    found = []
+    for rows in (1, 100, sizes.sum()):
+        monkeypatch.setattr(kernels, "ROWS_SORTED_TOGETHER", rows)
+        found.append(kernels.lambda_gradients(scores, labels, sizes, 30))
+    assert np.isfinite(found).all() and (np.array(found) == found[-1]).all()
