@@ -393,3 +393,14 @@ def test_gradients_do_not_depend_on_how_many_groups_are_sorted_together(monkeypa
         monkeypatch.setattr(kernels, "ROWS_SORTED_TOGETHER", rows)
         found.append(kernels.lambda_gradients(scores, labels, sizes, 30))
     assert np.isfinite(found).all() and (np.array(found) == found[-1]).all()
+
+
+@pytest.mark.parametrize(("leaves", "word_bytes"), [(32, 4), (33, 8)])
+def test_growing_trees_use_half_words_while_their_leaves_fit(monkeypatch, leaves, word_bytes):
+    codes, words, block_leaves = np.arange(leaves, dtype=np.uint8), [], kernels._block_leaves
+    block = kernels.unpack_block([codes.tobytes(), (codes == 0).tobytes(), np.int64(leaves).tobytes()])
+    routes = (np.uint64(1) << codes).reshape(1, leaves, 1)
+    monkeypatch.setattr(kernels, "_block_leaves", lambda *given: words.append(given[1]) or block_leaves(*given))
+    work = kernels.Pass(routes=routes, values=stack_values([]), growing=[(leaves, np.array([0]))], truncation=30)
+    assert np.array_equal(kernels.summarize(work, block)[0][2, 0], np.eye(leaves))
+    assert [used.itemsize for used in words] == [word_bytes]
