@@ -80,10 +80,26 @@ def encode(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     columns = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(cuts)).T
     codes = np.empty(columns.shape, np.min_scalar_type(max(map(len, cuts)) + 1))
     for code, values, points in zip(codes, columns, cuts):
-        code[:] = np.where(np.isnan(values), 0, np.searchsorted(points, values) + 1)
+        code[:] = _bin_codes(values.copy(), points)
     return codes
 
 
+def _bin_codes(values: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """One input's codes. Where values come in long runs, like a customer's own, each run is looked up once."""
+
+    def look_up(some: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(points, some) + 1
+        found[np.isnan(some)] = 0
+        return found
+
+    bits = values.view(f"u{values.itemsize}")
+    changes = bits[1:] != bits[:-1]
+    if np.count_nonzero(changes) * STEADY_RUN_ROWS >= len(values):
+        return look_up(values)
+    edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+    return look_up(values.take(edges[:-1])).repeat(np.diff(edges))
+
+
 def _runs_of_groups(edges: np.ndarray, rows: int) -> Iterator[tuple[int, int]]:
     """Ranges of whole groups with about `rows` rows each. `edges` holds each group's first row, and the end."""
     return pairwise([*np.unique(edges[:-1] // rows, return_index=True)[1], len(edges) - 1])

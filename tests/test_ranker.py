@@ -404,3 +404,12 @@ def test_growing_trees_use_half_words_while_their_leaves_fit(monkeypatch, leaves
     work = kernels.Pass(routes=routes, values=stack_values([]), growing=[(leaves, np.array([0]))], truncation=30)
     assert np.array_equal(kernels.summarize(work, block)[0][2, 0], np.eye(leaves))
     assert [used.itemsize for used in words] == [word_bytes]
+
+
+def test_runs_of_one_value_are_encoded_by_one_search_missing_values_included(monkeypatch):
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda cuts, values: searched.append(len(values)) or search(cuts, values))
+    inputs = pa.array([[steady, float(row % 3)] for steady in (None, 1.0, 1.5, math.inf) for row in range(30)])
+    steady, varying = kernels.encode(inputs, [np.array([1.0, 2.0]), np.array([0.5])]).tolist()
+    assert (steady, varying) == (sorted([0, 1, 2, 3] * 30), [1, 2, 2] * 40)
+    assert searched == [4, 120]
