@@ -8,19 +8,20 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rackrank.errors import InputError
 from rackrank.functions.literals import small_frame
-from rackrank.models import kernels, lambdamart
+from rackrank.models import bitsets, kernels, lambdamart
 from rackrank.models.binning import find_cuts
 from rackrank.models.explanation import Explainer
 from rackrank.models.lambdamart import fit_ranker
 from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
-from rackrank.models.trees import GrowingTree, stack_routes, stack_values
+from rackrank.models.trees import GrowingTree, Node, stack_routes, stack_values
 from rackrank.operators.evaluation import compare_scorings
 from rackrank.operators.lists import top_k
 from rackrank.sources.shipping import ship_package
@@ -413,3 +414,57 @@ def test_runs_of_one_value_are_encoded_by_one_search_missing_values_included(mon
     steady, varying = kernels.encode(inputs, [np.array([1.0, 2.0]), np.array([0.5])]).tolist()
     assert (steady, varying) == (sorted([0, 1, 2, 3] * 30), [1, 2, 2] * 40)
     assert searched == [4, 120]
+
+
+def random_ranker(chance, depths):
+    """One tree for each depth. A single path reaches that depth, and the others may end early."""
+    nodes = []
+
+    def grow(tree, node, levels, is_longest):
+        if not levels or (not is_longest and chance.random() < 0.4):
+            nodes.append(Node(tree, node, leaf_value=float(kernels.exact(chance.normal()))))
+            return
+        question = INPUTS[chance.integers(3)], float(chance.integers(-9, 9)), bool(chance.integers(2))
+        children = 2 * node + 1, 2 * node + 2
+        nodes.append(Node(tree, node, *question, *children))
+        longest = chance.choice(children)
+        for child in children:
+            grow(tree, child, levels - 1, is_longest and child == longest)
+
+    for tree, depth in enumerate(depths, start=1):
+        grow(tree, 0, depth, True)
+    return Ranker(INPUTS, nodes, replace(SMALL, trees=len(depths)))
+
+
+@pytest.mark.parametrize("rows", [1, 65, bitsets.ROWS_TOGETHER + 17])
+@pytest.mark.parametrize("depth", [0, 1, 6, 7, 8])
+def test_only_deep_trees_are_routed_row_by_row_and_all_score_like_a_walk(monkeypatch, depth, rows):
+    chance, stages, routed, fold = np.random.default_rng(depth), [1, 4, 4, 13], [], kernels._fold_steady_inputs
+    model = random_ranker(chance, [depth, 0, depth // 2, *[depth] * 10])
+    values = np.where(chance.random((rows, 3)) < 0.2, np.nan, chance.integers(-10, 10, (rows, 3)))
+    by_tree, frame = np.zeros((rows, stages[-1] + 1)), pd.DataFrame(values, columns=INPUTS)
+    for tree in range(1, stages[-1] + 1):
+        for leaf, members in reached_leaves([node for node in model.nodes if node.tree == tree], frame):
+            by_tree[members, tree] = leaf.leaf_value
+    monkeypatch.setattr(kernels, "_fold_steady_inputs", lambda *given: routed.append(given) or fold(*given))
+    scores = model._evaluator(stages)(pa.chunked_array([values.tolist()]))
+    assert np.array_equal(scores, by_tree.cumsum(axis=1)[:, stages])
+    assert bool(routed) == (depth > 7)
+
+
+@pytest.mark.parametrize("rare_rows", [0, 40])
+def test_later_sweeps_skip_their_fullest_leaf_and_still_give_exact_sums(monkeypatch, rare_rows):
+    chance, sizes, swept, add_up = np.random.default_rng(8), np.full(80, 50), [], kernels._add_up
+    codes, labels = chance.integers(0, 20, (2, sizes.sum()), np.uint8), np.arange(sizes.sum()) % 100 == 7
+    codes[1, chance.permutation(len(labels))[rare_rows:]] = 5
+    block = kernels.unpack_block([codes.tobytes(), labels.tobytes(), sizes.tobytes()])
+    routes = np.full((2, 20, 2), ~np.uint64(0))
+    routes[0, :, 0] = routes[1, :, 1] = 1 << np.arange(20)
+    work = kernels.Pass(routes=routes, values=stack_values([]), growing=[(20, np.arange(2))] * 2, truncation=30)
+    statistics = [*kernels.lambda_gradients(np.zeros(len(labels)), labels, sizes, 30), None]
+    monkeypatch.setattr(kernels, "_add_up", lambda *given: swept.append(len(given[-2])) or add_up(*given))
+    for leaves, sums in zip(codes, kernels.summarize(work, block)):
+        cells = leaves.astype(int) * 20 + codes
+        expected = [[np.bincount(cell, values, 400) for cell in cells] for values in statistics]
+        assert np.array_equal(sums.ravel(), np.ravel(expected))
+    assert sum(swept) <= (len(labels) + rare_rows) * len(block["bundles"])
