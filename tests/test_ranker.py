@@ -468,3 +468,51 @@ def test_later_sweeps_skip_their_fullest_leaf_and_still_give_exact_sums(monkeypa
         expected = [[np.bincount(cell, values, 400) for cell in cells] for values in statistics]
         assert np.array_equal(sums.ravel(), np.ravel(expected))
     assert sum(swept) <= (len(labels) + rare_rows) * len(block["bundles"])
+
+
+@pytest.mark.parametrize(("trees", "most_regions", "sweeps"), [(3, 512, 1), (5, 512, 2), (3, 60, 2), (3, 20, 3)])
+def test_trees_that_split_alike_share_a_sweep_and_get_their_own_exact_sums(monkeypatch, trees, most_regions, sweeps):
+    chance, sizes, swept, add_up = np.random.default_rng(9), np.full(800, 50), [], kernels._add_up
+    codes = (chance.integers(0, 19, sizes.sum()) + chance.integers(0, 2, (trees, sizes.sum()))).astype(np.uint8)
+    labels = np.arange(sizes.sum()) % 100 == 7
+    block = kernels.unpack_block([codes.tobytes(), labels.tobytes(), sizes.tobytes()])
+    routes = np.full((trees, 20, trees), ~np.uint64(0))
+    routes[range(trees), :, range(trees)] = 1 << np.arange(20)
+    work = kernels.Pass(routes=routes, values=stack_values([]), growing=[(20, np.arange(trees))] * trees, truncation=30)
+    statistics = [*kernels.lambda_gradients(np.zeros(len(labels)), labels, sizes, 30), None]
+    monkeypatch.setattr(kernels, "MAX_REGIONS", most_regions)
+    monkeypatch.setattr(kernels, "_add_up", lambda *given: swept.append(len(given[-2])) or add_up(*given))
+    for leaves, sums in zip(codes, kernels.summarize(work, block), strict=True):
+        cells = leaves.astype(int) * 20 + codes
+        expected = [[np.bincount(cell, values, 400) for cell in cells] for values in statistics]
+        assert np.array_equal(sums.ravel(), np.ravel(expected))
+    assert len(swept) == sweeps * len(block["bundles"]) and swept.count(len(labels)) == len(block["bundles"])
+
+
+@pytest.mark.parametrize("of_articles", [[], ["gap"], ["gap", "noise"]])
+def test_inputs_binned_before_they_are_joined_give_the_same_lists(spark, of_articles):
+    values = [None, math.nan, -math.inf, -9.0, -0.0, 0.5, 3.0, 8.0, math.inf]
+    described = small_frame(spark, list(enumerate(values)), "id long, value double")
+    customers = described.toDF("customer_id", "signal")
+    articles = described.selectExpr("id AS article_id", *(f"value AS {name}" for name in of_articles))
+    pairs = spark.range(100).selectExpr("id div 10", "id % 10", "id % 7", "id % 13 - 6")
+    pairs = pairs.toDF("customer_id", "article_id", "gap", "noise").drop(*of_articles)
+    model = random_ranker(np.random.default_rng(10), [6] * 12)
+    plain = pairs.join(customers, "customer_id", "left").join(articles, "article_id", "left")
+    narrow = pairs.join(model.binned(customers), "customer_id", "left")
+    narrow = narrow.join(model.binned(articles), "article_id", "left")
+    assert not {"signal", *of_articles} & set(narrow.columns)
+    assert sorted(model.recommend(narrow).collect()) == sorted(top_k(model.score(plain)).collect())
+
+
+@pytest.mark.parametrize(("thresholds", "unpacked"), [(254, 1), (255, 9)])
+def test_inputs_that_fit_no_byte_of_the_packed_column_stay_as_they_are(spark, thresholds, unpacked):
+    names, nodes = tuple(f"input_{number}" for number in range(9)), []
+    for tree, (name, cut) in enumerate(product(names, range(thresholds)), start=1):
+        nodes.append(Node(tree, 0, name, cut / 3, False, 1, 2))
+        nodes += [Node(tree, 1, leaf_value=0.0), Node(tree, 2, leaf_value=float(tree))]
+    model = Ranker(names, nodes, replace(SMALL, trees=len(nodes) // 3))
+    inputs = (f"(id + {7 * number}) % 260 / 3 AS {name}" for number, name in enumerate(names))
+    rows = spark.range(260, numPartitions=1).selectExpr("id div 10 AS customer_id", "id AS article_id", *inputs)
+    assert len(set(names) & set(model.binned(rows).columns)) == unpacked
+    assert sorted(model.recommend(model.binned(rows)).collect()) == sorted(model.recommend(rows).collect())

@@ -7,6 +7,7 @@ from threading import Barrier
 
 import pytest
 
+from rackrank.models.ranker import Ranker
 from rackrank.models.settings import RankerSettings
 from rackrank.operators import features
 from rackrank.plans import serving, training
@@ -37,3 +38,10 @@ def test_churn_makes_both_weeks_lists_at_once(spark, fresh_dir, monkeypatch):
 
     monkeypatch.setattr(serving, "recommend", recommend_together)
     assert ranking.list_churn(spark, fresh_dir).count() == len(shops.tiny_tables()["customers"])
+
+
+def test_the_export_bins_customers_and_articles_before_they_become_candidates(spark, fresh_dir, monkeypatch):
+    scored, recommend = [], Ranker.recommend
+    monkeypatch.setattr(Ranker, "recommend", lambda model, rows: scored.append(rows) or recommend(model, rows))
+    ranking.next_week_submission(spark, fresh_dir)
+    assert set(scored[0].columns) & set(features.MODEL_INPUTS) == {"cust_art_prior_buys", *features.AFFINITIES}
